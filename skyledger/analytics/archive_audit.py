@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
+from skyledger.functions.numbers import six_decimals
 from skyledger.functions.text import station_key
 from skyledger.operators import readings
 from skyledger.operators.points import latest_points, to_points
@@ -151,5 +152,5 @@ def rainfall_agreement(archive: DataFrame, tolerance_mm: float = 0.2) -> DataFra
             F.count_if(~daily).alias("n_readings"),
         )
         .dropna(subset=["daily_mm", "summed_mm"])
-        .withColumn("agrees", F.round(F.abs(F.col("daily_mm") - F.col("summed_mm")), 6) <= tolerance_mm)
+        .withColumn("agrees", six_decimals(F.abs(F.col("daily_mm") - F.col("summed_mm"))) <= tolerance_mm)
     )

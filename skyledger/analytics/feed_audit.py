@@ -60,6 +60,30 @@ def never_admitted(feed: DataFrame) -> DataFrame:
     )
 
 
+def latency(feed: DataFrame) -> DataFrame:
+    """How long each station's readings took to show up in a fetch, and how many came too late.
+
+    A reading is late if the run that takes its hour was over by then. Readings from before the first
+    fetch's own hour, or from a clock that runs ahead, say nothing about delay and are left out.
+    """
+    first_fetch = feed.agg(F.min("fetched_at")).scalar()
+    minutes = F.floor(clock.elapsed("ts", "first_seen") / clock.MINUTE)
+    late = clock.slot("first_seen", clock.HOUR) > clock.slot("ts", clock.HOUR) + 1
+    return (
+        station_floats(feed, FEED, "10m")
+        .where(F.col("ts").between(clock.hour_start(first_fetch), F.col("fetched_at")))
+        .groupBy(*_READING)
+        .agg(F.min("fetched_at").alias("first_seen"))
+        .groupBy("wsi")
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count_if(late).alias("n_late"),
+            F.median(minutes).alias("median_minutes"),
+            F.max(minutes).alias("max_minutes"),
+        )
+    )
+
+
 def revisions(feed: DataFrame) -> DataFrame:
     """One row for each file that gives a reading another value than the file before it did."""
     versions = Window.partitionBy("ts", "wsi", "element").orderBy("file_id")

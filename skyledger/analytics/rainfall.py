@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock, geo
+from skyledger.functions.numbers import single_bit, six_decimals
 from skyledger.operators import spatial
 from skyledger.operators.components import connected_components
+from skyledger.operators.rows import last_per
 from skyledger.operators.series import sliding_totals
 from skyledger.schemas import DAILY_RAIN, TEN_MINUTE_RAIN
 from skyledger.scratch import materialize
@@ -33,7 +35,7 @@ def monthly_summary(points: DataFrame) -> DataFrame:
     """Total, wet days, wettest day and longest dry spell of each field and month."""
     rain = F.col("rain_mm")
     # With one bit for each dry day of the month, a dry spell is a run of ones.
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("utc_day"))
+    day_bit = single_bit(F.dayofmonth("utc_day"))
     dry_spells = F.split(F.bin(F.bit_or(F.when(rain < WET_DAY_MM, day_bit).otherwise(0))), "0")
     return (
         daily_rain(points)
@@ -52,13 +54,12 @@ def monthly_summary(points: DataFrame) -> DataFrame:
 def peaks(points: DataFrame, span_hours: Sequence[int] = (1, 3, 6, 24)) -> DataFrame:
     """Each field's heaviest ten-minute rain over each sliding span, and when it first occurred."""
     totals = sliding_totals(_measured(points, TEN_MINUTE_RAIN), [hours * clock.HOUR for hours in span_hours])
-    peak = F.struct("peak_mm", F.col("ts").alias("peak_end"), "n_points")
-    return (
-        totals.withColumn("peak_mm", F.round("total", 6))
-        .groupBy("field", (F.col("span") / clock.HOUR).cast("int").alias("span_hours"))
-        .agg(F.min_by(peak, F.struct(-F.col("peak_mm"), "ts")).alias("peak"))
-        .select("field", "span_hours", "peak.*")
-    )
+    first_reached = totals.groupBy(
+        "field",
+        (F.col("span") / clock.HOUR).cast("int").alias("span_hours"),
+        six_decimals(F.col("total")).alias("peak_mm"),
+    ).agg(F.min("ts").alias("peak_end"), F.min_by("n_points", "ts").alias("n_points"))
+    return last_per(first_reached, ["field", "span_hours"], ["peak_mm"])
 
 
 def interpolate_grid(

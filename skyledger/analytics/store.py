@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
+from skyledger.functions.numbers import single_bit
 from skyledger.operators.catalog import stations_by_field
 from skyledger.operators.series import constant_runs, fill_grid
 from skyledger.schemas import DAILY_RAIN, FAILED_SENSOR, SERIES_KEY, TEMPERATURE
@@ -55,8 +56,8 @@ def completeness(points: DataFrame) -> DataFrame:
     dated = points.where(F.col("measurement") != DAILY_RAIN).withColumn("day", clock.utc_day("ts"))
     active_days = dated.select("day").distinct().agg(F.sort_array(F.collect_list("day"))).scalar()
     slot = F.pmod(clock.slot("ts", clock.READING_STEP), F.lit(SLOTS_PER_DAY)).cast("int")
-    # One bit per slot counts distinct slots in a single pass; a shift takes its count modulo 64.
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot"))
+    # One bit per slot counts the distinct slots without a second aggregation.
+    bit = single_bit(F.col("slot"))
     n_slots = sum(
         F.bit_count(F.bit_or(F.when(F.col("slot").between(first, first + 63), bit).otherwise(0)))
         for first in range(0, SLOTS_PER_DAY, 64)

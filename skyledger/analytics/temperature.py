@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock, geo
+from skyledger.functions.numbers import six_decimals, sorted_median
 from skyledger.operators import spatial
-from skyledger.operators.series import array_median, with_surroundings
+from skyledger.operators.series import with_surroundings
 from skyledger.schemas import FAILED_SENSOR, TEMPERATURE
 from skyledger.scratch import materialize
 
@@ -26,10 +27,8 @@ def hourly_temperatures(points: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _stands_out(expected: str, tolerance: float) -> Column:
-    difference = F.abs(F.col("value") - F.col(expected))
-    # Rounding is slow, so it is left to the few differences that might pass.
-    beyond = (difference > tolerance) & (F.round(difference, 6) > tolerance)
-    return beyond & (F.col("n_neighbours") >= FEWEST_NEIGHBOURS)
+    difference = six_decimals(F.abs(F.col("value") - F.col(expected)))
+    return (difference > tolerance) & (F.col("n_neighbours") >= FEWEST_NEIGHBOURS)
 
 
 def spikes(points: DataFrame, tolerance: float = 5.0, count: int = 3, reach: int = 30 * clock.MINUTE) -> DataFrame:
@@ -37,7 +36,7 @@ def spikes(points: DataFrame, tolerance: float = 5.0, count: int = 3, reach: int
     readings = points.where(F.col("measurement") == TEMPERATURE).select("field", "ts", "value")
     return (
         with_surroundings(readings, ["field"], count, reach)
-        .withColumns({"local_median": array_median(F.col("around")), "n_neighbours": F.array_size("around").cast("long")})
+        .withColumns({"local_median": sorted_median(F.col("around")), "n_neighbours": F.array_size("around").cast("long")})
         .where(_stands_out("local_median", tolerance))
         .drop("around")
     )

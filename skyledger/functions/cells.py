@@ -1,38 +1,38 @@
-"""Rows of mixed-type JSON cells, as arrays of tokens.
+"""JSON cells of mixed types, read as tokens.
 
-A token is a cell as text that still shows its JSON type: a string is its decoded text between
-double quotes, and anything else is its JSON spelling. So `5.0`, `5` and `"5.0"` stay apart, which
-the loads depend on. Tokens parse about twice as fast as VARIANT cells.
+A token is a cell as text that still shows its JSON type: a string is its decoded text behind one
+space, `null` is null, and anything else is its JSON spelling. So `5.0`, `5` and `"5.0"` stay apart,
+which the loads depend on. Tokens parse faster than VARIANT cells do.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A row without nesting, escapes, white space between cells or commas inside strings.
-_PLAIN_ROW = r'^\[(?!\])[^"\[{\s]*+(?:"[^",\\]*+"[^"\[{\s]*+)*+\z'
-_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-_REQUOTED_STRING = r'"\\"([^"\\]*+(?:(?!\\"")\\.[^"\\]*+)*+)\\""'
+STRING_MARK = " "
 
+_MARKED_STRING = r'" ([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
-def _inside(text: Column) -> Column:
-    return F.substring(text, 2, F.length(text) - 2)
 
+def mark_strings(json: Column) -> Column:
+    """Put the mark at the start of every string and key, so that cells read as STRING are tokens.
 
-def split_row(row: Column) -> Column:
-    """The tokens of a row given as JSON text; null unless it is an array.
-
-    Nearly all rows can be cut at their commas. The others go through the JSON parser, with a
-    second pair of quotes put inside each string so that it comes out as a token.
+    Once escaped backslashes and quotes are spelled by code point, every quote opens or closes a
+    string, and after a closing one the mark is only white space. Invalid JSON stays invalid.
     """
-    requoted = F.regexp_replace(row, _JSON_STRING, r'"\\"$1\\""')
-    return F.when(row.rlike(_PLAIN_ROW), F.split(_inside(row), ",")).when(
-        row.startswith("["), F.from_json(requoted, "ARRAY<STRING>")
-    )
+    respelled = json
+    for character in ("\\", '"'):
+        respelled = F.replace(respelled, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
+    return F.replace(F.when(json.contains("\\"), respelled).otherwise(json), F.lit('"'), F.lit(f'"{STRING_MARK}'))
+
+
+def string_token(text: Column | str) -> Column:
+    """The token of a string."""
+    return F.concat(F.lit(STRING_MARK), text)
 
 
 def cell_at(cells: Column, place: int | Column) -> Column:
-    """The token at a place counted from 1, or from the end if negative; `null` if there is none."""
-    return F.coalesce(F.try_element_at(cells, F.lit(place)), F.lit("null"))
+    """The token at a place counted from 1, or from the end if negative; null if there is none."""
+    return F.try_element_at(cells, F.lit(place))
 
 
 def _is_number(token: Column) -> Column:
@@ -43,22 +43,22 @@ def _is_number(token: Column) -> Column:
 def cell_type(token: Column) -> Column:
     """One of `number`, `string`, `null`, `boolean` and `nested`."""
     return (
-        F.when(_is_number(token), "number")
-        .when(token.startswith('"'), "string")
-        .when(token == "null", "null")
+        F.when(token.isNull(), "null")
+        .when(_is_number(token), "number")
+        .when(token.startswith(STRING_MARK), "string")
         .when(token.isin("true", "false"), "boolean")
         .otherwise("nested")
     )
 
 
 def cell_is_float(token: Column) -> Column:
-    """Whether a cell is a number written with a fraction or an exponent."""
-    return _is_number(token) & (token.contains(".") | token.contains("E") | token.contains("e"))
+    """Whether a cell is a number written with a fraction or an exponent. Never null."""
+    return token.isNotNull() & _is_number(token) & (token.contains(".") | token.contains("E") | token.contains("e"))
 
 
 def cell_text(token: Column) -> Column:
     """The text of a string cell; null for other cells."""
-    return F.when(token.startswith('"'), _inside(token))
+    return F.when(token.startswith(STRING_MARK), F.substr(token, F.lit(2)))
 
 
 def cell_number(token: Column) -> Column:
@@ -73,25 +73,29 @@ def cell_identity(token: Column) -> Column:
 
 def json_value(value: Column) -> Column:
     """A string, number or null as JSON, with Unicode left unescaped."""
-    return _inside(F.to_json(F.array(value)))
+    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
 
 
 def cell_json(token: Column) -> Column:
     """A token as JSON again."""
-    return F.when(token.startswith('"'), json_value(_inside(token))).otherwise(
-        F.regexp_replace(token, _REQUOTED_STRING, '"$1"')
-    )
+    is_text_or_null = token.isNull() | token.startswith(STRING_MARK)
+    unmarked = F.regexp_replace(token, _MARKED_STRING, '"$1"')
+    return F.when(is_text_or_null, json_value(cell_text(token))).otherwise(unmarked)
 
 
-def name_cells(header: Column, cells: Column) -> Column:
-    """Map the names of a comma-separated header to the tokens of a row.
+def name_cells(names: Column, cells: Column) -> Column:
+    """Map the names of a header to the tokens of a row.
 
     The shorter of the two sets the width, and of a repeated name the last cell counts.
     """
-    names = F.slice(F.split(header, ","), 1, F.array_size(cells))
+    width = F.array_size(cells)
+    names = F.slice(names, 1, width)
 
     def unless_repeated(name: Column, index: Column) -> Column:
-        later_names = F.slice(names, index + 2, F.array_size(cells))
-        return F.when(~F.array_contains(later_names, name), F.struct(name, cell_at(cells, index + 1)))
+        repeated = F.array_contains(F.slice(names, index + 2, width), name)
+        return F.when(~repeated, F.struct(name, cell_at(cells, index + 1)))
 
-    return F.map_from_entries(F.array_compact(F.transform(names, unless_repeated)))
+    all_distinct = F.array_size(F.array_distinct(names)) == F.array_size(names)
+    return F.when(all_distinct, F.map_from_arrays(names, F.slice(cells, 1, F.array_size(names)))).otherwise(
+        F.map_from_entries(F.array_compact(F.transform(names, unless_repeated)))
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.temperature import STANDARD_LAPSE_PER_M, hourly_temperatures
 from skyledger.functions import clock
+from skyledger.functions.numbers import sorted_median
 from skyledger.operators.spatial import nearest_neighbours
 from skyledger.scratch import materialize
 
@@ -24,7 +25,7 @@ def with_neighbour_level(points: DataFrame, stations: DataFrame, count: int = 8)
         readings.select(F.col("field").alias("neighbour_id"), "ts", "sea_level")
         .join(neighbours, "neighbour_id")
         .groupBy("field", "ts")
-        .agg(F.median("sea_level").alias("neighbour_level"))
+        .agg(sorted_median(F.sort_array(F.collect_list("sea_level"))).alias("neighbour_level"))
     )
     return readings.join(levels, ["field", "ts"], "left")
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
+from skyledger.functions.numbers import sorted_median
 from skyledger.operators.readings import is_good, station_floats
 from skyledger.operators.rows import last_per
-from skyledger.operators.series import array_median, with_surroundings
+from skyledger.operators.series import with_surroundings
 from skyledger.schemas import ARCHIVE, FAILED_SENSOR, FILE_ORDER, TEMPERATURE
 
 FEATURES = ["jump", "n_repeats", "repeat_share", "sensor_failed"]
@@ -31,7 +32,7 @@ def with_features(readings: DataFrame) -> DataFrame:
     around, value = F.col("around"), F.col("value")
     n_repeats = F.array_size(around) - F.array_size(F.array_remove(around, value))
     # In whole degrees, rare large jumps keep split points of their own when the tree bins the feature.
-    jump = F.least(F.rint(F.abs(value - F.coalesce(array_median(around), value))), F.lit(LARGEST_JUMP))
+    jump = F.least(F.rint(F.abs(value - F.coalesce(sorted_median(around), value))), F.lit(LARGEST_JUMP))
     features = {
         "jump": jump,
         "n_repeats": n_repeats,

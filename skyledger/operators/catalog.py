@@ -4,7 +4,7 @@ Lookups ignore case, accents and trailing spaces, and take the lowest id of seve
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.errors import CatalogIntegrityError
 from skyledger.functions.text import catalog_key
+from skyledger.operators.documents import dictionary_place
 from skyledger.operators.rows import first_per, no_rows, number_rows, union_all
+from skyledger.parallel import together
 from skyledger.schemas import ATTRIBUTES, DESCRIPTOR, ENTRY_KEY, ENTRY_TEXT, FILE_ORDER, LINK_KEY
 from skyledger.scratch import materialize
 
@@ -39,6 +41,10 @@ class Catalog(NamedTuple):
         """The rows of both catalogs."""
         return Catalog(*map(union_all, self, other))
 
+    def without_repeated_links(self) -> "Catalog":
+        """The catalog with each link once. A link is all key, so a repeat holds nothing to decide on."""
+        return self._replace(links=self.links.dropDuplicates(list(LINK_KEY)))
+
     def link_details(self, how: str = "inner") -> DataFrame:
         """Each link with its station and entry. With `how="left"`, dangling links stay."""
         return self.links.join(self.measurements.select(*ENTRY_COLUMNS), list(ENTRY_KEY), how).join(
@@ -77,8 +83,12 @@ def assemble_catalog(
 
     Entries drop the height and may then look alike; a link goes to the first with its abbreviation.
     """
-    numbered = number_rows(stations.select("wsi", *ATTRIBUTES, *station_order), "station_id", station_order)
-    entries = number_rows(dictionaries, "measurement_id", DESCRIPTOR, within=["resolution"])
+    entries = dictionaries.withColumn("measurement_id", dictionary_place("resolution"))
+    numbered, entries = together(
+        stations.sparkSession,
+        partial(number_rows, stations.select("wsi", *ATTRIBUTES, *station_order), "station_id", station_order),
+        partial(materialize, entries, "entries"),
+    )
     measured = capabilities.select("wsi", "resolution", "abbreviation").distinct()
     links = _with_entry_ids(measured, entries).join(numbered, "wsi").select(*LINK_KEY).distinct()
     return Catalog(numbered.select(*STATION_COLUMNS), entries.select(*ENTRY_COLUMNS), materialize(links, "links"))
@@ -94,9 +104,8 @@ def new_measurements(capabilities: DataFrame, measurements: DataFrame) -> DataFr
     )
     highest = measurements.groupBy("resolution").agg(F.max("measurement_id").alias("highest"))
     return (
-        number_rows(missing, "number", order, within=["resolution"])
-        .join(highest, "resolution", "left")
-        .withColumn("measurement_id", F.col("number") + F.zeroifnull("highest"))
+        missing.join(highest, "resolution", "left")
+        .withColumn("measurement_id", dictionary_place("resolution", order=order) + F.zeroifnull("highest"))
         .select(*ENTRY_COLUMNS, F.col("period").alias("added_in"))
     )
 
@@ -108,10 +117,10 @@ def new_stations(candidates: DataFrame, stations: DataFrame) -> DataFrame:
     missing = first_per(offered, ["station_key"], SNAPSHOT_ORDER).join(
         stations.select(key), "station_key", "left_anti"
     )
-    highest = stations.agg(F.max("station_id")).scalar()
+    (highest,) = stations.agg(F.max("station_id")).first()
     return (
         number_rows(missing, "number", SNAPSHOT_ORDER)
-        .withColumn("station_id", F.col("number") + F.coalesce(highest, F.lit(0)))
+        .withColumn("station_id", F.col("number") + (highest or 0))
         .select(*STATION_COLUMNS, F.col("period").alias("added_in"))
     )
 
@@ -137,8 +146,11 @@ def catalog_additions(catalog: Catalog, candidates: DataFrame, capabilities: Dat
     Whatever is inserted stays, so the first month to offer a row decides it. That makes any number
     of months one pass instead of a loop.
     """
-    measurements = new_measurements(capabilities, catalog.measurements)
-    stations = new_stations(candidates, catalog.stations)
+    stations, measurements = together(
+        candidates.sparkSession,
+        lambda: new_stations(candidates, catalog.stations),
+        lambda: materialize(new_measurements(capabilities, catalog.measurements), "entries"),
+    )
     grown = Catalog(
         union_all(catalog.stations.select(*STATION_COLUMNS), stations),
         union_all(catalog.measurements, measurements),
@@ -147,18 +159,30 @@ def catalog_additions(catalog: Catalog, candidates: DataFrame, capabilities: Dat
     return Catalog(stations, measurements, materialize(new_links(capabilities, grown), "links"))
 
 
+def _key_uses(table: str, rows: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+    """The keys of `table` that `rows` define, if their `columns` are given, or else refer to."""
+    return rows.select(
+        F.lit(table).alias("table"),
+        *key,
+        F.lit(bool(columns)).alias("defines"),
+        _any_null(columns or key).alias("has_null"),
+    )
+
+
 def check_integrity(catalog: Catalog, references: bool = True) -> None:
     """Raise if a table has a null or a repeated key, or, with `references`, if a link dangles."""
-    offenders = {}
-    rules = ((STATION_COLUMNS, ["station_id"]), (ENTRY_COLUMNS, ENTRY_KEY), (LINK_KEY, LINK_KEY))
-    for name, table, (columns, key) in zip(Catalog._fields, catalog, rules, strict=True):
-        offenders[f"{name} with a null"] = table.where(_any_null(columns))
-        offenders[f"repeated keys in {name}"] = table.groupBy(*key).count().where(F.col("count") > 1)
+    uses = [
+        _key_uses("stations", catalog.stations, ["station_id"], STATION_COLUMNS),
+        _key_uses("measurements", catalog.measurements, ENTRY_KEY, ENTRY_COLUMNS),
+        _key_uses("links", catalog.links, LINK_KEY, LINK_KEY),
+    ]
     if references:
-        offenders["links without a station"] = catalog.links.join(catalog.stations, "station_id", "left_anti")
-        offenders["links without an entry"] = catalog.links.join(
-            catalog.measurements, list(ENTRY_KEY), "left_anti"
-        )
-    problems = union_all(*(rows.select(F.lit(rule).alias("rule")) for rule, rows in offenders.items()))
-    if found := sorted(problems.groupBy("rule").count().collect()):
-        raise CatalogIntegrityError("; ".join(f"{rule}: {count}" for rule, count in found))
+        uses += [_key_uses("stations", catalog.links, ["station_id"]), _key_uses("measurements", catalog.links, ENTRY_KEY)]
+    problem = (
+        F.when(F.bool_or("has_null"), "with a null")
+        .when(F.count_if("defines") > 1, "with a repeated key")
+        .when(F.count_if("defines") == 0, "linked but missing")
+    )
+    problems = union_all(*uses).groupBy("table", *LINK_KEY).agg(problem.alias("problem")).dropna(subset="problem")
+    if found := sorted(problems.groupBy("table", "problem").count().collect()):
+        raise CatalogIntegrityError("; ".join(f"{table} {problem}: {count}" for table, problem, count in found))

@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.scratch import materialize
@@ -13,13 +13,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `leader`: itself or a peer, whichever comes first in a shuffled order."""
+    """Each node's `leader`: two hops on, each to whichever of a node and its peers is first in a shuffle."""
 
-    def ranked(name: str):
+    def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("id"))
 
-    first = F.min(F.least(ranked("node"), ranked("peer")))
-    return edges.groupBy("node").agg(first["id"].alias("leader"))
+    hops = edges.groupBy("node").agg(F.min(F.least(ranked("node"), ranked("peer")))["id"].alias("hop"))
+    return hops.join(hops.toDF("hop", "leader"), "hop").select("node", "leader")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

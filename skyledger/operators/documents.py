@@ -86,14 +86,23 @@ def merged_dictionaries(snapshots: Snapshots) -> DataFrame:
     return snapshots.listed_capabilities().select("resolution", *DESCRIPTOR).distinct()
 
 
+def dictionary_place(*dictionary: str, order: Sequence[str] = DESCRIPTOR) -> Column:
+    """Number the distinct descriptors of each dictionary from 1.
+
+    A dictionary is the service's vocabulary. It does not grow with the stations, so a window suits it.
+    """
+    return F.row_number().over(Window.partitionBy(*dictionary).orderBy(*order)).cast("long")
+
+
 def numbered_dictionaries(snapshots: Snapshots) -> DataFrame:
     """The monthly dictionaries and that of period `all`, each numbered in descriptor order."""
-    dictionaries = union_all(
-        monthly_dictionaries(snapshots),
-        merged_dictionaries(snapshots).withColumn("period", F.lit(WHOLE_HISTORY)),
+    periods = F.explode(F.array("period", F.lit(WHOLE_HISTORY))).alias("period")
+    return (
+        snapshots.listed_capabilities()
+        .select(periods, "resolution", *DESCRIPTOR)
+        .distinct()
+        .select("period", "resolution", dictionary_place("period", "resolution").alias("place"), *DESCRIPTOR)
     )
-    numbered = number_rows(dictionaries, "place", DESCRIPTOR, within=["period", "resolution"])
-    return numbered.select("period", "resolution", "place", *DESCRIPTOR)
 
 
 def last_contiguous_runs(snapshots: Snapshots) -> DataFrame:
@@ -120,7 +129,7 @@ def last_contiguous_runs(snapshots: Snapshots) -> DataFrame:
     # The number of other stations' rows before a row is the same all through one run.
     run = F.col("line") - F.row_number().over(station.orderBy("line"))
     return (
-        number_rows(reached, "line", FILE_ORDER, within=scan)
+        number_rows(reached, "line", [*scan, *FILE_ORDER])
         .withColumn("run", run)
         .withColumn("last_run", F.max("run").over(station))
         .where(F.col("run") == F.col("last_run"))

@@ -1,10 +1,10 @@
 """Time-series points, and the rule by which one replaces another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators.rows import last_per, no_rows, union_all
+from skyledger.operators.rows import conform, last_per
 from skyledger.schemas import POINT_KEY
 
 # A stored point remembers the reading that wrote it and the value that this reading replaced.
@@ -26,13 +26,7 @@ def to_points(readings: DataFrame) -> DataFrame:
     )
 
 
-def as_stored(points: DataFrame) -> DataFrame:
-    """Points with exactly the columns of the store; lineage that they lack is null."""
-    template = no_rows(points.sparkSession, STORED_POINTS)
-    return union_all(template, points).select(*template.columns)
-
-
-def _precedence(prefix: str = "") -> list:
+def _precedence(prefix: str = "") -> list[Column]:
     return [F.col(f"{prefix}kind") == "dly", F.col(f"{prefix}file_id"), F.col(f"{prefix}pos")]
 
 
@@ -50,7 +44,7 @@ def merge_points(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     written = ("value", *LINEAGE)
     old = stored.alias("old")
-    new = latest_points(as_stored(incoming).drop("replaced_value")).alias("new")
+    new = latest_points(conform(incoming, STORED_POINTS).drop("replaced_value")).alias("new")
     outdated = (F.col("old.origin") == F.col("new.origin")) & (
         F.struct(*_precedence("old.")) > F.struct(*_precedence("new."))
     )

@@ -10,7 +10,7 @@ from skyledger.functions import clock
 from skyledger.functions.cells import cell_at, cell_is_float, cell_number, cell_text, cell_type
 from skyledger.functions.names import DAY_STAMP, MONTH_STAMP, data_file_parts
 from skyledger.functions.text import station_key
-from skyledger.operators.rows import first_per, with_costly_columns
+from skyledger.operators.rows import first_per, with_costly_column
 from skyledger.schemas import ARCHIVE, DAILY_RAIN, FEED
 from skyledger.sources.envelopes import envelope_rows, spread
 
@@ -73,47 +73,40 @@ def parse_rows(files: DataFrame) -> DataFrame:
     A rejected file gives one row, as does an empty one; both have a null `pos`.
     """
     cells = F.col("cells")
-    well_shaped = F.coalesce(F.array_size(cells) >= FEWEST_CELLS, F.lit(False))
     value, quality = F.col("value_cell"), F.col("quality_cell")
-    picked = envelope_rows(files).withColumns(
+    element = cell_text(cell_at(cells, ELEMENT_CELL))
+    well_shaped = F.array_size(cells) >= FEWEST_CELLS
+    rows = envelope_rows(files.withColumn("body", F.when(F.col("kind").isNotNull(), F.col("body")))).withColumns(
         {
-            "well_shaped": well_shaped,
             "time_text": F.when(well_shaped, cell_text(cell_at(cells, TIME_CELL))),
             "value_cell": cell_at(cells, VALUE_CELL),
             "quality_cell": cell_at(cells, QUALITY_CELL),
         }
     )
-    typed = with_costly_columns(
-        picked,
-        element=cell_text(cell_at(cells, ELEMENT_CELL)),
-        ts=clock.parse_utc(F.col("time_text")),
-        value=cell_number(value),
-        value_is_float=cell_is_float(value),
-        quality=F.when(quality == "false", 0.0).when(quality == "true", 1.0).otherwise(cell_number(quality)),
-    )
+    quality_code = F.when(quality.isin("0.0", "false"), 0.0).when(quality == "true", 1.0).otherwise(cell_number(quality))
     reason = (
         F.when(F.col("kind").isNull(), "bad_name")
         .when(F.col("pos").isNull(), F.col("damage"))
-        .when(~F.col("well_shaped"), "bad_shape")
-        .when(F.coalesce("element", F.lit("")) == "", "bad_element")
+        .when(cells.isNull() | ~well_shaped, "bad_shape")
+        .when(F.coalesce(element, F.lit("")) == "", "bad_element")
         .when(F.col("ts").isNull(), "bad_time")
     )
-    return typed.select(
+    return with_costly_column(rows, "ts", clock.parse_utc(F.col("time_text"))).select(
         *(name for name in files.columns if name != "body"),
         "pos",
-        "element",
+        element.alias("element"),
         "ts",
-        "value",
-        "value_is_float",
+        cell_number(value).alias("value"),
+        cell_is_float(value).alias("value_is_float"),
         cell_type(value).alias("value_type"),
-        "quality",
+        quality_code.alias("quality"),
         reason.alias("reason"),
     )
 
 
 def is_reading() -> Column:
     """Whether a parsed row is a reading, not a reject or the stand-in for an empty file."""
-    return F.col("kind").isNotNull() & (F.col("element") != "") & F.col("ts").isNotNull()
+    return (F.col("element") != "") & F.col("ts").isNotNull()
 
 
 def read_readings(files: DataFrame) -> DataFrame:

@@ -1,17 +1,30 @@
 """General row operators that hold up under large and skewed input."""
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.scratch import materialize
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of `schema`, in its order and types; those that `rows` lack are null."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
+            for field in StructType.fromDDL(schema)
+        )
+    )
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+    return conform(spark.range(0), schema).limit(0)
 
 
 def union_all(*parts: DataFrame) -> DataFrame:
@@ -34,43 +47,26 @@ def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("row")).select(*keys, "row.*")
 
 
-def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed once per row, however often later filters name them.
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however often later filters name it.
 
     The optimizer copies a projected expression into every filter on it, but not a generated one.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def number_rows(
-    rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each group from 1, without sending a group through one task.
+def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number rows from 1 without sending them through one task.
 
-    The rows are sorted into ranges and numbered inside each. Only the size of each range goes
-    through a window, to find where its numbers start.
+    The rows are sorted into ranges, numbered inside each and written down, which fixes the numbers
+    even if a task is run again. Only one count per range is collected, to find where each starts.
     """
-    ranged = materialize(
-        rows.orderBy(*within, *order).withColumns(
-            {
-                "_group": F.struct(F.lit(0).alias("_all"), *within),
-                "_range": F.spark_partition_id(),
-                "_serial": F.monotonically_increasing_id(),
-            }
-        ),
-        "numbering",
-    )
-    up_to_here = Window.partitionBy("_group").orderBy("_range")
-    offsets = (
-        ranged.groupBy("_group", "_range")
-        .agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-        .select(
-            "_group",
-            "_range",
-            (F.sum("size").over(up_to_here) - F.col("last_serial")).alias("_offset"),
-        )
-    )
-    return ranged.join(offsets, ["_group", "_range"]).select(
-        *rows.columns, (F.col("_serial") + F.col("_offset")).alias(name)
-    )
+    ranged = rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    ranged = materialize(ranged, "numbering")
+    sizes = ranged.groupBy("_range").agg(F.count("*"), F.max(name)).collect()
+    offsets, total = [0] * (max((index for index, _, _ in sizes), default=0) + 1), 0
+    for index, size, last_serial in sorted(sizes):
+        total += size
+        offsets[index] = total - last_serial
+    offset = F.from_json(F.lit(json.dumps(offsets)), "ARRAY<BIGINT>")[F.col("_range")]
+    return ranged.withColumn(name, F.col(name) + offset).drop("_range")

@@ -5,12 +5,14 @@ into blocks of time instead. An operator with a short reach copies the points ne
 into the next block; one with an unlimited reach joins up the blocks' edges in a second, small step.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
+from skyledger.operators.rows import with_costly_column
 from skyledger.schemas import DAILY_RAIN, SERIES_KEY
 
 BLOCK = clock.DAY
@@ -25,28 +27,25 @@ def in_blocks(points: DataFrame, behind: int = 0, ahead: int = 0, width: int = B
 
 
 def with_surroundings(points: DataFrame, series: Sequence[str], count: int, reach: int) -> DataFrame:
-    """Add `around`: the values of those `count` points on either side that lie within `reach`."""
-    in_order = Window.partitionBy(*series, "block").orderBy("ts")
+    """Add `around`: the sorted values of those `count` points on either side that lie within `reach`."""
+    in_order = Window.partitionBy(*series, "block").orderBy("micros")
 
     def value_at(offset: int) -> Column:
-        near = F.abs(clock.elapsed("ts", F.lead("ts", offset).over(in_order))) <= reach
-        return F.when(near, F.lead("value", offset).over(in_order))
+        near = F.abs(F.lead("micros", offset).over(in_order) - F.col("micros")) <= reach
+        return F.when(near, F.lead("value", offset).over(in_order)).otherwise(math.inf)
 
     values = F.array(*(value_at(offset) for offset in range(-count, count + 1) if offset))
     return (
         in_blocks(points, behind=reach, ahead=reach)
-        .withColumn("around", F.array_compact(values))
+        .withColumn("micros", F.unix_micros("ts"))
+        .withColumn("values", values)
         .where("own")
+        # Infinity stands in for a missing value; unlike a null, it can be removed in generated code.
+        .transform(with_costly_column, "around", F.sort_array(F.array_remove("values", math.inf)))
         .select(*points.columns, "around")
     )
 
 
-def array_median(values: Column) -> Column:
-    """The median of a short array, the mean of the middle two for an even count; null if empty."""
-    ordered, count = F.sort_array(values), F.array_size(values)
-    return F.get(ordered, F.shiftright(count - 1, 1)) / 2 + F.get(ordered, F.shiftright(count, 1)) / 2
-
-
 def find_gaps(points: DataFrame) -> DataFrame:
     """Each pair of consecutive points more than one step apart: a day for rainfall, else ten minutes."""
     step = F.when(F.col("measurement") == DAILY_RAIN, clock.DAY).otherwise(clock.READING_STEP)

@@ -1,11 +1,12 @@
 """Monthly metadata snapshots: which stations exist, and what each of them measures."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.cells import cell_at, cell_identity, cell_number, cell_text, name_cells
+from skyledger.functions.cells import STRING_MARK, cell_at, cell_identity, cell_number, cell_text, name_cells
 from skyledger.functions.names import CAPABILITY_PART, STATION_PART, snapshot_file_parts
 from skyledger.functions.text import clean_wsi
 from skyledger.operators.readings import rejects
@@ -39,11 +40,9 @@ def attributes_of(cells: Column) -> dict[str, Column]:
 
 def _station_cells() -> Column:
     """A station row's tokens by header name, without the WSI that keys them."""
-    wsi_name = F.substring_index("header", ",", 1)
-    return F.map_filter(
-        name_cells(F.col("header"), F.col("cells")),
-        lambda name, _: (name != wsi_name) | name.isin(*ATTRIBUTES.values()),
-    )
+    header, cells = F.col("header"), F.col("cells")
+    start = F.when(F.get(header, 0).isin(*ATTRIBUTES.values()), 1).otherwise(2)
+    return name_cells(F.slice(header, start, F.array_size(header)), F.slice(cells, start, F.array_size(cells)))
 
 
 def _parse(files: DataFrame) -> DataFrame:
@@ -51,20 +50,18 @@ def _parse(files: DataFrame) -> DataFrame:
     cells = F.col("cells")
     token = {name: cell_at(cells, place) for place, name in enumerate(CAPABILITY_CELLS, start=1)}
     is_station = F.col("part") == STATION_PART
-    tags = F.array_compact(
-        F.array(*(F.when(F.array_contains(cells, f'"{tag}"'), tag) for tag in RESOLUTIONS))
-    )
+    tags = F.array_intersect(cells, F.lit([STRING_MARK + tag for tag in RESOLUTIONS]))
     capability = F.struct(
         *(cell_text(token[name]).alias(name) for name in ENTRY_TEXT),
         cell_number(token["height"]).alias("height"),
         cell_identity(token["tag"]).alias("tag"),
         cell_identity(token["schedule"]).alias("schedule"),
-        tags.alias("resolutions"),
+        tags.alias("resolution_tokens"),
     )
     is_capability = (
         (F.array_size(cells) == len(CAPABILITY_CELLS))
         & F.concat(*(cell_text(token[name]) for name in ENTRY_TEXT)).isNotNull()
-        & (cell_number(token["height"]).isNotNull() | (token["height"] == "null"))
+        & (cell_number(token["height"]).isNotNull() | token["height"].isNull())
     )
     wsi = F.when(is_station, cell_text(cell_at(cells, 1))).when(is_capability, cell_text(token["wsi"]))
     return envelope_rows(files).select(
@@ -94,13 +91,9 @@ class Snapshots:
         named = spread(files).withColumns(snapshot_file_parts("file_name"))
         wanted = F.col("period") == period if period else F.col("period").isNotNull()
         rows = materialize(_parse(named.where(wanted)), "snapshots")
-        complete = (
-            rows.where(F.col("pos").isNotNull() | F.col("reason").isNull())
-            .groupBy("period")
-            .agg(F.min("part").alias("first"), F.max("part").alias("second"))
-            .where((F.col("first") == STATION_PART) & (F.col("second") == CAPABILITY_PART))
-        )
-        return cls(rows, tuple(sorted(month.period for month in complete.collect())))
+        readable = rows.where(F.col("pos").isNotNull() | F.col("reason").isNull())
+        parts = Counter(month.period for month in readable.select("period", "part").distinct().collect())
+        return cls(rows, tuple(sorted(month for month, count in parts.items() if count == 2)))
 
     def period_number(self, period: Column | str) -> Column:
         """The place of a month among the complete ones, from 1."""
@@ -129,8 +122,9 @@ class Snapshots:
                 "wsi",
                 "spelled_wsi",
                 *(f"capability.{name}" for name in (*DESCRIPTOR, "tag", "schedule")),
-                F.explode("capability.resolutions").alias("resolution"),
+                F.explode("capability.resolution_tokens").alias("resolution"),
             )
+            .withColumn("resolution", cell_text(F.col("resolution")))
         )
 
     def listed_capabilities(self) -> DataFrame:

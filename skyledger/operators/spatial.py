@@ -72,8 +72,8 @@ def _search_reach(candidates: DataFrame, count: int) -> DataFrame:
     position = F.col("position")
     in_order = Window.partitionBy("range").orderBy("z", "neighbour_id")
     offsets = [offset for offset in range(-count, count + 1) if offset]
-    chords = F.array(*(geo.chord_km(position, F.lead(position, offset).over(in_order)) for offset in offsets))
-    bound = F.coalesce(F.get(F.array_sort("chords"), count - 1), F.lit(2 * geo.EARTH_RADIUS_KM))
+    chords = [geo.chord_km(position, F.lead(position, offset).over(in_order)) for offset in offsets]
+    bound = F.sort_array("chords")[count - 1]
     # Distances tie once rounded to metres, so a slightly farther station can still win.
     reach = F.min(bound) + 2 * _METRE_KM
     side = F.greatest(F.pow(F.lit(2.0), F.ceil(F.log2("reach"))), F.lit(geo.SMALLEST_CUBE_KM))
@@ -81,7 +81,7 @@ def _search_reach(candidates: DataFrame, count: int) -> DataFrame:
         candidates.withColumn("z", geo.z_order(position))
         .repartitionByRange("z", "neighbour_id")
         .withColumn("range", F.spark_partition_id())
-        .withColumn("chords", chords)
+        .withColumn("chords", F.array(*(F.coalesce(chord, F.lit(2 * geo.EARTH_RADIUS_KM)) for chord in chords)))
         .groupBy("x", "y")
         .agg(reach.alias("reach"))
         .withColumns({"site": geo.position("x", "y"), "side": side})

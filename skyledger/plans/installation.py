@@ -21,6 +21,7 @@ def cold_start(warehouse: Warehouse, metadata: DataFrame, archive: DataFrame, fe
 
 def take_over(warehouse: Warehouse, points: DataFrame, catalog: Catalog) -> None:
     """Start from the points and the catalog of an earlier installation."""
+    catalog = catalog.without_repeated_links()
     check_integrity(catalog, references=False)
     warehouse.catalog.replace(catalog)
     warehouse.points.initialize(points)

@@ -30,7 +30,8 @@ def load_files(
     rejected = F.col("reason").isNotNull()
     parsed = parse_rows(files).where(rejected | (is_reading() & admit))
     lineage = [name for name in LINEAGE if name in parsed.columns]
-    with cached(parsed.select("element", "field", "ts", "value", *lineage, "file_name", "reason")) as rows:
+    rejected_name = F.when(rejected, F.col("file_name")).alias("file_name")
+    with cached(parsed.select("element", "field", "ts", "value", *lineage, rejected_name, "reason")) as rows:
         quarantined = warehouse.quarantine(load, rejects(rows))
         if strict and (count := quarantined.count()):
             raise RejectedInputError(f"{load} quarantined {count} files or rows")

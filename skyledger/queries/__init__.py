@@ -3,3 +3,22 @@
 A query that writes does so into a new warehouse under `spark.checkpoint.dir`, and returns what it
 wrote; the input tables never change. To work on a lasting warehouse, call `plans` and `streaming`.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.queries import catalog, downloads, learning, loads, metadata, reports, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name."""
+    return {
+        name: function
+        for module in (loads, streams, catalog, metadata, downloads, reports, learning)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

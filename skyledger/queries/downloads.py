@@ -8,7 +8,7 @@ from skyledger.operators import listings, readings
 from skyledger.operators.rows import union_all
 from skyledger.schemas import ARCHIVE, FEED, FILE_ORDER
 from skyledger.sinks.warehouse import Warehouse
-from skyledger.sources.tables import Tables
+from skyledger.sources.tables import DOWNLOAD_TABLES, Tables
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def folder_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the list of published files that are still to be fetched. Nothing is fetched."""
     tables = Tables(spark, data_dir)
-    downloads = union_all(*map(tables.read, ("archive_files", "feed_files", "metadata_files")))
+    downloads = union_all(*map(tables.read, DOWNLOAD_TABLES))
     pending = listings.pending_files(tables.read("folder_listings"), downloads)
     return Warehouse.scratch(spark).save("pending_downloads", pending)
 
@@ -88,6 +88,11 @@ def missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.never_admitted(Tables(spark, data_dir).read("feed_files"))
 
 
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each station's readings are published, to judge the one-hour rule by."""
+    return feed_audit.latency(Tables(spark, data_dir).read("feed_files"))
+
+
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a change log of the values that the source altered between hourly fetches."""
     return feed_audit.revisions(Tables(spark, data_dir).read("feed_files"))

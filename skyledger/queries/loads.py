@@ -10,6 +10,7 @@ from skyledger.plans import hourly, installation, monthly, rollups
 from skyledger.schemas import DAILY_RAIN, FEED, POINT_KEY
 from skyledger.sinks.line_protocol import export_lines
 from skyledger.sinks.warehouse import Warehouse
+from skyledger.sources.line_protocol import read_lines
 from skyledger.sources.tables import Tables
 
 MONTHLY_RUN = date(2025, 1, 15)
@@ -94,6 +95,13 @@ def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lines(Tables(spark, data_dir).read("stored_points"), Warehouse.scratch(spark).path("lines"))
 
 
+def line_protocol_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the store as line-protocol text, and read the points back from that text alone."""
+    folder = Warehouse.scratch(spark).path("lines")
+    export_lines(Tables(spark, data_dir).read("stored_points"), folder)
+    return read_lines(spark, folder)
+
+
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every series downsampled to hours, for dashboards and long-term keeping."""
     return rollups.write_hourly_rollup(Warehouse.scratch(spark), Tables(spark, data_dir).read("stored_points"))

@@ -2,12 +2,14 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators.catalog import Catalog
+from skyledger.parallel import together
 from skyledger.sinks.folders import read_if_present
 
 _SCHEMAS = {
@@ -48,9 +50,14 @@ class CatalogStore:
         # Spark publishes a dynamically written partition by renaming its folder, so a partition
         # with a new name appears whole. A plain append would publish file by file.
         edition = F.lit(uuid.uuid4().hex)
-        for name, table in catalog._asdict().items():
-            (
-                table.withColumn("edition", edition)
-                .write.option("partitionOverwriteMode", overwrite_mode)
-                .parquet(f"{self.path}/{name}", mode="overwrite", partitionBy="edition")
-            )
+
+        def write(name: str, table: DataFrame) -> None:
+            writer = table.withColumn("edition", edition).write.option("partitionOverwriteMode", overwrite_mode)
+            writer.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy="edition")
+
+        together(
+            self.spark,
+            partial(write, "stations", catalog.stations),
+            partial(write, "measurements", catalog.measurements),
+        )
+        write("links", catalog.links)

@@ -110,15 +110,15 @@ class CatalogDatabase:
     max_connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "CatalogDatabase":
+    def from_settings(cls, spark: SparkSession, *, or_in_memory: bool = False) -> "CatalogDatabase":
         """The database named by `spark.skyledger.database.url`.
 
-        Without that setting a local session gets a new in-memory Derby database. It opens no port
-        and only this process sees it, so it is of no use on a cluster.
+        With `or_in_memory`, a local session that names none gets a new in-memory Derby database. That
+        opens no port and only this process sees it, so it is of no use on a cluster.
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if not is_single_process(spark):
+        if not (or_in_memory and is_single_process(spark)):
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         options = "create=true;territory=en_US;collation=TERRITORY_BASED:PRIMARY"
@@ -130,6 +130,7 @@ class CatalogDatabase:
         Executors load staging tables in parallel and one transaction then swaps the rows in, so
         readers see the old catalog or the new one.
         """
+        catalog = catalog.without_repeated_links()
         check_integrity(catalog, references=False)
         contents = (catalog.stations, catalog.measurements, catalog.link_details(), station_summaries(catalog))
         with self._transaction() as statement:

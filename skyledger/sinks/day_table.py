@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.operators.rows import no_rows
+from skyledger.operators.rows import conform, no_rows
 from skyledger.scratch import cached
-from skyledger.sinks.folders import matching_paths, read_if_present
+from skyledger.sinks.folders import matching_paths, move_if_vacant, read_if_present
 
 
 def period_of_day(day: date) -> str:
@@ -32,13 +32,15 @@ class DayTable:
     schema: str
     time_column: str
     sort_by: Sequence[str]
+    split_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All rows, with the `period` and `day` columns on which filters skip folders."""
         return read_if_present(self.spark, self.path, f"{self.schema}, period STRING, day DATE")
 
     def stored_days(self) -> list[date]:
-        """The days that have a folder, in order."""
+        """The days that have a folder, in order. Every update starts from this."""
+        self._restore_interrupted_days()
         folders = matching_paths(self.spark, f"{self.path}/period=*/day=*")
         return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
 
@@ -70,11 +72,12 @@ class DayTable:
 
     def clear_days(self, days: Collection[date]) -> None:
         """Replace `days` with no rows."""
-        for day in set(days).intersection(self.stored_days()):
+        for day in set(days).intersection(self.stored_days() if days else ()):
             no_rows(self.spark, self.schema).write.parquet(self._folder(day), mode="overwrite")
 
     def clear_month(self, period: str) -> None:
         """Replace a month with no rows."""
+        self._restore_interrupted_days()
         nothing = no_rows(self.spark, f"{self.schema}, day DATE")
         nothing.write.option("partitionOverwriteMode", "static").parquet(
             f"{self.path}/period={period}", mode="overwrite", partitionBy="day"
@@ -83,6 +86,18 @@ class DayTable:
     def _folder(self, day: date) -> str:
         return f"{self.path}/period={period_of_day(day)}/day={day.isoformat()}"
 
+    def _restore_interrupted_days(self) -> None:
+        """Put in place any day that an application died in the middle of publishing.
+
+        Spark stages all days, then removes each old folder and renames the new one. A day caught
+        between the two exists only in the staging folder.
+        """
+        for marker in matching_paths(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            staging = marker.removesuffix("/_SUCCESS")
+            for staged_day in matching_paths(self.spark, f"{staging}/period=*/day=*"):
+                move_if_vacant(self.spark, staged_day, self.path + staged_day.removeprefix(staging))
+            move_if_vacant(self.spark, marker, f"{staging}/_RESTORED")
+
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         is_date = dict(rows.dtypes)[self.time_column] == "date"
         day = F.col(self.time_column) if is_date else clock.utc_day(self.time_column)
@@ -91,8 +106,8 @@ class DayTable:
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
         (
-            self._with_partitions(rows.select(*no_rows(self.spark, self.schema).columns))
-            .hint("rebalance", "day")
+            self._with_partitions(conform(rows, self.schema))
+            .hint("rebalance", "day", *self.split_by)
             .sortWithinPartitions("period", "day", *self.sort_by)
             .write.option("partitionOverwriteMode", overwrite_mode)
             .parquet(self.path, mode="overwrite", partitionBy=["period", "day"])

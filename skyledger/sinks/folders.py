@@ -1,15 +1,31 @@
-"""Look at folders on whichever file system Spark writes to."""
+"""Folders on whichever file system Spark writes to."""
+
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.rows import no_rows
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as it knows it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    file_system, glob = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
+
+
+def move_if_vacant(spark: SparkSession, source: str, target: str) -> None:
+    """Rename `source` to `target`, unless that exists. Nothing is replaced or removed."""
+    file_system, destination = _locate(spark, target)
+    if not file_system.exists(destination):
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(_locate(spark, source)[1], destination):
+            raise OSError(f"could not rename {source} to {target}")
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.operators.points import as_stored, latest_points, merge_points
+from skyledger.operators.points import merge_points
 from skyledger.operators.rows import union_all
 from skyledger.sinks.day_table import DayTable, period_of_day
 from skyledger.sinks.folders import matching_paths
@@ -41,21 +41,28 @@ class PointJournal:
 
     def read(self) -> DataFrame:
         """The store with all writes finished so far. Later writes do not affect the result."""
-        days, changed = self._changed_days()
-        unchanged = self.store.table.read_days(set(self.store.table.stored_days()) - days)
+        entries, stored = self._entries(), self.store.table.stored_days()
+        replaced = {period for _, period in entries}
+        days = {day for entry, _ in entries for day in entry.stored_days()}
+        days.update(day for day in stored if period_of_day(day) in replaced)
         day = clock.utc_day("ts")
+        changed = self.store.table.read_days(days)
+        for period, points in self._writes(entries):
+            changed = merge_points(changed.where(~clock.period_of(day).eqNullSafe(period)), points)
+        unchanged = self.store.table.read_days(set(stored) - days)
         return unchanged.unionByName(changed).withColumns({"period": clock.period_of(day), "day": day})
 
     def fold(self) -> None:
         """Write the journal into the store, once its writers and readers are done with it."""
-        days, changed = self._changed_days()
-        emptied = days.difference(self.store.table.days_of(changed))
-        self.store.table.replace_days(changed)
-        self.store.table.clear_days(emptied)
+        for period, points in self._writes(self._entries()):
+            if period:
+                self.store.replace_month(period, points)
+            else:
+                self.store.upsert(points)
 
     def _record(self, action: str, points: DataFrame) -> list[date]:
         entry = point_table(self.store.table.spark, f"{self.path}/{time.time_ns()}-{action}")
-        entry.overwrite(latest_points(as_stored(points)))
+        entry.overwrite(points)
         return entry.stored_days()
 
     def _entries(self) -> list[tuple[DayTable, str | None]]:
@@ -64,18 +71,9 @@ class PointJournal:
         matches = map(_ENTRY.fullmatch, matching_paths(spark, f"{self.path}/*/_SUCCESS"))
         return [(point_table(spark, match["folder"]), match["period"]) for match in matches if match]
 
-    def _changed_days(self) -> tuple[set[date], DataFrame]:
-        """The days that the journal changes, and their points afterwards."""
-        entries = self._entries()
-        replaced = {period for _, period in entries}
-        days = {day for entry, _ in entries for day in entry.stored_days()}
-        days.update(day for day in self.store.table.stored_days() if period_of_day(day) in replaced)
-
-        points = self.store.table.read_days(days)
-        if upserts := [entry.read() for entry, period in entries if not period]:
-            points = merge_points(points, union_all(*upserts))
-        for entry, period in entries:
-            if period:
-                other_months = points.where(clock.period_of(clock.utc_day("ts")) != period)
-                points = merge_points(other_months, entry.read())
-        return days, points
+    @staticmethod
+    def _writes(entries: list[tuple[DayTable, str | None]]) -> list[tuple[str | None, DataFrame]]:
+        """The points of the entries in the order in which they apply: all upserts, then each month."""
+        upserts = [entry.read() for entry, period in entries if not period]
+        months = [(period, entry.read()) for entry, period in entries if period]
+        return [(None, union_all(*upserts)), *months] if upserts else months

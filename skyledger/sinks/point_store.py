@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions import clock
-from skyledger.operators.points import STORED_POINTS, as_stored, merge_points
+from skyledger.operators.points import STORED_POINTS, merge_points
 from skyledger.schemas import POINT_KEY
 from skyledger.sinks.day_table import DayTable, period_of_day
 
 
 def point_table(spark: SparkSession, path: str) -> DayTable:
     """A day-partitioned table of points, sorted so that a filter on one series skips most of a file."""
-    return DayTable(spark, path, STORED_POINTS, "ts", POINT_KEY)
+    return DayTable(spark, path, STORED_POINTS, "ts", POINT_KEY, split_by=["measurement"])
 
 
 class PointStore:
@@ -27,7 +27,7 @@ class PointStore:
 
     def initialize(self, points: DataFrame) -> None:
         """Start the store from existing points, whose keys must be unique."""
-        self.table.overwrite(as_stored(points))
+        self.table.overwrite(points)
 
     def upsert(self, points: DataFrame) -> list[date]:
         """Write points over the stored ones, and return the days touched."""

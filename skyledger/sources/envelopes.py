@@ -6,9 +6,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.cells import cell_number, cell_text, cell_type, name_cells, split_row
+from skyledger.functions.cells import cell_number, cell_text, cell_type, mark_strings, name_cells
 
-ENVELOPE = "STRUCT<data: STRUCT<data: STRUCT<header: VARIANT, values: ARRAY<STRING>>>>"
+# The declared schema. Bodies are parsed with their strings marked, so each key starts with a space.
+ROW = "ARRAY<STRING>"
+ENVELOPE = "STRUCT<` data`: STRUCT<` data`: STRUCT<` header`: STRING, ` values`: ARRAY<{row}>>>>"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -19,7 +21,7 @@ _STRICT_JSON = {
 
 def _parse_framed(body: Column, document_type: str) -> Column:
     """Parse a body inside a frame, since Spark alone ignores whatever follows a first document."""
-    framed = F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}'))
+    framed = F.concat(F.lit('{"documents":['), mark_strings(body), F.lit('],"closed":true}'))
     schema = f"documents ARRAY<{document_type}>, closed BOOLEAN, error STRING"
     return F.from_json(framed, schema, _STRICT_JSON)
 
@@ -29,26 +31,36 @@ def _is_one_document(frame: Column) -> Column:
 
 
 def _content(frame: Column) -> Column:
-    return F.get(frame["documents"], 0)["data"]["data"]
+    return F.when(_is_one_document(frame), frame["documents"][0][" data"][" data"])
 
 
-def _without_string_rows(rows: Column, body: Column) -> Column:
-    """Blank each row that is a string holding an array, which reads back just like the array.
+def _open(files: DataFrame) -> DataFrame:
+    """Replace `body` with `header`, `rows` and `damage`.
 
-    A second parse, with a space before each such bracket, tells them apart. Hardly a file needs it.
+    Nearly every file is parsed once. One that fails is parsed again row by row, in case some rows
+    are not arrays, and then as any JSON at all, to tell what is wrong with it.
     """
-    spaced = F.regexp_replace(body, r'"(?=\[|\\u005[bB])', '" ')
-    twins = _content(_parse_framed(spaced, ENVELOPE))["values"]
-    arrays = F.zip_with(rows, twins, lambda row, twin: F.when(twin.startswith("["), row))
-    return F.when(body.contains('"[') | body.contains(r"\u005"), arrays).otherwise(rows)
-
-
-def _damage(body: Column) -> Column:
-    return (
-        F.when(body.isNull() | ~body.rlike(r"\S"), "no_body")
-        .when(_is_one_document(_parse_framed(body, "STRING")), "no_envelope")
+    body, rows = F.col("body"), F.col("rows")
+    whole, by_row = _content(F.col("whole")), _content(F.col("by_row"))
+    array_rows = F.transform(by_row[" values"], lambda row: F.when(row.startswith("["), F.from_json(row, ROW)))
+    damage = (
+        F.when(rows.isNotNull(), None)
+        .when(body.isNull() | ~body.rlike(r"\S"), "no_body")
+        .when(_is_one_document(F.col("anything")), "no_envelope")
         .otherwise("bad_json")
     )
+    return (
+        files.withColumn("whole", _parse_framed(body, ENVELOPE.format(row=ROW)))
+        .withColumn("by_row", F.when(whole[" values"].isNull(), _parse_framed(body, ENVELOPE.format(row="STRING"))))
+        .withColumn("rows", F.coalesce(whole[" values"], array_rows))
+        .withColumn("anything", F.when(rows.isNull(), _parse_framed(body, "STRING")))
+        .select(
+            *(name for name in files.columns if name != "body"),
+            F.split(cell_text(F.coalesce(whole[" header"], by_row[" header"])), ",").alias("header"),
+            damage.alias("damage"),
+            "rows",
+        )
+    )
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -64,33 +76,14 @@ def spread(files: DataFrame) -> DataFrame:
 
 
 def envelope_rows(files: DataFrame) -> DataFrame:
-    """Replace `body` with one row per row of the file: `header`, `pos` and `cells`.
+    """Replace `body` with one row per row of the file: the `header` names, `pos` and `cells`.
 
     `cells` holds tokens, and is null if the row is not an array. A file without rows keeps one row
     with a null `pos`; if it is unreadable, `damage` is `no_body`, `bad_json` or `no_envelope`.
     A cut-off file gives none of its intact rows.
     """
-    kept = [name for name in files.columns if name != "body"]
-    body, frame = F.col("body"), F.col("frame")
-    header, rows = _content(frame)["header"], _content(frame)["values"]
-    readable = _is_one_document(frame) & rows.isNotNull()
-    return (
-        files.withColumn("frame", _parse_framed(body, ENVELOPE))
-        .select(
-            *kept,
-            F.when(F.schema_of_variant(header) == "STRING", header.cast("string")).alias("header"),
-            F.when(readable, None).otherwise(_damage(body)).alias("damage"),
-            F.when(readable, _without_string_rows(rows, body)).alias("rows"),
-        )
-        .select(*kept, "header", "damage", F.posexplode_outer("rows").alias("pos", "row"))
-        .select(
-            *kept,
-            "header",
-            "damage",
-            F.col("pos").cast("long"),
-            split_row(F.col("row")).alias("cells"),
-        )
-    )
+    rows = _open(files).select("*", F.posexplode_outer("rows").alias("pos", "cells")).drop("rows")
+    return rows.withColumn("pos", F.col("pos").cast("long"))
 
 
 def header_table(files: DataFrame) -> DataFrame:

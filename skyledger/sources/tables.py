@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.operators.catalog import Catalog
 
+DOWNLOAD_TABLES = ("archive_files", "feed_files", "metadata_files")
 TABLE_SCHEMAS = {
-    "archive_files": schemas.FILES,
-    "feed_files": schemas.FILES,
-    "metadata_files": schemas.FILES,
+    **dict.fromkeys(DOWNLOAD_TABLES, schemas.FILES),
     "folder_listings": schemas.LISTINGS,
     "stored_points": schemas.POINTS,
     "weather_stations": schemas.STATIONS,

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from skyledger.queries.definitions import definition
 from skyledger.sources.tables import TABLE_SCHEMAS
@@ -40,10 +39,10 @@ def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "nested" if pa.types.is_nested(field.type) else str(field.type)) for field in table.schema]
 
 
-def assert_matches_definition(result: DataFrame, name: str, folder: str | Path) -> int:
+def assert_matches_definition(result: pa.Table, name: str, folder: str | Path) -> int:
     """Assert equal columns, types and rows, and return the number of rows."""
-    got = _in_order(_without_zones(result.toArrow()))
-    wanted = _in_order(_without_zones(database(folder).execute(definition(name)).to_arrow_table()))
+    got = _in_order(_without_zones(result))
+    wanted = _in_order(_without_zones(database(folder).sql(definition(name)).to_arrow_table()))
     assert _column_types(got) == _column_types(wanted), f"{_column_types(got)} != {_column_types(wanted)}"
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
     for column in got.column_names:
