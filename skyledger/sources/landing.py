@@ -5,10 +5,14 @@ a folder of its own, named for its UTC start: `landing/20250115T073003Z/10m-…-
 A file outside such a folder counts as fetched when it was last modified.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.names import base_name
+from skyledger.operators.rows import union_all
 
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _FETCH_FOLDER = r".*/(\d{8}T\d{6}Z)/"
@@ -33,15 +37,26 @@ def _as_downloads(files: DataFrame) -> DataFrame:
     )
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files of zero bytes, which Spark lists but gives no row for."""
+    paths = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
+    without_scheme = F.regexp_replace("path", r"^\w+:/+", "/").alias("path")
+    listed = files.sparkSession.createDataFrame(paths).select(without_scheme)
+    return listed.subtract(files.select(without_scheme)).withColumns(
+        {"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")}
+    )
+
+
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under `folder`: `file_id`, `fetched_at`, `file_name` and `body`."""
-    return _as_downloads(spark.read.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True))
+    files = spark.read.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    return _as_downloads(union_all(files, _empty_files(files)))
 
 
 def stream_landing(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files under `folder`, now and later, as a stream shaped like `read_landing`."""
+    """The files under `folder`, now and later, as a stream like `read_landing` less the empty files."""
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
