@@ -1,6 +1,6 @@
 """What the monthly loads keep, drop and overwrite."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
@@ -46,7 +46,7 @@ def funnel(archive: DataFrame, stations: DataFrame) -> DataFrame:
         )
     )
 
-    def total(*names: str):
+    def total(*names: str) -> Column:
         return F.sum(F.when(F.col("tally").isin(*names), F.col("n")).otherwise(0))
 
     counts = tallies.groupBy(F.col("file").alias("file_id")).agg(
@@ -85,7 +85,7 @@ def quality_profile(archive: DataFrame) -> DataFrame:
 def key_conflicts(archive: DataFrame, stations: DataFrame) -> DataFrame:
     """The points that checked readings would write with different values, and what they differ in."""
 
-    def several(column):
+    def several(column: Column | str) -> Column:
         return F.min(column) != F.max(column)
 
     daily = F.col("kind") == "dly"

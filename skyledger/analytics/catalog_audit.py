@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import catalog_key, station_key
 from skyledger.operators.catalog import Catalog
 from skyledger.operators.readings import name_files
-from skyledger.operators.rows import first_per, union_all
-from skyledger.operators.snapshots import Snapshots, attributes_of
+from skyledger.operators.rows import first_per, not_among, union_all
+from skyledger.operators.snapshots import StationLists, attributes_of
 from skyledger.schemas import ARCHIVE, ATTRIBUTES, DAILY_RAIN, FEED, FILE_ORDER, SERIES_KEY
 
 
@@ -29,9 +29,9 @@ def ambiguous_keys(stations: DataFrame, measurements: DataFrame) -> DataFrame:
     return keyed.join(shared, ["key_kind", "key"]).drop("key")
 
 
-def drift(stations: DataFrame, snapshots: Snapshots) -> DataFrame:
+def drift(stations: DataFrame, snapshots: StationLists) -> DataFrame:
     """The stations that the latest complete snapshot lacks or describes differently."""
-    latest = snapshots.station_rows().where(F.col("period").isin(list(snapshots.periods[-1:])))
+    latest = snapshots.station_rows.where(F.col("period").isin(list(snapshots.periods[-1:])))
     listed = first_per(latest.select(catalog_key("wsi").alias("key"), "cells", *FILE_ORDER), ["key"], FILE_ORDER)
     cells = F.col("cells")
     differing = [
@@ -74,14 +74,15 @@ def declared_and_observed(catalog: Catalog, points: DataFrame) -> DataFrame:
     )
 
 
-def uncatalogued_senders(archive: DataFrame, feed: DataFrame, stations: DataFrame, snapshots: Snapshots) -> DataFrame:
+def uncatalogued_senders(
+    archive: DataFrame, feed: DataFrame, stations: DataFrame, snapshots: StationLists
+) -> DataFrame:
     """The stations whose files the loads skip, and the last month in which a snapshot listed each."""
     wsi = station_key("wsi").alias("wsi")
     files = union_all(name_files(archive, ARCHIVE), name_files(feed, FEED)).where(F.col("kind").isNotNull())
-    listed = snapshots.station_rows().groupBy(wsi).agg(F.max("period").alias("last_listed_in"))
+    listed = snapshots.station_rows.groupBy(wsi).agg(F.max("period").alias("last_listed_in"))
     return (
-        files.select(wsi, "origin", "file_id", "fetched_at")
-        .join(stations.select(wsi), "wsi", "left_anti")
+        not_among(files.select(wsi, "origin", "file_id", "fetched_at"), stations.select(wsi), ["wsi"])
         .distinct()
         .groupBy("wsi")
         .agg(

@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from skyledger.functions import clock
 from skyledger.operators.components import connected_components
 from skyledger.operators.rows import first_per
-from skyledger.operators.snapshots import Snapshots, attributes_of
+from skyledger.operators.snapshots import Snapshots, StationLists, attributes_of
 from skyledger.schemas import ATTRIBUTES, DESCRIPTOR, FILE_ORDER, POINT_KEY
 from skyledger.scratch import materialize
 
 
-def station_versions(snapshots: Snapshots) -> DataFrame:
+def station_versions(snapshots: StationLists) -> DataFrame:
     """One row for each stretch of complete months in which a station was listed unchanged."""
     in_order = Window.partitionBy("wsi").orderBy("number")
     attributes, number = F.struct(*ATTRIBUTES), F.col("number")
     unchanged = (F.lag(number).over(in_order) == number - 1) & (F.lag(attributes).over(in_order) == attributes)
     return (
-        snapshots.stations()
-        .withColumn("number", snapshots.period_number("period"))
+        snapshots.stations
+        .withColumn("number", snapshots.period_number(F.col("period")))
         .withColumn("opens", F.when(unchanged, 0).otherwise(1))
         .withColumn("version_no", F.sum("opens").over(in_order))
         .groupBy("wsi", "version_no", *ATTRIBUTES)
@@ -41,8 +41,8 @@ def sensor_changes(snapshots: Snapshots) -> DataFrame:
     before, now = F.col("before"), F.col("now")
     change_type = F.when(~F.bool_or(before), "added").when(~F.bool_or(now), "removed").otherwise("altered")
     return (
-        snapshots.listed_capabilities()
-        .withColumn("listed_in", snapshots.period_number("period"))
+        snapshots.listed_capabilities
+        .withColumn("listed_in", snapshots.period_number(F.col("period")))
         # A descriptor takes part in its own month's comparison and in the next one's.
         .withColumn("number", F.explode(F.array(listed_in, listed_in + 1)))
         .where(number.between(2, len(snapshots.periods)))
@@ -63,10 +63,10 @@ def sensor_changes(snapshots: Snapshots) -> DataFrame:
 def orphan_summary(snapshots: Snapshots) -> DataFrame:
     """The capabilities of unlisted stations, with the last earlier month that did list each."""
     descriptor = F.struct(*DESCRIPTOR)
-    listed = snapshots.stations().groupBy("wsi").agg(F.collect_list("period").alias("listed_in"))
+    listed = snapshots.stations.groupBy("wsi").agg(F.collect_list("period").alias("listed_in"))
     last_listed = F.array_max(F.filter("listed_in", lambda month: month < F.col("period")))
     return (
-        snapshots.orphan_capabilities()
+        snapshots.orphan_capabilities
         .groupBy("period", "resolution", "wsi")
         .agg(F.count("*").alias("n_rows"), F.count_distinct(descriptor).alias("n_descriptors"))
         .join(listed, "wsi", "left")
@@ -74,13 +74,13 @@ def orphan_summary(snapshots: Snapshots) -> DataFrame:
     )
 
 
-def lineages(snapshots: Snapshots) -> DataFrame:
+def lineages(snapshots: StationLists) -> DataFrame:
     """The groups of WSIs that are connected by ever having had the same gh_id.
 
     Each holder of a gh_id is tied to its first holder only, so a much-shared one adds few edges.
     """
     gh_id = attributes_of(F.col("cells"))["gh_id"].alias("gh_id")
-    holdings = snapshots.station_rows().select("wsi", gh_id).distinct()
+    holdings = snapshots.station_rows.select("wsi", gh_id).distinct()
     first_holders = holdings.groupBy("gh_id").agg(F.min("wsi").alias("first_holder"))
     ties = materialize(holdings.join(first_holders, "gh_id", "left"), "holdings")
     components = connected_components(ties.select("wsi", "first_holder")).withColumnRenamed("node", "wsi")
@@ -96,20 +96,20 @@ def lineages(snapshots: Snapshots) -> DataFrame:
     return members.join(groups, "component").select("wsi", "lineage", "n_stations", "n_gh_ids")
 
 
-def with_station_as_of(points: DataFrame, snapshots: Snapshots) -> DataFrame:
+def with_station_as_of(points: DataFrame, snapshots: StationLists) -> DataFrame:
     """Label each point with the station that last held its field, as of the point's month.
 
     Holders are carried forward to every later snapshot, which makes the as-of join an equi-join with
     at most one match per point.
     """
     labels = ["wsi", "full_name", "x", "y", "elevation"]
-    listed = snapshots.stations().where(F.col("gh_id").isNotNull())
+    listed = snapshots.stations.where(F.col("gh_id").isNotNull())
     holders = first_per(
         listed.select(F.col("gh_id").alias("field"), "period", *labels, *FILE_ORDER), ["field", "period"], FILE_ORDER
     )
     next_listed = F.lead("first", 1, len(snapshots.periods) + 1).over(Window.partitionBy("field").orderBy("first"))
     carried = (
-        holders.withColumn("first", snapshots.period_number("period"))
+        holders.withColumn("first", snapshots.period_number(F.col("period")))
         .withColumn("last", next_listed - 1)
         .withColumn("number", F.explode(F.sequence("first", "last")))
         .select("field", "number", F.col("period").alias("snapshot_period"), *labels)

@@ -54,7 +54,9 @@ def monthly_summary(points: DataFrame) -> DataFrame:
 def peaks(points: DataFrame, span_hours: Sequence[int] = (1, 3, 6, 24)) -> DataFrame:
     """Each field's heaviest ten-minute rain over each sliding span, and when it first occurred."""
     totals = sliding_totals(_measured(points, TEN_MINUTE_RAIN), [hours * clock.HOUR for hours in span_hours])
-    first_reached = totals.groupBy(
+    # A total only rises at a wet point, so a peak is first reached at one or at a series' start.
+    may_peak = (F.col("value") > 0) | (F.col("n_points") == 1)
+    first_reached = totals.where(may_peak).groupBy(
         "field",
         (F.col("span") / clock.HOUR).cast("int").alias("span_hours"),
         six_decimals(F.col("total")).alias("peak_mm"),

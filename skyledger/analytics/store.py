@@ -1,6 +1,6 @@
 """Summaries and reshaped views of the whole point store."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
@@ -110,7 +110,7 @@ def wide_readings(points: DataFrame, stations: DataFrame) -> DataFrame:
 def extremes(points: DataFrame, stations: DataFrame, places: int = 10) -> DataFrame:
     """Each day's warmest, coldest and wettest fields."""
 
-    def scored(category: str, value: str, sign: int):
+    def scored(category: str, value: str, sign: int) -> Column:
         return F.struct(
             F.lit(category).alias("category"), F.col(value).alias("value"), (sign * F.col(value)).alias("score")
         )

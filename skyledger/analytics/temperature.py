@@ -36,7 +36,8 @@ def spikes(points: DataFrame, tolerance: float = 5.0, count: int = 3, reach: int
     readings = points.where(F.col("measurement") == TEMPERATURE).select("field", "ts", "value")
     return (
         with_surroundings(readings, ["field"], count, reach)
-        .withColumns({"local_median": sorted_median(F.col("around")), "n_neighbours": F.array_size("around").cast("long")})
+        .withColumn("local_median", sorted_median(F.col("around")))
+        .withColumn("n_neighbours", F.array_size("around").cast("long"))
         .where(_stands_out("local_median", tolerance))
         .drop("around")
     )
@@ -66,7 +67,9 @@ def _suspect_bands(readings: DataFrame, adjacent: DataFrame, tolerance: int) ->
     )
 
 
-def neighbour_outliers(points: DataFrame, stations: DataFrame, radius_km: float = 30.0, tolerance: int = 5) -> DataFrame:
+def neighbour_outliers(
+    points: DataFrame, stations: DataFrame, radius_km: float = 30.0, tolerance: int = 5
+) -> DataFrame:
     """The hourly temperatures that lie far from the median of nearby ones, adjusted for height.
 
     Counts per grid cell clear most readings exactly; only the rest are paired with their neighbours.
@@ -93,7 +96,9 @@ def neighbour_outliers(points: DataFrame, stations: DataFrame, radius_km: float
     )
 
 
-def lapse_rates(points: DataFrame, stations: DataFrame, fewest_fields: int = 3, least_relief_m: float = 50.0) -> DataFrame:
+def lapse_rates(
+    points: DataFrame, stations: DataFrame, fewest_fields: int = 3, least_relief_m: float = 50.0
+) -> DataFrame:
     """The least-squares line of temperature in height, for each hour and whole-degree map cell."""
     return (
         hourly_temperatures(points, stations)

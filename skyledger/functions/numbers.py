@@ -1,9 +1,16 @@
 """Arithmetic that Spark has no fast built-in function for."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def number_table(values: list, data_type: str) -> Column:
+    """A list of numbers, or of such lists, as one constant. `lit` calls the JVM for every number."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def six_decimals(value: Column) -> Column:
     """Round away the noise of floating-point sums. `round` does so through a slow BigDecimal."""
     return F.when(F.abs(value) < 1e9, F.floor(value * 1e6 + 0.5) / 1e6).otherwise(value)
@@ -15,6 +22,11 @@ def sorted_median(values: Column) -> Column:
     return F.get(values, F.shiftright(count - 1, 1)) / 2 + F.get(values, F.shiftright(count, 1)) / 2
 
 
+def median_of_few(value: Column) -> Column:
+    """The median of a group that is sure to be small, for which `median` is needlessly slow."""
+    return sorted_median(F.sort_array(F.collect_list(value)))
+
+
 def single_bit(index: Column) -> Column:
     """A 64-bit number with only the bit at `index` modulo 64 set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), index.cast("int"))

@@ -7,57 +7,53 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.temperature import STANDARD_LAPSE_PER_M, hourly_temperatures
 from skyledger.functions import clock
-from skyledger.functions.numbers import sorted_median
+from skyledger.functions.numbers import median_of_few
 from skyledger.operators.spatial import nearest_neighbours
 from skyledger.scratch import materialize
 
 STANDARD_SEA_LEVEL = 15.0
+HOURS_PER_OFFSET = 3
 
 
-def with_neighbour_level(points: DataFrame, stations: DataFrame, count: int = 8) -> DataFrame:
-    """Hourly temperatures with `neighbour_level`, the median sea-level value of the nearest other fields.
+def sea_level_readings(points: DataFrame, stations: DataFrame) -> DataFrame:
+    """The hourly temperatures with their sea-level value, written down for use on both sides of a join."""
+    return materialize(hourly_temperatures(points, stations).drop("position"), "hourly-temperatures")
 
-    It is null if none of them reported. A median is not misled by one neighbour's faulty sensor.
-    """
-    readings = materialize(hourly_temperatures(points, stations).drop("position"), "hourly-temperatures")
-    neighbours = nearest_neighbours(readings.select("field", "x", "y").distinct(), count, key="field")
-    levels = (
-        readings.select(F.col("field").alias("neighbour_id"), "ts", "sea_level")
-        .join(neighbours, "neighbour_id")
-        .groupBy("field", "ts")
-        .agg(sorted_median(F.sort_array(F.collect_list("sea_level"))).alias("neighbour_level"))
-    )
-    return readings.join(levels, ["field", "ts"], "left")
+
+def with_neighbours(readings: DataFrame, count: int = 8) -> DataFrame:
+    """Each reading beside the `neighbour_level` at the same time of each of its `count` nearest fields."""
+    sites = readings.select("field", "x", "y").distinct()
+    neighbours = materialize(nearest_neighbours(sites, count, key="field"), "neighbours")
+    others = readings.select(F.col("field").alias("neighbour_id"), "ts", F.col("sea_level").alias("neighbour_level"))
+    return readings.join(neighbours, "field").join(others, ["neighbour_id", "ts"])
 
 
 def impute(points: DataFrame, stations: DataFrame, cutoff: datetime) -> DataFrame:
     """Estimate each hourly temperature from `cutoff` on, as if its field had been down since then.
 
-    The estimate is the neighbours' level plus the field's usual offset from it around that hour of
-    the day. Without neighbours it is the field's own usual level, or else that of the whole network.
+    Each neighbour proposes its own level plus the field's usual offset from it at that time of day,
+    and the median proposal wins, so one faulty neighbour does no harm. Without neighbours the
+    estimate is the field's own mean level, or else that of the whole network.
     """
-    readings = materialize(with_neighbour_level(points, stations), "neighbour-levels")
-    history = readings.where(F.col("ts") < F.lit(cutoff))
-    hour = clock.hour_of_day("ts")
-    nearby_hours = F.array(*(F.pmod(hour + offset, F.lit(24)) for offset in (-1, 0, 1)))
-    habits = (
-        history.withColumn("hour", F.explode(nearby_hours))
-        .groupBy("field", "hour")
-        .agg(
-            F.median(F.col("sea_level") - F.col("neighbour_level")).alias("usual_offset"),
-            F.median("sea_level").alias("usual_level"),
-        )
+    readings = sea_level_readings(points, stations)
+    learning = F.col("ts") < F.lit(cutoff)
+    pairs = with_neighbours(readings).withColumn("time_of_day", F.floor(clock.hour_of_day("ts") / HOURS_PER_OFFSET))
+    pairing = ["field", "neighbour_id", "time_of_day"]
+    offset = F.percentile_approx(F.col("sea_level") - F.col("neighbour_level"), 0.5)
+    proposals = (
+        pairs.where(~learning)
+        .join(pairs.where(learning).groupBy(*pairing).agg(offset.alias("offset")), pairing, "left")
+        .groupBy("field", "ts")
+        .agg(median_of_few(F.col("neighbour_level") + F.zeroifnull("offset")).alias("proposed_level"))
     )
+    history = readings.where(learning)
     level = F.coalesce(
-        F.col("neighbour_level") + F.coalesce("usual_offset", F.lit(0.0)),
-        "usual_level",
-        history.agg(F.avg("sea_level")).scalar(),
-        F.lit(STANDARD_SEA_LEVEL),
+        "proposed_level", "own_level", history.agg(F.avg("sea_level")).scalar(), F.lit(STANDARD_SEA_LEVEL)
     )
     return (
-        readings.where(F.col("ts") >= F.lit(cutoff))
-        .withColumn("hour", hour)
-        .join(habits, ["field", "hour"], "left")
+        readings.where(~learning)
+        .join(proposals, ["field", "ts"], "left")
+        .join(history.groupBy("field").agg(F.avg("sea_level").alias("own_level")), "field", "left")
         .select(
             "field",
             "ts",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.temperature import temperatures
 from skyledger.functions import clock
+from skyledger.functions.numbers import number_table
 from skyledger.scratch import materialize
 
 HOURS = 24
@@ -38,7 +39,7 @@ def _distances(centres: list[Centre]) -> Column:
     def distance_to(centre: Column) -> Column:
         return F.aggregate(F.zip_with("profile", centre, lambda a, b: a - b), F.lit(0.0), lambda a, b: F.hypot(a, b))
 
-    return F.transform(F.lit(centres).cast("array<array<double>>"), distance_to)
+    return F.transform(number_table(centres, "ARRAY<ARRAY<DOUBLE>>"), distance_to)
 
 
 def _with_nearest(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
@@ -77,7 +78,7 @@ def cluster_profiles(profiles: DataFrame, count: int = 3) -> DataFrame:
         if len(clusters) == len(centres) and not any(move > SETTLED_MOVE for move in moves):
             break
 
-    order = F.lit([cluster.nearest for cluster in clusters]).cast("array<int>")
+    order = number_table([cluster.nearest for cluster in clusters], "ARRAY<INT>")
     return assigned.withColumn("cluster_no", F.array_position(order, F.col("nearest")).cast("int")).select(
         "field",
         (F.array_max("profile") - F.array_min("profile")).alias("amplitude"),

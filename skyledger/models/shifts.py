@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.models.neighbours import with_neighbour_level
+from skyledger.functions.numbers import median_of_few, single_bit
+from skyledger.models.neighbours import sea_level_readings, with_neighbours
 from skyledger.operators.rows import first_per
-from skyledger.operators.snapshots import Snapshots
+from skyledger.operators.snapshots import StationLists
 from skyledger.schemas import FAILED_SENSOR, FILE_ORDER, TEMPERATURE
 
 FEWEST_HOURS_A_DAY = 12
@@ -16,10 +17,11 @@ DAYS_COMPARED = 7
 def _daily_offsets(points: DataFrame, stations: DataFrame) -> DataFrame:
     """Each field's median offset from its neighbours, on days full enough to even out the daily cycle."""
     offset = F.col("sea_level") - F.col("neighbour_level")
+    n_hours = F.bit_count(F.bit_or(single_bit(clock.hour_of_day("ts"))))
     return (
-        with_neighbour_level(points, stations)
+        with_neighbours(sea_level_readings(points, stations))
         .groupBy("field", clock.utc_day("ts").alias("day"))
-        .agg(F.median(offset).alias("offset"), F.count(offset).alias("n_hours"))
+        .agg(median_of_few(offset).alias("offset"), n_hours.alias("n_hours"))
         .where(F.col("n_hours") >= FEWEST_HOURS_A_DAY)
     )
 
@@ -46,10 +48,10 @@ def _with_segment(days: DataFrame, least_shift: float) -> DataFrame:
     )
 
 
-def _site_changes(snapshots: Snapshots) -> DataFrame:
+def _site_changes(snapshots: StationLists) -> DataFrame:
     """The months around those in which a field moved or passed to another station."""
     site = F.struct("wsi", "x", "y", "elevation").alias("site")
-    listed = snapshots.stations().select(F.col("gh_id").alias("field"), "period", site, *FILE_ORDER)
+    listed = snapshots.stations.select(F.col("gh_id").alias("field"), "period", site, *FILE_ORDER)
     in_order = Window.partitionBy("field").orderBy("period")
     return (
         first_per(listed.dropna(subset="field"), ["field", "period"], FILE_ORDER)
@@ -60,7 +62,7 @@ def _site_changes(snapshots: Snapshots) -> DataFrame:
     )
 
 
-def find_shifts(points: DataFrame, stations: DataFrame, snapshots: Snapshots, least_shift: float = 3.0) -> DataFrame:
+def find_shifts(points: DataFrame, stations: DataFrame, snapshots: StationLists, least_shift: float = 3.0) -> DataFrame:
     """One row per shift: when it began, until when it held, its size and the `correction` to add.
 
     Corrections lead back to the level before the field's first shift. `cause` is `site_change` if

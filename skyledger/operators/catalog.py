@@ -15,7 +15,7 @@ from skyledger import schemas
 from skyledger.errors import CatalogIntegrityError
 from skyledger.functions.text import catalog_key
 from skyledger.operators.documents import dictionary_place
-from skyledger.operators.rows import first_per, no_rows, number_rows, union_all
+from skyledger.operators.rows import first_per, no_rows, not_among, number_rows, union_all
 from skyledger.parallel import together
 from skyledger.schemas import ATTRIBUTES, DESCRIPTOR, ENTRY_KEY, ENTRY_TEXT, FILE_ORDER, LINK_KEY
 from skyledger.scratch import materialize
@@ -99,9 +99,8 @@ def new_measurements(capabilities: DataFrame, measurements: DataFrame) -> DataFr
     key = catalog_key("abbreviation").alias("entry_key")
     order = ["period", *DESCRIPTOR]
     offered = capabilities.select("resolution", *order).distinct().select("*", key)
-    missing = first_per(offered, ["resolution", "entry_key"], order).join(
-        measurements.select("resolution", key), ["resolution", "entry_key"], "left_anti"
-    )
+    lookup = ["resolution", "entry_key"]
+    missing = not_among(first_per(offered, lookup, order), measurements.select("resolution", key), lookup)
     highest = measurements.groupBy("resolution").agg(F.max("measurement_id").alias("highest"))
     return (
         missing.join(highest, "resolution", "left")
@@ -114,9 +113,7 @@ def new_stations(candidates: DataFrame, stations: DataFrame) -> DataFrame:
     """A station for each WSI that the catalog lacks, from its first candidate row."""
     key = catalog_key("wsi").alias("station_key")
     offered = candidates.select(key, "wsi", *ATTRIBUTES, *SNAPSHOT_ORDER)
-    missing = first_per(offered, ["station_key"], SNAPSHOT_ORDER).join(
-        stations.select(key), "station_key", "left_anti"
-    )
+    missing = not_among(first_per(offered, ["station_key"], SNAPSHOT_ORDER), stations.select(key), ["station_key"])
     (highest,) = stations.agg(F.max("station_id")).first()
     return (
         number_rows(missing, "number", SNAPSHOT_ORDER)
@@ -177,7 +174,8 @@ def check_integrity(catalog: Catalog, references: bool = True) -> None:
         _key_uses("links", catalog.links, LINK_KEY, LINK_KEY),
     ]
     if references:
-        uses += [_key_uses("stations", catalog.links, ["station_id"]), _key_uses("measurements", catalog.links, ENTRY_KEY)]
+        uses.append(_key_uses("stations", catalog.links, ["station_id"]))
+        uses.append(_key_uses("measurements", catalog.links, ENTRY_KEY))
     problem = (
         F.when(F.bool_or("has_null"), "with a null")
         .when(F.count_if("defines") > 1, "with a repeated key")

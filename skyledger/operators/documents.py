@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.rows import first_per, number_rows, union_all
-from skyledger.operators.snapshots import Snapshots, attributes_of
+from skyledger.operators.rows import first_per, not_among, number_rows
+from skyledger.operators.snapshots import Snapshots, StationLists, attributes_of
 from skyledger.schemas import DESCRIPTOR, FILE_ORDER, RESOLUTIONS
 
 LIST_COLUMNS = {resolution: f"measurements_{resolution.lower()}" for resolution in RESOLUTIONS}
@@ -44,11 +44,11 @@ def dedupe_capability_rows(capabilities: DataFrame) -> DataFrame:
 
 def monthly_documents(snapshots: Snapshots) -> DataFrame:
     """One document per complete month and station, its lists in file order."""
-    capabilities = dedupe_capability_rows(snapshots.capabilities())
-    return attach_measurements(snapshots.stations(), capabilities, ["wsi", "period"], FILE_ORDER)
+    capabilities = dedupe_capability_rows(snapshots.capabilities)
+    return attach_measurements(snapshots.stations, capabilities, ["wsi", "period"], FILE_ORDER)
 
 
-def merge_stations(snapshots: Snapshots) -> DataFrame:
+def merge_stations(snapshots: StationLists) -> DataFrame:
     """One row per WSI, placed where it first appeared, with every column's latest cell.
 
     A later null overwrites a value; a column that a later month lacks keeps its earlier one.
@@ -56,7 +56,7 @@ def merge_stations(snapshots: Snapshots) -> DataFrame:
     place = F.struct("period", *FILE_ORDER, "file_name")
     named_token = F.when(F.col("column").isNotNull(), F.struct("column", "token"))
     return (
-        snapshots.stations()
+        snapshots.stations
         .select("wsi", "period", place.alias("place"), F.explode_outer("cells").alias("column", "token"))
         .groupBy("wsi", "column")
         .agg(F.max_by("token", "period").alias("token"), F.min("place").alias("place"))
@@ -72,18 +72,18 @@ def merge_stations(snapshots: Snapshots) -> DataFrame:
 
 def merged_documents(snapshots: Snapshots) -> DataFrame:
     """One document per station, with its latest attributes and all that it ever measured."""
-    measured = snapshots.listed_capabilities().select("wsi", "resolution", *DESCRIPTOR).distinct()
+    measured = snapshots.listed_capabilities.select("wsi", "resolution", *DESCRIPTOR).distinct()
     return attach_measurements(merge_stations(snapshots), measured, ["wsi"])
 
 
 def monthly_dictionaries(snapshots: Snapshots) -> DataFrame:
     """The distinct descriptors of the listed stations, per month and resolution."""
-    return snapshots.listed_capabilities().select("period", "resolution", *DESCRIPTOR).distinct()
+    return snapshots.listed_capabilities.select("period", "resolution", *DESCRIPTOR).distinct()
 
 
 def merged_dictionaries(snapshots: Snapshots) -> DataFrame:
     """The distinct descriptors of the listed stations over all months, per resolution."""
-    return snapshots.listed_capabilities().select("resolution", *DESCRIPTOR).distinct()
+    return snapshots.listed_capabilities.select("resolution", *DESCRIPTOR).distinct()
 
 
 def dictionary_place(*dictionary: str, order: Sequence[str] = DESCRIPTOR) -> Column:
@@ -98,7 +98,7 @@ def numbered_dictionaries(snapshots: Snapshots) -> DataFrame:
     """The monthly dictionaries and that of period `all`, each numbered in descriptor order."""
     periods = F.explode(F.array("period", F.lit(WHOLE_HISTORY))).alias("period")
     return (
-        snapshots.listed_capabilities()
+        snapshots.listed_capabilities
         .select(periods, "resolution", *DESCRIPTOR)
         .distinct()
         .select("period", "resolution", dictionary_place("period", "resolution").alias("place"), *DESCRIPTOR)
@@ -113,9 +113,9 @@ def last_contiguous_runs(snapshots: Snapshots) -> DataFrame:
     """
     scan = ["period", "resolution"]
     place = F.struct(*FILE_ORDER)
-    spelled = snapshots.capabilities().withColumn("wsi", F.col("spelled_wsi"))
+    spelled = snapshots.capabilities.withColumn("wsi", F.col("spelled_wsi"))
     stops = (
-        spelled.join(snapshots.station_rows().select("period", "wsi"), ["period", "wsi"], "left_anti")
+        not_among(spelled, snapshots.station_rows, ["period", "wsi"])
         .groupBy(*scan)
         .agg(F.min(place).alias("stop"))
     )

@@ -1,10 +1,12 @@
 """Time-series points, and the rule by which one replaces another."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators.rows import conform, last_per
+from skyledger.operators.rows import conform, last_per, thin_out
 from skyledger.schemas import POINT_KEY
 
 # A stored point remembers the reading that wrote it and the value that this reading replaced.
@@ -14,9 +16,6 @@ STORED_POINTS = (
 )
 LINEAGE = ("origin", "kind", "file_id", "pos", "station_id")
 
-# Sorts compare the first key fastest, and the time tells most points apart.
-_SHUFFLE_KEY = ["ts", "field", "measurement"]
-
 
 def to_points(readings: DataFrame) -> DataFrame:
     """The readings that have a `field`, as points with their lineage. Keys may still repeat."""
@@ -26,43 +25,39 @@ def to_points(readings: DataFrame) -> DataFrame:
     )
 
 
-def _precedence(prefix: str = "") -> list[Column]:
-    return [F.col(f"{prefix}kind") == "dly", F.col(f"{prefix}file_id"), F.col(f"{prefix}pos")]
+def _precedence() -> list[Column]:
+    return [(F.col("kind") == "dly").alias("daily"), F.col("file_id"), F.col("pos")]
 
 
 def latest_points(points: DataFrame) -> DataFrame:
     """One point per key: a daily reading beats the others, then the last in file order wins."""
-    latest = last_per(points, _SHUFFLE_KEY, [*_precedence(), "value"])
-    return latest.select(*points.columns)
+    # A sort compares its first key fastest, and the time tells most points apart.
+    return last_per(points, POINT_KEY[::-1], _precedence())
+
 
+def contenders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored and incoming points together, for `settle` to choose from. Reads `incoming` once now."""
+    arrivals = thin_out(conform(incoming, STORED_POINTS), POINT_KEY, [*_precedence(), "value"])
+    return stored.withColumn("is_stored", F.lit(True)).unionByName(arrivals.withColumn("is_stored", F.lit(False)))
 
-def merge_points(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert `incoming` into `stored`.
 
-    An incoming point replaces the stored one, unless that came from a later reading of the same
-    origin. So replays, batch boundaries and the order in which files arrive make no difference.
+def settle(points: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:
+    """Choose one point per key among `contenders`.
+
+    The latest incoming point replaces the stored one, unless that came from a later reading of the
+    same origin. So replays, batch boundaries and the order of arrival make no difference.
     """
-    written = ("value", *LINEAGE)
-    old = stored.alias("old")
-    new = latest_points(conform(incoming, STORED_POINTS).drop("replaced_value")).alias("new")
-    outdated = (F.col("old.origin") == F.col("new.origin")) & (
-        F.struct(*_precedence("old.")) > F.struct(*_precedence("new."))
-    )
-    replayed = F.struct(*(f"old.{name}" for name in written)) == F.struct(
-        *(f"new.{name}" for name in written)
-    )
-    keep = F.col("keep")
+    written = F.struct("value", *LINEAGE).alias("written")
+    version = F.struct(F.struct(*_precedence()).alias("rank"), written, "replaced_value")
+    is_stored, old, new = F.col("is_stored"), F.col("old"), F.col("new")
+    outdated = (old["written"]["origin"] == new["written"]["origin"]) & (old["rank"] > new["rank"])
+    keep = new.isNull() | outdated | (old["written"] == new["written"])
+    winner = F.when(keep, old).otherwise(new.withField("replaced_value", old["written"]["value"]))
     return (
-        old.join(new, _SHUFFLE_KEY, "full")
-        .withColumn("keep", F.col("new.value").isNull() | (F.col("old.value").isNotNull() & (outdated | replayed)))
-        .select(
-            *POINT_KEY,
-            *(
-                F.when(keep, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name)
-                for name in written
-            ),
-            F.when(keep, F.col("old.replaced_value")).otherwise(F.col("old.value")).alias("replaced_value"),
-        )
+        points.groupBy(*key)
+        .agg(F.max(F.when(is_stored, version)).alias("old"), F.max(F.when(~is_stored, version)).alias("new"))
+        .select(*key, winner.alias("winner"))
+        .select(*key, "winner.written.*", "winner.replaced_value")
     )
 
 

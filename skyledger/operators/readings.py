@@ -67,6 +67,11 @@ def enrich_from_snapshot(files: DataFrame, listed_stations: DataFrame) -> DataFr
     return files.join(lookup, ["stamp", "wsi"], "left")
 
 
+def _quality_code(token: Column) -> Column:
+    """A quality cell as a number, false and true counting as 0 and 1. The usual `0.0` needs no parsing."""
+    return F.when(token.isin("0.0", "false"), 0.0).when(token == "true", 1.0).otherwise(cell_number(token))
+
+
 def parse_rows(files: DataFrame) -> DataFrame:
     """Unpack named files into typed rows, with a `reason` on whatever is not a reading.
 
@@ -83,7 +88,6 @@ def parse_rows(files: DataFrame) -> DataFrame:
             "quality_cell": cell_at(cells, QUALITY_CELL),
         }
     )
-    quality_code = F.when(quality.isin("0.0", "false"), 0.0).when(quality == "true", 1.0).otherwise(cell_number(quality))
     reason = (
         F.when(F.col("kind").isNull(), "bad_name")
         .when(F.col("pos").isNull(), F.col("damage"))
@@ -99,7 +103,7 @@ def parse_rows(files: DataFrame) -> DataFrame:
         cell_number(value).alias("value"),
         cell_is_float(value).alias("value_is_float"),
         cell_type(value).alias("value_type"),
-        quality_code.alias("quality"),
+        _quality_code(quality).alias("quality"),
         reason.alias("reason"),
     )
 

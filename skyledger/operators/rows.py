@@ -1,6 +1,5 @@
 """General row operators that hold up under large and skewed input."""
 
-import json
 from collections.abc import Sequence
 from functools import reduce
 
@@ -8,8 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.numbers import number_table
 from skyledger.scratch import materialize
 
+HARMLESS_COPIES = 10_000
+
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of `schema`, in its order and types; those that `rows` lack are null."""
@@ -32,6 +34,19 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`.
+
+    Spark can split a skewed semi-join on its left side only, so the right one is cut to distinct keys.
+    """
+    return rows.join(others.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def not_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `others`; see `among`."""
+    return rows.join(others.select(*keys).distinct(), list(keys), "left_anti")
+
+
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key.
 
@@ -47,6 +62,19 @@ def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("row")).select(*keys, "row.*")
 
 
+def thin_out(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], buckets: int = 1024) -> DataFrame:
+    """Cut every key with very many rows down to its last, and pass the other rows on unshuffled.
+
+    This makes rows safe to shuffle by key, without the cost of aggregating keys that are nearly all
+    unique. A hot key shows as a hash bucket with clearly more than its share of the rows.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fair_size = 1.1 * sum(sizes.values()) / buckets + HARMLESS_COPIES
+    hot = bucket.isin([index for index, size in sizes.items() if size > fair_size])
+    return rows.where(~hot).unionByName(last_per(rows.where(hot), keys, order))
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later filters name it.
 
@@ -68,5 +96,5 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     for index, size, last_serial in sorted(sizes):
         total += size
         offsets[index] = total - last_serial
-    offset = F.from_json(F.lit(json.dumps(offsets)), "ARRAY<BIGINT>")[F.col("_range")]
+    offset = number_table(offsets, "ARRAY<BIGINT>")[F.col("_range")]
     return ranged.withColumn(name, F.col(name) + offset).drop("_range")

@@ -164,5 +164,5 @@ def sliding_totals(points: DataFrame, spans: Sequence[int]) -> DataFrame:
         .withColumn("micros", F.unix_micros("ts"))
         .withColumn("totals", F.array(*map(over, spans)))
         .where("own")
-        .select(*SERIES_KEY, "ts", F.inline_outer("totals"))
+        .select(*points.columns, F.inline_outer("totals"))
     )

@@ -2,6 +2,8 @@
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from skyledger.functions.cells import STRING_MARK, cell_at, cell_identity, cell_
 from skyledger.functions.names import CAPABILITY_PART, STATION_PART, snapshot_file_parts
 from skyledger.functions.text import clean_wsi
 from skyledger.operators.readings import rejects
-from skyledger.operators.rows import first_per, union_all
+from skyledger.operators.rows import among, first_per, not_among, union_all
 from skyledger.schemas import (
     ATTRIBUTES,
     DESCRIPTOR,
@@ -75,8 +77,8 @@ def _parse(files: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Snapshots:
-    """Parsed snapshot files.
+class StationLists:
+    """The station rows of parsed snapshot files.
 
     `periods` lists, oldest first, the complete months: those with a readable station file and a
     readable capability file. Other months count only where a method says so.
@@ -86,37 +88,61 @@ class Snapshots:
     periods: tuple[str, ...]
 
     @classmethod
-    def read(cls, files: DataFrame, period: str | None = None) -> "Snapshots":
+    def read(cls, files: DataFrame, period: str | None = None) -> Self:
         """Parse the snapshot files of one month, or of all, once for every later use."""
         named = spread(files).withColumns(snapshot_file_parts("file_name"))
         wanted = F.col("period") == period if period else F.col("period").isNotNull()
-        rows = materialize(_parse(named.where(wanted)), "snapshots")
+        rows = materialize(_parse(named.where(wanted)).where(cls._is_kept()), "snapshots")
         readable = rows.where(F.col("pos").isNotNull() | F.col("reason").isNull())
         parts = Counter(month.period for month in readable.select("period", "part").distinct().collect())
         return cls(rows, tuple(sorted(month for month, count in parts.items() if count == 2)))
 
-    def period_number(self, period: Column | str) -> Column:
+    def period_number(self, period: Column) -> Column:
         """The place of a month among the complete ones, from 1."""
-        return F.array_position(self._period_list(), F.col(period) if isinstance(period, str) else period)
+        return F.array_position(self._period_list, period)
 
     def period_at(self, number: Column) -> Column:
         """The complete month at a place counted from 1; null if there is none."""
-        return F.get(self._period_list(), number.cast("int") - 1)
+        return F.get(self._period_list, number.cast("int") - 1)
 
+    @cached_property
     def station_rows(self) -> DataFrame:
         """Every station row of every month, complete or not, with its named `cells`."""
         return self._rows_of(STATION_PART).select(*_PLACE, "wsi", "cells")
 
+    @cached_property
     def stations(self) -> DataFrame:
         """Each WSI's first station row in each complete month, with its attributes."""
-        rows = self.station_rows().where(self._is_complete())
+        rows = self.station_rows.where(self._is_complete)
         return first_per(rows, ["wsi", "period"], FILE_ORDER).withColumns(attributes_of(F.col("cells")))
 
+    @staticmethod
+    def _is_kept() -> Column:
+        """Of a capability file, one row is enough to show that it is readable."""
+        return (F.col("part") == STATION_PART) | (F.zeroifnull("pos") == 0)
+
+    def _rows_of(self, part: str) -> DataFrame:
+        well_formed = (F.col("part") == part) & F.col("spelled_wsi").isNotNull()
+        return self.rows.where(well_formed).withColumn("wsi", clean_wsi("spelled_wsi"))
+
+    @cached_property
+    def _period_list(self) -> Column:
+        return F.lit(list(self.periods)).cast("array<string>")
+
+    @cached_property
+    def _is_complete(self) -> Column:
+        return F.col("period").isin(list(self.periods))
+
+
+class Snapshots(StationLists):
+    """The station rows and the capability rows of parsed snapshot files."""
+
+    @cached_property
     def capabilities(self) -> DataFrame:
         """One row per capability row and resolution that any of its cells names. Repeats stay."""
         return (
             self._rows_of(CAPABILITY_PART)
-            .where(self._is_complete())
+            .where(self._is_complete)
             .select(
                 *_PLACE,
                 "wsi",
@@ -127,31 +153,27 @@ class Snapshots:
             .withColumn("resolution", cell_text(F.col("resolution")))
         )
 
+    @cached_property
     def listed_capabilities(self) -> DataFrame:
         """The capabilities whose WSI has a station row in the same month."""
-        return self.capabilities().join(self.station_rows(), ["period", "wsi"], "left_semi")
+        return among(self.capabilities, self.station_rows, ["period", "wsi"])
 
+    @cached_property
     def orphan_capabilities(self) -> DataFrame:
         """The capabilities whose WSI has no station row in the same month."""
-        return self.capabilities().join(self.station_rows(), ["period", "wsi"], "left_anti")
+        return not_among(self.capabilities, self.station_rows, ["period", "wsi"])
 
     def rejects(self, *further: DataFrame) -> DataFrame:
         """Whatever does not count and why, together with `further` snapshot rows that have a reason."""
         unused_files = (
-            self.rows.where(~self._is_complete() & F.col("reason").isNull())
+            self.rows.where(~self._is_complete & F.col("reason").isNull())
             .select("file_id", "file_name")
             .withColumn("reason", F.lit("incomplete_period"))
         )
-        orphans = self.orphan_capabilities().withColumn("reason", F.lit("unlisted_station"))
+        orphans = self.orphan_capabilities.withColumn("reason", F.lit("unlisted_station"))
         found = union_all(self.rows, unused_files, orphans, *further)
         return rejects(found.withColumn("origin", F.lit(METADATA)))
 
-    def _rows_of(self, part: str) -> DataFrame:
-        well_formed = (F.col("part") == part) & F.col("spelled_wsi").isNotNull()
-        return self.rows.where(well_formed).withColumn("wsi", clean_wsi("spelled_wsi"))
-
-    def _period_list(self) -> Column:
-        return F.lit(list(self.periods)).cast("array<string>")
-
-    def _is_complete(self) -> Column:
-        return F.col("period").isin(list(self.periods))
+    @staticmethod
+    def _is_kept() -> Column:
+        return F.lit(True)

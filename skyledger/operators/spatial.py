@@ -15,8 +15,8 @@ _METRE_KM = 0.001
 
 def locate(points: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the `x`, `y`, `elevation` and `position` of each field's station; drop fields without one."""
-    places = stations_by_field(stations).select("field", "x", "y", "elevation", geo.position("x", "y").alias("position"))
-    return points.join(places, "field")
+    places = stations_by_field(stations).select("field", "x", "y", "elevation")
+    return points.join(places.withColumn("position", geo.position("x", "y")), "field")
 
 
 def _with_cubes(rows: DataFrame, low: Column, high: Column, reach: Column | float, side: Column | float) -> DataFrame:

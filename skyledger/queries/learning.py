@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.models import forecast, neighbours, quality, regimes, shifts
-from skyledger.operators.snapshots import Snapshots
+from skyledger.operators.snapshots import StationLists
 from skyledger.scratch import materialize
 from skyledger.sinks.warehouse import Warehouse
 from skyledger.sources.tables import Tables
@@ -44,5 +44,5 @@ def station_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_shift_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect lasting shifts of temperature sensors, and the offsets that repair them."""
     tables = Tables(spark, data_dir)
-    snapshots = Snapshots.read(tables.read("metadata_files"))
+    snapshots = StationLists.read(tables.read("metadata_files"))
     return shifts.find_shifts(tables.read("stored_points"), tables.read("weather_stations"), snapshots)

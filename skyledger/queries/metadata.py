@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import history
 from skyledger.operators import documents
-from skyledger.operators.snapshots import Snapshots
+from skyledger.operators.snapshots import Snapshots, StationLists
 from skyledger.plans.documents import export_merged_documents, export_monthly_documents
 from skyledger.schemas import ATTRIBUTES
 from skyledger.sinks.warehouse import Warehouse
@@ -22,6 +22,10 @@ def _snapshots(spark: SparkSession, data_dir: str) -> Snapshots:
     return Snapshots.read(_files(spark, data_dir))
 
 
+def _station_lists(spark: SparkSession, data_dir: str) -> StationLists:
+    return StationLists.read(_files(spark, data_dir))
+
+
 def read_header_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read metadata files of any layout by their own headers, one row per cell."""
     return header_table(_files(spark, data_dir))
@@ -54,7 +58,7 @@ def orphan_capabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of each station's attributes, with the months in which it held."""
-    return history.station_versions(_snapshots(spark, data_dir))
+    return history.station_versions(_station_lists(spark, data_dir))
 
 
 def capability_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +68,9 @@ def capability_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group stations that ever shared or handed on a gh_id, since the store mixes their series."""
-    return history.lineages(_snapshots(spark, data_dir))
+    return history.lineages(_station_lists(spark, data_dir))
 
 
 def points_with_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every point with the station that held its field at the time."""
-    return history.with_station_as_of(Tables(spark, data_dir).read("stored_points"), _snapshots(spark, data_dir))
+    return history.with_station_as_of(Tables(spark, data_dir).read("stored_points"), _station_lists(spark, data_dir))

@@ -1,6 +1,6 @@
 """A Parquet table partitioned by UTC month and day, kept up to date one day at a time."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -32,11 +32,10 @@ class DayTable:
     schema: str
     time_column: str
     sort_by: Sequence[str]
-    split_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All rows, with the `period` and `day` columns on which filters skip folders."""
-        return read_if_present(self.spark, self.path, f"{self.schema}, period STRING, day DATE")
+        return read_if_present(self.spark, self.path, self._full_schema)
 
     def stored_days(self) -> list[date]:
         """The days that have a folder, in order. Every update starts from this."""
@@ -57,11 +56,22 @@ class DayTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "static")
+        self._write(self._rebalanced(rows), "static")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days on which `rows` fall. They may be computed from those very days."""
-        self._write(rows, "dynamic")
+        self._write(self._rebalanced(rows), "dynamic")
+
+    def merge_days(self, rows: DataFrame, one_per_key: Callable[[DataFrame, list[str]], DataFrame]) -> None:
+        """Like `replace_days`, for rows that `one_per_key` must first reduce by the `sort_by` key.
+
+        One range shuffle and one sort serve both the reduction and the write. Ranges are equal in
+        size however days and stations differ, and they keep each series together in one file.
+        """
+        # Ranging over days in a shuffled order spreads a long run of small ones over the tasks.
+        scattered = self._with_partitions(rows).withColumn("day_order", F.xxhash64("day"))
+        ranged = scattered.repartitionByRange("day_order", *self.sort_by)
+        self._write(one_per_key(ranged, ["period", "day", *self.sort_by, "day_order"]), "dynamic")
 
     def recompute_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Like `replace_days`, but those of `days` on which no row falls are cleared as well."""
@@ -83,6 +93,10 @@ class DayTable:
             f"{self.path}/period={period}", mode="overwrite", partitionBy="day"
         )
 
+    @property
+    def _full_schema(self) -> str:
+        return f"{self.schema}, period STRING, day DATE"
+
     def _folder(self, day: date) -> str:
         return f"{self.path}/period={period_of_day(day)}/day={day.isoformat()}"
 
@@ -98,16 +112,21 @@ class DayTable:
                 move_if_vacant(self.spark, staged_day, self.path + staged_day.removeprefix(staging))
             move_if_vacant(self.spark, marker, f"{staging}/_RESTORED")
 
+    def _is_dated(self, rows: DataFrame) -> bool:
+        return dict(rows.dtypes)[self.time_column] == "date"
+
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        is_date = dict(rows.dtypes)[self.time_column] == "date"
-        day = F.col(self.time_column) if is_date else clock.utc_day(self.time_column)
+        day = F.col(self.time_column) if self._is_dated(rows) else clock.utc_day(self.time_column)
         return rows.withColumn("day", day).withColumn("period", clock.period_of(F.col("day")))
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Gather a day of daily values into one task, and spread a busy day over many."""
+        moment = F.col("day") if self._is_dated(rows) else clock.slot(self.time_column, clock.HOUR)
+        return self._with_partitions(rows).withColumn("moment", moment).hint("rebalance", "moment")
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
         (
-            self._with_partitions(conform(rows, self.schema))
-            .hint("rebalance", "day", *self.split_by)
+            conform(rows, self._full_schema)
             .sortWithinPartitions("period", "day", *self.sort_by)
             .write.option("partitionOverwriteMode", overwrite_mode)
             .parquet(self.path, mode="overwrite", partitionBy=["period", "day"])

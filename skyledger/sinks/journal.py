@@ -6,14 +6,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.operators.points import merge_points
-from skyledger.operators.rows import union_all
-from skyledger.sinks.day_table import DayTable, period_of_day
+from skyledger.operators.points import STORED_POINTS, contenders, settle
+from skyledger.operators.rows import conform
+from skyledger.sinks.day_table import period_of_day
 from skyledger.sinks.folders import matching_paths
-from skyledger.sinks.point_store import PointStore, point_table
+from skyledger.sinks.point_store import PointStore
 
 _ENTRY = re.compile(r"(?P<folder>.*/\d+-(?:upsert|month-(?P<period>\d{6})))/_SUCCESS")
 
@@ -41,39 +40,35 @@ class PointJournal:
 
     def read(self) -> DataFrame:
         """The store with all writes finished so far. Later writes do not affect the result."""
-        entries, stored = self._entries(), self.store.table.stored_days()
-        replaced = {period for _, period in entries}
-        days = {day for entry, _ in entries for day in entry.stored_days()}
+        table, writes = self.store.table, self._writes()
+        stored, replaced = table.stored_days(), {period for period, _ in writes}
+        days = {day for _, points in writes for day in table.days_of(points)}
         days.update(day for day in stored if period_of_day(day) in replaced)
+
         day = clock.utc_day("ts")
-        changed = self.store.table.read_days(days)
-        for period, points in self._writes(entries):
-            changed = merge_points(changed.where(~clock.period_of(day).eqNullSafe(period)), points)
-        unchanged = self.store.table.read_days(set(stored) - days)
+        changed = table.read_days(days)
+        for period, points in writes:
+            changed = settle(contenders(changed.where(~clock.period_of(day).eqNullSafe(period)), points))
+        unchanged = table.read_days(set(stored) - days)
         return unchanged.unionByName(changed).withColumns({"period": clock.period_of(day), "day": day})
 
     def fold(self) -> None:
         """Write the journal into the store, once its writers and readers are done with it."""
-        for period, points in self._writes(self._entries()):
+        for period, points in self._writes():
             if period:
                 self.store.replace_month(period, points)
             else:
                 self.store.upsert(points)
 
     def _record(self, action: str, points: DataFrame) -> list[date]:
-        entry = point_table(self.store.table.spark, f"{self.path}/{time.time_ns()}-{action}")
-        entry.overwrite(points)
-        return entry.stored_days()
+        conform(points, STORED_POINTS).write.parquet(f"{self.path}/{time.time_ns()}-{action}")
+        return self.store.table.days_of(points)
 
-    def _entries(self) -> list[tuple[DayTable, str | None]]:
-        """Each finished write, oldest first, with the month that it replaces, if any."""
+    def _writes(self) -> list[tuple[str | None, DataFrame]]:
+        """The finished writes as they apply: all upserts together, then each month with its period."""
         spark = self.store.table.spark
-        matches = map(_ENTRY.fullmatch, matching_paths(spark, f"{self.path}/*/_SUCCESS"))
-        return [(point_table(spark, match["folder"]), match["period"]) for match in matches if match]
-
-    @staticmethod
-    def _writes(entries: list[tuple[DayTable, str | None]]) -> list[tuple[str | None, DataFrame]]:
-        """The points of the entries in the order in which they apply: all upserts, then each month."""
-        upserts = [entry.read() for entry, period in entries if not period]
-        months = [(period, entry.read()) for entry, period in entries if period]
-        return [(None, union_all(*upserts)), *months] if upserts else months
+        finished = filter(None, map(_ENTRY.fullmatch, matching_paths(spark, f"{self.path}/*/_SUCCESS")))
+        entries = [(entry["period"], entry["folder"]) for entry in finished]
+        upserts = [folder for period, folder in entries if not period]
+        steps = [(None, upserts), *((period, [folder]) for period, folder in entries if period)]
+        return [(period, spark.read.schema(STORED_POINTS).parquet(*folders)) for period, folders in steps if folders]

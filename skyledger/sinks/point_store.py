@@ -5,21 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions import clock
-from skyledger.operators.points import STORED_POINTS, merge_points
+from skyledger.operators.points import STORED_POINTS, contenders, settle
 from skyledger.schemas import POINT_KEY
 from skyledger.sinks.day_table import DayTable, period_of_day
 
 
-def point_table(spark: SparkSession, path: str) -> DayTable:
-    """A day-partitioned table of points, sorted so that a filter on one series skips most of a file."""
-    return DayTable(spark, path, STORED_POINTS, "ts", POINT_KEY, split_by=["measurement"])
-
-
 class PointStore:
-    """A point table with upserts and month replacement. Every write may safely be repeated."""
+    """A point table with upserts and month replacement. Every write may safely be repeated.
+
+    A write reads its points several times, so cache them if they are costly to compute.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = point_table(spark, path)
+        self.table = DayTable(spark, path, STORED_POINTS, "ts", POINT_KEY)
 
     def read(self) -> DataFrame:
         """All points with their lineage, `period` and `day`."""
@@ -32,7 +30,7 @@ class PointStore:
     def upsert(self, points: DataFrame) -> list[date]:
         """Write points over the stored ones, and return the days touched."""
         days = self.table.days_of(points)
-        self.table.replace_days(merge_points(self.table.read_days(days), points))
+        self.table.merge_days(contenders(self.table.read_days(days), points), settle)
         return days
 
     def replace_month(self, period: str, points: DataFrame) -> list[date]:
@@ -43,7 +41,7 @@ class PointStore:
         days = self.table.days_of(points)
         outside = [day for day in days if period_of_day(day) != period]
         withdrawn = {day for day in self.table.stored_days() if period_of_day(day) == period} - set(days)
-        self.table.replace_days(merge_points(self.table.read_days(outside), points))
+        self.table.merge_days(contenders(self.table.read_days(outside), points), settle)
         self.table.clear_days(withdrawn)
         return sorted(withdrawn.union(days))
 

@@ -19,6 +19,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The points in lines of the form `measurement field=value time_ns`: no tags, one float field.
 
     Empty lines are passed over. Any other line fails the job, rather than leaving a silent hole.
+    The protocol cannot escape a backslash, so a name with one of its own may not come back as it was.
     """
     line, parts = F.col("value"), F.col("parts")
     measurement, assignment, time = (F.get(parts, index) for index in range(3))

@@ -1,12 +1,14 @@
 """Live tables of the feed, for every station whether or not the catalog knows it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import clock
 from skyledger.operators.readings import station_floats
-from skyledger.operators.rows import last_per
+from skyledger.operators.rows import last_per, thin_out
 from skyledger.schemas import FEED, FILE_ORDER
 from skyledger.scratch import cached
 from skyledger.sinks.day_table import DayTable
@@ -65,8 +67,8 @@ def start_hourly_statistics(warehouse: Warehouse, feed: DataFrame, every: str |
         arrived = station_floats(files, FEED, "10m").select(*_SENSOR, "ts", "value", *FILE_ORDER)
         with cached(arrived):
             days = versions.days_of(arrived)
-            known = arrived.unionByName(versions.read_days(days))
-            versions.replace_days(last_per(known, ["ts", *_SENSOR], FILE_ORDER))
+            known = thin_out(arrived, versions.sort_by, FILE_ORDER).unionByName(versions.read_days(days))
+            versions.merge_days(known, partial(last_per, order=FILE_ORDER))
         hourly_statistics(warehouse).replace_days(
             versions.read_days(days)
             .groupBy(*_SENSOR, clock.hour_start("ts").alias("hour_start"))

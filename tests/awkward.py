@@ -14,9 +14,11 @@ FIELDS = ["GA", "ga", "G A,=", "GŽ", "GZ", "", *(f"G{number}" for number in ran
 ELEMENTS = ["T", "T", "R10", "SRA", "H", "TS 0,1", 'a"b\\', " T", "t"]
 VALUES = [1.5, 2.0, 2.5, 0.1, -0.5, 0.0, 1e-7, 8e21, -999.0, 3, 10**20, "4.5", None, True, [1.5], {"v": 1.5}]
 QUALITIES = [0.0, 0.0, 0.0, 0, -0.0, False, 5.0, 1, True, None, "0", [0]]
-BAD_TIMES = ["2024-02-30T00:00:00Z", "2024-12-01T24:00:00Z", "2024-12-01T10:00:00Z\n", "2024-12-1T1:00:00Z", "", 7, None]
+BAD_TIMES = ["2024-02-30T00:00:00Z", "2024-12-01T24:00:00Z", "2024-12-01T10:00:00Z\n", "2024-12-1T1:00:00Z"]
+BAD_TIMES += ["", 7, None]
 BAD_ROWS = [None, 5, "", "text", {"a": [1]}, [], ["s", "T"], '["s","T","2024-12-01T00:00:00Z",1.5,null,0.0]']
-BAD_BODIES = [None, "", " \n", "<html>", "[]", "null", '{"data":5}', envelope("rows"), envelope([]) + " x", envelope([])[:-1]]
+BAD_BODIES = [None, "", " \n", "<html>", "[]", "null", '{"data":5}']
+BAD_BODIES += [envelope("rows"), envelope([]) + " x", envelope([])[:-1]]
 DESCRIPTORS = [
     ("T", "Temp", "°C"),
     ("t ", "TEMP", "°c"),
@@ -37,7 +39,7 @@ HEADERS = [
     7,
 ]
 SITES = [(14.5, 50.0), (14.5, 50.0), (179.95, -10.0), (-179.95, -10.0), (-0.02, 0.0)]
-RUNS = ["2025-01-14 23:30", "2025-01-15 00:30", "2025-01-15 02:00", "2025-01-15 02:47:20.5", "2025-01-15 05:30", "2025-01-17 00:00"]
+RUNS = [f"2025-01-{time}" for time in ("14 23:30", "15 00:30", "15 02:00", "15 02:47:20.5", "15 05:30", "17 00:00")]
 
 
 class AwkwardTables:
@@ -53,8 +55,9 @@ class AwkwardTables:
             for resolution in ("10M", "DLY")
             for number in range(1, 6)
         ]
+        resolutions = ["10M", "10M", "1H", "DLY"]
         links = {
-            (self.pick(stations)[0] + self._rarely(0.1), self.pick(["10M", "10M", "1H", "DLY"]), self.pick(range(1, 11)))
+            (self.pick(stations)[0] + self._rarely(0.1), self.pick(resolutions), self.pick(range(1, 11)))
             for _ in range(400)
         }
         return {
@@ -111,7 +114,8 @@ class AwkwardTables:
 
     def _station_row(self) -> list:
         wsi = self.pick([*WSIS, " 0-1- A", *(f"S{number}" for number in range(12))])
-        row = [wsi, self.pick(FIELDS) if self._rarely(0.2) else f"G{wsi}", f"Říčka {wsi}", 14.5, 50, self.pick([3.0, 3, 4.5])]
+        gh_id = self.pick(FIELDS) if self._rarely(0.2) else f"G{wsi}"
+        row = [wsi, gh_id, f"Říčka {wsi}", 14.5, 50, self.pick([3.0, 3, 4.5])]
         if self._rarely(0.2):
             row[self.random.randrange(6)] = self.pick([None, "7", 7, ["x", "y"]])
         return row[: self.pick([0, 1, 3])] if self._rarely(0.1) else row + self.pick([[], [1.25], [None, None]])
@@ -119,8 +123,10 @@ class AwkwardTables:
     def _capability_row(self) -> list:
         wsi = self.pick(["0-1- A", "0-1-B ", "nowhere"]) if self._rarely(0.04) else self.pick(WSIS).strip()
         tag = self.pick(["10M", "10M", "10M", "1H", "DLY", "10m", 1, 1.0, None])
-        row = [tag, wsi, *self.pick(DESCRIPTORS), self.pick([2, 2.0, 10.0, None]), self.pick(["x", "x", "1H", 1, 1.0, "1"])]
-        return self.pick([row[:6], [*row, 1], [*row[:5], "2", "x"], [*row[:3], None, *row[4:]], None]) if self._rarely(0.1) else row
+        row = [tag, wsi, *self.pick(DESCRIPTORS), self.pick([2, 2.0, 10.0, None])]
+        row.append(self.pick(["x", "x", "1H", 1, 1.0, "1"]))
+        malformed = [row[:6], [*row, 1], [*row[:5], "2", "x"], [*row[:3], None, *row[4:]], None]
+        return self.pick(malformed) if self._rarely(0.1) else row
 
     def _metadata(self) -> list[tuple]:
         files, fetched = [], at("2025-01-15 02:30")
@@ -169,7 +175,8 @@ class AwkwardTables:
                 ts += timedelta(seconds=odd_step if self._rarely(0.15) else 600 - ts.timestamp() % 600)
                 value = self.pick([0.0, 0.1, 0.2, 1.0, 6.0, 6.1, -999.0]) if self._rarely(0.15) else value
         for field, step in itertools.product(FIELDS, range(12)):
-            points["T", field, at("2024-12-31 18:00") + timedelta(hours=step)] = self.pick([1.0, 1.5, 2.0, 6.5, 9.0, -4.0])
+            hour = at("2024-12-31 18:00") + timedelta(hours=step)
+            points["T", field, hour] = self.pick([1.0, 1.5, 2.0, 6.5, 9.0, -4.0])
             day = at("2024-11-26") + timedelta(days=step - self._rarely(0.1), hours=self.pick([0, 0, 0, 7]))
             points["SRA", field, day] = self.pick([0.0, 0.0, 0.9, 1.0, 10.0, 12.5, 12.5, -999.0])
         return [(*key, value) for key, value in points.items()]

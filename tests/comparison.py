@@ -19,8 +19,8 @@ def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
-    naive = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
-    return table.cast(pa.schema(naive))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
 
 def _in_order(table: pa.Table) -> pa.Table:

@@ -20,7 +20,12 @@ from tests.builders import STATION_HEADER, capability, listed, page, rows_of, sn
 
 JANUARY = snapshot(
     "202401",
-    [[*listed("A", "Alpha"), {"rivers": ['"Labe"', 2]}], listed(" A", "Duplicate"), listed("B", "Říčka"), listed("C", "Idle")],
+    [
+        [*listed("A", "Alpha"), {"rivers": ['"Mill"', 2]}],
+        listed(" A", "Duplicate"),
+        listed("B", "Říčka"),
+        listed("C", "Idle"),
+    ],
     [
         capability("A", "T", "Teplota", "°C"),
         capability("A", "T", "Teplota", "°C", height=2),
@@ -64,7 +69,8 @@ def small_catalog(spark, stations=(station(5, "a "), station(2**33, "B")), links
 
 
 def json_lines(folder):
-    return [json.loads(line) for part in sorted(Path(folder).rglob("part-*")) for line in part.read_bytes().splitlines()]
+    parts = sorted(Path(folder).rglob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
 def test_a_build_numbers_links_summarises_and_reports(spark, warehouse, metadata):
@@ -117,7 +123,11 @@ def test_a_refresh_that_stopped_midway_is_completed(spark, warehouse, metadata,
 
 @pytest.mark.parametrize(
     ("as_of", "names"),
-    [(date(2024, 3, 15), []), (date(2024, 3, 15), ["meta1-202402.json", "meta2-202302.json"]), (date(2024, 4, 15), ["meta1-202403.json"])],
+    [
+        (date(2024, 3, 15), []),
+        (date(2024, 3, 15), ["meta1-202402.json", "meta2-202302.json"]),
+        (date(2024, 4, 15), ["meta1-202403.json"]),
+    ],
 )
 def test_a_refresh_waits_for_a_published_and_complete_snapshot(spark, warehouse, metadata, as_of, names):
     listings = table(spark, "folder_listings", [page(f"metadata/0{as_of.month - 1}/", str(as_of), *names)])
@@ -160,7 +170,7 @@ def test_monthly_documents_keep_file_order_and_unknown_columns(warehouse, metada
     documents = {wsi: body for line in json_lines(folder / "stations/period=202401") for wsi, body in line.items()}
     assert documents["A"] == {
         **dict(zip(STATION_HEADER.split(",")[1:], listed("A", "Alpha")[1:])),
-        "BASIN": {"rivers": ['"Labe"', 2]},
+        "BASIN": {"rivers": ['"Mill"', 2]},
         "10M": [["T", "Teplota", "°C", 2.0], ["T05", "Teplota 5cm", "°C", 0.05], ["C", "Čas", "s", None]],
         "1H": [["P", "Tlak", "hPa", 2.0]],
     }
@@ -174,7 +184,7 @@ def test_importing_the_merged_documents_equals_a_direct_build(warehouse, metadat
     export_merged_documents(warehouse, metadata)
     folder = warehouse.path("documents/merged")
     alpha = json_lines(f"{folder}/stations")[0]["A"]
-    assert (alpha["FULL_NAME"], alpha["BASIN"]) == ("Alpha II", {"rivers": ['"Labe"', 2]})
+    assert (alpha["FULL_NAME"], alpha["BASIN"]) == ("Alpha II", {"rivers": ['"Mill"', 2]})
     imported = contents(import_catalog(warehouse, f"{folder}/stations", f"{folder}/dictionaries"))
     assert imported == contents(build_catalog(warehouse, metadata.repartition(3)))
 
@@ -203,7 +213,8 @@ def test_publishing_replaces_the_database_contents_and_keeps_its_rules(spark):
     database.publish(small_catalog(spark, [station(9, "Old")], [(9, "10M", 4)]))
     database.publish(small_catalog(spark, links=[(5, "10M", 4), (5, "10M", 4), (6, "10M", 4)]))
     assert contents(database.read()) == contents(small_catalog(spark))
-    assert rows_of(database.read_table("show_weather_stations_10m"), "wsi", "measurements_10m") == [("a ", "Teplota [°C]")]
+    view = database.read_table("show_weather_stations_10m")
+    assert rows_of(view, "wsi", "measurements_10m") == [("a ", "Teplota [°C]")]
 
     lookup = "(SELECT station_id FROM weather_stations WHERE wsi = 'Á') matching"
     assert rows_of(spark.read.jdbc(database.url, lookup)) == [(5,)]

@@ -21,7 +21,10 @@ def run(spark, warehouse, tmp_path):
             folder = tmp_path / "landing" / name / f"{fetched:%Y%m%dT%H%M%SZ}"
             folder.mkdir(parents=True, exist_ok=True)
             (folder / file_name).write_text(body)
-    pages = [page("data/10min/12/", "2025-01-15", "10m-A-202412.json"), page("data/daily/12/", "2025-01-15", "dly-A-202412.json")]
+    pages = [
+        page("data/10min/12/", "2025-01-15", "10m-A-202412.json"),
+        page("data/daily/12/", "2025-01-15", "dly-A-202412.json"),
+    ]
     inputs = write_tables(tmp_path, folder_listings=pages)
     common = ["--warehouse", warehouse.root, "--inputs", inputs, "--landing", str(tmp_path / "landing")]
     return lambda *arguments: main([*arguments, *common], spark)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.models import forecast, neighbours, quality, regimes, shifts
-from skyledger.operators.snapshots import Snapshots
+from skyledger.operators.snapshots import StationLists
 from skyledger.queries import learning, reports, streams
 from skyledger.queries.definitions import definition
 from skyledger.sources.tables import Tables
@@ -88,7 +88,7 @@ def test_a_saved_model_scores_readings_that_have_no_quality_code(spark, tmp_path
     labelled = quality.labelled_readings(table(spark, "archive_files", [download(1, "10m-A-202412.json", rows)]))
     quality.train(quality.with_features(labelled)).save(str(tmp_path / "model"))
 
-    later = table(spark, "stored_points", [("T", "B", ts, value) for ts, value in zip(times, [1.0, 1.1, 25.0, 1.2, 1.3])])
+    later = table(spark, "stored_points", [("T", "B", *point) for point in zip(times, [1.0, 1.1, 25.0, 1.2, 1.3])])
     scored = quality.score(quality.with_features(later.withColumnRenamed("field", "wsi")), str(tmp_path / "model"))
     assert [risk for _, risk in rows_of(scored, "ts", "risk")] == [0.0, 0.0, 1.0, 0.0, 0.0]
 
@@ -137,7 +137,8 @@ def test_each_station_is_nearest_to_the_mean_of_its_own_cluster(spark, sample_ta
 
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     swings = {"A": 2.0, "B": 0.0, "C": 2.0, "D": 0.0}
-    rows = [("T", field, at(f"2024-12-01 {hour:02}:00"), swing * hour) for field, swing in swings.items() for hour in range(24)]
+    hours = [at(f"2024-12-01 {hour:02}:00") for hour in range(24)]
+    rows = [("T", field, ts, swing * ts.hour) for field, swing in swings.items() for ts in hours]
     profiles = regimes.daily_profiles(table(spark, "stored_points", rows[:-1]))
     assert rows_of(regimes.cluster_profiles(profiles), "field", "cluster_no", "distance") == [
         ("A", 1, 0.0),
@@ -159,9 +160,10 @@ def test_planted_shifts_are_found_explained_and_undone(spark):
             unshifted.append(measured[-1] if len(days) == 1 else (*key, value))
     stored = table(spark, "stored_points", measured)
     stations = table(spark, "weather_stations", [station(number, str(number), x=number / 10) for number in range(12)])
-    months = snapshot("202411", [listed("0"), listed("1")], []) + snapshot("202412", [listed("0", elevation=9.0), listed("1")], [])
+    months = snapshot("202411", [listed("0"), listed("1")], [])
+    months += snapshot("202412", [listed("0", elevation=9.0), listed("1")], [])
 
-    found = shifts.find_shifts(stored, stations, Snapshots.read(table(spark, "metadata_files", months)))
+    found = shifts.find_shifts(stored, stations, StationLists.read(table(spark, "metadata_files", months)))
     assert rows_of(found, "field", "first_day", "last_day", "cause") == [
         ("G0", date(2024, 12, 11), None, "site_change"),
         ("G1", date(2024, 12, 9), date(2024, 12, 18), "sensor"),

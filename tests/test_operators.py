@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components
-from skyledger.operators.rows import number_rows
+from skyledger.operators.rows import number_rows, thin_out
 from skyledger.operators.spatial import nearest_neighbours
 from skyledger.queries import all_queries
 from skyledger.scratch import materialize, shared_folder
@@ -41,7 +41,16 @@ def crowded_stations(count):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_rows_are_numbered_across_partitions(spark):
     rows = spark.range(5000).withColumn("key", F.xxhash64("id"))
-    assert [number for _, number in rows_of(number_rows(rows, "number", ["key"]), "key", "number")] == list(range(1, 5001))
+    numbered = rows_of(number_rows(rows, "number", ["key"]), "key", "number")
+    assert [number for _, number in numbered] == list(range(1, 5001))
+
+
+def test_only_a_hot_key_is_thinned_out(spark):
+    rows = spark.range(90_000).withColumn("key", F.greatest(F.floor(F.col("id") / 2), F.lit(15_000)))
+    thinned = thin_out(rows, ["key"], ["id"])
+    assert rows_of(thinned.where(F.col("key") == 15_000), "id") == [(30_001,)]
+    assert rows_of(thinned.groupBy("key").max("id")) == rows_of(rows.groupBy("key").max("id"))
+    assert thinned.count() > 59_000
 
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
@@ -58,7 +67,8 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
 def test_nearest_neighbours_equal_brute_force(spark, count):
     stations = crowded_stations(count)
     lon, lat = np.radians([row[4:6] for row in stations]).T
-    haversine = np.sin((lat[:, None] - lat) / 2) ** 2 + np.outer(np.cos(lat), np.cos(lat)) * np.sin((lon[:, None] - lon) / 2) ** 2
+    haversine = np.sin((lat[:, None] - lat) / 2) ** 2
+    haversine += np.outer(np.cos(lat), np.cos(lat)) * np.sin((lon[:, None] - lon) / 2) ** 2
     metres = np.rint(2 * 6_371_000 * np.arcsin(np.sqrt(haversine)))
     wanted = [
         (own, place, other, metres[own, other])

@@ -136,7 +136,8 @@ def test_a_repeated_backfill_still_knows_what_it_replaced(spark, filled):
 
 
 def test_a_station_missing_from_its_own_snapshot_is_reported(spark, warehouse):
-    archive = table(spark, "archive_files", [TEN_MINUTE_FILE, download(3, "10m-A-202412.json", [reading("2024-12-05")])])
+    known = download(3, "10m-A-202412.json", [reading("2024-12-05")])
+    archive = table(spark, "archive_files", [TEN_MINUTE_FILE, known])
     months = snapshot("202411", [listed("a")], [capability("a", "T")]) + snapshot("202412", [listed("A")], [])
     metadata = table(spark, "metadata_files", months)
     with pytest.raises(RejectedInputError):
@@ -149,8 +150,9 @@ def test_a_station_missing_from_its_own_snapshot_is_reported(spark, warehouse):
 
 def test_an_hourly_run_loads_only_listed_files_and_can_be_repeated(spark, warehouse):
     fetched = "2025-01-01 00:30"
+    flagged, too_old = reading("2024-12-31 23:50", quality=5.0), reading("2024-12-31 22:50")
     feed = [
-        download(1, "10m-A-20241231.json", [reading("2024-12-31 23:50", quality=5.0), reading("2024-12-31 22:50")], fetched),
+        download(1, "10m-A-20241231.json", [flagged, too_old], fetched),
         download(2, "10m-a-20241231.json", [reading("2024-12-31 23:40")], fetched),
     ]
     listings = table(spark, "folder_listings", [page("now/", fetched, "10m-A-20241231.json")])

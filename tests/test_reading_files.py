@@ -29,8 +29,8 @@ MIXED_ROWS = [
 
 
 def parsed(spark, *bodies):
-    files = table(spark, "archive_files", [(number, at("2024-02-10"), NAME, body) for number, body in enumerate(bodies)])
-    return readings.parse_rows(readings.name_files(files, ARCHIVE))
+    files = [(number, at("2024-02-10"), NAME, body) for number, body in enumerate(bodies)]
+    return readings.parse_rows(readings.name_files(table(spark, "archive_files", files), ARCHIVE))
 
 
 @pytest.mark.parametrize(
@@ -60,15 +60,19 @@ def test_only_one_strictly_valid_document_is_readable(spark):
             whole.replace("]]", "],]"),
             whole.replace('"T"', '"\\q"'),
         ],
-        "no_envelope": ["null", "5", '"text"', f"[{whole}]", '{"x": 1}', envelope(None), envelope({}), whole.replace("data", "Data")],
+        "no_envelope": [
+            *("null", "5", '"text"', f"[{whole}]", '{"x": 1}'),
+            *(envelope(None), envelope({}), whole.replace("data", "Data")),
+        ],
     }
     reasons = [reason for reason, bodies in damaged.items() for _ in bodies]
     rows = parsed(spark, *(body for bodies in damaged.values() for body in bodies))
-    assert rows_of(rows, "file_id", "pos", "reason") == [(number, None, reason) for number, reason in enumerate(reasons)]
+    assert rows_of(rows, "file_id", "pos", "reason") == [(index, None, why) for index, why in enumerate(reasons)]
 
 
 def test_strings_come_through_unchanged(spark):
-    elements = ['"', '" ', "\\", '\\"', '\\\\" "', " lead", "trail ", "a,b", "[x]", "°C ☂ 😀", "line\nbreak", "1.5", "null"]
+    elements = ['"', '" ', "\\", '\\"', '\\\\" "', " lead", "trail ", "a,b", "[x]"]
+    elements += ["°C ☂ 😀", "line\nbreak", "1.5", "null"]
     rows = [reading("2024-01-15 10:00", element=element) for element in elements]
     bodies = [envelope(rows), envelope(rows, ensure_ascii=False, indent=2), envelope([*rows, "not a row"])]
     found = rows_of(parsed(spark, *bodies).where(readings.is_reading()), "file_id", "pos", "element")
@@ -118,12 +122,14 @@ def test_a_landing_folder_reads_like_a_table_of_downloads(spark, tmp_path):
 def test_calendar_of_a_run(spark, as_of, feed_date, window_start, period, month_end):
     moment = F.lit(at(as_of))
     month = clock.previous_month(moment)
-    columns = clock.feed_date(moment), clock.previous_hour_bounds(moment)[0], clock.period_of(month), clock.month_bounds(month)[1]
+    start, _ = clock.previous_hour_bounds(moment)
+    columns = clock.feed_date(moment), start, clock.period_of(month), clock.month_bounds(month)[1]
     assert rows_of(spark.range(1).select(*columns).toDF(*"abcd")) == [(feed_date, at(window_start), period, month_end)]
     assert clock.previous_period(at(as_of)) == period
 
 
 def test_catalog_keys_ignore_case_accents_and_trailing_spaces_only(spark):
-    keys = {"Říčka  ": "ricka", " A b": " a b", "E\N{COMBINING ACUTE ACCENT}": "e", "ΟΔΌΣ": "οδοσ", "m²": "m²", "a\t": "a\t"}
+    keys = {"Říčka  ": "ricka", " A b": " a b", "E\N{COMBINING ACUTE ACCENT}": "e"}
+    keys |= {"ΟΔΌΣ": "οδοσ", "m²": "m²", "a\t": "a\t"}
     found = spark.range(1).select(*(catalog_key(F.lit(text)) for text in keys)).first()
     assert list(found) == list(keys.values())

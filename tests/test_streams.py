@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the batches, their order, and wherever a run stops."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -99,11 +100,14 @@ def test_live_tables(warehouse, tables, deliver, query, start, written, source,
 
 
 def test_a_rain_event_grows_over_days_and_a_late_point_joins_two(warehouse, deliver):
-    times = [at(f"2024-12-0{day} {hour:02}:{minute}") for day in (1, 2, 3, 4) for hour in range(24) for minute in (10, 40)]
+    times = [at("2024-12-01 00:10") + timedelta(minutes=30 * step) for step in range(4 * 48)]
     points = [("R10", "GA", ts, 0.5) for ts in times]
     deliver(rain.start_rain_events, "stored_points", points[:20] + points[21:150], points[150:])
     columns = ("event_start", "event_end", "total_mm")
-    assert rows_of(rain.rain_events(warehouse).read(), *columns) == [(times[0], times[19], 10.0), (times[21], times[-1], 85.5)]
+    assert rows_of(rain.rain_events(warehouse).read(), *columns) == [
+        (times[0], times[19], 10.0),
+        (times[21], times[-1], 85.5),
+    ]
     deliver(rain.start_rain_events, "stored_points", [points[20]])
     assert rows_of(rain.rain_events(warehouse).read(), *columns) == [(times[0], times[-1], 96.0)]
 
