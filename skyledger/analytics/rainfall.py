@@ -68,15 +68,19 @@ def interpolate_grid(
     points: DataFrame, stations: DataFrame, radius_km: float = 20.0, nodes_per_degree: int = 10
 ) -> DataFrame:
     """Daily rainfall at the nodes of a map grid, by inverse squared distance to nearby fields."""
-    located = spatial.locate(daily_rain(points), stations)
+    sites = (
+        spatial.locate(daily_rain(points), stations)
+        .groupBy("utc_day", "x", "y")
+        .agg(F.sum("rain_mm").alias("site_mm"), F.count("*").alias("site_fields"))
+    )
     nodes = spatial.grid_nodes_near(stations.select("x", "y").distinct(), radius_km, nodes_per_degree)
-    weight = F.pow(F.greatest("distance_km", F.lit(NEAREST_WEIGHTED_KM)), -2)
+    weight = F.col("weight")
     return (
-        located.join(nodes.withColumn("weight", weight), ["x", "y"])
+        sites.join(nodes.withColumn("weight", F.greatest("distance_km", F.lit(NEAREST_WEIGHTED_KM)) ** -2), ["x", "y"])
         .groupBy("utc_day", "grid_x", "grid_y")
         .agg(
-            (F.sum(F.col("rain_mm") * F.col("weight")) / F.sum("weight")).alias("rain_mm"),
-            F.count("*").alias("n_fields"),
+            (F.sum(F.col("site_mm") * weight) / F.sum(F.col("site_fields") * weight)).alias("rain_mm"),
+            F.sum("site_fields").alias("n_fields"),
         )
     )
 

@@ -67,32 +67,51 @@ def _suspect_bands(readings: DataFrame, adjacent: DataFrame, tolerance: int) ->
     )
 
 
+def _middle_levels(sites: DataFrame, readings: DataFrame, adjacent: DataFrame, radius_km: float) -> DataFrame:
+    """For each site and hour, the three `middle` sea-level values among all readings within reach.
+
+    They give the median with any one reading left out, so all fields at a site share one search.
+    """
+    others = readings.select("ts", "cell", "position", "sea_level").toDF("ts", "other_cell", "other", "level")
+    levels, n_neighbours = F.col("levels"), F.col("n_neighbours")
+    return (
+        sites.join(adjacent, "cell")
+        .join(others, ["ts", "other_cell"])
+        .where(geo.chord_km(F.col("position"), F.col("other")) <= geo.chord_of(radius_km))
+        .groupBy("ts", "x", "y")
+        .agg(F.sort_array(F.collect_list("level")).alias("levels"), (F.count("*") - 1).alias("n_neighbours"))
+        .where(n_neighbours >= FEWEST_NEIGHBOURS)
+        .withColumn("middle", F.slice(levels, F.ceil(n_neighbours / 2), 3))
+        .drop("levels")
+    )
+
+
 def neighbour_outliers(
     points: DataFrame, stations: DataFrame, radius_km: float = 30.0, tolerance: int = 5
 ) -> DataFrame:
     """The hourly temperatures that lie far from the median of nearby ones, adjusted for height.
 
-    Counts per grid cell clear most readings exactly; only the rest are paired with their neighbours.
+    Counts per grid cell clear most readings exactly; only the rest have their neighbours looked up.
     """
-    position = F.col("position")
     readings = hourly_temperatures(points, stations).withColumns(
-        {"cell": spatial.cell_of(position, radius_km), "band": F.rint("sea_level")}
+        {"cell": spatial.cell_of(F.col("position"), radius_km), "band": F.rint("sea_level")}
     )
-    readings = materialize(readings.drop("x", "y", "sea_level"), "hourly-temperatures")
+    readings = materialize(readings, "hourly-temperatures")
     adjacent = spatial.adjacent_cells(readings, radius_km).select("cell", "other_cell")
     suspects = readings.join(_suspect_bands(readings, adjacent, tolerance), ["ts", "cell", "band"], "left_semi")
-    others = readings.select(
-        "ts", F.col("cell").alias("other_cell"), F.struct("field", "value", "elevation", "position").alias("other")
-    )
-    estimate = F.col("other.value") + STANDARD_LAPSE_PER_M * (F.col("other.elevation") - F.col("elevation"))
+    sites = suspects.select("ts", "cell", "x", "y").distinct().withColumn("position", geo.position("x", "y"))
+
+    def among_the_others(place: Column) -> Column:
+        middle = F.col("middle")
+        return F.when(middle[place] < F.col("sea_level"), middle[place]).otherwise(middle[place + 1])
+
+    upper = (1 - F.col("n_neighbours") % 2).cast("int")
+    median_level = (among_the_others(F.lit(0)) + among_the_others(upper)) / 2
     return (
-        suspects.join(adjacent, "cell")
-        .join(others, ["ts", "other_cell"])
-        .where(F.col("other.field") != F.col("field"))
-        .where(geo.chord_km(position, F.col("other.position")) <= geo.chord_of(radius_km))
-        .groupBy("field", "ts", "value")
-        .agg(F.median(estimate).alias("expected"), F.count("*").alias("n_neighbours"))
+        readings.join(_middle_levels(sites, readings, adjacent, radius_km), ["ts", "x", "y"])
+        .withColumn("expected", median_level - STANDARD_LAPSE_PER_M * F.col("elevation"))
         .where(_stands_out("expected", tolerance))
+        .select("field", "ts", "value", "expected", "n_neighbours")
     )
 
 

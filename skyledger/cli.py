@@ -40,6 +40,7 @@ _OPTIONS = {
     "--journal": {"help": "write and read points through the journal of this name"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time of the run, in UTC unless it says otherwise"},
     "--every": {"help": "keep running at this interval, such as '1 hour', instead of stopping when caught up"},
+    "--published-stations": {"action": "store_true", "help": "look stations up in the published database"},
     "--kind": {"choices": list(KIND_FOLDERS), "default": "10m"},
     "--element": {"help": "load this element only"},
     "--strict": {"action": "store_true", "help": "fail before writing if anything is quarantined"},
@@ -66,7 +67,9 @@ class Run:
         return self.args.as_of or datetime.now(UTC)
 
     def stations(self) -> DataFrame:
-        """The stations of the warehouse's catalog."""
+        """The stations of the warehouse's catalog, or of the published one."""
+        if self.args.published_stations:
+            return CatalogDatabase.from_settings(self.spark).read_table("weather_stations")
         return self.warehouse.catalog.read().stations
 
     def read(self, table: str) -> DataFrame:
@@ -118,7 +121,7 @@ def _ingest(run: Run) -> None:
     ).awaitTermination()
 
 
-@_command("ingest-hour", "--as-of", "--journal")
+@_command("ingest-hour", "--as-of", "--journal", "--published-stations")
 def _ingest_hour(run: Run) -> int | None:
     """Run or repeat the load of one fetch, by default the latest."""
     feed = run.read("feed_files")
@@ -129,13 +132,14 @@ def _ingest_hour(run: Run) -> int | None:
     return None
 
 
-@_command("ingest-archive", "--every")
+@_command("ingest-archive", "--every", "--published-stations")
 def _ingest_archive(run: Run) -> None:
     """Stream checked monthly files into the store as they land."""
-    ingest.start_archive_ingest(run.warehouse, run.stream("archive_files"), every=run.args.every).awaitTermination()
+    archive = run.stream("archive_files")
+    ingest.start_archive_ingest(run.warehouse, archive, run.stations, every=run.args.every).awaitTermination()
 
 
-@_command("restate", "--as-of", "--strict", "--journal")
+@_command("restate", "--as-of", "--strict", "--journal", "--published-stations")
 def _restate(run: Run) -> int | None:
     """Replace last month's provisional points with checked ones, and add its daily rainfall."""
     archive, listings = run.read("archive_files"), run.read("folder_listings")
@@ -149,7 +153,7 @@ def _fold_journal(run: Run) -> None:
     run.warehouse.points.fold()
 
 
-@_command("backfill", "--kind", "--element", "--accept-integers", "--strict")
+@_command("backfill", "--kind", "--element", "--accept-integers", "--strict", "--published-stations")
 def _backfill(run: Run) -> None:
     """Upsert the checked readings of all monthly files of one kind."""
     monthly.backfill(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.temperature import temperatures
 from skyledger.functions import clock
 from skyledger.functions.numbers import number_table
+from skyledger.operators.rows import exact_median
 from skyledger.scratch import materialize
 
 HOURS = 24
@@ -24,9 +25,7 @@ def daily_profiles(points: DataFrame) -> DataFrame:
     """Each field's median temperature by hour of day, less their mean. Fields lacking an hour drop out."""
     medians = F.sort_array(F.collect_list(F.struct("hour", "median")))["median"]
     return (
-        temperatures(points)
-        .groupBy("field", clock.hour_of_day("ts").alias("hour"))
-        .agg(F.median("value").alias("median"))
+        exact_median(temperatures(points).withColumn("hour", clock.hour_of_day("ts")), ["field", "hour"], "value")
         .groupBy("field")
         .agg(medians.alias("medians"))
         .where(F.array_size("medians") == HOURS)

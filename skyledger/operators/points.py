@@ -73,10 +73,13 @@ def pack_fields(points: DataFrame, shards: int = 1) -> DataFrame:
     A record grows with the number of stations. With `shards` above 1 it is split into up to that
     many records, each field always in the same one.
     """
-    shard = F.pmod(F.xxhash64("field"), F.lit(shards)).alias("shard")
+    shard = F.pmod(F.xxhash64("field"), F.lit(shards))
     pairs = F.sort_array(F.collect_list(F.struct("field", "value")))
     return (
-        points.groupBy("ts", "measurement", shard)
+        points.withColumn("shard", shard)
+        # Lists do not shrink when they are built before the shuffle, so build them after it only.
+        .repartition("ts", "measurement", "shard")
+        .groupBy("ts", "measurement", "shard")
         .agg(F.count("*").alias("n_fields"), pairs.alias("station_values"))
         .select("measurement", "ts", "n_fields", "station_values")
     )

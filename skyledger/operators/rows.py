@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,6 +75,23 @@ def thin_out(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return rows.where(~hot).unionByName(last_per(rows.where(hot), keys, order))
 
 
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's `median`, the mean of the middle two for an even count.
+
+    The built-in aggregate holds a group in memory. This counts equal values first and sorts the counts.
+    """
+    group = Window.partitionBy(*keys)
+    past_half = F.col("past_half")
+    lower, upper = (F.min(F.when(reached, F.col(value))) for reached in (past_half >= 0, past_half > 0))
+    return (
+        rows.groupBy(*keys, value)
+        .count()
+        .withColumn("past_half", 2 * F.sum("count").over(group.orderBy(value)) - F.sum("count").over(group))
+        .groupBy(*keys)
+        .agg((lower / 2 + upper / 2).alias("median"))
+    )
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later filters name it.
 

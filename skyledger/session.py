@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # One station can hold a third of all rows; split its join partition even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every batch of a stream runs the same few hundred generated classes; compile them once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording Python call sites takes several JVM round trips for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
