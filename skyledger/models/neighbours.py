@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.temperature import STANDARD_LAPSE_PER_M, hourly_temperatures
 from skyledger.functions import clock
 from skyledger.functions.numbers import median_of_few
+from skyledger.operators.rows import spread
 from skyledger.operators.spatial import nearest_neighbours
 from skyledger.scratch import materialize
 
@@ -25,7 +26,7 @@ def with_neighbours(readings: DataFrame, count: int = 8) -> DataFrame:
     sites = readings.select("field", "x", "y").distinct()
     neighbours = materialize(nearest_neighbours(sites, count, key="field"), "neighbours")
     others = readings.select(F.col("field").alias("neighbour_id"), "ts", F.col("sea_level").alias("neighbour_level"))
-    return readings.join(neighbours, "field").join(others, ["neighbour_id", "ts"])
+    return spread(readings, "field").join(neighbours, "field").join(others, ["neighbour_id", "ts"])
 
 
 def impute(points: DataFrame, stations: DataFrame, cutoff: datetime) -> DataFrame:
@@ -39,7 +40,7 @@ def impute(points: DataFrame, stations: DataFrame, cutoff: datetime) -> DataFram
     learning = F.col("ts") < F.lit(cutoff)
     pairs = with_neighbours(readings).withColumn("time_of_day", F.floor(clock.hour_of_day("ts") / HOURS_PER_OFFSET))
     pairing = ["field", "neighbour_id", "time_of_day"]
-    offset = F.percentile_approx(F.col("sea_level") - F.col("neighbour_level"), 0.5)
+    offset = median_of_few(F.col("sea_level") - F.col("neighbour_level"))
     proposals = (
         pairs.where(~learning)
         .join(pairs.where(learning).groupBy(*pairing).agg(offset.alias("offset")), pairing, "left")

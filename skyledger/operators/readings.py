@@ -10,9 +10,9 @@ from skyledger.functions import clock
 from skyledger.functions.cells import cell_at, cell_is_float, cell_number, cell_text, cell_type
 from skyledger.functions.names import DAY_STAMP, MONTH_STAMP, data_file_parts
 from skyledger.functions.text import station_key
-from skyledger.operators.rows import first_per, with_costly_column
+from skyledger.operators.rows import first_per, spread, with_costly_column
 from skyledger.schemas import ARCHIVE, DAILY_RAIN, FEED
-from skyledger.sources.envelopes import envelope_rows, spread
+from skyledger.sources.envelopes import envelope_rows
 
 # Places of the cells in a row, from 1 at the start or -1 at the end. Widths vary, headers are ignored.
 ELEMENT_CELL = 2
@@ -33,7 +33,7 @@ def name_files(files: DataFrame, origin: str) -> DataFrame:
 
 def select_files(files: DataFrame, origin: str, *kinds: str) -> DataFrame:
     """Name the files and keep those of `kinds`, or all. Misnamed ones stay, to be reported."""
-    named = name_files(spread(files), origin)
+    named = name_files(spread(files, "file_id"), origin)
     return named.where(F.coalesce(F.col("kind").isin(*kinds), F.lit(True))) if kinds else named
 
 

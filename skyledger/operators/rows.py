@@ -34,6 +34,18 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def spread(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Deal scanned rows out to all cores if their scan would leave some idle.
+
+    This data compresses so well that one input split can hold minutes of work. A scan that already
+    fills the cluster is not shuffled.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if not scanned.isStreaming and scanned.rdd.getNumPartitions() >= cores:
+        return scanned
+    return scanned.repartition(cores, *keys)
+
+
 def among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`.
 

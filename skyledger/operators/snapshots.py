@@ -12,7 +12,7 @@ from skyledger.functions.cells import STRING_MARK, cell_at, cell_identity, cell_
 from skyledger.functions.names import CAPABILITY_PART, STATION_PART, snapshot_file_parts
 from skyledger.functions.text import clean_wsi
 from skyledger.operators.readings import rejects
-from skyledger.operators.rows import among, first_per, not_among, union_all
+from skyledger.operators.rows import among, first_per, not_among, spread, union_all
 from skyledger.schemas import (
     ATTRIBUTES,
     DESCRIPTOR,
@@ -24,7 +24,7 @@ from skyledger.schemas import (
     TEXT_ATTRIBUTES,
 )
 from skyledger.scratch import materialize
-from skyledger.sources.envelopes import envelope_rows, spread
+from skyledger.sources.envelopes import envelope_rows
 
 # The cells of a capability row, in order.
 CAPABILITY_CELLS = ("tag", "wsi", "abbreviation", "name", "unit", "height", "schedule")
@@ -90,7 +90,7 @@ class StationLists:
     @classmethod
     def read(cls, files: DataFrame, period: str | None = None) -> Self:
         """Parse the snapshot files of one month, or of all, once for every later use."""
-        named = spread(files).withColumns(snapshot_file_parts("file_name"))
+        named = spread(files, "file_id").withColumns(snapshot_file_parts("file_name"))
         wanted = F.col("period") == period if period else F.col("period").isNotNull()
         rows = materialize(_parse(named.where(wanted)).where(cls._is_kept()), "snapshots")
         readable = rows.where(F.col("pos").isNotNull() | F.col("reason").isNull())

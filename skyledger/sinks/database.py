@@ -67,7 +67,10 @@ def schema_statements(scheme: str) -> dict[str, list[str]]:
     types = _TYPES[scheme]
     statements = {}
     for name, table in _TABLES.items():
-        columns = ", ".join(f"{column} {types.get(kind, kind)} NOT NULL" for column, kind in table.columns.items())
+        # Derby keeps names in upper case, so they are spelled that way for every database.
+        columns = ", ".join(
+            f"{column.upper()} {types.get(kind, kind)} NOT NULL" for column, kind in table.columns.items()
+        )
         keys = [f"PRIMARY KEY ({table.key})"]
         keys += [f"FOREIGN KEY ({_TABLES[to].key}) REFERENCES {to} ({_TABLES[to].key})" for to in table.references]
         statements[name] = [f"CREATE TABLE {name} ({columns}, {', '.join(keys)})"]
@@ -138,7 +141,8 @@ class CatalogDatabase:
             for name in _TABLES:
                 statement.execute(f"DELETE FROM {name}_staged")
         for (name, table), rows in zip(_TABLES.items(), contents, strict=True):
-            writer = rows.select(*table.columns).write.option("numPartitions", self.max_connections)
+            staged = rows.select(*table.columns).toDF(*map(str.upper, table.columns))
+            writer = staged.write.option("numPartitions", self.max_connections)
             writer.jdbc(self.url, f"{name}_staged", "append", dict(self.properties))
         with self._transaction() as statement:
             for sql in _swap_statements():

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.cells import cell_number, cell_text, cell_type, mark_strings, name_cells
+from skyledger.operators.rows import spread
 
 # The declared schema. Bodies are parsed with their strings marked, so each key starts with a space.
 ROW = "ARRAY<STRING>"
@@ -63,18 +64,6 @@ def _open(files: DataFrame) -> DataFrame:
     )
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal files out to all cores if their scan would leave some idle.
-
-    Bodies compress so well that one input split can hold minutes of parsing. A scan that already
-    fills the cluster is not shuffled.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if not files.isStreaming and files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "file_id")
-
-
 def envelope_rows(files: DataFrame) -> DataFrame:
     """Replace `body` with one row per row of the file: the `header` names, `pos` and `cells`.
 
@@ -91,7 +80,7 @@ def header_table(files: DataFrame) -> DataFrame:
     token = F.col("token")
     named = F.explode(name_cells(F.col("header"), F.col("cells"))).alias("column_name", "token")
     return (
-        envelope_rows(spread(files))
+        envelope_rows(spread(files, "file_id"))
         .select("file_id", "pos", named)
         .select(
             "file_id",

@@ -225,4 +225,4 @@ def test_publishing_replaces_the_database_contents_and_keeps_its_rules(spark):
 def test_a_database_must_be_named_unless_a_trial_one_is_asked_for(spark):
     with pytest.raises(ValueError, match="spark.skyledger.database.url"):
         CatalogDatabase.from_settings(spark)
-    assert "wsi VARCHAR(255) COLLATE utf8mb4_unicode_ci NOT NULL" in schema_statements("mysql")["weather_stations"][0]
+    assert "WSI VARCHAR(255) COLLATE utf8mb4_unicode_ci NOT NULL" in schema_statements("mysql")["weather_stations"][0]
