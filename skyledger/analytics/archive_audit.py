@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
+from skyledger.functions.names import stamped
 from skyledger.functions.numbers import six_decimals
 from skyledger.functions.text import station_key
 from skyledger.operators import readings
@@ -116,7 +117,7 @@ def restatement_effect(points: DataFrame, archive: DataFrame, stations: DataFram
     """How many points of each ten-minute series restating `period` confirms, revises, withdraws, adds."""
     start, end = clock.period_range(period)
     compared = (F.col("ts") >= start) & (F.col("ts") < end) & (F.col("measurement") != DAILY_RAIN)
-    files = _station_files(archive, stations, "10m").where(F.col("stamp") == period)
+    files = _station_files(archive.where(stamped(period)), stations, "10m")
     checked = latest_points(to_points(readings.read_readings(files).where(readings.is_checked())).where(compared))
     before, after = F.col("provisional"), F.col("value")
     return (

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.errors import CatalogIntegrityError
 from skyledger.operators.listings import pending_files
 from skyledger.operators.rows import union_all
 from skyledger.plans import catalog, documents, hourly, installation, monthly, rollups
@@ -59,7 +60,7 @@ class Run:
     @property
     def warehouse(self) -> Warehouse:
         """Where the job writes."""
-        return Warehouse(self.spark, self.args.warehouse, getattr(self.args, "journal", None))
+        return Warehouse(self.spark, self.args.warehouse, self.args.journal)
 
     @property
     def as_of(self) -> datetime:
@@ -67,10 +68,17 @@ class Run:
         return self.args.as_of or datetime.now(UTC)
 
     def stations(self) -> DataFrame:
-        """The stations of the warehouse's catalog, or of the published one."""
+        """The stations of the warehouse's catalog, or of the published one.
+
+        There must be some: without any, a restatement would clear its month and load nothing.
+        """
         if self.args.published_stations:
-            return CatalogDatabase.from_settings(self.spark).read_table("weather_stations")
-        return self.warehouse.catalog.read().stations
+            stations = CatalogDatabase.from_settings(self.spark).read_table("weather_stations")
+        else:
+            stations = self.warehouse.catalog.read().stations
+        if stations.isEmpty():
+            raise CatalogIntegrityError("the catalog has no stations; run build-catalog first")
+        return stations
 
     def read(self, table: str) -> DataFrame:
         """An input table, or the landing folder that stands in for it."""
@@ -115,6 +123,7 @@ def _ingest(run: Run) -> None:
     ingest.start_hourly_ingest(
         run.warehouse,
         run.stream("feed_files"),
+        run.stations,
         read_metadata=partial(run.read, "metadata_files"),
         accept_late=run.args.accept_late,
         every=run.args.every,
@@ -260,6 +269,7 @@ def _query(run: Run) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="Load and report on weather-station data.")
+    parser.set_defaults(journal=None, published_stations=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (job, options, positionals) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)

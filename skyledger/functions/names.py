@@ -1,5 +1,8 @@
 """Names of the files and folders that the weather service publishes."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +38,16 @@ def snapshot_file_parts(file_name: Column | str) -> dict[str, Column]:
     return _groups(file_name, pattern, "part", "period")
 
 
+def starts_like(*kinds: str) -> Column:
+    """Whether `file_name` starts like a file of one of `kinds`. Parquet scans skip data by this."""
+    return reduce(or_, (F.col("file_name").startswith(f"{kind}-") for kind in kinds))
+
+
+def stamped(stamp: Column | str) -> Column:
+    """Whether `file_name` ends in a given month or day. Parquet scans skip data by this."""
+    return F.col("file_name").endswith(F.concat(F.lit("-"), F.lit(stamp), F.lit(".json")))
+
+
 def base_name(url: Column | str) -> Column:
     """What follows the last slash of a URL, or all of it."""
     return F.substring_index(url, "/", -1)

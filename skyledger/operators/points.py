@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators.rows import conform, last_per, thin_out
-from skyledger.schemas import POINT_KEY
+from skyledger.schemas import DAILY_RAIN, POINT_KEY
 
 # A stored point remembers the reading that wrote it and the value that this reading replaced.
 STORED_POINTS = (
     f"{schemas.POINTS}, origin STRING, kind STRING, file_id BIGINT, pos BIGINT, "
-    "station_id BIGINT, replaced_value DOUBLE"
+    "station_id BIGINT, replaced_value DOUBLE, cadence STRING"
 )
 LINEAGE = ("origin", "kind", "file_id", "pos", "station_id")
+STORED_KEY = ("cadence", *POINT_KEY)
 
 
 def to_points(readings: DataFrame) -> DataFrame:
@@ -25,6 +26,12 @@ def to_points(readings: DataFrame) -> DataFrame:
     )
 
 
+def as_stored(points: DataFrame) -> DataFrame:
+    """Points with exactly the store's columns: their measurement's `cadence`, and null for missing lineage."""
+    cadence = F.when(F.col("measurement") == DAILY_RAIN, "daily").otherwise("intraday")
+    return conform(points.withColumn("cadence", cadence), STORED_POINTS)
+
+
 def _precedence() -> list[Column]:
     return [(F.col("kind") == "dly").alias("daily"), F.col("file_id"), F.col("pos")]
 
@@ -37,27 +44,31 @@ def latest_points(points: DataFrame) -> DataFrame:
 
 def contenders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored and incoming points together, for `settle` to choose from. Reads `incoming` once now."""
-    arrivals = thin_out(conform(incoming, STORED_POINTS), POINT_KEY, [*_precedence(), "value"])
+    arrivals = thin_out(as_stored(incoming), POINT_KEY, [*_precedence(), "value"])
     return stored.withColumn("is_stored", F.lit(True)).unionByName(arrivals.withColumn("is_stored", F.lit(False)))
 
 
-def settle(points: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:
+def settle(points: DataFrame, key: Sequence[str] = STORED_KEY) -> DataFrame:
     """Choose one point per key among `contenders`.
 
     The latest incoming point replaces the stored one, unless that came from a later reading of the
     same origin. So replays, batch boundaries and the order of arrival make no difference.
     """
-    written = F.struct("value", *LINEAGE).alias("written")
-    version = F.struct(F.struct(*_precedence()).alias("rank"), written, "replaced_value")
+    rank, content = ("daily", "file_id", "pos"), ("value", "origin", "kind", "station_id")
+    version = F.struct(*_precedence(), *content, "replaced_value")
     is_stored, old, new = F.col("is_stored"), F.col("old"), F.col("new")
-    outdated = (old["written"]["origin"] == new["written"]["origin"]) & (old["rank"] > new["rank"])
-    keep = new.isNull() | outdated | (old["written"] == new["written"])
-    winner = F.when(keep, old).otherwise(new.withField("replaced_value", old["written"]["value"]))
+
+    def part(side: Column, *names: str) -> Column:
+        return F.struct(*(side[name].alias(name) for name in names))
+
+    outdated = (old["origin"] == new["origin"]) & (part(old, *rank) > part(new, *rank))
+    replayed = part(old, *rank, *content) == part(new, *rank, *content)
+    winner = F.when(new.isNull() | outdated | replayed, old).otherwise(new.withField("replaced_value", old["value"]))
     return (
         points.groupBy(*key)
         .agg(F.max(F.when(is_stored, version)).alias("old"), F.max(F.when(~is_stored, version)).alias("new"))
         .select(*key, winner.alias("winner"))
-        .select(*key, "winner.written.*", "winner.replaced_value")
+        .select(*key, *(f"winner.{name}" for name in ("value", *LINEAGE, "replaced_value")))
     )
 
 

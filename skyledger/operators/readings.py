@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import clock
 from skyledger.functions.cells import cell_at, cell_is_float, cell_number, cell_text, cell_type
-from skyledger.functions.names import DAY_STAMP, MONTH_STAMP, data_file_parts
+from skyledger.functions.names import DAY_STAMP, MONTH_STAMP, data_file_parts, starts_like
 from skyledger.functions.text import station_key
 from skyledger.operators.rows import first_per, spread, with_costly_column
 from skyledger.schemas import ARCHIVE, DAILY_RAIN, FEED
@@ -32,9 +32,9 @@ def name_files(files: DataFrame, origin: str) -> DataFrame:
 
 
 def select_files(files: DataFrame, origin: str, *kinds: str) -> DataFrame:
-    """Name the files and keep those of `kinds`, or all. Misnamed ones stay, to be reported."""
-    named = name_files(spread(files, "file_id"), origin)
-    return named.where(F.coalesce(F.col("kind").isin(*kinds), F.lit(True))) if kinds else named
+    """Name the files that start like one of `kinds`, or all files. Misnamed ones stay, to be reported."""
+    wanted = files.where(starts_like(*kinds)) if kinds else files
+    return name_files(spread(wanted, "file_id"), origin)
 
 
 def enrich_with_station(files: DataFrame, stations: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.cells import STRING_MARK, cell_at, cell_identity, cell_number, cell_text, name_cells
-from skyledger.functions.names import CAPABILITY_PART, STATION_PART, snapshot_file_parts
+from skyledger.functions.names import CAPABILITY_PART, STATION_PART, snapshot_file_parts, stamped
 from skyledger.functions.text import clean_wsi
 from skyledger.operators.readings import rejects
 from skyledger.operators.rows import among, first_per, not_among, spread, union_all
@@ -90,9 +90,9 @@ class StationLists:
     @classmethod
     def read(cls, files: DataFrame, period: str | None = None) -> Self:
         """Parse the snapshot files of one month, or of all, once for every later use."""
-        named = spread(files, "file_id").withColumns(snapshot_file_parts("file_name"))
-        wanted = F.col("period") == period if period else F.col("period").isNotNull()
-        rows = materialize(_parse(named.where(wanted)).where(cls._is_kept()), "snapshots")
+        wanted = files.where(stamped(period)) if period else files
+        named = spread(wanted, "file_id").withColumns(snapshot_file_parts("file_name"))
+        rows = materialize(_parse(named.where(F.col("part").isNotNull())).where(cls._is_kept()), "snapshots")
         readable = rows.where(F.col("pos").isNotNull() | F.col("reason").isNull())
         parts = Counter(month.period for month in readable.select("period", "part").distinct().collect())
         return cls(rows, tuple(sorted(month for month, count in parts.items() if count == 2)))

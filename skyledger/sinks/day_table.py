@@ -18,13 +18,17 @@ def period_of_day(day: date) -> str:
     return clock.period_name(day.year, day.month)
 
 
+def _with_period(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("period", clock.period_of(F.col("day")))
+
+
 @dataclass(frozen=True)
 class DayTable:
     """Rows under `path/period=yyyyMM/day=yyyy-MM-dd`, by the day of `time_column`.
 
-    An update lists, reads and rewrites only the days it touches, so its cost does not grow with the
-    table's history. A day's old files stay until all new ones are written, so a failed update loses
-    nothing. One writer at a time.
+    `split_by` names leading `sort_by` columns whose values each get a subfolder of the day.
+    An update reads and rewrites only the days it touches. A day's old files stay until all new ones
+    are written, so a failed update loses nothing. One writer at a time.
     """
 
     spark: SparkSession
@@ -32,6 +36,7 @@ class DayTable:
     schema: str
     time_column: str
     sort_by: Sequence[str]
+    split_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All rows, with the `period` and `day` columns on which filters skip folders."""
@@ -45,14 +50,19 @@ class DayTable:
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days on which `rows` fall, in order."""
-        return sorted(row.day for row in self._with_partitions(rows).select("day").distinct().collect())
+        return sorted(row.day for row in self._with_day(rows).select("day").distinct().collect())
+
+    def partitions_of(self, rows: DataFrame) -> list[tuple]:
+        """The distinct days and `split_by` values of `rows`."""
+        return self._with_day(rows).select("day", *self.split_by).distinct().collect()
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The stored rows of `days`."""
         folders = [self._folder(day) for day in set(days).intersection(self.stored_days())]
         if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        reader = self.spark.read.schema(self._full_schema).option("basePath", self.path)
+        return reader.parquet(*folders).drop("period", "day")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -69,8 +79,8 @@ class DayTable:
         size however days and stations differ, and they keep each series together in one file.
         """
         # Ranging over days in a shuffled order spreads a long run of small ones over the tasks.
-        scattered = self._with_partitions(rows).withColumn("day_order", F.xxhash64("day"))
-        ranged = scattered.repartitionByRange("day_order", *self.sort_by)
+        scattered = self._with_day(rows).withColumn("day_order", F.hash("day"))
+        ranged = _with_period(scattered.repartitionByRange("day_order", *self.sort_by))
         self._write(one_per_key(ranged, ["period", "day", *self.sort_by, "day_order"]), "dynamic")
 
     def recompute_days(self, days: Collection[date], rows: DataFrame) -> None:
@@ -83,20 +93,25 @@ class DayTable:
     def clear_days(self, days: Collection[date]) -> None:
         """Replace `days` with no rows."""
         for day in set(days).intersection(self.stored_days() if days else ()):
-            no_rows(self.spark, self.schema).write.parquet(self._folder(day), mode="overwrite")
+            self._clear(self._folder(day), *self.split_by)
 
     def clear_month(self, period: str) -> None:
         """Replace a month with no rows."""
         self._restore_interrupted_days()
-        nothing = no_rows(self.spark, f"{self.schema}, day DATE")
-        nothing.write.option("partitionOverwriteMode", "static").parquet(
-            f"{self.path}/period={period}", mode="overwrite", partitionBy="day"
-        )
+        self._clear(f"{self.path}/period={period}", "day", *self.split_by)
+
+    def _clear(self, partition: str, *levels_below: str) -> None:
+        writer = no_rows(self.spark, self._full_schema).write.option("partitionOverwriteMode", "static")
+        writer.parquet(partition, mode="overwrite", partitionBy=list(levels_below))
 
     @property
     def _full_schema(self) -> str:
         return f"{self.schema}, period STRING, day DATE"
 
+    @property
+    def _levels(self) -> list[str]:
+        return ["period", "day", *self.split_by]
+
     def _folder(self, day: date) -> str:
         return f"{self.path}/period={period_of_day(day)}/day={day.isoformat()}"
 
@@ -108,26 +123,26 @@ class DayTable:
         """
         for marker in matching_paths(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
             staging = marker.removesuffix("/_SUCCESS")
-            for staged_day in matching_paths(self.spark, f"{staging}/period=*/day=*"):
+            for staged_day in matching_paths(self.spark, staging + "/*=*" * len(self._levels)):
                 move_if_vacant(self.spark, staged_day, self.path + staged_day.removeprefix(staging))
             move_if_vacant(self.spark, marker, f"{staging}/_RESTORED")
 
     def _is_dated(self, rows: DataFrame) -> bool:
         return dict(rows.dtypes)[self.time_column] == "date"
 
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+    def _with_day(self, rows: DataFrame) -> DataFrame:
         day = F.col(self.time_column) if self._is_dated(rows) else clock.utc_day(self.time_column)
-        return rows.withColumn("day", day).withColumn("period", clock.period_of(F.col("day")))
+        return rows.withColumn("day", day)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Gather a day of daily values into one task, and spread a busy day over many."""
         moment = F.col("day") if self._is_dated(rows) else clock.slot(self.time_column, clock.HOUR)
-        return self._with_partitions(rows).withColumn("moment", moment).hint("rebalance", "moment")
+        return _with_period(self._with_day(rows).withColumn("moment", moment).hint("rebalance", "moment"))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         (
             conform(rows, self._full_schema)
             .sortWithinPartitions("period", "day", *self.sort_by)
             .write.option("partitionOverwriteMode", overwrite_mode)
-            .parquet(self.path, mode="overwrite", partitionBy=["period", "day"])
+            .parquet(self.path, mode="overwrite", partitionBy=self._levels)
         )

@@ -8,8 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from skyledger.functions import clock
-from skyledger.operators.points import STORED_POINTS, contenders, settle
-from skyledger.operators.rows import conform
+from skyledger.operators.points import STORED_POINTS, as_stored, contenders, settle
 from skyledger.sinks.day_table import period_of_day
 from skyledger.sinks.folders import matching_paths
 from skyledger.sinks.point_store import PointStore
@@ -61,7 +60,7 @@ class PointJournal:
                 self.store.upsert(points)
 
     def _record(self, action: str, points: DataFrame) -> list[date]:
-        conform(points, STORED_POINTS).write.parquet(f"{self.path}/{time.time_ns()}-{action}")
+        as_stored(points).write.parquet(f"{self.path}/{time.time_ns()}-{action}")
         return self.store.table.days_of(points)
 
     def _writes(self) -> list[tuple[str | None, DataFrame]]:

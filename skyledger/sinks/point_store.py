@@ -3,21 +3,22 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.operators.points import STORED_POINTS, contenders, settle
-from skyledger.schemas import POINT_KEY
+from skyledger.operators.points import STORED_KEY, STORED_POINTS, as_stored, contenders, settle
 from skyledger.sinks.day_table import DayTable, period_of_day
 
 
 class PointStore:
     """A point table with upserts and month replacement. Every write may safely be repeated.
 
+    Daily rainfall lies apart from each day's other points, so that loading it does not rewrite them.
     A write reads its points several times, so cache them if they are costly to compute.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = DayTable(spark, path, STORED_POINTS, "ts", POINT_KEY)
+        self.table = DayTable(spark, path, STORED_POINTS, "ts", STORED_KEY, split_by=["cadence"])
 
     def read(self) -> DataFrame:
         """All points with their lineage, `period` and `day`."""
@@ -25,12 +26,14 @@ class PointStore:
 
     def initialize(self, points: DataFrame) -> None:
         """Start the store from existing points, whose keys must be unique."""
-        self.table.overwrite(points)
+        self.table.overwrite(as_stored(points))
 
     def upsert(self, points: DataFrame) -> list[date]:
         """Write points over the stored ones, and return the days touched."""
-        days = self.table.days_of(points)
-        self.table.merge_days(contenders(self.table.read_days(days), points), settle)
+        touched = self.table.partitions_of(as_stored(points))
+        days, cadences = sorted({day for day, _ in touched}), {cadence for _, cadence in touched}
+        stored = self.table.read_days(days).where(F.col("cadence").isin(*cadences))
+        self.table.merge_days(contenders(stored, points), settle)
         return days
 
     def replace_month(self, period: str, points: DataFrame) -> list[date]:

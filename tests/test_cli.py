@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger.cli import NOT_READY, main
+from skyledger.errors import CatalogIntegrityError
 from tests.builders import capability, download, listed, page, reading, rows_of, snapshot, write_tables
 
 
@@ -48,6 +49,11 @@ def test_from_cold_start_to_restatement_and_export(spark, warehouse, run):
     assert values() == [1.0, 3.0]
 
 
+def test_loads_refuse_to_run_without_a_catalog(run):
+    with pytest.raises(CatalogIntegrityError, match="no stations"):
+        run("restate", "--as-of", "2025-01-15")
+
+
 def test_streams_and_queries(spark, warehouse, run):
     assert run("refresh-catalog", "--as-of", "2025-01-15") == NOT_READY
     assert run("build-catalog") == run("ingest") == run("roll-up") == run("query", "folder_readiness") == 0

@@ -67,6 +67,14 @@ def test_an_upsert_replaces_equal_keys_and_rewrites_only_its_days(spark, filled)
     assert files_under(filled, "points/period=202412") == untouched
 
 
+def test_loading_rainfall_does_not_rewrite_the_other_points_of_its_days(spark, filled):
+    untouched = files_under(filled, "points")
+    archive = table(spark, "archive_files", [download(1, "dly-A-202412.json", [reading("2024-12-01", 7.0, "SRA")])])
+    monthly.load_daily_rainfall(filled, archive, stations(spark))
+    assert stored(filled) == sorted([*STORED, ("SRA", "GA", at("2024-12-01"), 7.0)])
+    assert set(untouched) < set(files_under(filled, "points"))
+
+
 def test_a_failed_upsert_leaves_the_store_as_it_was(spark, filled):
     failing = F.when(F.col("value") > 3, F.raise_error(F.lit("made-up failure"))).otherwise(0.0)
     with pytest.raises(Exception, match="made-up failure"):

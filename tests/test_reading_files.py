@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
+from skyledger.functions.names import stamped
 from skyledger.functions.text import catalog_key
 from skyledger.operators import readings
 from skyledger.schemas import ARCHIVE, FEED
 from skyledger.sources.envelopes import header_table
 from skyledger.sources.landing import read_landing
+from skyledger.sources.tables import Tables
 from tests.builders import at, download, envelope, reading, rows_of, table
 
 NAME = "10m-0-1-0-A-202401.json"
@@ -85,6 +87,16 @@ def test_a_misnamed_file_is_one_reject_however_many_rows_it_has(spark):
     assert rows_of(readings.rejects(rows), "pos", "reason") == [(-1, "bad_name")]
 
 
+def test_no_filter_parses_a_body_again_and_file_names_are_filtered_in_the_scan(spark, sample_tables, capsys):
+    archive = Tables(spark, sample_tables).read("archive_files").where(stamped("202412"))
+    rows = readings.parse_rows(readings.select_files(archive, ARCHIVE, "10m"))
+    readings.rejects(rows).explain("formatted")
+    rows.where(readings.is_reading() & readings.is_checked()).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "StringEndsWith(file_name,-202412.json), StringStartsWith(file_name,10m-)" in plan
+    assert not any("from_json" in line for line in plan.splitlines() if line.startswith("Condition"))
+
+
 def test_the_shorter_of_header_and_row_sets_the_width(spark):
     body = envelope([["x", 2, True, "surplus"], [None, {"k": 1}]], header="a, b,a")
     cells = header_table(table(spark, "metadata_files", [(1, at("2024-02-10"), "any", body)]))
