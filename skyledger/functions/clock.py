@@ -70,6 +70,11 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(slot(ts, DAY).cast("int"))
 
 
+def day_literal(day: date) -> Column:
+    """A constant date. `lit` fails before the year 1000, which a station's unset clock can report."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def period_of(day: Column) -> Column:
     """The month of a date, as `yyyyMM`."""
     return F.lpad((F.year(day) * 100 + F.month(day)).cast("string"), 6, "0")

@@ -4,26 +4,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.functions.numbers import median_of_few, single_bit
+from skyledger.functions.numbers import median_of_few
 from skyledger.models.neighbours import sea_level_readings, with_neighbours
-from skyledger.operators.rows import first_per
+from skyledger.operators.rows import first_per, last_per
 from skyledger.operators.snapshots import StationLists
 from skyledger.schemas import FAILED_SENSOR, FILE_ORDER, TEMPERATURE
+from skyledger.scratch import materialize
 
 FEWEST_HOURS_A_DAY = 12
 DAYS_COMPARED = 7
 
 
-def _daily_offsets(points: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each field's median offset from its neighbours, on days full enough to even out the daily cycle."""
-    offset = F.col("sea_level") - F.col("neighbour_level")
-    n_hours = F.bit_count(F.bit_or(single_bit(clock.hour_of_day("ts"))))
-    return (
-        with_neighbours(sea_level_readings(points, stations))
-        .groupBy("field", clock.utc_day("ts").alias("day"))
-        .agg(median_of_few(offset).alias("offset"), n_hours.alias("n_hours"))
-        .where(F.col("n_hours") >= FEWEST_HOURS_A_DAY)
-    )
+def _hourly_offsets(points: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each field's median offset from its neighbours at each hour."""
+    offset = median_of_few(F.col("sea_level") - F.col("neighbour_level"))
+    pairs = with_neighbours(sea_level_readings(points, stations))
+    return pairs.groupBy("field", "ts").agg(offset.alias("offset")).withColumn("day", clock.utc_day("ts"))
+
+
+def _daily_offsets(hours: DataFrame) -> DataFrame:
+    """The median offset of each day that is full enough to even out the daily cycle."""
+    days = hours.groupBy("field", "day").agg(median_of_few(F.col("offset")).alias("offset"), F.count("*").alias("n"))
+    return days.where(F.col("n") >= FEWEST_HOURS_A_DAY)
 
 
 def _with_segment(days: DataFrame, least_shift: float) -> DataFrame:
@@ -48,6 +50,41 @@ def _with_segment(days: DataFrame, least_shift: float) -> DataFrame:
     )
 
 
+def _level_changes(days: DataFrame) -> DataFrame:
+    """Each segment but a field's first, with its level and the two days between which it began."""
+    in_order = Window.partitionBy("field").orderBy("segment")
+    return (
+        days.groupBy("field", "segment")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("n_days"),
+            F.median("offset").alias("level"),
+        )
+        .withColumns(
+            {
+                "day_before": F.lag("last_day").over(in_order),
+                "level_before": F.lag("level").over(in_order),
+                "correction": F.first("level").over(in_order) - F.col("level"),
+            }
+        )
+        .where(F.col("segment") > 0)
+    )
+
+
+def _with_onset(changes: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add `shift_start`: the hour that best parts those near the old level from those near the new one."""
+    offset = F.col("offset")
+    vote = F.signum(F.abs(offset - F.col("level_before")) - F.abs(offset - F.col("level")))
+    from_here_on = Window.partitionBy("field", "segment").orderBy(F.desc("ts"))
+    candidates = (
+        changes.withColumn("day", F.explode(F.array("day_before", "first_day")))
+        .join(hours, ["field", "day"])
+        .withColumn("votes", F.sum(vote).over(from_here_on))
+    )
+    return last_per(candidates, ["field", "segment"], ["votes", "ts"]).withColumnRenamed("ts", "shift_start")
+
+
 def _site_changes(snapshots: StationLists) -> DataFrame:
     """The months around those in which a field moved or passed to another station."""
     site = F.struct("wsi", "x", "y", "elevation").alias("site")
@@ -63,40 +100,36 @@ def _site_changes(snapshots: StationLists) -> DataFrame:
 
 
 def find_shifts(points: DataFrame, stations: DataFrame, snapshots: StationLists, least_shift: float = 3.0) -> DataFrame:
-    """One row per shift: when it began, until when it held, its size and the `correction` to add.
+    """One row per shift: when it began, when the next did, its size and the `correction` to add.
 
     Corrections lead back to the level before the field's first shift. `cause` is `site_change` if
     the snapshots show a move or a handover at the time, and `sensor` otherwise.
     """
-    in_order = Window.partitionBy("field").orderBy("segment")
-    level = F.col("level")
+    hours = materialize(_hourly_offsets(points, stations), "hourly-offsets")
+    changes = _level_changes(_with_segment(_daily_offsets(hours), least_shift))
     return (
-        _with_segment(_daily_offsets(points, stations), least_shift)
-        .groupBy("field", "segment")
-        .agg(F.min("day").alias("first_day"), F.count("*").alias("n_days"), F.median("offset").alias("level"))
+        _with_onset(changes, hours)
         .withColumns(
             {
-                "last_day": F.date_sub(F.lead("first_day").over(in_order), 1),
-                "shift": level - F.lag(level).over(in_order),
-                "correction": F.first(level).over(in_order) - level,
-                "period": clock.period_of(F.col("first_day")),
+                "shift_end": F.lead("shift_start").over(Window.partitionBy("field").orderBy("segment")),
+                "shift": F.col("level") - F.col("level_before"),
+                "period": clock.period_of(clock.utc_day("shift_start")),
             }
         )
-        .where(F.col("segment") > 0)
         .join(_site_changes(snapshots).withColumn("cause", F.lit("site_change")), ["field", "period"], "left")
         .fillna("sensor", ["cause"])
-        .select("field", "first_day", "last_day", "n_days", "shift", "correction", "cause")
+        .select("field", "shift_start", "shift_end", "n_days", "shift", "correction", "cause")
     )
 
 
 def apply_corrections(points: DataFrame, shifts: DataFrame) -> DataFrame:
     """Points with the corrections from `find_shifts` added to their temperatures."""
-    day = clock.utc_day("ts")
     applies = (
         (F.col("field") == F.col("shifted_field"))
         & (F.col("measurement") == TEMPERATURE)
         & (F.col("value") != FAILED_SENSOR)
-        & day.between(F.col("first_day"), F.coalesce("last_day", day))
+        & (F.col("ts") >= F.col("shift_start"))
+        & (F.col("shift_end").isNull() | (F.col("ts") < F.col("shift_end")))
     )
     return (
         points.join(shifts.withColumnRenamed("field", "shifted_field"), applies, "left")

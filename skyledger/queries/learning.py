@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.models import forecast, neighbours, quality, regimes, shifts
 from skyledger.operators.snapshots import StationLists
+from skyledger.schemas import TEMPERATURE
 from skyledger.scratch import materialize
 from skyledger.sinks.warehouse import Warehouse
 from skyledger.sources.tables import Tables
@@ -46,3 +47,9 @@ def sensor_shift_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     snapshots = StationLists.read(tables.read("metadata_files"))
     return shifts.find_shifts(tables.read("stored_points"), tables.read("weather_stations"), snapshots)
+
+
+def shift_corrected_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every temperature with the detected sensor shifts taken out, for use in long series."""
+    points = Tables(spark, data_dir).read("stored_points").where(F.col("measurement") == TEMPERATURE)
+    return shifts.apply_corrections(points, sensor_shift_correction(spark, data_dir))

@@ -47,5 +47,5 @@ def test_query_matches_its_definition(results, folders, name, tables):
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_query_without_a_definition_copes(results, name, tables):
     result = results[name, tables].result()
-    assert not result.to_pandas().drop(columns=["origin", "last_day"], errors="ignore").isna().any(axis=None)
+    assert not result.to_pandas().drop(columns=["origin", "shift_end"], errors="ignore").isna().any(axis=None)
     assert tables != "empty" or result.num_rows == 0

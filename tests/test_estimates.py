@@ -1,7 +1,7 @@
 """Sketches within their error bounds, and models by their accuracy on held-out readings."""
 
 import math
-from datetime import date, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -149,25 +149,25 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
 
 def test_planted_shifts_are_found_explained_and_undone(spark):
     # Faults made up for the test: one that lasts, one that is repaired, and an odd day, which is no shift.
-    faults = {"G0": (range(10, 28), 6.0), "G1": (range(8, 18), -5.0), "G2": (range(12, 13), 9.0)}
+    faults = {"G0": (range(245, 28 * 24), 6.0), "G1": (range(210, 432), -5.0), "G2": (range(288, 312), 9.0)}
     measured, unshifted = [], []
     for number in range(12):
-        days, offset = faults.get(f"G{number}", ((), 0.0))
+        hours, offset = faults.get(f"G{number}", ((), 0.0))
         for hour in range(28 * 24):
             key = ("T", f"G{number}", at("2024-12-01") + timedelta(hours=hour))
             value = 5 * math.sin(hour / 50) + (2 + number / 10) * math.sin(hour * math.pi / 12)
-            measured.append((*key, value + offset * (hour // 24 in days)))
-            unshifted.append(measured[-1] if len(days) == 1 else (*key, value))
+            measured.append((*key, value + offset * (hour in hours)))
+            unshifted.append(measured[-1] if len(hours) == 24 else (*key, value))
     stored = table(spark, "stored_points", measured)
     stations = table(spark, "weather_stations", [station(number, str(number), x=number / 10) for number in range(12)])
     months = snapshot("202411", [listed("0"), listed("1")], [])
     months += snapshot("202412", [listed("0", elevation=9.0), listed("1")], [])
 
     found = shifts.find_shifts(stored, stations, StationLists.read(table(spark, "metadata_files", months)))
-    assert rows_of(found, "field", "first_day", "last_day", "cause") == [
-        ("G0", date(2024, 12, 11), None, "site_change"),
-        ("G1", date(2024, 12, 9), date(2024, 12, 18), "sensor"),
-        ("G1", date(2024, 12, 19), None, "sensor"),
+    assert rows_of(found, "field", "shift_start", "shift_end", "cause") == [
+        ("G0", at("2024-12-11 05:00"), None, "site_change"),
+        ("G1", at("2024-12-09 18:00"), at("2024-12-19 00:00"), "sensor"),
+        ("G1", at("2024-12-19 00:00"), None, "sensor"),
     ]
     corrected = rows_of(shifts.apply_corrections(stored, found))
     assert [row[3] for row in corrected] == pytest.approx([row[3] for row in sorted(unshifted)], abs=0.2)

@@ -183,6 +183,15 @@ def test_the_daily_rollup_follows_a_restated_month_without_touching_other_days(s
     assert files_under(filled, "daily_rollup/period=202411") == untouched
 
 
+def test_readings_from_an_unset_clock_are_stored_and_summarised(spark, warehouse):
+    rows = [["ignored", "T", time, 1.5, None, 0.0] for time in ("0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z")]
+    archive = table(spark, "archive_files", [download(1, "10m-A-202412.json", rows)])
+    for _ in range(2):
+        rollups.update_daily_rollup(warehouse, monthly.backfill(warehouse, archive, stations(spark)))
+    summary = rollups.daily_rollup(warehouse).read()
+    assert rows_of(summary, "period", "utc_day", "n_points") == [("000101", date.min, 1), ("999912", date.max, 1)]
+
+
 def test_readers_of_a_journal_see_whole_writes_while_two_writers_run(spark, filled):
     shared = filled.journaled("test")
     late_december, new_year = ("T", "GA", at("2024-12-31 23:00"), 8.0), ("H", "GA", at("2025-01-01 00:20"), 9.0)
