@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables, and the vocabulary of the weather service."""
+"""Declared schemas of the input tables, and the vocabulary of the formats read and written."""
 
 FILES = "file_id BIGINT, fetched_at TIMESTAMP, file_name STRING, body STRING"
 LISTINGS = "folder_url STRING, fetched_at TIMESTAMP, status INT, html STRING"
@@ -40,3 +40,7 @@ TEMPERATURE = "T"
 TEN_MINUTE_RAIN = "R10"
 DAILY_RAIN = "SRA"
 FAILED_SENSOR = -999.0
+
+# What line protocol escapes in a measurement name and in a field name.
+MEASUREMENT_ESCAPES = {",": r"\,", " ": r"\ ", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
+FIELD_ESCAPES = MEASUREMENT_ESCAPES | {"=": r"\="}

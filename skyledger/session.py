@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Readings compress about twentyfold, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # A file body can be megabytes long, and the default batch holds 4096 of them.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # One station can hold a third of all rows; split its join partition even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every batch of a stream runs the same few hundred generated classes; compile them once.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sinks.line_protocol import FIELD_ESCAPES, MEASUREMENT_ESCAPES
+from skyledger.schemas import FIELD_ESCAPES, MEASUREMENT_ESCAPES
 
 _UNESCAPED_SPACE = r"(?<!\\) "
 
