@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import catalog_key, station_key
 from skyledger.operators.catalog import Catalog
 from skyledger.operators.readings import name_files
-from skyledger.operators.rows import first_per, not_among, union_all
+from skyledger.operators.rows import first_per, look_up, not_among, union_all
 from skyledger.operators.snapshots import StationLists, attributes_of
 from skyledger.schemas import ARCHIVE, ATTRIBUTES, DAILY_RAIN, FEED, FILE_ORDER, SERIES_KEY
 
@@ -26,7 +26,7 @@ def ambiguous_keys(stations: DataFrame, measurements: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("winner_id"), F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
-    return keyed.join(shared, ["key_kind", "key"]).drop("key")
+    return look_up(keyed, shared, ["key_kind", "key"]).drop("key")
 
 
 def drift(stations: DataFrame, snapshots: StationLists) -> DataFrame:
@@ -38,10 +38,10 @@ def drift(stations: DataFrame, snapshots: StationLists) -> DataFrame:
         F.when(F.map_contains_key(cells, ATTRIBUTES[name]) & ~value.eqNullSafe(F.col(name)), name)
         for name, value in attributes_of(cells).items()
     ]
-    unlisted = F.col("key").isNull()
+    unlisted = F.col("file_id").isNull()
+    compared = stations.where(F.lit(bool(snapshots.periods))).withColumn("key", catalog_key("wsi"))
     return (
-        stations.where(F.lit(bool(snapshots.periods)))
-        .join(listed, catalog_key("wsi") == F.col("key"), "left")
+        look_up(compared, listed, ["key"], "left")
         .select(
             "station_id",
             "wsi",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import clock
 from skyledger.operators.components import connected_components
-from skyledger.operators.rows import first_per
+from skyledger.operators.rows import first_per, look_up
 from skyledger.operators.snapshots import Snapshots, StationLists, attributes_of
 from skyledger.schemas import ATTRIBUTES, DESCRIPTOR, FILE_ORDER, POINT_KEY
 from skyledger.scratch import materialize
@@ -82,7 +82,7 @@ def lineages(snapshots: StationLists) -> DataFrame:
     gh_id = attributes_of(F.col("cells"))["gh_id"].alias("gh_id")
     holdings = snapshots.station_rows.select("wsi", gh_id).distinct()
     first_holders = holdings.groupBy("gh_id").agg(F.min("wsi").alias("first_holder"))
-    ties = materialize(holdings.join(first_holders, "gh_id", "left"), "holdings")
+    ties = materialize(look_up(holdings, first_holders, ["gh_id"], "left"), "holdings")
     components = connected_components(ties.select("wsi", "first_holder")).withColumnRenamed("node", "wsi")
     members = (
         ties.groupBy("wsi")
@@ -93,7 +93,7 @@ def lineages(snapshots: StationLists) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("wsi").alias("lineage"), F.count("*").alias("n_stations"), F.sum("n_first_held").alias("n_gh_ids")
     )
-    return members.join(groups, "component").select("wsi", "lineage", "n_stations", "n_gh_ids")
+    return look_up(members, groups, ["component"]).select("wsi", "lineage", "n_stations", "n_gh_ids")
 
 
 def with_station_as_of(points: DataFrame, snapshots: StationLists) -> DataFrame:

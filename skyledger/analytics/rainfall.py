@@ -9,7 +9,7 @@ from skyledger.functions import clock, geo
 from skyledger.functions.numbers import single_bit, six_decimals
 from skyledger.operators import spatial
 from skyledger.operators.components import connected_components
-from skyledger.operators.rows import last_per
+from skyledger.operators.rows import last_per, look_up
 from skyledger.operators.series import sliding_totals
 from skyledger.schemas import DAILY_RAIN, TEN_MINUTE_RAIN
 from skyledger.scratch import materialize
@@ -122,4 +122,4 @@ def wet_areas(points: DataFrame, stations: DataFrame, wet_mm: float = 10.0, radi
     areas = members.groupBy("utc_day", "component").agg(
         F.min("field").alias("area"), F.count("*").alias("n_fields"), F.max("rain_mm").alias("area_max_mm")
     )
-    return members.join(areas, ["utc_day", "component"]).drop("component")
+    return look_up(members, areas, ["utc_day", "component"]).drop("component")

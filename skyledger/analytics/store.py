@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import clock
 from skyledger.functions.numbers import single_bit
 from skyledger.operators.catalog import stations_by_field
+from skyledger.operators.rows import look_up
 from skyledger.operators.series import constant_runs, fill_grid
 from skyledger.schemas import DAILY_RAIN, FAILED_SENSOR, SERIES_KEY, TEMPERATURE
 
@@ -99,12 +100,8 @@ def wide_readings(points: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per field and time, with the main elements as columns and the station if known."""
     measurement = F.col("measurement")
     values = [F.max(F.when(measurement == code, F.col("value"))).alias(name) for code, name in MAIN_ELEMENTS.items()]
-    return (
-        points.where(measurement.isin(*MAIN_ELEMENTS))
-        .groupBy("field", "ts")
-        .agg(*values)
-        .join(stations_by_field(stations).drop("wsi"), "field", "left")
-    )
+    wide = points.where(measurement.isin(*MAIN_ELEMENTS)).groupBy("field", "ts").agg(*values)
+    return look_up(wide, stations_by_field(stations).drop("wsi"), ["field"], "left")
 
 
 def extremes(points: DataFrame, stations: DataFrame, places: int = 10) -> DataFrame:

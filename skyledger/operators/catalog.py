@@ -15,7 +15,7 @@ from skyledger import schemas
 from skyledger.errors import CatalogIntegrityError
 from skyledger.functions.text import catalog_key
 from skyledger.operators.documents import dictionary_place
-from skyledger.operators.rows import first_per, no_rows, not_among, number_rows, union_all
+from skyledger.operators.rows import first_per, look_up, no_rows, not_among, number_rows, union_all
 from skyledger.parallel import together
 from skyledger.schemas import ATTRIBUTES, DESCRIPTOR, ENTRY_KEY, ENTRY_TEXT, FILE_ORDER, LINK_KEY
 from skyledger.scratch import materialize
@@ -70,7 +70,7 @@ def stations_by_field(stations: DataFrame) -> DataFrame:
 def _with_entry_ids(capabilities: DataFrame, measurements: DataFrame) -> DataFrame:
     key = catalog_key("abbreviation").alias("entry_key")
     lookup = measurements.groupBy("resolution", key).agg(F.min("measurement_id").alias("measurement_id"))
-    return capabilities.select("*", key).join(lookup, ["resolution", "entry_key"])
+    return look_up(capabilities.select("*", key), lookup, ["resolution", "entry_key"])
 
 
 def assemble_catalog(
@@ -126,10 +126,9 @@ def new_links(capabilities: DataFrame, catalog: Catalog) -> DataFrame:
     """The links that the catalog lacks. A station gets none from months before its `added_in`."""
     key = catalog_key("wsi").alias("station_key")
     stations = first_per(catalog.stations.select(key, "station_id", "added_in"), ["station_key"], ["station_id"])
+    offered = _with_entry_ids(capabilities, catalog.measurements).select("period", *ENTRY_KEY, key)
     return (
-        _with_entry_ids(capabilities, catalog.measurements)
-        .select("period", *ENTRY_KEY, key)
-        .join(stations, "station_key")
+        look_up(offered, stations, ["station_key"])
         .where(F.col("added_in").isNull() | (F.col("added_in") <= F.col("period")))
         .groupBy(*LINK_KEY)
         .agg(F.min("period").alias("added_in"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.rows import look_up
 from skyledger.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("id"))
 
     hops = edges.groupBy("node").agg(F.min(F.least(ranked("node"), ranked("peer")))["id"].alias("hop"))
-    return hops.join(hops.toDF("hop", "leader"), "hop").select("node", "leader")
+    return look_up(hops, hops.toDF("hop", "leader"), ["hop"]).select("node", "leader")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.rows import first_per, not_among, number_rows
+from skyledger.operators.rows import first_per, look_up, not_among, number_rows
 from skyledger.operators.snapshots import Snapshots, StationLists, attributes_of
 from skyledger.schemas import DESCRIPTOR, FILE_ORDER, RESOLUTIONS
 
@@ -120,8 +120,7 @@ def last_contiguous_runs(snapshots: Snapshots) -> DataFrame:
         .agg(F.min(place).alias("stop"))
     )
     reached = (
-        dedupe_capability_rows(spelled)
-        .join(stops, scan, "left")
+        look_up(dedupe_capability_rows(spelled), stops, scan, "left")
         .where(F.col("stop").isNull() | (place < F.col("stop")))
         .select(*scan, "wsi", *DESCRIPTOR, *FILE_ORDER)
     )

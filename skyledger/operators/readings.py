@@ -10,7 +10,7 @@ from skyledger.functions import clock
 from skyledger.functions.cells import cell_at, cell_is_float, cell_number, cell_text, cell_type
 from skyledger.functions.names import DAY_STAMP, MONTH_STAMP, data_file_parts, starts_like
 from skyledger.functions.text import station_key
-from skyledger.operators.rows import first_per, spread, with_costly_column
+from skyledger.operators.rows import first_per, look_up, spread, with_costly_column
 from skyledger.schemas import ARCHIVE, DAILY_RAIN, FEED
 from skyledger.sources.envelopes import envelope_rows
 
@@ -55,8 +55,11 @@ def enrich_with_station(files: DataFrame, stations: DataFrame) -> DataFrame:
         ["station_id"],
     )
     in_time = F.coalesce(F.col("usable_from") <= F.col("fetched_at"), F.lit(True))
-    matches = (station_key("wsi") == F.col("station_key")) & in_time
-    return files.join(lookup, matches, "left").drop("station_key", "usable_from")
+    return (
+        look_up(files.withColumn("station_key", station_key("wsi")), lookup, ["station_key"], "left")
+        .withColumns({name: F.when(in_time, F.col(name)) for name in ("station_id", "field")})
+        .drop("station_key", "usable_from")
+    )
 
 
 def enrich_from_snapshot(files: DataFrame, listed_stations: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def enrich_from_snapshot(files: DataFrame, listed_stations: DataFrame) -> DataFr
     lookup = listed_stations.select(
         F.col("period").alias("stamp"), "wsi", F.col("gh_id").alias("field")
     )
-    return files.join(lookup, ["stamp", "wsi"], "left")
+    return look_up(files, lookup, ["stamp", "wsi"], "left")
 
 
 def _quality_code(token: Column) -> Column:

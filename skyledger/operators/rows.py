@@ -46,17 +46,23 @@ def spread(scanned: DataFrame, *keys: str) -> DataFrame:
     return scanned.repartition(cores, *keys)
 
 
-def among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`.
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, among which a key may be hot, to a table that was just grouped by that key.
 
-    Spark can split a skewed semi-join on its left side only, so the right one is cut to distinct keys.
+    If the table is too large to broadcast, Spark splits a hot partition, but only when both sides
+    come straight from a shuffle. Computing the table's keys anew keeps its shuffle from being skipped.
     """
-    return rows.join(others.select(*keys).distinct(), list(keys), "left_semi")
+    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
+
+
+def among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`. A key may be hot on either side."""
+    return look_up(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def not_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `others`; see `among`."""
-    return rows.join(others.select(*keys).distinct(), list(keys), "left_anti")
+    """The rows whose key does not occur in `others`. A key may be hot on either side."""
+    return look_up(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import geo
 from skyledger.functions.geo import AXES
 from skyledger.operators.catalog import stations_by_field
+from skyledger.operators.rows import look_up
 from skyledger.scratch import materialize
 
 _METRE_KM = 0.001
@@ -16,7 +17,7 @@ _METRE_KM = 0.001
 def locate(points: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the `x`, `y`, `elevation` and `position` of each field's station; drop fields without one."""
     places = stations_by_field(stations).select("field", "x", "y", "elevation")
-    return points.join(places.withColumn("position", geo.position("x", "y")), "field")
+    return look_up(points, places.withColumn("position", geo.position("x", "y")), ["field"])
 
 
 def _with_cubes(rows: DataFrame, low: Column, high: Column, reach: Column | float, side: Column | float) -> DataFrame:
@@ -116,7 +117,7 @@ def nearest_neighbours(stations: DataFrame, count: int, key: str = "station_id")
         .where(F.col("rank") <= count + 1)
     )
     return (
-        placed.join(nearest, ["x", "y"])
+        look_up(placed, nearest, ["x", "y"])
         .where(F.col("neighbour_id") != F.col(key))
         .withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*nearest_first)))
         .where(F.col("place") <= count)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components
-from skyledger.operators.rows import number_rows, thin_out
-from skyledger.operators.spatial import nearest_neighbours
+from skyledger.operators.readings import enrich_with_station
+from skyledger.operators.rows import among, number_rows, thin_out
+from skyledger.operators.spatial import locate, nearest_neighbours
 from skyledger.queries import all_queries
 from skyledger.scratch import materialize, shared_folder
 from tests.builders import at, rows_of, station, table, write_tables
@@ -107,3 +108,33 @@ def test_filters_reach_the_scan_and_windows_are_cut_into_blocks(spark, sample_ta
     plan = capsys.readouterr().out
     assert pushed_down in plan
     assert all("block#" in window.partition(")")[0] for window in plan.split("windowspecdefinition(")[1:])
+
+
+@pytest.fixture
+def with_small_skew_limits(spark, as_on_a_cluster):
+    settings = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    for name in settings:
+        spark.conf.set(f"spark.sql.adaptive.{name}", "10k")
+    yield
+    for name in settings:
+        spark.conf.unset(f"spark.sql.adaptive.{name}")
+
+
+@pytest.mark.usefixtures("with_small_skew_limits")
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, stations: enrich_with_station(rows.drop("field"), stations),
+        lambda rows, stations: among(rows, stations, ["wsi"]),
+        locate,
+    ],
+)
+def test_a_hot_station_is_split_when_the_catalog_is_too_large_to_broadcast(spark, capsys, join):
+    wsi = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 300).cast("string")
+    rows = spark.range(0, 100_000, 1, 8).withColumns(
+        {"wsi": wsi, "field": F.concat(F.lit("G"), wsi), "fetched_at": F.timestamp_seconds("id")}
+    )
+    joined = join(rows, table(spark, "weather_stations", crowded_stations(300)))
+    assert joined.toArrow().num_rows == 100_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
