@@ -56,11 +56,12 @@ def peaks(points: DataFrame, span_hours: Sequence[int] = (1, 3, 6, 24)) -> DataF
     totals = sliding_totals(_measured(points, TEN_MINUTE_RAIN), [hours * clock.HOUR for hours in span_hours])
     # A total only rises at a wet point, so a peak is first reached at one or at a series' start.
     may_peak = (F.col("value") > 0) | (F.col("n_points") == 1)
-    first_reached = totals.where(may_peak).groupBy(
-        "field",
-        (F.col("span") / clock.HOUR).cast("int").alias("span_hours"),
-        six_decimals(F.col("total")).alias("peak_mm"),
-    ).agg(F.min("ts").alias("peak_end"), F.min_by("n_points", "ts").alias("n_points"))
+    first_reached = (
+        totals.where(may_peak)
+        .withColumn("span_hours", (F.col("span") / clock.HOUR).cast("int"))
+        .groupBy("field", "span_hours", six_decimals(F.col("total")).alias("peak_mm"))
+        .agg(F.min("ts").alias("peak_end"), F.min_by("n_points", "ts").alias("n_points"))
+    )
     return last_per(first_reached, ["field", "span_hours"], ["peak_mm"])
 
 

@@ -285,4 +285,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     return args.job(Run(spark or build_session(), args)) or 0

@@ -6,4 +6,4 @@ class RejectedInputError(RuntimeError):
 
 
 class CatalogIntegrityError(RuntimeError):
-    """A catalog is empty, or breaks one of its null, key or reference rules."""
+    """A catalog is empty, or has a null, a repeated key or a dangling link."""

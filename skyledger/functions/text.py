@@ -1,6 +1,7 @@
 """The ways in which station identifiers and catalog text are compared."""
 
 import unicodedata
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,9 +26,15 @@ def clean_wsi(wsi: Column | str) -> Column:
     return F.replace(wsi, F.lit(" "))
 
 
+def _is_ascii(text: Column) -> Column:
+    """Nearly all keys are, and they can do without the Unicode case tables, which take seconds to load."""
+    return F.octet_length(text) == F.length(text)
+
+
 def station_key(wsi: Column | str) -> Column:
     """A WSI as the loads match it: in upper case and without trailing spaces."""
-    return F.upper(F.rtrim(wsi))
+    wsi = F.rtrim(wsi)
+    return F.when(_is_ascii(wsi), F.translate(wsi, ascii_lowercase, ascii_uppercase)).otherwise(F.upper(wsi))
 
 
 def catalog_key(text: Column | str) -> Column:
@@ -35,10 +42,11 @@ def catalog_key(text: Column | str) -> Column:
 
     The key is a plain string, not a collated one, so joins and aggregates on it can hash.
     """
-    unaccented = F.translate(
-        F.lower(F.rtrim(text)), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values())
+    text = F.rtrim(text)
+    unaccented = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.when(_is_ascii(text), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(
+        F.regexp_replace(unaccented, r"\p{Mn}", "")
     )
-    return F.regexp_replace(unaccented, r"\p{Mn}", "")
 
 
 def measurement_label(name: Column | str, unit: Column | str) -> Column:

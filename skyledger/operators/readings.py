@@ -64,9 +64,7 @@ def enrich_with_station(files: DataFrame, stations: DataFrame) -> DataFrame:
 
 def enrich_from_snapshot(files: DataFrame, listed_stations: DataFrame) -> DataFrame:
     """Add each file's `field` from the snapshot of its own month; null if that names none."""
-    lookup = listed_stations.select(
-        F.col("period").alias("stamp"), "wsi", F.col("gh_id").alias("field")
-    )
+    lookup = listed_stations.select(F.col("period").alias("stamp"), "wsi", F.col("gh_id").alias("field"))
     return look_up(files, lookup, ["stamp", "wsi"], "left")
 
 

@@ -10,7 +10,10 @@ from pyspark.sql.types import StructType
 from skyledger.functions.numbers import number_table
 from skyledger.scratch import materialize
 
+# Copies of one key that a single task handles with ease.
 HARMLESS_COPIES = 10_000
+# More than one, so that a core with a large file is not left to finish alone.
+TASKS_PER_CORE = 2
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -43,7 +46,7 @@ def spread(scanned: DataFrame, *keys: str) -> DataFrame:
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     if not scanned.isStreaming and scanned.rdd.getNumPartitions() >= cores:
         return scanned
-    return scanned.repartition(cores, *keys)
+    return scanned.repartition(TASKS_PER_CORE * cores, *keys)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,5 +1,6 @@
 """The step that all loads share: unpack files, quarantine what is broken, and write the rest."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from skyledger.operators.readings import is_reading, parse_rows, rejects
 from skyledger.scratch import cached
 from skyledger.sinks.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def load_files(
     warehouse: Warehouse,
@@ -36,6 +39,7 @@ def load_files(
         if strict and (count := quarantined.count()):
             raise RejectedInputError(f"{load} quarantined {count} files or rows")
         points = to_points(rows.where(~rejected))
-        if replace_period:
-            return warehouse.points.replace_month(replace_period, points)
-        return warehouse.points.upsert(points)
+        store = warehouse.points
+        days = store.replace_month(replace_period, points) if replace_period else store.upsert(points)
+    logger.info("Load %s is done; days written: %d", load, len(days))
+    return days

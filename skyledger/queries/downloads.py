@@ -89,7 +89,7 @@ def missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late each station's readings are published, to judge the one-hour rule by."""
+    """Measure how late each station's readings are published, and how many miss their run."""
     return feed_audit.latency(Tables(spark, data_dir).read("feed_files"))
 
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT *, CASE WHEN reason IS NOT NULL THEN 'malformed'
                    WHEN field IS NULL THEN 'unknown_station'
                    WHEN value_type <> 'float' THEN 'not_float'
@@ -9,7 +9,7 @@ WITH judged AS (
 ), ranked AS (
     SELECT file_id, outcome,
            row_number() OVER (PARTITION BY outcome, element, field, ts ORDER BY file_id DESC, pos DESC) AS rank
-    FROM judged
+    FROM classified
 )
 SELECT file_id, file_name, count(outcome) AS n_rows,
        count(*) FILTER (outcome = 'malformed') AS n_malformed,
