@@ -83,9 +83,11 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
 
 
 def append_rows(folder: Path, name: str, rows: list[tuple]) -> None:
-    """Add one more file to a table that a stream reads."""
-    (folder / f"{name}.parquet").mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+    """Add one more file to a table that a stream reads, hiding it until it is whole."""
+    hidden = folder / f"{name}.parquet" / f"_{uuid.uuid4().hex}.parquet"
+    hidden.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(hidden.with_name(hidden.name.removeprefix("_")))
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

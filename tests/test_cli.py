@@ -4,6 +4,8 @@ import pytest
 
 from skyledger.cli import NOT_READY, main
 from skyledger.errors import CatalogIntegrityError
+from skyledger.sinks.database import URL_SETTING, CatalogDatabase
+from skyledger.streaming.conditions import latest_readings
 from tests.builders import capability, download, listed, page, reading, rows_of, snapshot, write_tables
 
 
@@ -25,6 +27,7 @@ def run(spark, warehouse, tmp_path):
     pages = [
         page("data/10min/12/", "2025-01-15", "10m-A-202412.json"),
         page("data/daily/12/", "2025-01-15", "dly-A-202412.json"),
+        page("now/", "2025-01-01 01:30", "10m-A-20250101.json"),
     ]
     inputs = write_tables(tmp_path, folder_listings=pages)
     common = ["--warehouse", warehouse.root, "--inputs", inputs, "--landing", str(tmp_path / "landing")]
@@ -59,3 +62,21 @@ def test_streams_and_queries(spark, warehouse, run):
     assert run("build-catalog") == run("ingest") == run("roll-up") == run("query", "folder_readiness") == 0
     assert rows_of(spark.read.parquet(warehouse.path("hourly_rollup")), "mean_value") == [(2.0,), (3.0,)]
     assert spark.read.parquet(warehouse.path("results/folder_readiness")).count() == 2
+
+
+def test_from_documents_to_a_published_catalog_that_the_loads_use(spark, warehouse, run):
+    merged = warehouse.path("documents/merged")
+    assert run("export-documents") == run("import-catalog", f"{merged}/stations", f"{merged}/dictionaries") == 0
+    spark.conf.set(URL_SETTING, CatalogDatabase.from_settings(spark, or_in_memory=True).url)
+    try:
+        assert run("publish-catalog") == run("backfill", "--published-stations", "--element", "T") == 0
+    finally:
+        spark.conf.unset(URL_SETTING)
+    assert rows_of(warehouse.points.read(), "field", "value") == [("GA", 1.0)]
+
+
+def test_the_other_ways_to_load(warehouse, run):
+    assert run("backfill-from-snapshots") == run("replay-catalog") == run("ingest-archive") == run("ingest-hour") == 0
+    assert rows_of(warehouse.points.read(), "value", "station_id") == [(1.0, 1), (3.0, 1)]
+    assert run("keep-live", "latest-readings") == 0
+    assert rows_of(latest_readings(warehouse), "value") == [(3.0,)]

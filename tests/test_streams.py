@@ -133,3 +133,23 @@ def test_a_landing_folder_streams_each_fetch_of_the_same_name(spark, warehouse,
         feed = stream_landing(spark, str(tmp_path / "landing"))
         ingest.start_hourly_ingest(warehouse, feed, lambda: stations).awaitTermination()
     assert rows_of(warehouse.points.read(), "value") == [(1.0,), (2.0,)]
+
+
+def test_a_running_stream_sees_stations_added_after_its_start(spark, warehouse, tmp_path):
+    tables = Tables(spark, str(tmp_path))
+    append_rows(tmp_path, "feed_files", [])
+    append_rows(tmp_path, "weather_stations", [])
+    stream = ingest.start_hourly_ingest(
+        warehouse, tables.stream("feed_files"), lambda: tables.read("weather_stations"), every="1 second"
+    )
+    try:
+        for number, wsi in enumerate("AB"):
+            append_rows(tmp_path, "weather_stations", [station(number, wsi)])
+            fetch = download(number, f"10m-{wsi}-20250115.json", [reading("2025-01-15 07:00")], "2025-01-15 08:30")
+            append_rows(tmp_path, "feed_files", [fetch])
+            # The first wait may be ended by a look at the folder from just before the file landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(warehouse.points.read(), "field") == [("GA",), ("GB",)]
