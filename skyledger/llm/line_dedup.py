@@ -186,4 +186,8 @@ def remove_repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCEN
 
     text = F.when(F.col("numbers").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), without_removed))
     removed = F.zeroifnull(F.array_size("numbers"))
-    return keyed.join(removals, "document", "left").select("row.*", text.alias("text"), removed.alias("lines_removed"))
+    return (
+        keyed.join(removals, "document", "left")
+        .withColumns({"text": text, "lines_removed": removed})
+        .select("row.*", "text", "lines_removed")
+    )

@@ -75,12 +75,14 @@ def _scenes(draw: _Draws) -> list[tuple[int, str, str, str]]:
     opaque = draw.either(digest, digest, draw.base62(12, 64), draw.base64(20, 64))
     chosen = f"concat(initcap({draw.invented_word(4, 9)}), {draw.word(['', '!', '#', '_'])}, {draw.digits(2, 4)})"
     prefixed = f"{draw.word(['ghp_', 'gho_', 'glpat-', 'xoxb-', 'sk_live_', 'sk-', 'AIza'])} || {draw.base62(36, 48)}"
+    key_type = draw.word(["PRIVATE KEY-----", "RSA PRIVATE KEY-----", "EC PRIVATE KEY-----"])
+    key_body = f"repeat({draw.base64(24, 64)} || '\\n', {draw.number(1, 4)})"
     issued = draw.either(
         f"'AKIA' || upper({draw.base62(16, 16)})",
         f"'AKIA' || upper(translate({draw.base62(16, 16)}, '0123456789', 'QWZXJKVBYP'))",
         prefixed,
         f"concat_ws('.', 'eyJ' || {draw.base62(17, 33)}, {draw.base62(30, 70)}, {draw.base62(43, 43)})",
-        f"concat_ws('\\n', '-----BEGIN PRIVATE KEY-----', {draw.base64(64, 64)}, {draw.base64(20, 64)})",
+        f"concat('-----BEGIN ', {key_type}, '\\n', {key_body}, '-----END ', {key_type})",
     )
     masked = draw.either(f"'AKIA' || upper({draw.base62(9, 9)}) || 'EXAMPLE'", "'ghp_' || repeat('x', 36)")
     identifier = draw.either(

@@ -100,9 +100,10 @@ def scan_secrets(
         .withColumn("features", F.transform("findings", features))
         .withColumn("scores", forest.scores("features"))
         .select(
-            "row.*",
+            "row",
             F.when(F.col("has_text"), F.array_join(F.transform(gaps, redacted), "")).alias("text"),
             F.size(values).alias("n_candidates"),
             F.array_compact(F.zip_with("findings", scores, report)).alias("secrets"),
         )
+        .select("row.*", "text", "n_candidates", "secrets")
     )

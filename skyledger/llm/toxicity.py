@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.llm.batches import Batches, bounds_of, map_batches, text_slices
-from skyledger.llm.columns import ids_and_texts, other_columns, text_or_empty
+from skyledger.llm.columns import ids_and_texts, other_columns
 from skyledger.llm.ftrl import FtrlProximal, logistic
 from skyledger.llm.hashing import STEP, SortedKeys, hash_strings, mix, split_words
 from skyledger.llm.tables import write_down
@@ -74,23 +74,20 @@ class ToxicityModel:
         A null or empty text gets the score of the intercept. All rows and columns are kept, except
         that an earlier column `score` is replaced.
         """
-        documents = documents.drop("score")
-        schema = StructType(list(documents.schema)).add("score", "double")
+        carried = documents.select(other_columns(documents, "text", "score").alias("row"), "text")
         # A model has at most as many weights as its bounded training sample has features.
         shared = documents.sparkSession.sparkContext.broadcast((self.hashes, self.weights, self.intercept))
-        text_index = [name.lower() for name in schema.names].index("text")
 
         def add_scores(batches: Batches) -> Batches:
             hashes, weights, intercept = shared.value
             keys = SortedKeys(hashes)
-            for batch in batches:
-                margins = [np.zeros(0)]
-                for texts in _in_slices(batch.column(text_index).cast(pa.large_string()).fill_null("")):
-                    owners, features = _present(texts, keys)
-                    margins.append(intercept + np.bincount(owners, weights[features], len(texts)))
-                yield batch.append_column("score", pa.array(logistic(np.concatenate(margins))))
-
-        return map_batches(documents, add_scores, schema)
+            for rows in text_slices(batches, _SLICE_BYTES):
+                owners, features = _present(rows["text"].fill_null(""), keys)
+                margins = intercept + np.bincount(owners, weights[features], len(rows))
+                yield rows.append_column("score", pa.array(logistic(margins)))
+
+        schema = StructType(list(carried.schema)).add("score", "double")
+        return map_batches(carried, add_scores, schema).select("row.*", "text", "score")
 
     def remove_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below `threshold`, with their columns unchanged."""

@@ -19,7 +19,7 @@ from skyledger.llm.tables import write_down
 SHARD_VECTORS = 16_384
 SMALLEST_SHARD = 1_024
 BLOCK_QUERIES = 4_096
-SEARCH_BEAM = 96
+SEARCH_BEAM = 160
 _QUERIES_AT_ONCE = 512
 _INDEX = "shard LONG, dimensions INT, vectors BINARY, neighbours BINARY, vec_ids ARRAY<LONG>, id_counts ARRAY<LONG>"
 
