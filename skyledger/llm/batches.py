@@ -34,9 +34,14 @@ def ship_package(context: SparkContext) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema) -> DataFrame:
-    """`mapInArrow` for a function of this package."""
+    """`mapInArrow` for a function of this package. Workers are reused, so each task hands its memory back."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_package(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Batches:
