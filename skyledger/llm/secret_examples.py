@@ -91,6 +91,7 @@ def _scenes(draw: _Draws) -> list[tuple[int, str, str, str]]:
         f"replace(initcap({draw.phrase(repr(' '), 3)}), ' ')",
         f"{draw.phrase(draw.word(['_', '-', '/']), 3)} || {draw.digits(1, 4)}",
     )
+    filler = f"repeat({draw.base62(1, 2)} || {draw.word(['', '', '-', '=', '_', '0'])}, {draw.number(12, 40)})"
     long_word = draw.invented_word(16, 30)
     plain = draw.either(f"upper({long_word})", f"upper({draw.invented_word(1, 3)}) || {long_word}", draw.digits(16, 24))
     short_word = draw.invented_word(6, 14)
@@ -106,6 +107,7 @@ def _scenes(draw: _Draws) -> list[tuple[int, str, str, str]]:
         (1, prose, draw.base62(32, 64), live),
         (0, assigned(_SECRET_NAMES), draw.either(draw.word(_PLACEHOLDERS), identifier), anywhere),
         (0, draw.either(prose, assigned(_SECRET_NAMES)), masked, anywhere),
+        (0, draw.either(prose, assigned(_SECRET_NAMES + _OTHER_NAMES)), filler, anywhere),
         (0, assigned(_SECRET_NAMES), chosen, draw.word(_TEST_PATHS)),
         (0, assigned([f"for example {name}" for name in _SECRET_NAMES]), chosen, anywhere),
         (0, assigned(_HARMLESS_NAMES), opaque, anywhere),

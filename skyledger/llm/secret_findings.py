@@ -86,6 +86,7 @@ def features_of(value: Column, before: Column, after: Column, path: Column) -> C
         # Transitions between kinds of character, and what the value is made of.
         F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) / length,
         share(r"(.)(?=\1)"),
+        F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(32)),
         share("[0-9]"),
         share("[A-Z]"),
         share("[0-9A-Fa-f]"),

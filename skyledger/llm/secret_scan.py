@@ -86,9 +86,9 @@ def scan_secrets(
         secret = F.struct(finding.start.alias("start"), length.alias("length"), kind.alias("kind"), score.alias("score"))
         return F.when(score >= threshold, secret)
 
-    def redacted(gap: Column, at: Column) -> Column:
-        return F.concat_ws("", gap, F.when(F.get(scores, at) >= threshold, REDACTION).otherwise(F.get(values, at)))
-
+    # Named inside a lambda, `scores` could be inlined there and computed again for every candidate.
+    shown = F.zip_with(values, scores, lambda value, score: F.when(score >= threshold, REDACTION).otherwise(value))
+    redacted = F.array_join(F.zip_with(gaps, shown, lambda gap, value: F.concat_ws("", gap, value)), "")
     return (
         documents.select(
             other_columns(documents, "text", "n_candidates", "secrets").alias("row"),
@@ -101,7 +101,7 @@ def scan_secrets(
         .withColumn("scores", forest.scores("features"))
         .select(
             "row",
-            F.when(F.col("has_text"), F.array_join(F.transform(gaps, redacted), "")).alias("text"),
+            F.when(F.col("has_text"), redacted).alias("text"),
             F.size(values).alias("n_candidates"),
             F.array_compact(F.zip_with("findings", scores, report)).alias("secrets"),
         )
