@@ -1,4 +1,4 @@
-"""Errors raised by jobs before they write."""
+"""Errors by which jobs refuse to lose or misreport data."""
 
 
 class RejectedInputError(RuntimeError):
@@ -7,3 +7,11 @@ class RejectedInputError(RuntimeError):
 
 class CatalogIntegrityError(RuntimeError):
     """A catalog is empty, or has a null, a repeated key or a dangling link."""
+
+
+class IncompletePackingError(RuntimeError):
+    """A landing folder holds files that could not be packed."""
+
+
+class InterruptedWriteError(RuntimeError):
+    """A table lacks folders that a write has yet to put in place."""

@@ -1,5 +1,6 @@
 """UTC calendar arithmetic and the schedule of the hourly and monthly loads."""
 
+from calendar import monthrange
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -137,6 +138,12 @@ def period_range(period: str) -> tuple[datetime, datetime]:
     return start, (start + timedelta(days=31)).replace(day=1)
 
 
+def days_of_period(period: str) -> list[date]:
+    """The days of a `yyyyMM` month."""
+    year, month = int(period[:4]), int(period[4:])
+    return [date(year, month, day + 1) for day in range(monthrange(year, month)[1])]
+
+
 def previous_period(as_of: date) -> str:
     """The month that a monthly job running at `as_of` works on."""
     last_day = as_utc(as_of).replace(day=1) - timedelta(days=1)

@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators.rows import conform, last_per, thin_out
-from skyledger.schemas import DAILY_RAIN, POINT_KEY
+from skyledger.operators.rows import conform, last_per
+from skyledger.schemas import POINT_KEY
 
 # A stored point remembers the reading that wrote it and the value that this reading replaced.
 STORED_POINTS = (
     f"{schemas.POINTS}, origin STRING, kind STRING, file_id BIGINT, pos BIGINT, "
-    "station_id BIGINT, replaced_value DOUBLE, cadence STRING"
+    "station_id BIGINT, replaced_value DOUBLE"
 )
 LINEAGE = ("origin", "kind", "file_id", "pos", "station_id")
-STORED_KEY = ("cadence", *POINT_KEY)
 
 
 def to_points(readings: DataFrame) -> DataFrame:
@@ -27,9 +26,8 @@ def to_points(readings: DataFrame) -> DataFrame:
 
 
 def as_stored(points: DataFrame) -> DataFrame:
-    """Points with exactly the store's columns: their measurement's `cadence`, and null for missing lineage."""
-    cadence = F.when(F.col("measurement") == DAILY_RAIN, "daily").otherwise("intraday")
-    return conform(points.withColumn("cadence", cadence), STORED_POINTS)
+    """Points with exactly the store's columns, and null for missing lineage."""
+    return conform(points, STORED_POINTS)
 
 
 def _precedence() -> list[Column]:
@@ -42,14 +40,13 @@ def latest_points(points: DataFrame) -> DataFrame:
     return last_per(points, POINT_KEY[::-1], _precedence())
 
 
-def contenders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Stored and incoming points together, for `settle` to choose from. Reads `incoming` once now."""
-    arrivals = thin_out(as_stored(incoming), POINT_KEY, [*_precedence(), "value"])
-    return stored.withColumn("is_stored", F.lit(True)).unionByName(arrivals.withColumn("is_stored", F.lit(False)))
+def arrival_order() -> list[Column]:
+    """The order of incoming points with one key, in which `settle` takes the last."""
+    return [*_precedence(), F.col("value")]
 
 
-def settle(points: DataFrame, key: Sequence[str] = STORED_KEY) -> DataFrame:
-    """Choose one point per key among `contenders`.
+def settle(points: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:
+    """Choose one point per key among stored and incoming ones, which `is_stored` tells apart.
 
     The latest incoming point replaces the stored one, unless that came from a later reading of the
     same origin. So replays, batch boundaries and the order of arrival make no difference.

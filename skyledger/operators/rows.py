@@ -1,6 +1,6 @@
 """General row operators that hold up under large and skewed input."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +12,7 @@ from skyledger.scratch import materialize
 
 # Copies of one key that a single task handles with ease.
 HARMLESS_COPIES = 10_000
+KEY_BUCKETS = 1024
 # More than one, so that a core with a large file is not left to finish alone.
 TASKS_PER_CORE = 2
 
@@ -83,19 +84,31 @@ def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("row")).select(*keys, "row.*")
 
 
-def thin_out(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], buckets: int = 1024) -> DataFrame:
+def key_bucket(keys: Sequence[str]) -> Column:
+    """The hash `bucket` of a key, by which `thin_out` counts."""
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).alias("bucket")
+
+
+def thin_out(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket_sizes: Mapping[int, int] | None = None
+) -> DataFrame:
     """Cut every key with very many rows down to its last, and pass the other rows on unshuffled.
 
     This makes rows safe to shuffle by key, without the cost of aggregating keys that are nearly all
-    unique. A hot key shows as a hash bucket with clearly more than its share of the rows.
+    unique. A hot key shows as a hash bucket with clearly more than its share of the rows. They are
+    counted now, unless their `bucket_sizes` are given.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    fair_size = 1.1 * sum(sizes.values()) / buckets + HARMLESS_COPIES
-    hot = bucket.isin([index for index, size in sizes.items() if size > fair_size])
+    sizes = bucket_sizes or dict(rows.groupBy(key_bucket(keys)).count().collect())
+    fair_size = 1.1 * sum(sizes.values()) / KEY_BUCKETS + HARMLESS_COPIES
+    hot = key_bucket(keys).isin([index for index, size in sizes.items() if size > fair_size])
     return rows.where(~hot).unionByName(last_per(rows.where(hot), keys, order))
 
 
+def stored_and_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of both, told apart by `is_stored`."""
+    return stored.withColumn("is_stored", F.lit(True)).unionByName(new.withColumn("is_stored", F.lit(False)))
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's `median`, the mean of the middle two for an even count.
 

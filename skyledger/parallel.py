@@ -7,12 +7,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MOST_AT_ONCE = 8
+
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that are each too small to fill the cluster, and return their results in order.
 
     Their jobs stay in the caller's job group. If one fails, the others finish before it raises.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MOST_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -37,6 +37,10 @@ ATTRIBUTES = TEXT_ATTRIBUTES | NUMBER_ATTRIBUTES
 
 # Element codes, and the value that a failed sensor reports.
 TEMPERATURE = "T"
+HUMIDITY = "H"
+PRESSURE = "P"
+WIND_SPEED = "F"
+WIND_DIRECTION = "D"
 TEN_MINUTE_RAIN = "R10"
 DAILY_RAIN = "SRA"
 FAILED_SENSOR = -999.0

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_DEFAULT_ROOT = "spark.skyledger.scratch.dir"
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
@@ -16,7 +18,7 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_DEFAULT_ROOT, context.getCheckpointDir())
     if not root:
         if not is_single_process(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
@@ -25,6 +27,16 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def default_shared_root(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Use `folder` for the length of a block, unless `spark.checkpoint.dir` is set."""
+    spark.conf.set(_DEFAULT_ROOT, folder)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_DEFAULT_ROOT)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.operators.catalog import Catalog
 from skyledger.parallel import together
+from skyledger.sinks import editions
 from skyledger.sinks.folders import read_if_present
 
 _SCHEMAS = {
@@ -21,43 +22,38 @@ _SCHEMAS = {
 
 @dataclass(frozen=True)
 class CatalogStore:
-    """The tables `stations`, `measurements` and `links` under `path`. One writer at a time."""
+    """The tables `stations`, `measurements` and `links`, in `editions` under `path`. One writer at a time."""
 
     spark: SparkSession
     path: str
 
     def read(self) -> Catalog:
         """The catalog as it stands now; empty before the first write."""
+        folder = editions.live_folder(self.spark, self.path)
         return Catalog(
             **{
-                name: read_if_present(self.spark, f"{self.path}/{name}", f"{schema}, edition STRING").drop("edition")
+                name: read_if_present(self.spark, f"{folder}/{name}", f"{schema}, part STRING").drop("part")
                 for name, schema in _SCHEMAS.items()
             }
         )
 
     def replace(self, catalog: Catalog) -> None:
-        """Write a catalog in place of the stored one."""
-        self._write(catalog, "static")
+        """Write a catalog in place of the stored one. Readers see all of the old one or all of the new."""
+        with editions.next_edition(self.spark, self.path) as folder:
+            together(self.spark, *(partial(_write, folder, "static", *table) for table in catalog._asdict().items()))
 
     def append(self, additions: Catalog) -> None:
         """Add rows. Each table takes its rows all at once, and links come last.
 
         So a stop midway leaves a valid catalog, from which the next refresh finds what is missing.
         """
-        self._write(additions, "dynamic")
+        add = partial(_write, editions.live_folder(self.spark, self.path), "dynamic")
+        together(self.spark, partial(add, "stations", additions.stations), partial(add, "measurements", additions.measurements))
+        add("links", additions.links)
 
-    def _write(self, catalog: Catalog, overwrite_mode: str) -> None:
-        # Spark publishes a dynamically written partition by renaming its folder, so a partition
-        # with a new name appears whole. A plain append would publish file by file.
-        edition = F.lit(uuid.uuid4().hex)
 
-        def write(name: str, table: DataFrame) -> None:
-            writer = table.withColumn("edition", edition).write.option("partitionOverwriteMode", overwrite_mode)
-            writer.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy="edition")
-
-        together(
-            self.spark,
-            partial(write, "stations", catalog.stations),
-            partial(write, "measurements", catalog.measurements),
-        )
-        write("links", catalog.links)
+def _write(folder: str, overwrite_mode: str, name: str, table: DataFrame) -> None:
+    # Spark publishes a dynamically written partition by renaming its folder, so a partition
+    # with a new name appears whole. A plain append would publish file by file.
+    writer = table.withColumn("part", F.lit(uuid.uuid4().hex)).write.option("partitionOverwriteMode", overwrite_mode)
+    writer.parquet(f"{folder}/{name}", mode="overwrite", partitionBy="part")

@@ -1,16 +1,48 @@
-"""A Parquet table partitioned by UTC month and day, kept up to date one day at a time."""
+"""A Parquet table partitioned by UTC month, day and optionally hour, kept up to date part by part."""
 
+import math
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.errors import InterruptedWriteError
 from skyledger.functions import clock
-from skyledger.operators.rows import conform, no_rows
-from skyledger.scratch import cached
-from skyledger.sinks.folders import matching_paths, move_if_vacant, read_if_present
+from skyledger.operators.rows import TASKS_PER_CORE, conform, key_bucket, no_rows, stored_and_new, thin_out
+from skyledger.parallel import together
+from skyledger.scratch import cached, materialize
+from skyledger.sinks import editions
+from skyledger.sinks.folders import exists, matching_paths, move_if_vacant
+
+# The `hour` of rows that are kept by the day.
+WHOLE_DAY = -1
+# A merge gives each task about this many rows at most, and does not split a partition below the lower bound.
+FEWEST_TASK_ROWS, MOST_TASK_ROWS = 100_000, 2_000_000
+
+_EPOCH = date(1970, 1, 1)
+_PARTITION_NUMBER = "unix_date(day) * 25 + hour + 1"
+
+
+class Partition(NamedTuple):
+    """An hour of a day, or the rows of that day that are not kept by the hour."""
+
+    day: date
+    hour: int = WHOLE_DAY
+
+    @property
+    def number(self) -> int:
+        """One number for both."""
+        return (self.day - _EPOCH).days * 25 + self.hour + 1
+
+    @classmethod
+    def numbered(cls, number: int) -> Self:
+        """The inverse of `number`."""
+        return cls(_EPOCH + timedelta(days=number // 25), number % 25 - 1)
 
 
 def period_of_day(day: date) -> str:
@@ -18,17 +50,19 @@ def period_of_day(day: date) -> str:
     return clock.period_name(day.year, day.month)
 
 
-def _with_period(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("period", clock.period_of(F.col("day")))
+def _is_among(partitions: Collection[Partition]) -> Column:
+    numbers = ", ".join(str(partition.number) for partition in partitions)
+    return F.expr(f"{_PARTITION_NUMBER} IN ({numbers})" if numbers else "false")
 
 
 @dataclass(frozen=True)
 class DayTable:
-    """Rows under `path/period=yyyyMM/day=yyyy-MM-dd`, by the day of `time_column`.
+    """Rows under `path/period=yyyyMM/edition=E/day=yyyy-MM-dd`, by the day of `time_column`.
 
-    `split_by` names leading `sort_by` columns whose values each get a subfolder of the day.
-    An update reads and rewrites only the days it touches. A day's old files stay until all new ones
-    are written, so a failed update loses nothing. One writer at a time.
+    With `hourly`, a SQL condition, each day has a subfolder per hour for the rows that meet it, and one
+    for the others. An update reads and rewrites only the partitions that it touches. Their old files
+    stay until all new ones are written, so a failed update loses nothing. One writer at a time.
+    Each month has its own `editions`, so that it can be rewritten whole while it is being read.
     """
 
     spark: SparkSession
@@ -36,113 +70,226 @@ class DayTable:
     schema: str
     time_column: str
     sort_by: Sequence[str]
-    split_by: Sequence[str] = ()
+    hourly: str | None = None
+
+    def read(self, hour: int | None = None) -> DataFrame:
+        """All rows, or those of one `hour` of each day, with the `period` and `day` on which filters skip folders."""
+        if any(not exists(self.spark, target) for _, target in self._staged_folders()):
+            raise InterruptedWriteError(f"a write to {self.path} has not finished; wait for it or run it again")
+        rows = self._read_folders(list(self._month_folders().values()))
+        return (rows if hour is None else rows.where(F.col("hour") == hour)).drop("edition", "hour")
 
-    def read(self) -> DataFrame:
-        """All rows, with the `period` and `day` columns on which filters skip folders."""
-        return read_if_present(self.spark, self.path, self._full_schema)
+    def stored_partitions(self, period: str = "*") -> list[Partition]:
+        """The partitions that have a folder, in order; with `period`, only those of that month."""
+        return sorted(self._partition_folders(period))
 
     def stored_days(self) -> list[date]:
-        """The days that have a folder, in order. Every update starts from this."""
-        self._restore_interrupted_days()
-        folders = matching_paths(self.spark, f"{self.path}/period=*/day=*")
-        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
+        """The days that have a folder, in order."""
+        return sorted({partition.day for partition in self.stored_partitions()})
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions in which `rows` fall, in order."""
+        return sorted(self._sizes(rows))
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days on which `rows` fall, in order."""
-        return sorted(row.day for row in self._with_day(rows).select("day").distinct().collect())
+        return sorted({partition.day for partition in self._sizes(rows)})
 
-    def partitions_of(self, rows: DataFrame) -> list[tuple]:
-        """The distinct days and `split_by` values of `rows`."""
-        return self._with_day(rows).select("day", *self.split_by).distinct().collect()
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The stored rows of `partitions`. This is for the writer, as it first completes an interrupted write."""
+        periods = ",".join({period_of_day(partition.day) for partition in partitions})
+        folders = self._partition_folders(f"{{{periods}}}") if periods else {}
+        return conform(self._read_folders([folders[wanted] for wanted in folders.keys() & partitions]), self.schema)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
-        """The stored rows of `days`."""
-        folders = [self._folder(day) for day in set(days).intersection(self.stored_days())]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self._full_schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop("period", "day")
+        """Like `read_partitions`, for whole days."""
+        return self.read_partitions(self._partitions_on(days))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(self._rebalanced(rows), "static")
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days on which `rows` fall. They may be computed from those very days."""
-        self._write(self._rebalanced(rows), "dynamic")
-
-    def merge_days(self, rows: DataFrame, one_per_key: Callable[[DataFrame, list[str]], DataFrame]) -> None:
-        """Like `replace_days`, for rows that `one_per_key` must first reduce by the `sort_by` key.
-
-        One range shuffle and one sort serve both the reduction and the write. Ranges are equal in
-        size however days and stations differ, and they keep each series together in one file.
+        self._write(self._rebalanced(rows).withColumn("edition", F.lit(0)), self.path, self._levels, "static")
+
+    def publish_month(self, period: str, rows: DataFrame) -> None:
+        """Make `rows`, which must lie in it, a new edition of a month. Readers of the present one are not disturbed."""
+        self._restore_interrupted_write()
+        with editions.next_edition(self.spark, f"{self.path}/period={period}") as folder:
+            self._write(self._rebalanced(rows), folder, self._levels[2:], "static")
+
+    def month_editions(self) -> dict[str, int]:
+        """How often each month has been published, for those that ever were."""
+        numbers = editions.live_numbers(self.spark, f"{self.path}/period=*")
+        return {month.rpartition("=")[2]: number for month, number in numbers.items()}
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions in which `rows` fall. They may be computed from those very partitions."""
+        self._replace(self._rebalanced(rows))
+
+    def merge(
+        self,
+        arrivals: DataFrame,
+        order: Sequence[Column | str],
+        one_per_key: Callable[[DataFrame, list[str]], DataFrame],
+        afresh: str | None = None,
+    ) -> list[Partition]:
+        """Merge rows into the partitions in which they fall, and return those. `arrivals` is read twice.
+
+        `one_per_key` reduces them and the stored rows, told apart by `is_stored`, by the `sort_by` key.
+        Of very many arrivals with one key it sees only the last in `order`. Stored rows of the month
+        `afresh` are left out. One shuffle and one sort serve both the reduction and the write.
         """
-        # Ranging over days in a shuffled order spreads a long run of small ones over the tasks.
-        scattered = self._with_day(rows).withColumn("day_order", F.hash("day"))
-        ranged = _with_period(scattered.repartitionByRange("day_order", *self.sort_by))
-        self._write(one_per_key(ranged, ["period", "day", *self.sort_by, "day_order"]), "dynamic")
-
-    def recompute_days(self, days: Collection[date], rows: DataFrame) -> None:
-        """Like `replace_days`, but those of `days` on which no row falls are cleared as well."""
+        keys = self._with_partition(arrivals).select(F.expr(_PARTITION_NUMBER).alias("part"), key_bucket(self.sort_by))
+        census = keys.groupingSets([["part"], ["bucket"]], "part", "bucket").count().collect()
+        sizes = Counter({Partition.numbered(part): size for part, bucket, size in census if bucket is None})
+        if not sizes:
+            return []
+        bucket_sizes = {bucket: size for _, bucket, size in census if bucket is not None}
+        stored = self.read_partitions([partition for partition in sizes if period_of_day(partition.day) != afresh])
+        rows = stored_and_new(stored, thin_out(arrivals, self.sort_by, order, bucket_sizes))
+        dealt = self._dealt_out(rows, sizes + self._sizes(stored))
+        self._replace(one_per_key(dealt, ["period", "day", "hour", *self.sort_by, "shard"]))
+        return sorted(sizes)
+
+    def recompute(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Like `replace`, but those of `partitions` in which no row falls are cleared as well."""
         with cached(rows):
-            emptied = set(days).difference(self.days_of(rows))
-            self.replace_days(rows)
-        self.clear_days(emptied)
+            emptied = set(partitions).difference(self.partitions_of(rows))
+            self.replace(rows)
+        self.clear(emptied)
 
-    def clear_days(self, days: Collection[date]) -> None:
-        """Replace `days` with no rows."""
-        for day in set(days).intersection(self.stored_days() if days else ()):
-            self._clear(self._folder(day), *self.split_by)
+    def recompute_days(self, days: Collection[date], rows: DataFrame) -> None:
+        """Like `recompute`, for whole days."""
+        self.recompute(self._partitions_on(days), rows)
+
+    def revise(self, old: DataFrame, new: DataFrame) -> None:
+        """Put `new` in place of the stored rows `old`, rewriting only the partitions in which they differ."""
+        old, new = conform(old, self.schema), conform(new, self.schema)
+        balance = F.sum(F.when(F.col("is_stored"), -1).otherwise(1)).alias("balance")
+        changes = materialize(stored_and_new(old, new).groupBy(*new.columns).agg(balance).where("balance != 0"), "changes")
+        if partitions := self.partitions_of(changes):
+            gone, added = (changes.where(sign).drop("balance") for sign in ("balance < 0", "balance > 0"))
+            self.recompute(partitions, self.read_partitions(partitions).subtract(gone).union(added))
+
+    def clear(self, partitions: Collection[Partition]) -> None:
+        """Replace `partitions` with no rows, a whole day at once where nothing of it remains."""
+        stored = self._partition_folders() if partitions else {}
+        remaining_days = {partition.day for partition in stored.keys() - partitions}
+        targets = {
+            (folder.rpartition("/")[0], "hour") if self.hourly and partition.day not in remaining_days else (folder,)
+            for partition, folder in stored.items()
+            if partition in partitions
+        }
+        together(self.spark, *(partial(self._clear, *target) for target in targets))
 
     def clear_month(self, period: str) -> None:
-        """Replace a month with no rows."""
-        self._restore_interrupted_days()
-        self._clear(f"{self.path}/period={period}", "day", *self.split_by)
-
-    def _clear(self, partition: str, *levels_below: str) -> None:
-        writer = no_rows(self.spark, self._full_schema).write.option("partitionOverwriteMode", "static")
-        writer.parquet(partition, mode="overwrite", partitionBy=list(levels_below))
+        """Replace a month, in all its editions, with no rows."""
+        self._restore_interrupted_write()
+        self._clear(f"{self.path}/period={period}", *self._levels[1:])
 
     @property
     def _full_schema(self) -> str:
-        return f"{self.schema}, period STRING, day DATE"
+        return f"{self.schema}, period STRING, edition INT, day DATE, hour INT"
 
     @property
     def _levels(self) -> list[str]:
-        return ["period", "day", *self.split_by]
-
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/period={period_of_day(day)}/day={day.isoformat()}"
+        return ["period", "edition", "day", *(["hour"] if self.hourly else [])]
+
+    def _partitions_on(self, days: Collection[date]) -> set[Partition]:
+        return {Partition(day, hour) for day in days for hour in range(WHOLE_DAY, 24 if self.hourly else 0)}
+
+    def _month_folders(self, periods: str = "*") -> dict[str, str]:
+        """The folder of the live edition of each stored month that matches a glob."""
+        numbers, folders = self.month_editions(), {}
+        for folder in matching_paths(self.spark, f"{self.path}/period={periods}/edition=*"):
+            month = folder.rpartition("/")[0]
+            period = month.rpartition("=")[2]
+            if folder == editions.folder_of(month, numbers.get(period, 0)):
+                folders[period] = editions.folder_of(f"{self.path}/period={period}", numbers.get(period, 0))
+        return folders
+
+    def _partition_folders(self, periods: str = "*") -> dict[Partition, str]:
+        self._restore_interrupted_write()
+        folders, depth = {}, len(self._levels) - 2
+        for month in self._month_folders(periods).values():
+            for folder in matching_paths(self.spark, month + "/*=*" * depth):
+                day, *hour = (level.partition("=")[2] for level in folder.split("/")[-depth:])
+                folders[Partition(date.fromisoformat(day), *map(int, hour))] = folder
+        return folders
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self._full_schema)
+        return self.spark.read.schema(self._full_schema).option("basePath", self.path).parquet(*folders)
 
-    def _restore_interrupted_days(self) -> None:
-        """Put in place any day that an application died in the middle of publishing.
+    def _staged_folders(self) -> list[tuple[str, str]]:
+        """The partitions of a write that Spark has begun to publish, each with the place where it belongs.
 
-        Spark stages all days, then removes each old folder and renames the new one. A day caught
+        Spark stages all of them, then removes each old folder and renames the new one. A partition caught
         between the two exists only in the staging folder.
         """
-        for marker in matching_paths(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
-            staging = marker.removesuffix("/_SUCCESS")
-            for staged_day in matching_paths(self.spark, staging + "/*=*" * len(self._levels)):
-                move_if_vacant(self.spark, staged_day, self.path + staged_day.removeprefix(staging))
-            move_if_vacant(self.spark, marker, f"{staging}/_RESTORED")
+        stagings = [marker.removesuffix("/_SUCCESS") for marker in self._staging_markers()]
+        return [
+            (folder, self.path + folder.removeprefix(staging))
+            for staging in stagings
+            for folder in matching_paths(self.spark, staging + "/*=*" * len(self._levels))
+        ]
+
+    def _staging_markers(self) -> list[str]:
+        return matching_paths(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS")
+
+    def _restore_interrupted_write(self) -> None:
+        for staged, target in self._staged_folders():
+            move_if_vacant(self.spark, staged, target)
+        for marker in self._staging_markers():
+            move_if_vacant(self.spark, marker, marker.removesuffix("_SUCCESS") + "_RESTORED")
 
     def _is_dated(self, rows: DataFrame) -> bool:
         return dict(rows.dtypes)[self.time_column] == "date"
 
-    def _with_day(self, rows: DataFrame) -> DataFrame:
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
         day = F.col(self.time_column) if self._is_dated(rows) else clock.utc_day(self.time_column)
-        return rows.withColumn("day", day)
+        hour = F.when(F.expr(self.hourly), clock.hour_of_day(self.time_column)) if self.hourly else F.lit(None)
+        return rows.withColumns({"day": day, "hour": F.coalesce(hour, F.lit(WHOLE_DAY))})
+
+    def _sizes(self, rows: DataFrame) -> Counter[Partition]:
+        counts = self._with_partition(rows).groupBy(F.expr(_PARTITION_NUMBER)).count().collect()
+        return Counter({Partition.numbered(number): size for number, size in counts})
+
+    def _dealt_out(self, rows: DataFrame, sizes: Counter[Partition]) -> DataFrame:
+        """Shuffle rows by partition, cutting each large partition into a power of two of shards.
+
+        A series on the ten-minute grid stays in one file; one that logs far more often is spread out.
+        """
+        slots = TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        task_rows = min(max(sizes.total() / slots, FEWEST_TASK_ROWS), MOST_TASK_ROWS)
+        shards = {partition: 1 << math.ceil(math.log2(max(size / task_rows, 1))) for partition, size in sizes.items()}
+        count = F.lit(1)
+        for several in set(shards.values()) - {1}:
+            count = F.when(_is_among([part for part in shards if shards[part] == several]), several).otherwise(count)
+        series = [name for name in self.sort_by if name != self.time_column]
+        shard = F.pmod(F.xxhash64(*series, clock.into_slot(self.time_column, clock.READING_STEP)), count)
+        tasks = min(sum(shards.values()), max(slots, math.ceil(2 * sizes.total() / MOST_TASK_ROWS)))
+        dealt = self._with_partition(rows).withColumn("shard", shard).repartition(tasks, "day", "hour", "shard")
+        return dealt.withColumn("period", clock.period_of(F.col("day")))
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Gather a day of daily values into one task, and spread a busy day over many."""
         moment = F.col("day") if self._is_dated(rows) else clock.slot(self.time_column, clock.HOUR)
-        return _with_period(self._with_day(rows).withColumn("moment", moment).hint("rebalance", "moment"))
+        balanced = self._with_partition(rows).withColumn("moment", moment).hint("rebalance", "moment")
+        return balanced.withColumn("period", clock.period_of(F.col("day")))
+
+    def _replace(self, rows: DataFrame) -> None:
+        self._restore_interrupted_write()
+        in_second_folder = [period for period, number in self.month_editions().items() if number % 2]
+        self._write(rows.withColumn("edition", F.col("period").isin(in_second_folder)), self.path, self._levels, "dynamic")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, levels: Sequence[str], overwrite_mode: str) -> None:
         (
             conform(rows, self._full_schema)
-            .sortWithinPartitions("period", "day", *self.sort_by)
+            .drop(*{"period", "edition", "day", "hour"}.difference(levels))
+            .sortWithinPartitions(*levels, *self.sort_by)
             .write.option("partitionOverwriteMode", overwrite_mode)
-            .parquet(self.path, mode="overwrite", partitionBy=self._levels)
+            .parquet(folder, mode="overwrite", partitionBy=list(levels))
         )
+
+    def _clear(self, folder: str, *levels_below: str) -> None:
+        self._write(no_rows(self.spark, self._full_schema), folder, levels_below, "static")

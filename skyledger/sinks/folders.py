@@ -1,5 +1,6 @@
 """Folders on whichever file system Spark writes to."""
 
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,34 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files under a folder, hidden and empty ones included."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
+def files_in(spark: SparkSession, folders: Collection[str]) -> DataFrame:
+    """The `path` of each file directly in one or more folders.
+
+    DataFrame readers pass over files of zero bytes. Hadoop's listing has them, and opens none.
+    """
+    paths = spark._jsc.binaryFiles(",".join(folders), spark.sparkContext.defaultParallelism).keys().rdd()
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def move_if_vacant(spark: SparkSession, source: str, target: str) -> None:
     """Rename `source` to `target`, unless that exists. Nothing is replaced or removed."""
     file_system, destination = _locate(spark, target)

@@ -4,23 +4,28 @@ import re
 import time
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.operators.points import STORED_POINTS, as_stored, contenders, settle
+from skyledger.operators.points import STORED_POINTS, arrival_order, as_stored, settle
+from skyledger.operators.rows import stored_and_new, thin_out
+from skyledger.parallel import together
+from skyledger.schemas import POINT_KEY
 from skyledger.sinks.day_table import period_of_day
-from skyledger.sinks.folders import matching_paths
+from skyledger.sinks.folders import matching_paths, read_if_present
 from skyledger.sinks.point_store import PointStore
 
-_ENTRY = re.compile(r"(?P<folder>.*/\d+-(?:upsert|month-(?P<period>\d{6})))/_SUCCESS")
+_FINISHED_ENTRY = re.compile(r".*/(\d+-(?:upsert|month-\d{6}))/_SUCCESS")
 
 
 @dataclass(frozen=True)
 class PointJournal:
     """Takes the writes of a `PointStore` without rewriting any file.
 
-    Rewriting a day would lose the points of a second writer and pull files from under a reader. Here
+    Rewriting an hour would lose the points of a second writer and pull files from under a reader. Here
     each write is a new folder that counts once Spark marks it finished, so a reader sees all of a
     restated month or none of it. Upserts apply before replaced months, whichever finished first, so
     no interleaving of the hourly stream and a restatement changes the outcome.
@@ -38,36 +43,50 @@ class PointJournal:
         return self._record(f"month-{period}", points)
 
     def read(self) -> DataFrame:
-        """The store with all writes finished so far. Later writes do not affect the result."""
-        table, writes = self.store.table, self._writes()
-        stored, replaced = table.stored_days(), {period for period, _ in writes}
-        days = {day for _, points in writes for day in table.days_of(points)}
-        days.update(day for day in stored if period_of_day(day) in replaced)
+        """The store with all writes finished so far. Later writes and the next fold do not affect the result."""
+        return self._applied(self._open_entries())[0]
 
-        day = clock.utc_day("ts")
-        changed = table.read_days(days)
-        for period, points in writes:
-            changed = settle(contenders(changed.where(~clock.period_of(day).eqNullSafe(period)), points))
-        unchanged = table.read_days(set(stored) - days)
-        return unchanged.unionByName(changed).withColumns({"period": clock.period_of(day), "day": day})
-
-    def fold(self) -> None:
-        """Write the journal into the store, once its writers and readers are done with it."""
-        for period, points in self._writes():
-            if period:
-                self.store.replace_month(period, points)
-            else:
-                self.store.upsert(points)
+    def fold(self) -> list[str]:
+        """Write the finished entries into the store, as new editions of their months, and return those months.
+
+        Readers and the journal's writers may go on meanwhile. The entries are then listed as folded,
+        and count no more.
+        """
+        table, entries = self.store.table, self._open_entries()
+        if not entries:
+            return []
+        points, periods = self._applied(entries)
+        months = {period: points.where(F.col("period") == period) for period in periods}
+        together(table.spark, *(partial(table.publish_month, *month) for month in months.items()))
+        receipt = table.spark.range(1, numPartitions=1).select(F.explode(F.lit(entries)).alias("entry"))
+        receipt.write.parquet(f"{self.path}/folded", mode="append")
+        return periods
 
     def _record(self, action: str, points: DataFrame) -> list[date]:
         as_stored(points).write.parquet(f"{self.path}/{time.time_ns()}-{action}")
         return self.store.table.days_of(points)
 
-    def _writes(self) -> list[tuple[str | None, DataFrame]]:
-        """The finished writes as they apply: all upserts together, then each month with its period."""
+    def _open_entries(self) -> list[str]:
         spark = self.store.table.spark
-        finished = filter(None, map(_ENTRY.fullmatch, matching_paths(spark, f"{self.path}/*/_SUCCESS")))
-        entries = [(entry["period"], entry["folder"]) for entry in finished]
-        upserts = [folder for period, folder in entries if not period]
-        steps = [(None, upserts), *((period, [folder]) for period, folder in entries if period)]
-        return [(period, spark.read.schema(STORED_POINTS).parquet(*folders)) for period, folders in steps if folders]
+        finished = filter(None, map(_FINISHED_ENTRY.fullmatch, matching_paths(spark, f"{self.path}/*/_SUCCESS")))
+        folded = {row.entry for row in read_if_present(spark, f"{self.path}/folded", "entry STRING").collect()}
+        return [match[1] for match in finished if match[1] not in folded]
+
+    def _applied(self, entries: list[str]) -> tuple[DataFrame, list[str]]:
+        """The store with `entries` applied, all upserts first and then each month, and the months that they change."""
+        table = self.store.table
+        steps = [(None, [entry for entry in entries if entry.endswith("upsert")])]
+        steps += [(entry[-6:], [entry]) for entry in entries if not entry.endswith("upsert")]
+        reader = table.spark.read.schema(STORED_POINTS)
+        writes = [(period, reader.parquet(*(f"{self.path}/{name}" for name in names))) for period, names in steps if names]
+        days = {day for _, points in writes for day in table.days_of(points)}
+        replaced = [period for period, _ in writes if period]
+
+        stored, day = table.read().where(~F.col("period").isin(replaced)), clock.utc_day("ts")
+        is_changed = F.col("day").isin(*map(clock.day_literal, days))
+        changed = as_stored(stored.where(is_changed))
+        for period, points in writes:
+            outside = changed.where(~clock.period_of(day).eqNullSafe(period))
+            changed = settle(stored_and_new(outside, thin_out(points, POINT_KEY, arrival_order())))
+        changed = changed.withColumns({"period": clock.period_of(day), "day": day})
+        return stored.where(~is_changed).unionByName(changed), sorted({*replaced, *map(period_of_day, days)})

@@ -3,50 +3,48 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.operators.points import STORED_KEY, STORED_POINTS, as_stored, contenders, settle
-from skyledger.sinks.day_table import DayTable, period_of_day
+from skyledger.operators.points import STORED_POINTS, arrival_order, as_stored, settle
+from skyledger.schemas import DAILY_RAIN, POINT_KEY
+from skyledger.sinks.day_table import WHOLE_DAY, DayTable
 
 
 class PointStore:
     """A point table with upserts and month replacement. Every write may safely be repeated.
 
-    Daily rainfall lies apart from each day's other points, so that loading it does not rewrite them.
-    A write reads its points several times, so cache them if they are costly to compute.
+    Points are kept by the hour and daily rainfall by the day, so an hourly load rewrites one hour.
+    A write reads its points twice, so cache them if they are costly to compute.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = DayTable(spark, path, STORED_POINTS, "ts", STORED_KEY, split_by=["cadence"])
+        self.table = DayTable(spark, path, STORED_POINTS, "ts", POINT_KEY, hourly=f"measurement != '{DAILY_RAIN}'")
 
     def read(self) -> DataFrame:
         """All points with their lineage, `period` and `day`."""
         return self.table.read()
 
+    def read_daily_rainfall(self) -> DataFrame:
+        """Like `read`, for daily rainfall alone. No other files are opened."""
+        return self.table.read(hour=WHOLE_DAY)
+
     def initialize(self, points: DataFrame) -> None:
         """Start the store from existing points, whose keys must be unique."""
         self.table.overwrite(as_stored(points))
 
     def upsert(self, points: DataFrame) -> list[date]:
         """Write points over the stored ones, and return the days touched."""
-        touched = self.table.partitions_of(as_stored(points))
-        days, cadences = sorted({day for day, _ in touched}), {cadence for _, cadence in touched}
-        stored = self.table.read_days(days).where(F.col("cadence").isin(*cadences))
-        self.table.merge_days(contenders(stored, points), settle)
-        return days
+        return sorted({partition.day for partition in self.table.merge(as_stored(points), arrival_order(), settle)})
 
     def replace_month(self, period: str, points: DataFrame) -> list[date]:
-        """Make `points` the only ones of a month, and upsert those timed outside it.
+        """Make `points` the only ones of a month, upsert those timed outside it, and return the days touched.
 
-        The month is not deleted first: it stays readable until its replacement is written.
+        The month is not deleted first: it stays whole until its replacement is written.
         """
-        days = self.table.days_of(points)
-        outside = [day for day in days if period_of_day(day) != period]
-        withdrawn = {day for day in self.table.stored_days() if period_of_day(day) == period} - set(days)
-        self.table.merge_days(contenders(self.table.read_days(outside), points), settle)
-        self.table.clear_days(withdrawn)
-        return sorted(withdrawn.union(days))
+        written = set(self.table.merge(as_stored(points), arrival_order(), settle, afresh=period))
+        withdrawn = set(self.table.stored_partitions(period)) - written
+        self.table.clear(withdrawn)
+        return sorted({partition.day for partition in written | withdrawn})
 
     def delete_month(self, year: int, month: int) -> None:
         """Delete every point of a UTC calendar month, whatever its measurement or field."""

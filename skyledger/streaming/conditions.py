@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import clock
 from skyledger.operators.readings import station_floats
-from skyledger.operators.rows import last_per, thin_out
+from skyledger.operators.rows import last_per
 from skyledger.schemas import FEED, FILE_ORDER
 from skyledger.scratch import cached
+from skyledger.sinks import editions
 from skyledger.sinks.day_table import DayTable
 from skyledger.sinks.folders import read_if_present
 from skyledger.sinks.warehouse import Warehouse
@@ -28,7 +29,8 @@ _SENSOR = ("wsi", "element")
 
 def latest_readings(warehouse: Warehouse) -> DataFrame:
     """The table of current conditions."""
-    return read_if_present(warehouse.spark, warehouse.path("latest_readings"), LATEST_READINGS)
+    folder = editions.live_folder(warehouse.spark, warehouse.path("latest_readings"))
+    return read_if_present(warehouse.spark, folder, LATEST_READINGS)
 
 
 def start_latest_readings(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -44,7 +46,8 @@ def start_latest_readings(warehouse: Warehouse, feed: DataFrame, every: str | No
     latest = last_per(readings, _SENSOR, ["ts", *FILE_ORDER]).drop(*FILE_ORDER)
 
     def apply_batch(rows: DataFrame, _batch_id: int) -> None:
-        warehouse.save("latest_readings", rows)
+        with editions.next_edition(warehouse.spark, warehouse.path("latest_readings")) as folder:
+            rows.write.parquet(folder, mode="overwrite")
 
     return start_stream(warehouse, "latest-readings", latest, apply_batch, every, "complete")
 
@@ -52,25 +55,24 @@ def start_latest_readings(warehouse: Warehouse, feed: DataFrame, every: str | No
 def hourly_statistics(warehouse: Warehouse) -> DayTable:
     """The table of live hourly statistics."""
     path = warehouse.path("hourly_statistics")
-    return DayTable(warehouse.spark, path, HOURLY_STATISTICS, "hour_start", (*_SENSOR, "hour_start"))
+    return DayTable(warehouse.spark, path, HOURLY_STATISTICS, "hour_start", (*_SENSOR, "hour_start"), hourly="true")
 
 
 def start_hourly_statistics(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep count, extremes and mean per sensor and hour, each reading counted in its last version.
 
     A correction may come at any time and withdraw an extreme, which no bounded stream state could
-    follow. So the last version of each reading is kept in a table, and touched days are recomputed.
+    follow. So the last version of each reading is kept in a table, and touched hours are recomputed.
     """
-    versions = DayTable(warehouse.spark, warehouse.path("feed_readings"), FEED_READINGS, "ts", (*_SENSOR, "ts"))
+    path = warehouse.path("feed_readings")
+    versions = DayTable(warehouse.spark, path, FEED_READINGS, "ts", (*_SENSOR, "ts"), hourly="true")
 
     def apply_batch(files: DataFrame, _batch_id: int) -> None:
         arrived = station_floats(files, FEED, "10m").select(*_SENSOR, "ts", "value", *FILE_ORDER)
         with cached(arrived):
-            days = versions.days_of(arrived)
-            known = thin_out(arrived, versions.sort_by, FILE_ORDER).unionByName(versions.read_days(days))
-            versions.merge_days(known, partial(last_per, order=FILE_ORDER))
-        hourly_statistics(warehouse).replace_days(
-            versions.read_days(days)
+            hours = versions.merge(arrived, FILE_ORDER, partial(last_per, order=FILE_ORDER))
+        hourly_statistics(warehouse).replace(
+            versions.read_partitions(hours)
             .groupBy(*_SENSOR, clock.hour_start("ts").alias("hour_start"))
             .agg(
                 F.count("*").alias("n_readings"),

@@ -3,18 +3,20 @@
 The table `station_status` records each station's newest reading as of each of its deliveries and
 as of the start of each day; a row without a station records a run. Because every day opens with all
 that is known, a batch needs only the day before its own, however long the history. A late file
-makes the days from its own on be worked out again, which can withdraw alerts.
+can withdraw alerts on later days too. Those are worked out again for its own stations only, and
+rewritten only where their rows change.
 """
 
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import clock
 from skyledger.operators.readings import station_floats
-from skyledger.operators.rows import union_all
+from skyledger.operators.rows import among, union_all
 from skyledger.schemas import FEED
 from skyledger.scratch import cached
 from skyledger.sinks.day_table import DayTable
@@ -38,34 +40,42 @@ def _deliveries(files: DataFrame) -> DataFrame:
     return reports.groupBy("wsi", "as_of").agg(F.max("ts").alias("last_ts"))
 
 
-def _running_status(reports: DataFrame, days: list[date]) -> DataFrame:
-    """The status rows of `days`, from their deliveries and the status rows of the day before."""
-    midnights = [clock.as_utc(day) for day in days]
-    openings = reports.select("wsi").dropna().distinct().withColumn("as_of", F.explode(F.lit(midnights)))
+def _openings(reports: DataFrame, days: list[date]) -> DataFrame:
+    """A row for each station in `reports` at the start of each of `days`."""
+    midnights = F.lit([clock.as_utc(day) for day in days]).cast("array<timestamp>")
+    return reports.select("wsi").dropna().distinct().withColumn("as_of", F.explode(midnights))
+
+
+def _running_status(own: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The rows `own`, each with the newest reading known by then from them or from the `earlier` rows."""
     so_far = Window.partitionBy("wsi").orderBy("as_of")
     return (
-        union_all(reports, openings)
+        union_all(own.withColumn("is_own", F.lit(True)), earlier)
         .withColumn("last_ts", F.max("last_ts").over(so_far))
-        .where(F.col("as_of") >= F.lit(midnights[0]))
-        .where(F.col("wsi").isNull() | F.col("last_ts").isNotNull())
+        .where(F.col("is_own") & (F.col("wsi").isNull() | F.col("last_ts").isNotNull()))
         .distinct()
     )
 
 
 def _alerts(status: DataFrame, tolerated: int) -> DataFrame:
-    """Match each status that lasted into a silence with the runs of its day that fall in it."""
-    dated = status.withColumn("day", clock.utc_day("as_of"))
-    runs = dated.where(F.col("wsi").isNull()).select("day", F.col("as_of").alias("run_at"))
-    end_of_day = F.timestamp_micros((clock.slot("as_of", clock.DAY) + 1) * clock.DAY)
-    following = F.lead("as_of").over(Window.partitionBy("wsi", "day").orderBy("as_of"))
-    silence = clock.elapsed("last_ts", "run_at")
+    """Match each status that lasted into a silence with the runs in the hours of that silence."""
+
+    def hour_of(ts: Column | str) -> Column:
+        return clock.slot(ts, clock.HOUR)
+
+    runs = status.where(F.col("wsi").isNull()).select(hour_of("as_of").alias("hour"), F.col("as_of").alias("run_at"))
+    day = clock.slot("as_of", clock.DAY)
+    following = F.lead("as_of").over(Window.partitionBy("wsi", day).orderBy("as_of"))
+    silent_from = F.greatest("as_of", clock.shifted("last_ts", tolerated + 1))
+    silent_to = clock.shifted(F.coalesce(following, F.timestamp_micros((day + 1) * clock.DAY)), -1)
     return (
-        dated.where(F.col("wsi").isNotNull())
-        .withColumn("until", F.coalesce(following, end_of_day))
-        .where(clock.elapsed("last_ts", "until") > tolerated)
-        .join(runs, "day")
-        .where((F.col("run_at") >= F.col("as_of")) & (F.col("run_at") < F.col("until")) & (silence > tolerated))
-        .select("run_at", "wsi", "last_ts", F.floor(silence / clock.MINUTE).alias("silent_minutes"))
+        status.where(F.col("wsi").isNotNull())
+        .withColumns({"silent_from": silent_from, "silent_to": silent_to})
+        .where(F.col("silent_from") <= F.col("silent_to"))
+        .withColumn("hour", F.explode(F.sequence(hour_of("silent_from"), hour_of("silent_to"))))
+        .join(runs, "hour")
+        .where(F.col("run_at").between(F.col("silent_from"), F.col("silent_to")))
+        .withColumn("silent_minutes", F.floor(clock.elapsed("last_ts", "run_at") / clock.MINUTE))
     )
 
 
@@ -74,17 +84,26 @@ def start_silence_alerts(
 ) -> StreamingQuery:
     """At each run, list the stations whose newest reading is more than `tolerated` old."""
     status = DayTable(warehouse.spark, warehouse.path("station_status"), STATUS, "as_of", ("wsi", "as_of"))
+    alerts = silence_alerts(warehouse)
+
+    def rework(deliveries: DataFrame, touched: list[date]) -> None:
+        days = sorted({*status.stored_days(), *touched})
+        later = [day for day in days if day > touched[0] and day not in touched]
+
+        def in_reach(table: DayTable) -> DataFrame:
+            return table.read_days(touched).unionByName(among(table.read_days(later), deliveries, ["wsi"]))
+
+        eves = status.read_days([eve for eve, day in pairwise(days) if day in touched])
+        stored = in_reach(status)
+        known = union_all(stored, deliveries)
+        own = union_all(known, _openings(union_all(known, eves), touched), _openings(deliveries, later))
+        status.revise(stored, _running_status(own, eves))
+        later_runs = status.read_days(later).where(F.col("wsi").isNull())
+        alerts.revise(in_reach(alerts), _alerts(union_all(in_reach(status), later_runs), tolerated))
 
     def apply_batch(files: DataFrame, _batch_id: int) -> None:
         with cached(_deliveries(files)) as deliveries:
-            touched = status.days_of(deliveries)
-            if not touched:
-                return
-            stored = status.stored_days()
-            days = sorted(day for day in {*stored, *touched} if day >= touched[0])
-            day_before = [day for day in stored if day < touched[0]][-1:]
-            reports = deliveries.unionByName(status.read_days(day_before + days))
-            status.replace_days(_running_status(reports, days))
-        silence_alerts(warehouse).recompute_days(days, _alerts(status.read_days(days), tolerated))
+            if touched := status.days_of(deliveries):
+                rework(deliveries, touched)
 
     return start_stream(warehouse, "silence-alerts", feed, apply_batch, every)
