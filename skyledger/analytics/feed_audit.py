@@ -39,11 +39,15 @@ def schedule(feed: DataFrame) -> DataFrame:
     )
 
 
+def _target_hours(feed: DataFrame) -> DataFrame:
+    """The hours whose run took place."""
+    return feed.select((clock.slot("fetched_at", clock.HOUR) - 1).alias("hour"), F.lit(True).alias("had_run")).distinct()
+
+
 def never_admitted(feed: DataFrame) -> DataFrame:
     """The readings, from the hours that the runs span, which the feed held but no run took."""
-    target_hour = (clock.slot("fetched_at", clock.HOUR) - 1).alias("hour")
-    targets = feed.select(target_hour, F.lit(True).alias("had_run")).distinct()
-    span = feed.select(target_hour).agg(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last"))).scalar()
+    targets = _target_hours(feed)
+    span = targets.agg(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last"))).scalar()
     reason = (
         F.when(clock.into_slot("ts", clock.HOUR) > clock.ADMISSION_WINDOW, "outside_window")
         .when(F.col("had_run"), "not_delivered")
@@ -63,21 +67,27 @@ def never_admitted(feed: DataFrame) -> DataFrame:
 def latency(feed: DataFrame) -> DataFrame:
     """How long each station's readings took to show up in a fetch, and how many came too late.
 
-    A reading is late if the run that takes its hour was over by then. Readings from before the first
-    fetch's own hour, or from a clock that runs ahead, say nothing about delay and are left out.
+    A reading is late if the run for its hour took place without it. If that run was missed, the station
+    is not to blame: the reading counts under `n_missed_run`, and not towards the delays. Readings that
+    no run was due to take, being older than the first or timed after their fetch, are left out.
     """
-    first_fetch = feed.agg(F.min("fetched_at")).scalar()
-    minutes = F.floor(clock.elapsed("ts", "first_seen") / clock.MINUTE)
-    late = clock.slot("first_seen", clock.HOUR) > clock.slot("ts", clock.HOUR) + 1
+    targets = _target_hours(feed)
+    overdue = clock.slot("first_seen", clock.HOUR) > F.col("hour") + 1
+    missed = overdue & F.col("had_run").isNull()
+    minutes = F.when(~missed, F.floor(clock.elapsed("ts", "first_seen") / clock.MINUTE))
     return (
         station_floats(feed, FEED, "10m")
-        .where(F.col("ts").between(clock.hour_start(first_fetch), F.col("fetched_at")))
+        .where(F.col("ts") <= F.col("fetched_at"))
         .groupBy(*_READING)
         .agg(F.min("fetched_at").alias("first_seen"))
+        .withColumn("hour", clock.slot("ts", clock.HOUR))
+        .where(F.col("hour") >= targets.agg(F.min("hour")).scalar())
+        .join(targets, "hour", "left")
         .groupBy("wsi")
         .agg(
             F.count("*").alias("n_readings"),
-            F.count_if(late).alias("n_late"),
+            F.count_if(overdue & ~missed).alias("n_late"),
+            F.count_if(missed).alias("n_missed_run"),
             F.median(minutes).alias("median_minutes"),
             F.max(minutes).alias("max_minutes"),
         )

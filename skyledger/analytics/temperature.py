@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import clock, geo
+from skyledger.functions import clock
 from skyledger.functions.numbers import six_decimals, sorted_median
 from skyledger.operators import spatial
+from skyledger.operators.neighbourhood import middle_levels
 from skyledger.operators.series import with_surroundings
 from skyledger.schemas import FAILED_SENSOR, TEMPERATURE
 from skyledger.scratch import materialize
@@ -67,25 +68,6 @@ def _suspect_bands(readings: DataFrame, adjacent: DataFrame, tolerance: int) ->
     )
 
 
-def _middle_levels(sites: DataFrame, readings: DataFrame, adjacent: DataFrame, radius_km: float) -> DataFrame:
-    """For each site and hour, the three `middle` sea-level values among all readings within reach.
-
-    They give the median with any one reading left out, so all fields at a site share one search.
-    """
-    others = readings.select("ts", "cell", "position", "sea_level").toDF("ts", "other_cell", "other", "level")
-    levels, n_neighbours = F.col("levels"), F.col("n_neighbours")
-    return (
-        sites.join(adjacent, "cell")
-        .join(others, ["ts", "other_cell"])
-        .where(geo.chord_km(F.col("position"), F.col("other")) <= geo.chord_of(radius_km))
-        .groupBy("ts", "x", "y")
-        .agg(F.sort_array(F.collect_list("level")).alias("levels"), (F.count("*") - 1).alias("n_neighbours"))
-        .where(n_neighbours >= FEWEST_NEIGHBOURS)
-        .withColumn("middle", F.slice(levels, F.ceil(n_neighbours / 2), 3))
-        .drop("levels")
-    )
-
-
 def neighbour_outliers(
     points: DataFrame, stations: DataFrame, radius_km: float = 30.0, tolerance: int = 5
 ) -> DataFrame:
@@ -99,16 +81,18 @@ def neighbour_outliers(
     readings = materialize(readings, "hourly-temperatures")
     adjacent = spatial.adjacent_cells(readings, radius_km).select("cell", "other_cell")
     suspects = readings.join(_suspect_bands(readings, adjacent, tolerance), ["ts", "cell", "band"], "left_semi")
-    sites = suspects.select("ts", "cell", "x", "y").distinct().withColumn("position", geo.position("x", "y"))
+    sites = suspects.select("ts", "cell", "x", "y").distinct()
+    levels = readings.select("ts", "cell", "position", F.col("sea_level").alias("level"))
+    middles = middle_levels(sites, levels, adjacent, radius_km).where(F.col("n_neighbours") >= FEWEST_NEIGHBOURS)
 
     def among_the_others(place: Column) -> Column:
-        middle = F.col("middle")
-        return F.when(middle[place] < F.col("sea_level"), middle[place]).otherwise(middle[place + 1])
+        level = F.get("middle", place)
+        return F.when(level < F.col("sea_level"), level).otherwise(F.get("middle", place + 1))
 
     upper = (1 - F.col("n_neighbours") % 2).cast("int")
     median_level = (among_the_others(F.lit(0)) + among_the_others(upper)) / 2
     return (
-        readings.join(_middle_levels(sites, readings, adjacent, radius_km), ["ts", "x", "y"])
+        readings.join(middles, ["ts", "x", "y"])
         .withColumn("expected", median_level - STANDARD_LAPSE_PER_M * F.col("elevation"))
         .where(_stands_out("expected", tolerance))
         .select("field", "ts", "value", "expected", "n_neighbours")

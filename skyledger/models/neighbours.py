@@ -5,60 +5,97 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.analytics.temperature import STANDARD_LAPSE_PER_M, hourly_temperatures
-from skyledger.functions import clock
+from skyledger.analytics.temperature import STANDARD_LAPSE_PER_M, temperatures
+from skyledger.functions import clock, geo
 from skyledger.functions.numbers import median_of_few
-from skyledger.operators.rows import spread
-from skyledger.operators.spatial import nearest_neighbours
+from skyledger.operators.rows import among, first_per, look_up, spread
+from skyledger.operators.spatial import locate, nearest_neighbours
 from skyledger.scratch import materialize
 
 STANDARD_SEA_LEVEL = 15.0
 HOURS_PER_OFFSET = 3
+NEIGHBOURS = 8
+# Ever larger cubes in which to look for a stand-in. The last holds the whole Earth.
+_SEARCH_SIDES_KM = [16.0, 64.0, 256.0, 1024.0, 4096.0, float("inf")]
 
 
-def sea_level_readings(points: DataFrame, stations: DataFrame) -> DataFrame:
-    """The hourly temperatures with their sea-level value, written down for use on both sides of a join."""
-    return materialize(hourly_temperatures(points, stations).drop("position"), "hourly-temperatures")
-
-
-def with_neighbours(readings: DataFrame, count: int = 8) -> DataFrame:
-    """Each reading beside the `neighbour_level` at the same time of each of its `count` nearest fields."""
-    sites = readings.select("field", "x", "y").distinct()
+def with_neighbours(hours: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+    """Each field's `level` in an `hour` beside the `neighbour_level` of each of its `count` nearest fields."""
+    sites = hours.select("field", "x", "y").distinct()
     neighbours = materialize(nearest_neighbours(sites, count, key="field"), "neighbours")
-    others = readings.select(F.col("field").alias("neighbour_id"), "ts", F.col("sea_level").alias("neighbour_level"))
-    return spread(readings, "field").join(neighbours, "field").join(others, ["neighbour_id", "ts"])
+    others = hours.select(F.col("field").alias("neighbour_id"), "hour", F.col("level").alias("neighbour_level"))
+    return spread(hours, "field").join(neighbours, "field").join(others, ["neighbour_id", "hour"])
 
 
-def impute(points: DataFrame, stations: DataFrame, cutoff: datetime) -> DataFrame:
-    """Estimate each hourly temperature from `cutoff` on, as if its field had been down since then.
+def _hourly_levels(points: DataFrame, stations: DataFrame, cutoff: datetime) -> DataFrame:
+    """The mean sea-level temperature of all points around each full hour, and the `actual` one right on it."""
+    hour = clock.slot(clock.shifted("ts", clock.HOUR // 2), clock.HOUR).alias("hour")
+    hours = (
+        temperatures(points)
+        .groupBy("field", hour, (F.col("ts") < F.lit(cutoff)).alias("learning"))
+        .agg(F.avg("value").alias("mean"), F.max(F.when(clock.on_the_hour("ts"), F.col("value"))).alias("actual"))
+    )
+    level = F.col("mean") + STANDARD_LAPSE_PER_M * F.col("elevation")
+    return materialize(locate(hours, stations).withColumn("level", level).drop("position"), "hourly-levels")
 
-    Each neighbour proposes its own level plus the field's usual offset from it at that time of day,
-    and the median proposal wins, so one faulty neighbour does no harm. Without neighbours the
-    estimate is the field's own mean level, or else that of the whole network.
-    """
-    readings = sea_level_readings(points, stations)
-    learning = F.col("ts") < F.lit(cutoff)
-    pairs = with_neighbours(readings).withColumn("time_of_day", F.floor(clock.hour_of_day("ts") / HOURS_PER_OFFSET))
+
+def _proposals(hours: DataFrame) -> DataFrame:
+    """The median, over the nearest fields that report, of their level plus the usual offset from them."""
+    learning = F.col("learning")
+    pairs = with_neighbours(hours).withColumn("time_of_day", F.floor(F.pmod("hour", F.lit(24)) / HOURS_PER_OFFSET))
     pairing = ["field", "neighbour_id", "time_of_day"]
-    offset = median_of_few(F.col("sea_level") - F.col("neighbour_level"))
-    proposals = (
+    offset = median_of_few(F.col("level") - F.col("neighbour_level"))
+    return (
         pairs.where(~learning)
         .join(pairs.where(learning).groupBy(*pairing).agg(offset.alias("offset")), pairing, "left")
-        .groupBy("field", "ts")
+        .groupBy("field", "hour")
         .agg(median_of_few(F.col("neighbour_level") + F.zeroifnull("offset")).alias("proposed_level"))
     )
-    history = readings.where(learning)
-    level = F.coalesce(
-        "proposed_level", "own_level", history.agg(F.avg("sea_level")).scalar(), F.lit(STANDARD_SEA_LEVEL)
+
+
+def _stand_ins(lonely: DataFrame, hours: DataFrame) -> DataFrame:
+    """For each of the `lonely` hours, the level of a close field that does report in it, however far off that is.
+
+    Each cube of each size offers two of its reporters, so that one is left for either of them.
+    """
+
+    def in_cubes(rows: DataFrame) -> DataFrame:
+        sized = rows.withColumn("position", geo.position("x", "y")).withColumn("side", F.explode(F.lit(_SEARCH_SIDES_KM)))
+        return sized.withColumn("cube", geo.cube_of(F.col("position"), F.col("side")))
+
+    cube, reporter = ["hour", "side", "cube"], F.struct("field", "position", "level")
+    offers = in_cubes(among(hours, lonely, ["hour"])).groupBy(*cube).agg(F.array(F.min(reporter), F.max(reporter)).alias("two"))
+    candidates = (
+        look_up(in_cubes(lonely), offers, cube)
+        .withColumn("other", F.explode("two"))
+        .where(F.col("other.field") != F.col("field"))
+        .withColumn("distance", geo.chord_km(F.col("position"), F.col("other.position")))
+        .select("field", "hour", "distance", F.col("other.level").alias("stand_in_level"))
     )
+    return first_per(candidates, ["field", "hour"], ["distance", "stand_in_level"])
+
+
+def impute(points: DataFrame, stations: DataFrame, cutoff: datetime) -> DataFrame:
+    """Estimate each hourly temperature from `cutoff` on, as if its field had been down since then.
+
+    Each neighbour proposes its own level plus the field's usual offset from it at that time of day,
+    learned from all earlier points, and the median proposal wins, so one faulty neighbour does no harm.
+    If none of the nearest reports, a farther field stands in. If no other field reports at all, the
+    estimate is the field's own mean level, or else that of the whole network.
+    """
+    hours = _hourly_levels(points, stations, cutoff)
+    history = hours.where("learning")
+    wanted = hours.where(~F.col("learning") & F.col("actual").isNotNull())
+    wanted = materialize(wanted.join(_proposals(hours), ["field", "hour"], "left"), "proposals")
+    network_level = history.agg(F.avg("level")).scalar()
+    level = F.coalesce("proposed_level", "stand_in_level", "own_level", network_level, F.lit(STANDARD_SEA_LEVEL))
     return (
-        readings.where(~learning)
-        .join(proposals, ["field", "ts"], "left")
-        .join(history.groupBy("field").agg(F.avg("sea_level").alias("own_level")), "field", "left")
+        wanted.join(_stand_ins(wanted.where(F.col("proposed_level").isNull()), hours), ["field", "hour"], "left")
+        .join(history.groupBy("field").agg(F.avg("level").alias("own_level")), "field", "left")
         .select(
             "field",
-            "ts",
-            F.col("value").alias("actual"),
+            F.timestamp_micros(F.col("hour") * clock.HOUR).alias("ts"),
+            "actual",
             (level - STANDARD_LAPSE_PER_M * F.col("elevation")).alias("estimate"),
         )
     )

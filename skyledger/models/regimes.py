@@ -34,16 +34,16 @@ def daily_profiles(points: DataFrame) -> DataFrame:
     )
 
 
-def _distances(centres: list[Centre]) -> Column:
-    def distance_to(centre: Column) -> Column:
-        return F.aggregate(F.zip_with("profile", centre, lambda a, b: a - b), F.lit(0.0), lambda a, b: F.hypot(a, b))
-
-    return F.transform(number_table(centres, "ARRAY<ARRAY<DOUBLE>>"), distance_to)
+def _with_distances(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add the `distances` to all centres. Those are one constant, so every iteration runs the same generated code."""
+    squares = ([f"pow(profile[{hour}] - centres[{at}][{hour}], 2)" for hour in range(HOURS)] for at in range(len(centres)))
+    distances = F.array(*(F.sqrt(F.expr(" + ".join(terms))) for terms in squares)).cast("array<double>")
+    return profiles.withColumn("centres", number_table(centres, "ARRAY<ARRAY<DOUBLE>>")).withColumn("distances", distances)
 
 
 def _with_nearest(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
     distances = F.col("distances")
-    return profiles.withColumn("distances", _distances(centres)).withColumns(
+    return _with_distances(profiles, centres).withColumns(
         {"gap": F.array_min(distances), "nearest": F.array_position(distances, F.array_min(distances)).cast("int")}
     )
 
@@ -78,9 +78,10 @@ def cluster_profiles(profiles: DataFrame, count: int = 3) -> DataFrame:
             break
 
     order = number_table([cluster.nearest for cluster in clusters], "ARRAY<INT>")
-    return assigned.withColumn("cluster_no", F.array_position(order, F.col("nearest")).cast("int")).select(
+    numbered = assigned.withColumn("cluster_no", F.array_position(order, F.col("nearest")).cast("int"))
+    return _with_distances(numbered, means).select(
         "field",
         (F.array_max("profile") - F.array_min("profile")).alias("amplitude"),
         "cluster_no",
-        F.element_at(_distances(means), F.col("cluster_no")).alias("distance"),
+        F.element_at("distances", F.col("cluster_no")).alias("distance"),
     )

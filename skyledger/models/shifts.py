@@ -1,88 +1,149 @@
-"""Find lasting shifts of a temperature sensor against its neighbours, and the offsets that undo them."""
+"""Find lasting shifts of a series against its neighbours, and the offsets that undo them.
 
-from pyspark.sql import DataFrame, Window
+Every point counts, through its hour's median. An hour's `offset` is how far it lies from its
+neighbours, and its `anomaly` how much further than usual. Steps in the daily anomaly cut a series into
+segments, and the segment that agrees best with the neighbours is taken as right.
+"""
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
 from skyledger.functions.numbers import median_of_few
-from skyledger.models.neighbours import sea_level_readings, with_neighbours
-from skyledger.operators.rows import first_per, last_per
+from skyledger.models.neighbours import with_neighbours
+from skyledger.operators.rows import exact_median, first_per, last_per, union_all
 from skyledger.operators.snapshots import StationLists
-from skyledger.schemas import FAILED_SENSOR, FILE_ORDER, TEMPERATURE
+from skyledger.operators.spatial import locate
+from skyledger.parallel import together
+from skyledger.schemas import FAILED_SENSOR, FILE_ORDER, HUMIDITY, PRESSURE, SERIES_KEY, TEMPERATURE
 from skyledger.scratch import materialize
 
-FEWEST_HOURS_A_DAY = 12
+# The elements that an added offset can repair, and the smallest step in each that is a shift: °C, % and hPa.
+LEAST_SHIFTS = {TEMPERATURE: 3.0, HUMIDITY: 6.0, PRESSURE: 3.0}
 DAYS_COMPARED = 7
 
+_SEGMENT = [*SERIES_KEY, "segment"]
 
-def _hourly_offsets(points: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each field's median offset from its neighbours at each hour."""
-    offset = median_of_few(F.col("sea_level") - F.col("neighbour_level"))
-    pairs = with_neighbours(sea_level_readings(points, stations))
-    return pairs.groupBy("field", "ts").agg(offset.alias("offset")).withColumn("day", clock.utc_day("ts"))
 
+def _hourly_levels(points: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each series' `median` in each `hour`, and its `level`, from which the element's fitted trend in height is gone.
 
-def _daily_offsets(hours: DataFrame) -> DataFrame:
-    """The median offset of each day that is full enough to even out the daily cycle."""
-    days = hours.groupBy("field", "day").agg(median_of_few(F.col("offset")).alias("offset"), F.count("*").alias("n"))
-    return days.where(F.col("n") >= FEWEST_HOURS_A_DAY)
+    An hour without points borrows those of the next or the last, so that stations which log at different
+    hours can be compared. `is_own` marks the others.
+    """
+    medians = exact_median(points.withColumn("hour", clock.slot("ts", clock.HOUR)), [*SERIES_KEY, "hour"], "value")
+    lent = medians.withColumn("away", F.explode(F.lit([-1, 0, 1]))).withColumn("hour", F.col("hour") + F.col("away"))
+    by_distance = [F.max(F.when(F.col("away") == away, F.col("median"))) for away in (0, 1, -1)]
+    filled = lent.groupBy(*SERIES_KEY, "hour").agg(
+        F.coalesce(*by_distance).alias("median"), by_distance[0].isNotNull().alias("is_own")
+    )
+    hours = materialize(locate(filled, stations).drop("position"), "hourly-medians")
+    trends = hours.groupBy("measurement").agg(F.zeroifnull(F.regr_slope("median", "elevation"))).collect()
+    slope = _by_measurement(dict(trends))
+    return hours.withColumn("level", F.col("median") - slope * F.col("elevation"))
+
+
+def _by_measurement(values: Mapping[str, float]) -> Column:
+    cases = (F.when(F.col("measurement") == name, value) for name, value in values.items())
+    return F.coalesce(*cases, F.lit(None).cast("double"))
+
+
+def _hourly_offsets(levels: DataFrame, measurement: str) -> DataFrame:
+    """Each pair's usual difference is taken out of the anomaly, so that a neighbour's outage is no step."""
+    pair = Window.partitionBy("field", "neighbour_id")
+    difference = F.col("level") - F.col("neighbour_level")
+    offsets = (
+        with_neighbours(levels.where(F.col("measurement") == measurement))
+        .where("is_own")
+        .repartition("field")
+        .withColumn("anomaly", difference - F.percentile(difference, 0.5).over(pair))
+        .groupBy(*SERIES_KEY, "hour", "median")
+        .agg(median_of_few(difference).alias("offset"), median_of_few(F.col("anomaly")).alias("anomaly"))
+        .withColumn("day", clock.utc_day(F.timestamp_micros(F.col("hour") * clock.HOUR)))
+    )
+    return materialize(offsets, "hourly-offsets")
 
 
-def _with_segment(days: DataFrame, least_shift: float) -> DataFrame:
-    """Number the stretches between a field's shifts.
+def _segments(hours: DataFrame, least_shift: Column) -> DataFrame:
+    """The stretches between a series' shifts, each with its `level` of anomaly and its `offset`.
 
     A shift is a step between the days before and after that is the largest around, and that parts
-    the two days on either side, so that one odd day makes none.
+    the two days on either side, so that one odd day makes none. A day weighs as much as it has hours.
     """
-    in_order = Window.partitionBy("field").orderBy("day")
-    offset, step = F.col("offset"), F.col("step")
-    before = F.avg(offset).over(in_order.rowsBetween(-DAYS_COMPARED, -1))
-    after = F.avg(offset).over(in_order.rowsBetween(0, DAYS_COMPARED - 1))
-    two_before, one_before, one_after = (F.lead(offset, by).over(in_order) for by in (-2, -1, 1))
-    rise = F.least(offset, one_after) - F.greatest(two_before, one_before)
-    fall = F.least(two_before, one_before) - F.greatest(offset, one_after)
+    in_order = Window.partitionBy(*SERIES_KEY).orderBy("day")
+    anomaly, step = F.col("anomaly"), F.col("step")
+
+    def mean(first: int, last: int) -> Column:
+        days = in_order.rowsBetween(first, last)
+        return F.sum(anomaly * F.col("n_hours")).over(days) / F.sum("n_hours").over(days)
+
+    two_before, one_before, one_after = (F.lead(anomaly, by).over(in_order) for by in (-2, -1, 1))
+    rise = F.least(anomaly, one_after) - F.greatest(two_before, one_before)
+    fall = F.least(two_before, one_before) - F.greatest(anomaly, one_after)
     parted = two_before.isNotNull() & one_after.isNotNull() & (F.greatest(rise, fall) >= least_shift / 2)
     largest = F.max_by("day", step).over(in_order.rowsBetween(-2, 2)) == F.col("day")
     return (
-        days.withColumn("step", F.when(parted, F.abs(after - before)))
+        hours.groupBy(*SERIES_KEY, "day")
+        .agg(*(median_of_few(F.col(name)).alias(name) for name in ("offset", "anomaly")), F.count("*").alias("n_hours"))
+        .withColumn("step", F.when(parted, F.abs(mean(0, DAYS_COMPARED - 1) - mean(-DAYS_COMPARED, -1))))
         .withColumn("shifts", (step >= least_shift) & largest)
         .withColumn("segment", F.count_if("shifts").over(in_order))
-    )
-
-
-def _level_changes(days: DataFrame) -> DataFrame:
-    """Each segment but a field's first, with its level and the two days between which it began."""
-    in_order = Window.partitionBy("field").orderBy("segment")
-    return (
-        days.groupBy("field", "segment")
+        .groupBy(*_SEGMENT)
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.count("*").alias("n_days"),
-            F.median("offset").alias("level"),
+            F.percentile("anomaly", 0.5, F.col("n_hours")).alias("level"),
+            F.percentile("offset", 0.5, F.col("n_hours")).alias("offset"),
         )
-        .withColumns(
-            {
-                "day_before": F.lag("last_day").over(in_order),
-                "level_before": F.lag("level").over(in_order),
-                "correction": F.first("level").over(in_order) - F.col("level"),
-            }
-        )
-        .where(F.col("segment") > 0)
     )
 
 
-def _with_onset(changes: DataFrame, hours: DataFrame) -> DataFrame:
-    """Add `shift_start`: the hour that best parts those near the old level from those near the new one."""
-    offset = F.col("offset")
-    vote = F.signum(F.abs(offset - F.col("level_before")) - F.abs(offset - F.col("level")))
-    from_here_on = Window.partitionBy("field", "segment").orderBy(F.desc("ts"))
+def _level_changes(segments: DataFrame, least_shift: Column) -> DataFrame:
+    """Each change of level, with the `days` on which it may have happened and the `correction` that holds after it.
+
+    Whole days cannot show a step on a series' first or last day. So a series that begins or ends off its
+    baseline also gets a change from or back to that, which its points must bear out.
+    """
+    series = Window.partitionBy(*SERIES_KEY)
+    in_order, baseline, level = series.orderBy("segment"), F.col("baseline"), F.col("level")
+    segments = segments.withColumn("baseline", F.min_by(level, F.struct(F.abs("offset"), "segment")).over(series))
+    segments = segments.withColumns(
+        {
+            "level_before": F.coalesce(F.lag(level).over(in_order), baseline),
+            "days": F.array_compact(F.array(F.lag("last_day").over(in_order), "first_day")),
+            "is_last": F.lead("segment").over(in_order).isNull(),
+        }
+    )
+    is_off = F.abs(baseline - level) >= least_shift / 2
+    returns = segments.where(F.col("is_last") & is_off).withColumns(
+        {
+            "segment": F.col("segment") + 1,
+            "level_before": level,
+            "level": baseline,
+            "days": F.array(F.date_sub("last_day", 1), "last_day"),
+            "n_days": F.lit(0),
+        }
+    )
+    changes = segments.where((F.col("segment") > 0) | is_off).unionByName(returns)
+    return changes.withColumn("correction", F.when(is_off, baseline - level).otherwise(0.0))
+
+
+def _with_onset(changes: DataFrame, hours: DataFrame, points: DataFrame) -> DataFrame:
+    """Add `shift_start`: the point that best parts those near the old level from those near the new one."""
+    anomaly = F.col("anomaly") + F.col("value") - F.col("median")
+    vote = F.signum(F.abs(anomaly - F.col("level_before")) - F.abs(anomaly - F.col("level")))
     candidates = (
-        changes.withColumn("day", F.explode(F.array("day_before", "first_day")))
-        .join(hours, ["field", "day"])
-        .withColumn("votes", F.sum(vote).over(from_here_on))
+        changes.withColumn("day", F.explode("days"))
+        .join(hours.drop("offset"), [*SERIES_KEY, "day"])
+        .join(points.withColumn("hour", clock.slot("ts", clock.HOUR)), [*SERIES_KEY, "hour"])
+        .withColumn("votes", F.sum(vote).over(Window.partitionBy(*_SEGMENT).orderBy(F.desc("ts"))))
+        .where((F.col("n_days") > 0) | (F.col("votes") > 0))
     )
-    return last_per(candidates, ["field", "segment"], ["votes", "ts"]).withColumnRenamed("ts", "shift_start")
+    return last_per(candidates, _SEGMENT, ["votes", "ts"]).withColumnRenamed("ts", "shift_start")
 
 
 def _site_changes(snapshots: StationLists) -> DataFrame:
@@ -99,40 +160,44 @@ def _site_changes(snapshots: StationLists) -> DataFrame:
     )
 
 
-def find_shifts(points: DataFrame, stations: DataFrame, snapshots: StationLists, least_shift: float = 3.0) -> DataFrame:
-    """One row per shift: when it began, when the next did, its size and the `correction` to add.
+def find_shifts(
+    points: DataFrame, stations: DataFrame, snapshots: StationLists, least_shifts: Mapping[str, float] = LEAST_SHIFTS
+) -> DataFrame:
+    """One row per shift of a series: when it began, when the next did, its size and the `correction` to add.
 
-    Corrections lead back to the level before the field's first shift. `cause` is `site_change` if
-    the snapshots show a move or a handover at the time, and `sensor` otherwise.
+    A sensor that is wrong from the start has a shift at its first point, and a repair is a shift whose
+    correction is 0. `cause` is `site_change` if the snapshots show a move or a handover at the time,
+    and `sensor` otherwise.
     """
-    hours = materialize(_hourly_offsets(points, stations), "hourly-offsets")
-    changes = _level_changes(_with_segment(_daily_offsets(hours), least_shift))
+    usable = F.col("measurement").isin(*least_shifts) & (F.col("value") != FAILED_SENSOR)
+    points, least_shift = points.where(usable).select(*SERIES_KEY, "ts", "value"), _by_measurement(least_shifts)
+    levels = _hourly_levels(points, stations)
+    hours = union_all(*together(points.sparkSession, *(partial(_hourly_offsets, levels, name) for name in least_shifts)))
+    changes = materialize(_level_changes(_segments(hours, least_shift), least_shift), "level-changes")
     return (
-        _with_onset(changes, hours)
+        _with_onset(changes, hours, points)
         .withColumns(
             {
-                "shift_end": F.lead("shift_start").over(Window.partitionBy("field").orderBy("segment")),
+                "shift_end": F.lead("shift_start").over(Window.partitionBy(*SERIES_KEY).orderBy("segment")),
                 "shift": F.col("level") - F.col("level_before"),
                 "period": clock.period_of(clock.utc_day("shift_start")),
             }
         )
         .join(_site_changes(snapshots).withColumn("cause", F.lit("site_change")), ["field", "period"], "left")
         .fillna("sensor", ["cause"])
-        .select("field", "shift_start", "shift_end", "n_days", "shift", "correction", "cause")
+        .select(*SERIES_KEY, "shift_start", "shift_end", "n_days", "shift", "correction", "cause")
     )
 
 
 def apply_corrections(points: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Points with the corrections from `find_shifts` added to their temperatures."""
+    """Points with the corrections from `find_shifts` added to their values."""
+    shifts = materialize(shifts.select(F.struct("*").alias("shift")), "shifts")
     applies = (
-        (F.col("field") == F.col("shifted_field"))
-        & (F.col("measurement") == TEMPERATURE)
+        (F.col("field") == F.col("shift.field"))
+        & (F.col("measurement") == F.col("shift.measurement"))
         & (F.col("value") != FAILED_SENSOR)
-        & (F.col("ts") >= F.col("shift_start"))
-        & (F.col("shift_end").isNull() | (F.col("ts") < F.col("shift_end")))
-    )
-    return (
-        points.join(shifts.withColumnRenamed("field", "shifted_field"), applies, "left")
-        .withColumn("value", F.col("value") + F.coalesce("correction", F.lit(0.0)))
-        .select(*points.columns)
+        & (F.col("ts") >= F.col("shift.shift_start"))
+        & (F.col("shift.shift_end").isNull() | (F.col("ts") < F.col("shift.shift_end")))
     )
+    corrected = F.col("value") + F.zeroifnull("shift.correction")
+    return points.join(shifts, applies, "left").withColumn("value", corrected).select(*points.columns)

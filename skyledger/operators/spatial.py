@@ -28,13 +28,20 @@ def _with_cubes(rows: DataFrame, low: Column, high: Column, reach: Column | floa
     return rows.withColumn("cube", geo.cube_id(*map(F.col, AXES))).drop(*AXES)
 
 
-def _cell_side(radius_km: float) -> float:
+def cell_side(radius_km: float) -> float:
+    """The side of a cube in which any two positions lie within `radius_km`."""
     return (geo.chord_of(radius_km) - _METRE_KM) / math.sqrt(3)
 
 
 def cell_of(position: Column, radius_km: float) -> Column:
     """The cell of a position, in a grid so fine that any two in a cell lie within `radius_km`."""
-    return geo.cube_of(position, _cell_side(radius_km))
+    return geo.cube_of(position, cell_side(radius_km))
+
+
+def bounding_box(position: Column) -> list[Column]:
+    """The corners `low` and `high` of the box around a group's positions."""
+    corners = (("low", F.min), ("high", F.max))
+    return [F.struct(*(extreme(position[axis]).alias(axis) for axis in AXES)).alias(name) for name, extreme in corners]
 
 
 def may_reach(low: Column, high: Column, radius_km: float) -> Column:
@@ -50,15 +57,11 @@ def adjacent_cells(rows: DataFrame, radius_km: float) -> DataFrame:
     A cell has a few dozen at most, however many rows it holds. `other_low` and `other_high` bound the
     positions in the other cell.
     """
-    position = F.col("position")
-    boxes = rows.groupBy("cell").agg(
-        F.struct(*(F.min(position[axis]).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(position[axis]).alias(axis) for axis in AXES)).alias("high"),
-    )
+    boxes = rows.groupBy("cell").agg(*bounding_box(F.col("position")))
     others = boxes.toDF("other_cell", "other_low", "other_high")
     low, high = F.col("low"), F.col("high")
     return (
-        _with_cubes(boxes, low, high, geo.chord_of(radius_km) + _METRE_KM, _cell_side(radius_km))
+        _with_cubes(boxes, low, high, geo.chord_of(radius_km) + _METRE_KM, cell_side(radius_km))
         .join(others, F.col("cube") == F.col("other_cell"))
         .where(may_reach(low, high, radius_km))
         .select("cell", *others.columns)
@@ -125,6 +128,23 @@ def nearest_neighbours(stations: DataFrame, count: int, key: str = "station_id")
     )
 
 
+def pairs_within(fields: DataFrame, metres: int) -> DataFrame:
+    """Each two located fields at most `metres` apart, once: `field_a`, the later `field_b`, and `distance_m`.
+
+    Cubes of half that reach keep the candidates to a few times the pairs found.
+    """
+    reach = metres * _METRE_KM + _METRE_KM
+    here, there = F.col("position"), F.col("there")
+    others = fields.select(F.col("field").alias("field_b"), here.alias("there"), geo.cube_of(here, reach / 2).alias("cube"))
+    return (
+        _with_cubes(fields.select(F.col("field").alias("field_a"), here), here, here, reach, reach / 2)
+        .join(others, "cube")
+        .withColumn("distance_m", F.floor(geo.great_circle_km(here, there) * 1000 + 0.5))
+        .where((F.col("field_a") < F.col("field_b")) & (F.col("distance_m") <= metres))
+        .select("field_a", "field_b", "distance_m")
+    )
+
+
 def grid_nodes_near(sites: DataFrame, radius_km: float, nodes_per_degree: int) -> DataFrame:
     """One row per site and map grid node within `radius_km`: `grid_x`, `grid_y` and `distance_km`."""
     position = geo.position("x", "y")
