@@ -92,3 +92,15 @@ def uncatalogued_senders(
         )
         .join(listed, "wsi", "left")
     )
+
+
+def field_status(stations: DataFrame, points: DataFrame) -> DataFrame:
+    """For each stored field and each gh_id of the catalog: its stations, series, points and newest time."""
+    stored = (
+        points.groupBy("field", "measurement")
+        .agg(F.count("*").alias("n_points"), F.max("ts").alias("last_ts"))
+        .groupBy("field")
+        .agg(F.count("*").alias("n_series"), F.sum("n_points").alias("n_points"), F.max("last_ts").alias("last_ts"))
+    )
+    catalogued = stations.groupBy(F.col("gh_id").alias("field")).agg(F.count("*").alias("n_stations"))
+    return catalogued.join(stored, "field", "full").fillna(0, ["n_stations", "n_series", "n_points"])

@@ -9,13 +9,14 @@ from skyledger.functions import clock, geo
 from skyledger.functions.numbers import single_bit, six_decimals
 from skyledger.operators import spatial
 from skyledger.operators.components import connected_components
-from skyledger.operators.rows import last_per, look_up
+from skyledger.operators.rows import last_per, look_up, with_costly_column
 from skyledger.operators.series import sliding_totals
 from skyledger.schemas import DAILY_RAIN, TEN_MINUTE_RAIN
 from skyledger.scratch import materialize
 
 WET_DAY_MM = 1.0
 NEAREST_WEIGHTED_KM = 0.1
+DAYS_PER_SPAN = 64
 
 
 def _measured(points: DataFrame, element: str) -> DataFrame:
@@ -124,3 +125,35 @@ def wet_areas(points: DataFrame, stations: DataFrame, wet_mm: float = 10.0, radi
         F.min("field").alias("area"), F.count("*").alias("n_fields"), F.max("rain_mm").alias("area_max_mm")
     )
     return look_up(members, areas, ["utc_day", "component"]).drop("component")
+
+
+def gauge_correlations(points: DataFrame, stations: DataFrame, metres: int = 50_000, fewest_days: int = 30) -> DataFrame:
+    """Pearson's correlation of the daily rainfall of each two nearby gauges, over the days that both have.
+
+    It is null if either gauge's rainfall never varies. Rainfall travels in arrays of `DAYS_PER_SPAN` days,
+    so a pair costs one shuffled row per span rather than per day.
+    """
+    day = F.unix_date("utc_day")
+    days = F.collect_list(F.struct(F.pmod(day, F.lit(DAYS_PER_SPAN)), "rain_mm"))
+    spans = daily_rain(points).groupBy("field", F.floor(day / DAYS_PER_SPAN).alias("span")).agg(days.alias("days"))
+    spans = with_costly_column(spans, "by_day", F.map_from_entries("days"))
+    in_order = F.transform(F.sequence(F.lit(0), F.lit(DAYS_PER_SPAN - 1)), lambda at: F.col("by_day")[at])
+    spans = materialize(spans.select("field", "span", in_order.alias("rain")), "rain-spans")
+    pairs = spatial.pairs_within(spatial.locate(spans.select("field").distinct(), stations), metres)
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return (
+        pairs.repartition("field_a")
+        .join(spans.toDF("field_a", "span", "a"), "field_a")
+        .join(spans.toDF("field_b", "span", "b"), ["field_b", "span"])
+        .select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))
+        .dropna()
+        .groupBy(*pairs.columns)
+        .agg(
+            F.count("*").alias("n_days"),
+            F.sum("a").alias("total_a_mm"),
+            F.sum("b").alias("total_b_mm"),
+            F.when(both_vary, correlation).alias("correlation"),
+        )
+        .where(F.col("n_days") >= fewest_days)
+    )

@@ -8,30 +8,34 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.errors import CatalogIntegrityError
+from skyledger.functions import clock
 from skyledger.operators.listings import pending_files
 from skyledger.operators.rows import union_all
-from skyledger.plans import catalog, documents, hourly, installation, monthly, rollups
+from skyledger.plans import catalog, documents, hourly, installation, landing, lines, monthly, renumbering, rollups
 from skyledger.queries import all_queries
 from skyledger.schemas import KIND_FOLDERS
+from skyledger.scratch import default_shared_root
 from skyledger.session import build_session
 from skyledger.sinks.database import CatalogDatabase
 from skyledger.sinks.line_protocol import export_lines
 from skyledger.sinks.warehouse import Warehouse
-from skyledger.sources.landing import read_landing, stream_landing
-from skyledger.sources.line_protocol import read_lines
+from skyledger.sources.installed import InstalledTables
+from skyledger.sources.landing import fetch_folders, read_landing
 from skyledger.sources.tables import DOWNLOAD_TABLES, Tables
-from skyledger.streaming import conditions, ingest, rain, silence
+from skyledger.streaming import conditions, dew_point, ingest, rain, silence
 
 # The exit status of a job whose input is not published yet: try again later (EX_TEMPFAIL).
 NOT_READY = 75
+_POLL_SECONDS = 10
 
-_LIVE_TABLES = {
-    "latest-readings": (conditions.start_latest_readings, "feed_files"),
-    "hourly-statistics": (conditions.start_hourly_statistics, "feed_files"),
-    "silence-alerts": (silence.start_silence_alerts, "feed_files"),
-    "rain-events": (rain.start_rain_events, "stored_points"),
+_LIVE_TABLES_OF_THE_FEED = {
+    "latest-readings": conditions.start_latest_readings,
+    "hourly-statistics": conditions.start_hourly_statistics,
+    "silence-alerts": silence.start_silence_alerts,
+    "dew-points": dew_point.start_dew_points,
 }
 
 _OPTIONS = {
@@ -43,6 +47,8 @@ _OPTIONS = {
     "--every": {"help": "keep running at this interval, such as '1 hour', instead of stopping when caught up"},
     "--published-stations": {"action": "store_true", "help": "look stations up in the published database"},
     "--kind": {"choices": list(KIND_FOLDERS), "default": "10m"},
+    "--period": {"help": "load only the files of this month, yyyyMM"},
+    "--control-escapes": {"action": "store_true", "help": r"read \t, \n and \r in names as control characters"},
     "--element": {"help": "load this element only"},
     "--strict": {"action": "store_true", "help": "fail before writing if anything is quarantined"},
     "--accept-integers": {"action": "store_true", "help": "also load values written without a fraction"},
@@ -80,17 +86,27 @@ class Run:
             raise CatalogIntegrityError("the catalog has no stations; run build-catalog first")
         return stations
 
+    @property
+    def tables(self) -> InstalledTables:
+        """What the job reads."""
+        return InstalledTables(self.spark, self.args.inputs, self.warehouse, self.args.landing)
+
     def read(self, table: str) -> DataFrame:
-        """An input table, or the landing folder that stands in for it."""
-        if self.args.landing and table in DOWNLOAD_TABLES:
-            return read_landing(self.spark, f"{self.args.landing}/{table}")
-        return Tables(self.spark, self.args.inputs).read(table)
+        """One of those tables."""
+        return self.tables.read(table)
 
     def stream(self, table: str) -> DataFrame:
-        """Like `read`, as a stream."""
-        if self.args.landing and table in DOWNLOAD_TABLES:
-            return stream_landing(self.spark, f"{self.args.landing}/{table}")
-        return Tables(self.spark, self.args.inputs).stream(table)
+        """An input table as a stream. A landing folder is packed first, and then at the stream's interval."""
+        if not (self.args.landing and table in DOWNLOAD_TABLES):
+            return self.tables.stream(table)
+        return ingest.stream_landing(self.warehouse, f"{self.args.landing}/{table}", table, self.args.every)
+
+    def wait_for(self, stream: StreamingQuery) -> None:
+        """Wait until a stream ends, and fail if the packing that feeds it does."""
+        feeders = [other for other in self.spark.streams.active if other.id != stream.id]
+        while not stream.awaitTermination(_POLL_SECONDS):
+            for error in filter(None, (feeder.exception() for feeder in feeders)):
+                raise error
 
 
 Job = Callable[[Run], int | None]
@@ -119,25 +135,38 @@ def _take_over(run: Run) -> None:
 
 @_command("ingest", "--every", "--accept-late", "--journal")
 def _ingest(run: Run) -> None:
-    """Stream the hourly feed into the store, refreshing the catalog once a month."""
-    ingest.start_hourly_ingest(
+    """Stream the hourly feed into the store, refreshing the catalog once a month if its snapshot is out."""
+    stream = ingest.start_hourly_ingest(
         run.warehouse,
         run.stream("feed_files"),
         run.stations,
         read_metadata=partial(run.read, "metadata_files"),
+        read_listings=partial(run.read, "folder_listings"),
         accept_late=run.args.accept_late,
         every=run.args.every,
-    ).awaitTermination()
+    )
+    run.wait_for(stream)
 
 
 @_command("ingest-hour", "--as-of", "--journal", "--published-stations")
 def _ingest_hour(run: Run) -> int | None:
-    """Run or repeat the load of one fetch, by default the latest."""
-    feed = run.read("feed_files")
-    as_of = run.args.as_of or hourly.latest_fetch(feed)
+    """Run or repeat the load of one fetch, by default the latest, with the catalog refresh if that is due."""
+    as_of = run.args.as_of and clock.as_utc(run.args.as_of)
+    if run.args.landing:
+        folder = f"{run.args.landing}/feed_files"
+        as_of = as_of or max(fetch_folders(run.spark, folder), default=None)
+        feed = read_landing(run.spark, folder, as_of)
+    else:
+        feed = run.read("feed_files")
+        as_of = as_of or hourly.latest_fetch(feed)
     if not as_of:
         return NOT_READY
-    hourly.run_hourly_load(run.warehouse, feed, run.read("folder_listings"), run.stations(), as_of)
+    listings = run.read("folder_listings")
+    if not run.args.published_stations:
+        fetch = feed.where(feed.fetched_at == as_of)
+        hourly.refresh_when_due(run.warehouse, fetch, partial(run.read, "metadata_files"), listings)
+    days = hourly.run_hourly_load(run.warehouse, feed, listings, run.stations(), as_of)
+    rollups.follow_changes(run.warehouse, days)
     return None
 
 
@@ -145,7 +174,7 @@ def _ingest_hour(run: Run) -> int | None:
 def _ingest_archive(run: Run) -> None:
     """Stream checked monthly files into the store as they land."""
     archive = run.stream("archive_files")
-    ingest.start_archive_ingest(run.warehouse, archive, run.stations, every=run.args.every).awaitTermination()
+    run.wait_for(ingest.start_archive_ingest(run.warehouse, archive, run.stations, every=run.args.every))
 
 
 @_command("restate", "--as-of", "--strict", "--journal", "--published-stations")
@@ -153,54 +182,83 @@ def _restate(run: Run) -> int | None:
     """Replace last month's provisional points with checked ones, and add its daily rainfall."""
     archive, listings = run.read("archive_files"), run.read("folder_listings")
     done = monthly.restate_month(run.warehouse, archive, listings, run.stations(), run.as_of, strict=run.args.strict)
+    rollups.follow_changes(run.warehouse, done.days)
     return NOT_READY if done.unready else None
 
 
 @_command("fold-journal", journal={})
 def _fold_journal(run: Run) -> None:
-    """Write a journal into the store, once nothing writes or reads through it any more."""
-    run.warehouse.points.fold()
+    """Write a journal's finished entries into the store. Readers may go on meanwhile."""
+    rollups.follow_changes(Warehouse(run.spark, run.args.warehouse), periods=run.warehouse.points.fold())
 
 
-@_command("backfill", "--kind", "--element", "--accept-integers", "--strict", "--published-stations")
+@_command("backfill", "--kind", "--period", "--element", "--accept-integers", "--strict", "--published-stations")
 def _backfill(run: Run) -> None:
-    """Upsert the checked readings of all monthly files of one kind."""
-    monthly.backfill(
+    """Upsert the checked readings of all monthly files of one kind, or of one month of them."""
+    days = monthly.backfill(
         run.warehouse,
         run.read("archive_files"),
         run.stations(),
         run.args.kind,
         run.args.element,
+        period=run.args.period,
         accept_integers=run.args.accept_integers,
         strict=run.args.strict,
     )
+    rollups.follow_changes(run.warehouse, days)
 
 
 @_command("backfill-from-snapshots", "--strict")
 def _backfill_from_snapshots(run: Run) -> None:
     """Upsert past months without a catalog, naming stations by each month's snapshot."""
     archive, metadata = run.read("archive_files"), run.read("metadata_files")
-    monthly.backfill_from_snapshots(run.warehouse, archive, metadata, strict=run.args.strict)
+    days = monthly.backfill_from_snapshots(run.warehouse, archive, metadata, strict=run.args.strict)
+    rollups.follow_changes(run.warehouse, days)
+
+
+@_command("load-month", "--strict", period={"help": "yyyyMM"}, document={"help": "that month's JSON station document"})
+def _load_month(run: Run) -> None:
+    """Upsert one month without a catalog, naming stations by its saved station document."""
+    args, archive = run.args, run.read("archive_files")
+    days = monthly.load_month_from_document(run.warehouse, archive, args.period, args.document, strict=args.strict)
+    rollups.follow_changes(run.warehouse, days)
+
+
+@_command("renumber-fields")
+def _renumber_fields(run: Run) -> None:
+    """Move the store and the catalog to the gh_ids of the latest snapshot."""
+    rollups.follow_changes(run.warehouse, periods=renumbering.renumber_fields(run.warehouse, run.read("metadata_files")))
+
+
+@_command("pack-landing", folder={"help": "one subfolder per fetch"}, table={"choices": DOWNLOAD_TABLES})
+def _pack_landing(run: Run) -> None:
+    """Pack the new files of a landing folder into the warehouse's table downloads/TABLE.parquet."""
+    landing.pack_landing(run.warehouse, run.args.folder, run.args.table)
 
 
 @_command("delete-month", year={"type": int}, month={"type": int})
 def _delete_month(run: Run) -> None:
     """Delete every point of one calendar month."""
     run.warehouse.points.delete_month(run.args.year, run.args.month)
+    rollups.follow_changes(run.warehouse, periods=[clock.period_name(run.args.year, run.args.month)])
 
 
 @_command("roll-up")
 def _roll_up(run: Run) -> None:
-    """Write the hourly and daily summaries of the store."""
+    """Write the hourly and daily summaries of the store. Later loads keep the daily one up to date."""
     rollups.write_hourly_rollup(run.warehouse, run.warehouse.points.read())
     rollups.write_daily_rollup(run.warehouse)
 
 
-@_command("keep-live", "--every", table={"choices": list(_LIVE_TABLES)})
+@_command("keep-live", "--every", table={"choices": [*_LIVE_TABLES_OF_THE_FEED, "rain-events"]})
 def _keep_live(run: Run) -> None:
     """Keep one of the live tables up to date."""
-    start, source = _LIVE_TABLES[run.args.table]
-    start(run.warehouse, run.stream(source), run.args.every).awaitTermination()
+    if start := _LIVE_TABLES_OF_THE_FEED.get(run.args.table):
+        run.wait_for(start(run.warehouse, run.stream("feed_files"), run.args.every))
+    elif run.tables.keeps("points"):
+        run.wait_for(rain.follow_store(run.warehouse, run.args.every))
+    else:
+        run.wait_for(rain.start_rain_events(run.warehouse, run.stream("stored_points"), run.args.every))
 
 
 @_command("export-lines")
@@ -209,10 +267,12 @@ def _export_lines(run: Run) -> None:
     export_lines(run.warehouse.points.read(), run.warehouse.path("lines"))
 
 
-@_command("import-lines", path={"help": "file or folder of line-protocol text"})
+@_command("import-lines", "--strict", "--control-escapes", path={"help": "file or folder of line-protocol text"})
 def _import_lines(run: Run) -> None:
-    """Upsert points from line-protocol text."""
-    run.warehouse.points.upsert(read_lines(run.spark, run.args.path))
+    """Upsert points from line-protocol text, and list in rejected_lines what the store cannot hold."""
+    args = run.args
+    days = lines.import_lines(run.warehouse, args.path, control_escapes=args.control_escapes, strict=args.strict)
+    rollups.follow_changes(run.warehouse, days)
 
 
 @_command("build-catalog")
@@ -253,6 +313,20 @@ def _publish_catalog(run: Run) -> None:
     CatalogDatabase.from_settings(run.spark).publish(run.warehouse.catalog.read())
 
 
+@_command("refresh-database", "--as-of")
+def _refresh_database(run: Run) -> int | None:
+    """Insert last month's new measurements, stations and links into the published catalog."""
+    database, metadata = CatalogDatabase.from_settings(run.spark), run.read("metadata_files")
+    done = catalog.refresh_database(run.warehouse, database, metadata, run.read("folder_listings"), run.as_of)
+    return None if done else NOT_READY
+
+
+@_command("status")
+def _status(run: Run) -> None:
+    """Write results/status: the stations, series, points and newest time of each field."""
+    run.warehouse.save("results/status", installation.status(run.warehouse))
+
+
 @_command("list-pending")
 def _list_pending(run: Run) -> None:
     """Write the table pending_downloads: the listed files that are still to be fetched."""
@@ -260,10 +334,10 @@ def _list_pending(run: Run) -> None:
     run.warehouse.save("pending_downloads", pending_files(run.read("folder_listings"), downloads))
 
 
-@_command("query", query={"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"})
+@_command("query", "--journal", query={"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"})
 def _query(run: Run) -> None:
-    """Run a query over the input tables and write its result to results/NAME."""
-    result = all_queries()[run.args.query](run.spark, run.args.inputs)
+    """Run a query over the warehouse's store and catalog, and the input tables, into results/NAME."""
+    result = all_queries()[run.args.query](run.spark, run.tables)
     run.warehouse.save(f"results/{run.args.query}", result)
 
 
@@ -286,4 +360,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    return args.job(Run(spark or build_session(), args)) or 0
+    run = Run(spark or build_session(), args)
+    with default_shared_root(run.spark, run.warehouse.path("scratch")):
+        return args.job(run) or 0

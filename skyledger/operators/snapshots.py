@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.cells import STRING_MARK, cell_at, cell_identity, cell_number, cell_text, name_cells
-from skyledger.functions.names import CAPABILITY_PART, STATION_PART, snapshot_file_parts, stamped
+from skyledger.functions.names import CAPABILITY_PART, STATION_PART, snapshot_file_parts, stamped, starts_like
 from skyledger.functions.text import clean_wsi
 from skyledger.operators.readings import rejects
 from skyledger.operators.rows import among, first_per, not_among, spread, union_all
@@ -97,6 +97,12 @@ class StationLists:
         parts = Counter(month.period for month in readable.select("period", "part").distinct().collect())
         return cls(rows, tuple(sorted(month for month, count in parts.items() if count == 2)))
 
+    @classmethod
+    def read_lists_only(cls, files: DataFrame) -> Self:
+        """Parse the station files alone, for uses of `station_rows` only. No month counts as complete."""
+        named = spread(files.where(starts_like(STATION_PART)), "file_id").withColumns(snapshot_file_parts("file_name"))
+        return cls(materialize(_parse(named.where(F.col("part").isNotNull())), "snapshots"), ())
+
     def period_number(self, period: Column) -> Column:
         """The place of a month among the complete ones, from 1."""
         return F.array_position(self._period_list, period)

@@ -1,8 +1,10 @@
-"""Set up a warehouse, from nothing or from an existing store and catalog."""
+"""Set up a warehouse, from nothing or from an existing store and catalog, and see how it stands."""
 
 from pyspark.sql import DataFrame
 
+from skyledger.analytics.catalog_audit import field_status
 from skyledger.operators.catalog import Catalog, check_integrity
+from skyledger.parallel import together
 from skyledger.plans.catalog import build_catalog
 from skyledger.plans.hourly import load_feed
 from skyledger.plans.monthly import load_archive
@@ -23,5 +25,9 @@ def take_over(warehouse: Warehouse, points: DataFrame, catalog: Catalog) -> None
     """Start from the points and the catalog of an earlier installation."""
     catalog = catalog.without_repeated_links()
     check_integrity(catalog, references=False)
-    warehouse.catalog.replace(catalog)
-    warehouse.points.initialize(points)
+    together(warehouse.spark, lambda: warehouse.catalog.replace(catalog), lambda: warehouse.points.initialize(points))
+
+
+def status(warehouse: Warehouse) -> DataFrame:
+    """What the warehouse's store and catalog hold of each field. Nothing else is read."""
+    return field_status(warehouse.catalog.read().stations, warehouse.points.read())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.errors import RejectedInputError
 from skyledger.operators.points import LINEAGE, to_points
-from skyledger.operators.readings import is_reading, parse_rows, rejects
+from skyledger.operators.readings import enrich_with_station, is_reading, parse_rows, rejects
 from skyledger.scratch import cached
 from skyledger.sinks.warehouse import Warehouse
 
@@ -21,17 +21,21 @@ def load_files(
     files: DataFrame,
     admit: Column,
     *,
+    stations: DataFrame | None = None,
     replace_period: str | None = None,
     strict: bool = False,
 ) -> list[date]:
     """Write the readings that pass `admit` as points, and return the days that were touched.
 
-    `files` must be named and carry their station's `field`; each is parsed once. Rejects are
-    quarantined under the name `load`, and with `strict` any reject stops the load before it writes
-    a point. With `replace_period` the points replace that month instead of joining it.
+    `files` must be named, and each is parsed once. They carry their station's `field`, unless `stations`
+    is given to look it up for the admitted readings, which moves less data if those are few.
+    Rejects are quarantined under the name `load`, and with `strict` any reject stops the load before it
+    writes a point. With `replace_period` the points replace that month instead of joining it.
     """
     rejected = F.col("reason").isNotNull()
     parsed = parse_rows(files).where(rejected | (is_reading() & admit))
+    if stations:
+        parsed = enrich_with_station(parsed, stations)
     lineage = [name for name in LINEAGE if name in parsed.columns]
     rejected_name = F.when(rejected, F.col("file_name")).alias("file_name")
     with cached(parsed.select("element", "field", "ts", "value", *lineage, rejected_name, "reason")) as rows:

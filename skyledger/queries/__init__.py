@@ -10,8 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.queries import catalog, downloads, learning, loads, metadata, reports, streams
+from skyledger.sources.tables import Inputs
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Inputs], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:

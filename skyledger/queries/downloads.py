@@ -8,39 +8,39 @@ from skyledger.operators import listings, readings
 from skyledger.operators.rows import union_all
 from skyledger.schemas import ARCHIVE, FEED, FILE_ORDER
 from skyledger.sinks.warehouse import Warehouse
-from skyledger.sources.tables import DOWNLOAD_TABLES, Tables
+from skyledger.sources.tables import DOWNLOAD_TABLES, Inputs, tables_of
 
 
-def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_manifest(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Turn all folder index pages into a manifest of published files, with when each was listed."""
-    return listings.manifest(Tables(spark, data_dir).read("folder_listings"))
+    return listings.manifest(tables_of(spark, data_dir).read("folder_listings"))
 
 
-def folder_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_readiness(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Tell for each look at a monthly folder whether last month's files had been published."""
-    return listings.readiness(Tables(spark, data_dir).read("folder_listings"))
+    return listings.readiness(tables_of(spark, data_dir).read("folder_listings"))
 
 
-def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_downloads(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Write the list of published files that are still to be fetched. Nothing is fetched."""
-    tables = Tables(spark, data_dir)
+    tables = tables_of(spark, data_dir)
     downloads = union_all(*map(tables.read, DOWNLOAD_TABLES))
     pending = listings.pending_files(tables.read("folder_listings"), downloads)
     return Warehouse.scratch(spark).save("pending_downloads", pending)
 
 
-def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_observations(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Unpack the monthly files into one typed table of readings, before any filtering."""
-    files = readings.select_files(Tables(spark, data_dir).read("archive_files"), ARCHIVE)
+    files = readings.select_files(tables_of(spark, data_dir).read("archive_files"), ARCHIVE)
     period = F.col("stamp").alias("period")
     return readings.read_readings(files).select(
         *FILE_ORDER, "kind", "wsi", period, "element", "ts", "value", "value_is_float", "quality"
     )
 
 
-def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_inputs(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Quarantine every data file and row that cannot be read, with the reason."""
-    tables = Tables(spark, data_dir)
+    tables = tables_of(spark, data_dir)
     files = union_all(
         readings.select_files(tables.read("archive_files"), ARCHIVE),
         readings.select_files(tables.read("feed_files"), FEED),
@@ -48,51 +48,51 @@ def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).quarantine("audit", readings.rejects(readings.parse_rows(files)))
 
 
-def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_funnel(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Account for every row of each monthly ten-minute file: loaded, or dropped and why."""
-    tables = Tables(spark, data_dir)
+    tables = tables_of(spark, data_dir)
     return archive_audit.funnel(tables.read("archive_files"), tables.read("weather_stations"))
 
 
-def quality_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_code_profile(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Profile value types and quality codes, to show how much the admission rules drop."""
-    return archive_audit.quality_profile(Tables(spark, data_dir).read("archive_files"))
+    return archive_audit.quality_profile(tables_of(spark, data_dir).read("archive_files"))
 
 
-def point_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_key_conflicts(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Find points where one checked reading silently overwrites another with a different value."""
-    tables = Tables(spark, data_dir)
+    tables = tables_of(spark, data_dir)
     return archive_audit.key_conflicts(tables.read("archive_files"), tables.read("weather_stations"))
 
 
-def provisional_vs_checked(spark: SparkSession, data_dir: str, period: str = "202412") -> DataFrame:
+def provisional_vs_checked(spark: SparkSession, data_dir: Inputs, period: str = "202412") -> DataFrame:
     """Show what restating a month would do to each series."""
-    tables = Tables(spark, data_dir)
+    tables = tables_of(spark, data_dir)
     return archive_audit.restatement_effect(
         tables.read("stored_points"), tables.read("archive_files"), tables.read("weather_stations"), period
     )
 
 
-def rainfall_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def rainfall_cross_check(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Check each published daily rainfall against the sum of the station's ten-minute rain."""
-    return archive_audit.rainfall_agreement(Tables(spark, data_dir).read("archive_files"))
+    return archive_audit.rainfall_agreement(tables_of(spark, data_dir).read("archive_files"))
 
 
-def run_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_calendar(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Lay out the hourly schedule, showing missed and repeated runs."""
-    return feed_audit.schedule(Tables(spark, data_dir).read("feed_files"))
+    return feed_audit.schedule(tables_of(spark, data_dir).read("feed_files"))
 
 
-def missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_readings(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Find readings that the feed published but no hourly run admitted, and why."""
-    return feed_audit.never_admitted(Tables(spark, data_dir).read("feed_files"))
+    return feed_audit.never_admitted(tables_of(spark, data_dir).read("feed_files"))
 
 
-def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_latency(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Measure how late each station's readings are published, and how many miss their run."""
-    return feed_audit.latency(Tables(spark, data_dir).read("feed_files"))
+    return feed_audit.latency(tables_of(spark, data_dir).read("feed_files"))
 
 
-def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_revisions(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Derive a change log of the values that the source altered between hourly fetches."""
-    return feed_audit.revisions(Tables(spark, data_dir).read("feed_files"))
+    return feed_audit.revisions(tables_of(spark, data_dir).read("feed_files"))

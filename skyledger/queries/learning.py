@@ -1,5 +1,6 @@
 """Models learned from the readings. Those with a cut-off learn before it and answer from it on."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,46 +11,49 @@ from skyledger.operators.snapshots import StationLists
 from skyledger.schemas import TEMPERATURE
 from skyledger.scratch import materialize
 from skyledger.sinks.warehouse import Warehouse
-from skyledger.sources.tables import Tables
+from skyledger.sources.tables import Inputs, tables_of
 
 LAST_DAY_OF_YEAR = datetime(2024, 12, 31, tzinfo=UTC)
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 
 
-def quality_failure_model(spark: SparkSession, data_dir: str, cutoff: datetime = LAST_DAY_OF_YEAR) -> DataFrame:
+def quality_failure_model(spark: SparkSession, data_dir: Inputs, cutoff: datetime = LAST_DAY_OF_YEAR) -> DataFrame:
     """Learn and save which temperatures fail the monthly check, and score the later ones."""
-    labelled = quality.labelled_readings(Tables(spark, data_dir).read("archive_files"))
+    labelled = quality.labelled_readings(tables_of(spark, data_dir).read("archive_files"))
     readings = materialize(quality.with_features(labelled), "quality-features")
     model_path = Warehouse.scratch(spark).path("models/quality")
     quality.train(readings.where(F.col("ts") < F.lit(cutoff))).save(model_path)
     return quality.score(readings.where(F.col("ts") >= F.lit(cutoff)), model_path)
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = NEW_YEAR) -> DataFrame:
+def temperature_forecast(spark: SparkSession, data_dir: Inputs, cutoff: datetime = NEW_YEAR) -> DataFrame:
     """Forecast each station's temperature one hour ahead, beside what it turned out to be."""
-    forecasts = forecast.forecast_next_hour(Tables(spark, data_dir).read("stored_points"), cutoff)
+    forecasts = forecast.forecast_next_hour(tables_of(spark, data_dir).read("stored_points"), cutoff)
     return forecasts.where(F.col("actual").isNotNull())
 
 
-def neighbour_imputation(spark: SparkSession, data_dir: str, cutoff: datetime = NEW_YEAR) -> DataFrame:
+def neighbour_imputation(spark: SparkSession, data_dir: Inputs, cutoff: datetime = NEW_YEAR) -> DataFrame:
     """Reconstruct each station's temperature from other stations, as for a long outage."""
-    tables = Tables(spark, data_dir)
+    tables = tables_of(spark, data_dir)
     return neighbours.impute(tables.read("stored_points"), tables.read("weather_stations"), cutoff)
 
 
-def station_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_regime_clusters(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Group stations by the shape of their daily temperature cycle, to find comparable sites."""
-    return regimes.cluster_profiles(regimes.daily_profiles(Tables(spark, data_dir).read("stored_points")))
+    return regimes.cluster_profiles(regimes.daily_profiles(tables_of(spark, data_dir).read("stored_points")))
 
 
-def sensor_shift_correction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect lasting shifts of temperature sensors, and the offsets that repair them."""
-    tables = Tables(spark, data_dir)
+def sensor_shift_correction(
+    spark: SparkSession, data_dir: Inputs, least_shifts: Mapping[str, float] = shifts.LEAST_SHIFTS
+) -> DataFrame:
+    """Detect lasting shifts of temperature, humidity and pressure sensors, and the offsets that repair them."""
+    tables = tables_of(spark, data_dir)
     snapshots = StationLists.read(tables.read("metadata_files"))
-    return shifts.find_shifts(tables.read("stored_points"), tables.read("weather_stations"), snapshots)
+    return shifts.find_shifts(tables.read("stored_points"), tables.read("weather_stations"), snapshots, least_shifts)
 
 
-def shift_corrected_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_corrected_temperatures(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Give every temperature with the detected sensor shifts taken out, for use in long series."""
-    points = Tables(spark, data_dir).read("stored_points").where(F.col("measurement") == TEMPERATURE)
-    return shifts.apply_corrections(points, sensor_shift_correction(spark, data_dir))
+    points = tables_of(spark, data_dir).read("stored_points").where(F.col("measurement") == TEMPERATURE)
+    found = sensor_shift_correction(spark, data_dir, {TEMPERATURE: shifts.LEAST_SHIFTS[TEMPERATURE]})
+    return shifts.apply_corrections(points, found)

@@ -1,20 +1,23 @@
 """Batch loads into the point store, and its deletes and exports."""
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.plans import hourly, installation, monthly, rollups
-from skyledger.schemas import DAILY_RAIN, FEED, POINT_KEY
-from skyledger.sinks.line_protocol import export_lines
+from skyledger.plans import documents, hourly, installation, monthly, renumbering, rollups
+from skyledger.schemas import FEED, POINT_KEY
+from skyledger.sinks.line_protocol import export_lines, reads_back
 from skyledger.sinks.warehouse import Warehouse
 from skyledger.sources.line_protocol import read_lines
-from skyledger.sources.tables import Tables
+from skyledger.sources.tables import Inputs, Tables, tables_of
 
 MONTHLY_RUN = date(2025, 1, 15)
 
+logger = logging.getLogger(__name__)
+
 
 def warehouse_with_points(tables: Tables) -> Warehouse:
     """A new warehouse whose store starts as `stored_points`."""
@@ -27,37 +30,55 @@ def _timed_points(warehouse: Warehouse, *further: str) -> DataFrame:
     return warehouse.points.read().select(*POINT_KEY, "value", clock.epoch_ns("ts").alias("time_ns"), *further)
 
 
-def monthly_backfill(spark: SparkSession, data_dir: str, kind: str = "10m", element: str | None = None) -> DataFrame:
+def _with_outcome(points: DataFrame) -> DataFrame:
+    outcome = (
+        F.when(F.col("origin").isNull() | (F.col("value") == F.col("replaced_value")), "kept")
+        .when(F.col("replaced_value").isNull(), "inserted")
+        .otherwise("updated")
+    )
+    return points.select(*POINT_KEY, "value", outcome.alias("outcome"))
+
+
+def _taken_over(tables: Tables) -> Warehouse:
+    warehouse = Warehouse.scratch(tables.spark)
+    installation.take_over(warehouse, tables.read("stored_points"), tables.catalog())
+    return warehouse
+
+
+def monthly_backfill(spark: SparkSession, data_dir: Inputs, kind: str = "10m", element: str | None = None) -> DataFrame:
     """Load the quality-checked readings of all monthly files of one kind into an empty store."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
+    tables, warehouse = tables_of(spark, data_dir), Warehouse.scratch(spark)
     monthly.backfill(warehouse, tables.read("archive_files"), tables.read("weather_stations"), kind, element)
     return _timed_points(warehouse, "period")
 
 
-def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_backfill(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Load past months without a catalog, naming each station as its own month's snapshot does."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
+    tables, warehouse = tables_of(spark, data_dir), Warehouse.scratch(spark)
     monthly.backfill_from_snapshots(warehouse, tables.read("archive_files"), tables.read("metadata_files"))
     return _timed_points(warehouse)
 
 
-def daily_rainfall_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rainfall_load(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Upsert checked daily rainfall, and show which rainfall points were inserted, updated or kept."""
-    tables = Tables(spark, data_dir)
+    tables = tables_of(spark, data_dir)
     warehouse = warehouse_with_points(tables)
     monthly.load_daily_rainfall(warehouse, tables.read("archive_files"), tables.read("weather_stations"))
-    outcome = (
-        F.when(F.col("origin").isNull() | (F.col("value") == F.col("replaced_value")), "kept")
-        .when(F.col("replaced_value").isNull(), "inserted")
-        .otherwise("updated")
-    )
-    rainfall = warehouse.points.read().where(F.col("measurement") == DAILY_RAIN)
-    return rainfall.select(*POINT_KEY, "value", outcome.alias("outcome"))
+    return _with_outcome(warehouse.points.read_daily_rainfall())
+
+
+def month_load_from_document(spark: SparkSession, data_dir: Inputs, period: str = "202412") -> DataFrame:
+    """Save one month's station document, load that month by it without deleting, and return the whole store."""
+    tables = tables_of(spark, data_dir)
+    warehouse = warehouse_with_points(tables)
+    if document := documents.save_station_document(warehouse, tables.read("metadata_files"), period):
+        monthly.load_month_from_document(warehouse, tables.read("archive_files"), period, document)
+    return _with_outcome(warehouse.points.read())
 
 
-def monthly_restatement(spark: SparkSession, data_dir: str, as_of: date = MONTHLY_RUN) -> DataFrame:
+def monthly_restatement(spark: SparkSession, data_dir: Inputs, as_of: date = MONTHLY_RUN) -> DataFrame:
     """Replace last month's provisional points with checked ones, and return the whole store."""
-    tables = Tables(spark, data_dir)
+    tables = tables_of(spark, data_dir)
     warehouse = warehouse_with_points(tables)
     monthly.restate_month(
         warehouse, tables.read("archive_files"), tables.read("folder_listings"), tables.read("weather_stations"), as_of
@@ -65,51 +86,74 @@ def monthly_restatement(spark: SparkSession, data_dir: str, as_of: date = MONTHL
     return warehouse.points.read().select(*POINT_KEY, "value")
 
 
-def hourly_ingest_run(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def hourly_ingest_run(spark: SparkSession, data_dir: Inputs, as_of: datetime | None = None) -> DataFrame:
     """Run one hourly load, by default that of the latest fetch, and return the points it wrote."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
+    tables, warehouse = tables_of(spark, data_dir), Warehouse.scratch(spark)
     feed = tables.read("feed_files")
     if as_of := as_of or hourly.latest_fetch(feed):
         hourly.run_hourly_load(warehouse, feed, tables.read("folder_listings"), tables.read("weather_stations"), as_of)
     return _timed_points(warehouse)
 
 
-def cold_start_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_start_load(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Set up a new installation from the downloads alone, and return its store."""
-    tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)
+    tables, warehouse = tables_of(spark, data_dir), Warehouse.scratch(spark)
     installation.cold_start(
         warehouse, tables.read("metadata_files"), tables.read("archive_files"), tables.read("feed_files")
     )
     return warehouse.points.read().select(*POINT_KEY, "value", (F.col("origin") == FEED).alias("provisional"))
 
 
-def delete_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
+def warehouse_status_report(spark: SparkSession, data_dir: Inputs) -> DataFrame:
+    """Run the hourly schedule with its catalog refresh, and report on the store and the catalog that it leaves."""
+    tables = tables_of(spark, data_dir)
+    warehouse = _taken_over(tables)
+    hourly.run_schedule(warehouse, *map(tables.read, ("feed_files", "metadata_files", "folder_listings")))
+    return installation.status(warehouse)
+
+
+def field_renumbering(spark: SparkSession, data_dir: Inputs) -> DataFrame:
+    """Move the store and the catalog to the stations' current gh_ids, and return each point with its old field."""
+    tables = tables_of(spark, data_dir)
+    warehouse = _taken_over(tables)
+    renumbering.renumber_fields(warehouse, tables.read("metadata_files"))
+    moved = renumbering.moved_points(warehouse).select(*POINT_KEY, "old_field")
+    points = warehouse.points.read().join(moved, list(POINT_KEY), "left")
+    return points.select(*POINT_KEY, "value", F.coalesce("old_field", "field").alias("old_field"))
+
+
+def delete_month(spark: SparkSession, data_dir: Inputs, year: int = 2024, month: int = 12) -> DataFrame:
     """Delete one calendar month from the store, and return what remains."""
-    store = warehouse_with_points(Tables(spark, data_dir)).points
+    store = warehouse_with_points(tables_of(spark, data_dir)).points
     store.delete_month(year, month)
     return store.read().select(*POINT_KEY, "value")
 
 
-def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_line_protocol(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Write the store as line-protocol text for a time-series database, and return the lines."""
-    return export_lines(Tables(spark, data_dir).read("stored_points"), Warehouse.scratch(spark).path("lines"))
+    return export_lines(tables_of(spark, data_dir).read("stored_points"), Warehouse.scratch(spark).path("lines"))
+
 
+def line_protocol_round_trip(spark: SparkSession, data_dir: Inputs) -> DataFrame:
+    """Export the store as line-protocol text, and read the points back from that text alone.
 
-def line_protocol_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the store as line-protocol text, and read the points back from that text alone."""
-    folder = Warehouse.scratch(spark).path("lines")
-    export_lines(Tables(spark, data_dir).read("stored_points"), folder)
-    return read_lines(spark, folder)
+    Points whose names would come back as other ones are not exported, but saved as `ambiguous_points`.
+    """
+    points, warehouse = tables_of(spark, data_dir).read("stored_points"), Warehouse.scratch(spark)
+    if count := warehouse.save("ambiguous_points", points.where(~reads_back())).count():
+        logger.warning("Points with ambiguous names, kept in %s: %d", warehouse.path("ambiguous_points"), count)
+    export_lines(points.where(reads_back()), warehouse.path("lines"))
+    return read_lines(spark, warehouse.path("lines"), control_escapes=True)
 
 
-def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_rollup(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Write every series downsampled to hours, for dashboards and long-term keeping."""
-    return rollups.write_hourly_rollup(Warehouse.scratch(spark), Tables(spark, data_dir).read("stored_points"))
+    return rollups.write_hourly_rollup(Warehouse.scratch(spark), tables_of(spark, data_dir).read("stored_points"))
 
 
-def daily_rollup_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rollup_maintenance(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Summarise the store by day, load the checked readings, and update only the days they touch."""
-    tables = Tables(spark, data_dir)
+    tables = tables_of(spark, data_dir)
     warehouse = warehouse_with_points(tables)
     rollups.write_daily_rollup(warehouse)
     touched = monthly.backfill(warehouse, tables.read("archive_files"), tables.read("weather_stations"))

@@ -9,68 +9,68 @@ from skyledger.plans.documents import export_merged_documents, export_monthly_do
 from skyledger.schemas import ATTRIBUTES
 from skyledger.sinks.warehouse import Warehouse
 from skyledger.sources.envelopes import header_table
-from skyledger.sources.tables import Tables
+from skyledger.sources.tables import Inputs, tables_of
 
 _DOCUMENT = ("wsi", *ATTRIBUTES, *documents.LIST_COLUMNS.values())
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("metadata_files")
+def _files(spark: SparkSession, data_dir: Inputs) -> DataFrame:
+    return tables_of(spark, data_dir).read("metadata_files")
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> Snapshots:
+def _snapshots(spark: SparkSession, data_dir: Inputs) -> Snapshots:
     return Snapshots.read(_files(spark, data_dir))
 
 
-def _station_lists(spark: SparkSession, data_dir: str) -> StationLists:
+def _station_lists(spark: SparkSession, data_dir: Inputs) -> StationLists:
     return StationLists.read(_files(spark, data_dir))
 
 
-def read_header_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_header_table(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Read metadata files of any layout by their own headers, one row per cell."""
     return header_table(_files(spark, data_dir))
 
 
-def snapshot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_documents(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Write one document per month and station, listing what it measures at each resolution."""
     return export_monthly_documents(Warehouse.scratch(spark), _files(spark, data_dir)).select("period", *_DOCUMENT)
 
 
-def metadata_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_merge(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Write one document per station, with its latest attributes and all that it ever measured."""
     return export_merged_documents(Warehouse.scratch(spark), _files(spark, data_dir)).select(*_DOCUMENT)
 
 
-def measurement_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def measurement_dictionary(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """List the distinct descriptors per resolution, for each month and for the whole history."""
     return documents.numbered_dictionaries(_snapshots(spark, data_dir))
 
 
-def strict_order_capabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_order_capabilities(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Show what an order-dependent reading of the capability files keeps, and so what it lost."""
     return documents.last_contiguous_runs(_snapshots(spark, data_dir))
 
 
-def orphan_capabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_capabilities(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Find the capabilities that name a station missing from the same month's station list."""
     return history.orphan_summary(_snapshots(spark, data_dir))
 
 
-def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_history(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Keep every version of each station's attributes, with the months in which it held."""
     return history.station_versions(_station_lists(spark, data_dir))
 
 
-def capability_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def capability_changes(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Log which sensors each station gained, lost or altered from one snapshot to the next."""
     return history.sensor_changes(_snapshots(spark, data_dir))
 
 
-def station_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_lineage(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Group stations that ever shared or handed on a gh_id, since the store mixes their series."""
-    return history.lineages(_station_lists(spark, data_dir))
+    return history.lineages(StationLists.read_lists_only(_files(spark, data_dir)))
 
 
-def points_with_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_with_station_as_of(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Label every point with the station that held its field at the time."""
-    return history.with_station_as_of(Tables(spark, data_dir).read("stored_points"), _station_lists(spark, data_dir))
+    return history.with_station_as_of(tables_of(spark, data_dir).read("stored_points"), _station_lists(spark, data_dir))

@@ -2,95 +2,105 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import rainfall, store, temperature
+from skyledger.analytics import rainfall, store, temperature, wind
 from skyledger.operators.points import pack_fields
 from skyledger.operators.series import find_gaps
-from skyledger.sources.tables import Tables
+from skyledger.sources.tables import Inputs, tables_of
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("stored_points")
+def _points(spark: SparkSession, data_dir: Inputs) -> DataFrame:
+    return tables_of(spark, data_dir).read("stored_points")
 
 
-def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("weather_stations")
+def _stations(spark: SparkSession, data_dir: Inputs) -> DataFrame:
+    return tables_of(spark, data_dir).read("weather_stations")
 
 
-def pivot_station_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_station_fields(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Give the store its wide shape: one record per element and time, with every station's value."""
     return pack_fields(_points(spark, data_dir))
 
 
-def station_wide_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_wide_readings(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Give one row per station and time, with the main elements as columns."""
     return store.wide_readings(_points(spark, data_dir), _stations(spark, data_dir))
 
 
-def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_completeness(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Measure how many of its 144 daily slots each ten-minute series filled, silent days included."""
     return store.completeness(_points(spark, data_dir))
 
 
-def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gaps(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Find the holes in every series, to see what a backfill has to cover."""
     return find_gaps(_points(spark, data_dir))
 
 
-def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_short_gaps(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Put temperature, humidity and pressure on the ten-minute grid, bridging gaps of up to an hour."""
     return store.regular_readings(_points(spark, data_dir))
 
 
-def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_sensors(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Find sensors that repeated one value for two hours or more."""
     return store.stuck_readings(_points(spark, data_dir))
 
 
-def daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_extremes(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Rank each day's ten warmest, coldest and wettest stations."""
     return store.extremes(_points(spark, data_dir), _stations(spark, data_dir))
 
 
-def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Estimate each element's monthly distribution, as plausibility limits for provisional readings."""
     return store.value_quantiles(_points(spark, data_dir))
 
 
-def approx_series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_series_cardinality(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Estimate how many stations and series the store holds per day, per month and overall."""
     return store.series_cardinality(_points(spark, data_dir))
 
 
-def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_spikes(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Flag temperatures that jump away from the same sensor's surrounding readings."""
     return temperature.spikes(_points(spark, data_dir))
 
 
-def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_check(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Flag hourly temperatures that disagree with the stations within 30 km."""
     return temperature.neighbour_outliers(_points(spark, data_dir), _stations(spark, data_dir))
 
 
-def temperature_lapse_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_lapse_rate(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Fit temperature against height for each hour and map cell, to spot inversions."""
     return temperature.lapse_rates(_points(spark, data_dir), _stations(spark, data_dir))
 
 
-def monthly_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_rainfall(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Summarise rainfall per station and month: total, wet days, wettest day and longest dry spell."""
     return rainfall.monthly_summary(_points(spark, data_dir))
 
 
-def peak_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_rainfall(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Find each station's heaviest rain over sliding spans of 1, 3, 6 and 24 hours."""
     return rainfall.peaks(_points(spark, data_dir))
 
 
-def rainfall_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def rainfall_grid(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Interpolate daily station rainfall onto a map grid of a tenth of a degree."""
     return rainfall.interpolate_grid(_points(spark, data_dir), _stations(spark, data_dir))
 
 
-def rain_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_areas(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Find each day's connected areas of heavy rain."""
     return rainfall.wet_areas(_points(spark, data_dir), _stations(spark, data_dir))
+
+
+def rainfall_correlation(spark: SparkSession, data_dir: Inputs) -> DataFrame:
+    """Correlate the daily rainfall of nearby gauges, to find redundant ones and those unlike their surroundings."""
+    return rainfall.gauge_correlations(_points(spark, data_dir), _stations(spark, data_dir))
+
+
+def wind_rose(spark: SparkSession, data_dir: Inputs) -> DataFrame:
+    """Tell how often and how strongly the wind blew from each direction, per station and month."""
+    return wind.wind_rose(_points(spark, data_dir))

@@ -1,17 +1,22 @@
 """Publish the catalog to a relational database over JDBC, and read it back."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.catalog import STATION_COLUMNS, Catalog, check_integrity
 from skyledger.operators.documents import LIST_COLUMNS
+from skyledger.operators.rows import among
 from skyledger.operators.views import SUMMARY_VIEWS, station_summaries
-from skyledger.scratch import is_single_process
+from skyledger.parallel import together
+from skyledger.schemas import LINK_KEY
+from skyledger.scratch import is_single_process, materialize
 
 URL_SETTING = "spark.skyledger.database.url"
 
@@ -54,9 +59,11 @@ _TABLES = {
         "station_id, resolution, measurement_id",
         ("weather_stations", "measurements"),
     ),
+    # Not every database can join labels in order and at any length, so Spark does. A station gets a
+    # further row whenever it gains links, and the views take that which matches the links it has.
     "station_summaries": _Table(
-        {"station_id": "BIGINT", "resolution": "text", "measurement_list": "long_text"},
-        "station_id, resolution",
+        {"station_id": "BIGINT", "resolution": "text", "n_links": "BIGINT", "measurement_list": "long_text"},
+        "station_id, resolution, n_links",
         ("weather_stations",),
     ),
 }
@@ -85,15 +92,20 @@ def schema_statements(scheme: str) -> dict[str, list[str]]:
             f"SELECT {station_columns}, summary.measurement_list AS {LIST_COLUMNS[resolution]} "
             "FROM weather_stations station "
             "JOIN station_summaries summary ON summary.station_id = station.station_id "
-            f"WHERE summary.resolution = '{resolution}'"
+            f"WHERE summary.resolution = '{resolution}' AND summary.n_links = ("
+            "SELECT COUNT(*) FROM station_measurements link "
+            "WHERE link.station_id = summary.station_id AND link.resolution = summary.resolution)"
         ]
     return statements
 
 
-def _swap_statements() -> Iterator[str]:
-    """Move the staged rows into the live tables, once each even if a retried task staged them twice."""
-    for name in reversed(_TABLES):
-        yield f"DELETE FROM {name}"
+def _summaries(catalog: Catalog) -> DataFrame:
+    counts = catalog.links.groupBy("station_id", "resolution").agg(F.count("*").alias("n_links"))
+    return station_summaries(catalog).join(counts, ["station_id", "resolution"])
+
+
+def _insert_statements() -> Iterator[str]:
+    """Copy the staged rows into the live tables, once each even if a retried task staged them twice."""
     for name, table in _TABLES.items():
         columns = ", ".join(table.columns)
         first_copies = f"SELECT MIN(row_no) AS row_no FROM {name}_staged GROUP BY {table.key}"
@@ -135,7 +147,17 @@ class CatalogDatabase:
         """
         catalog = catalog.without_repeated_links()
         check_integrity(catalog, references=False)
-        contents = (catalog.stations, catalog.measurements, catalog.link_details(), station_summaries(catalog))
+        catalog = catalog._replace(links=catalog.link_details().select(*LINK_KEY))
+        self._load([*catalog, _summaries(catalog)], first=[f"DELETE FROM {name}" for name in reversed(_TABLES)])
+
+    def append(self, catalog: Catalog, additions: Catalog) -> None:
+        """Insert `additions` into the published `catalog`, in one transaction. No row is deleted or changed."""
+        grown = catalog.union(additions)
+        relinked = among(grown.links, additions.links, ["station_id", "resolution"])
+        self._load([*additions, _summaries(grown._replace(links=relinked))])
+
+    def _load(self, contents: Sequence[DataFrame], first: Sequence[str] = ()) -> None:
+        """Stage the rows for each table, then run the statements `first` and insert the rows, all or nothing."""
         with self._transaction() as statement:
             self._create_missing(statement)
             for name in _TABLES:
@@ -145,7 +167,7 @@ class CatalogDatabase:
             writer = staged.write.option("numPartitions", self.max_connections)
             writer.jdbc(self.url, f"{name}_staged", "append", dict(self.properties))
         with self._transaction() as statement:
-            for sql in _swap_statements():
+            for sql in (*first, *_insert_statements()):
                 statement.execute(sql)
 
     def read_table(self, name: str, split_by: str = "station_id") -> DataFrame:
@@ -165,6 +187,10 @@ class CatalogDatabase:
             self.read_table("station_measurements"),
         )
 
+    def read_once(self) -> Catalog:
+        """Like `read`, but copied to the shared folder, so that further use does not query the database again."""
+        return Catalog(*together(self.spark, *(partial(materialize, rows, "published") for rows in self.read())))
+
     def _create_missing(self, statement: Any) -> None:
         connection = statement.getConnection()
         tables = connection.getMetaData().getTables(connection.getCatalog(), None, "%", None)

@@ -11,8 +11,9 @@ from skyledger.operators.rows import spread
 
 # The declared schema. Bodies are parsed with their strings marked, so each key starts with a space.
 ROW = "ARRAY<STRING>"
-ENVELOPE = "STRUCT<` data`: STRUCT<` data`: STRUCT<` header`: STRING, ` values`: ARRAY<{row}>>>>"
+ENVELOPE = "STRUCT<` data`: STRUCT<` data`: STRUCT<` header`: STRING, ` values`: ARRAY<{row}>>>, end_mark: BOOLEAN>"
 
+_END_MARK = '{"end_mark":true}'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,21 +22,23 @@ _STRICT_JSON = {
 
 
 def _parse_framed(body: Column, document_type: str) -> Column:
-    """Parse a body inside a frame, since Spark alone ignores whatever follows a first document."""
-    framed = F.concat(F.lit('{"documents":['), mark_strings(body), F.lit('],"closed":true}'))
-    schema = f"documents ARRAY<{document_type}>, closed BOOLEAN, error STRING"
-    return F.from_json(framed, schema, _STRICT_JSON)
+    """Parse a body as the first of a list of two, since Spark alone ignores whatever follows a first document.
+
+    A body that closes the list early loses the end mark. It cannot forge one, as all its keys are marked.
+    """
+    framed = F.concat(F.lit('{"documents":['), mark_strings(body), F.lit(f",{_END_MARK}]}}"))
+    return F.from_json(framed, f"documents ARRAY<{document_type}>, error STRING", _STRICT_JSON)
 
 
-def _is_one_document(frame: Column) -> Column:
-    return frame["error"].isNull() & frame["closed"] & (F.array_size(frame["documents"]) == 1)
+def _second_of_two(frame: Column) -> Column:
+    return F.when(frame["error"].isNull() & (F.array_size(frame["documents"]) == 2), frame["documents"][1])
 
 
 def _content(frame: Column) -> Column:
-    return F.when(_is_one_document(frame), frame["documents"][0][" data"][" data"])
+    return F.when(_second_of_two(frame)["end_mark"], frame["documents"][0][" data"][" data"])
 
 
-def _open(files: DataFrame) -> DataFrame:
+def open_envelopes(files: DataFrame) -> DataFrame:
     """Replace `body` with `header`, `rows` and `damage`.
 
     Nearly every file is parsed once. One that fails is parsed again row by row, in case some rows
@@ -47,7 +50,7 @@ def _open(files: DataFrame) -> DataFrame:
     damage = (
         F.when(rows.isNotNull(), None)
         .when(body.isNull() | ~body.rlike(r"\S"), "no_body")
-        .when(_is_one_document(F.col("anything")), "no_envelope")
+        .when(_second_of_two(F.col("anything")) == _END_MARK, "no_envelope")
         .otherwise("bad_json")
     )
     return (
@@ -71,7 +74,7 @@ def envelope_rows(files: DataFrame) -> DataFrame:
     with a null `pos`; if it is unreadable, `damage` is `no_body`, `bad_json` or `no_envelope`.
     A cut-off file gives none of its intact rows.
     """
-    rows = _open(files).select("*", F.posexplode_outer("rows").alias("pos", "cells")).drop("rows")
+    rows = open_envelopes(files).select("*", F.posexplode_outer("rows").alias("pos", "cells")).drop("rows")
     return rows.withColumn("pos", F.col("pos").cast("long"))
 
 

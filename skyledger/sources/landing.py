@@ -1,63 +1,76 @@
 """Downloads that lie in a folder, read into the same shape as a table of downloads.
 
-The feed reuses one file name all day, and a stream never reads a path twice. So each fetch lands in
-a folder of its own, named for its UTC start: `landing/20250115T073003Z/10m-…-20250115.json`.
-A file outside such a folder counts as fetched when it was last modified.
+The feed reuses one file name all day, so each fetch lands in a folder of its own, named for its UTC
+start: `landing/20250115T073003Z/10m-…-20250115.json`. A name that Spark would not list, or that a
+file system cannot hold, lands percent-encoded behind `%%`.
 """
 
-from urllib.parse import unquote
+import re
+from collections.abc import Collection
+from datetime import datetime
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.names import base_name
-from skyledger.operators.rows import union_all
+from skyledger.operators.rows import conform, look_up, no_rows, number_rows
+from skyledger.schemas import FILES
+from skyledger.sinks.folders import files_in, matching_paths
+
+IDS_PER_SECOND = 2**30
 
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_FETCH_FOLDER = r".*/(\d{8}T\d{6}Z)/"
-_IDS_PER_SECOND = 2**30
+_FETCH_NAME = r"\d{8}T\d{6}(?:\.\d{6})?Z"
+_ENCODED = "%%"
+_UNSAFE_NAME = rf"^(?:[._]|{_ENCODED}|\z)|[/:\\\x00-\x1f]|\._COPYING_\z"
 
 
-def _as_downloads(files: DataFrame) -> DataFrame:
-    folder_time = F.try_to_timestamp(
-        F.regexp_extract("path", _FETCH_FOLDER, 1), F.lit("yyyyMMdd'T'HHmmssX")
-    )
-    fetched_at = F.coalesce(folder_time, "modificationTime")
-    file_name = base_name("path")
-    # Ids grow with the fetch time and depend on no other file, so every run gives the same ones.
-    file_id = F.unix_seconds(fetched_at) * _IDS_PER_SECOND + F.pmod(
-        F.xxhash64(file_name), F.lit(_IDS_PER_SECOND)
-    )
-    return files.select(
-        file_id.alias("file_id"),
-        fetched_at.alias("fetched_at"),
-        file_name.alias("file_name"),
-        F.col("content").cast("string").alias("body"),
+def landed_path() -> Column:
+    """Where in a landing folder a download with this `fetched_at` and `file_name` belongs."""
+    in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz"))
+    fetch = F.replace(F.date_format(in_utc, "yyyyMMdd'T'HHmmss.SSSSSS'Z'"), F.lit(".000000"))
+    name = F.col("file_name")
+    encoded = F.concat(F.lit(_ENCODED), F.replace(F.url_encode(name), F.lit("_"), F.lit("%5F")))
+    return F.concat_ws("/", fetch, F.when(name.rlike(_UNSAFE_NAME), encoded).otherwise(name))
+
+
+def fetch_folders(spark: SparkSession, folder: str) -> dict[datetime, str]:
+    """The subfolder of each fetch, by its start."""
+    named = ((path.rpartition("/")[2], path) for path in matching_paths(spark, f"{folder}/*"))
+    return {datetime.fromisoformat(name): path for name, path in named if re.fullmatch(_FETCH_NAME, name)}
+
+
+def list_landed(spark: SparkSession, folders: Collection[str]) -> DataFrame:
+    """`path`, `fetched_at` and `file_name` of every file in these fetch folders, empty ones included."""
+    stamp = F.regexp_extract("path", rf"/({_FETCH_NAME})/[^/]*\z", 1)
+    name = base_name("path")
+    decoded = F.when(name.startswith(_ENCODED), F.try_url_decode(F.substr(name, F.lit(len(_ENCODED) + 1))))
+    return files_in(spark, folders).withColumns(
+        {"fetched_at": F.to_timestamp(stamp, "yyyyMMdd'T'HHmmss[.SSSSSS]X"), "file_name": F.coalesce(decoded, name)}
     )
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """The files of zero bytes, which Spark lists but gives no row for."""
-    paths = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
-    without_scheme = F.regexp_replace("path", r"^\w+:/+", "/").alias("path")
-    listed = files.sparkSession.createDataFrame(paths).select(without_scheme)
-    return listed.subtract(files.select(without_scheme)).withColumns(
-        {"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")}
+def number_files(listed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Add distinct `file_id`s that rise with the fetch: its second, and a count that goes on from `earlier` files."""
+    second = F.unix_seconds("fetched_at").alias("second")
+    numbered = number_rows(listed.select("*", second), "number", ["fetched_at", "file_name"])
+    starts = numbered.groupBy("second").agg(F.min("number").alias("first"))
+    taken = (earlier or no_rows(listed.sparkSession, FILES)).groupBy(second).agg(F.max("file_id").alias("taken"))
+    first_id = F.coalesce(F.col("taken") + 1, F.col("second") * IDS_PER_SECOND)
+    return look_up(numbered, starts.join(taken, "second", "left"), ["second"]).select(
+        (first_id + F.col("number") - F.col("first")).alias("file_id"), *listed.columns
     )
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under `folder`: `file_id`, `fetched_at`, `file_name` and `body`."""
-    files = spark.read.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
-    return _as_downloads(union_all(files, _empty_files(files)))
+def with_bodies(numbered: DataFrame, folders: Collection[str]) -> DataFrame:
+    """Numbered files of these fetch folders as downloads. Spark's reader gives no row for an empty file."""
+    contents = numbered.sparkSession.read.load(list(folders), "binaryFile", _BINARY_FILES)
+    filled = contents.select("path", F.col("content").cast("string").alias("body")).join(numbered, "path")
+    empty = numbered.join(contents.select("path"), "path", "left_anti").withColumn("body", F.lit(""))
+    return conform(filled.unionByName(empty), FILES)
 
 
-def stream_landing(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files under `folder`, now and later, as a stream like `read_landing` less the empty files."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_downloads(reader.load(folder, "binaryFile", _BINARY_FILES))
+def read_landing(spark: SparkSession, folder: str, fetched_at: datetime | None = None) -> DataFrame:
+    """`file_id`, `fetched_at`, `file_name` and `body` of each landed file. With `fetched_at`, only that fetch is opened."""
+    folders = [path for start, path in fetch_folders(spark, folder).items() if fetched_at in (None, start)]
+    return with_bodies(number_files(list_landed(spark, folders)), folders) if folders else no_rows(spark, FILES)

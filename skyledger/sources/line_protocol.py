@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schemas import FIELD_ESCAPES, MEASUREMENT_ESCAPES
+from skyledger.operators.rows import number_rows, with_costly_column
+from skyledger.schemas import FIELD_ESCAPES, MEASUREMENT_ESCAPES, POINT_KEY
 
-_UNESCAPED_SPACE = r"(?<!\\) "
+_BYTES_PER_FILE = 2**40
+_CONTROL_ESCAPE = r"\\[tnr]"
+
+
+def _split_unescaped(text: Column, separator: str) -> Column:
+    """Most lines have no backslash, and are split without a regular expression."""
+    return F.when(text.contains("\\"), F.split(text, rf"(?<!\\){separator}")).otherwise(F.split(text, separator))
 
 
 def _unescaped(text: Column, escapes: dict[str, str]) -> Column:
@@ -15,30 +22,53 @@ def _unescaped(text: Column, escapes: dict[str, str]) -> Column:
     return F.when(text.contains("\\"), plain).otherwise(text)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The points in lines of the form `measurement field=value time_ns`: no tags, one float field.
+def with_file_order(parsed: DataFrame, path: str) -> DataFrame:
+    """Add a `file_id` to lines parsed from `path`, such that `file_id` and `pos` rise in reading order."""
+    paths = parsed.sparkSession.read.format("binaryFile").load(path).select("_metadata.file_path")
+    file_id = F.col("file_no") * _BYTES_PER_FILE + F.col("file_block_start")
+    return parsed.join(number_rows(paths, "file_no", ["file_path"]), "file_path").withColumn("file_id", file_id)
+
+
+def parse_lines(spark: SparkSession, path: str, control_escapes: bool = False) -> DataFrame:
+    """One row per field of lines like `measurement field=1.5,other=2.5 time_ns`, passing over blanks and comments.
 
-    Empty lines are passed over. Any other line fails the job, rather than leaving a silent hole.
-    The protocol cannot escape a backslash, so a name with one of its own may not come back as it was.
+    `pos` rises within each block of a file. What the store cannot hold has a `reason`: `bad_line`,
+    `has_tags`, `bad_time`, `bad_field` or `not_a_float`.
+
+    The protocol cannot escape a backslash, so `\\n` in a name may be a line feed or those two characters.
+    Such a name is an `ambiguous_name`, unless `control_escapes` vouches that it is the former.
     """
-    line, parts = F.col("value"), F.col("parts")
-    measurement, assignment, time = (F.get(parts, index) for index in range(3))
-    number = F.substring_index(assignment, "=", -1)
-    field = F.left(assignment, F.length(assignment) - F.length(number) - 1)
-    has_list = line.contains(",") & line.rlike(r"(?<!\\),")
-    well_formed = (F.array_size(parts) == 3) & assignment.contains("=") & ~has_list
-    refusal = F.raise_error(F.concat(F.lit("not a line with one float field and no tags: "), line))
-    micros = F.coalesce(
-        F.call_function("div", time.try_cast("long"), F.lit(1000)), F.left(time, F.length(time) - 3).cast("long")
+    line, parts, field = F.col("line"), F.col("parts"), F.col("field")
+    measurement, fields, time = (F.get(parts, index) for index in range(3))
+    name, number = F.get(field, 0), F.get(field, 1)
+    beyond_64_bits = F.when(time.rlike(r"^-?\d+\z"), F.left(time, F.length(time) - 3).try_cast("long"))
+    micros = F.coalesce(F.call_function("div", time.try_cast("long"), F.lit(1000)), beyond_64_bits)
+    value = F.when(F.right(number, F.lit(1)).between(".", "9"), number.try_cast("double"))
+    ambiguous = line.contains("\\") & (measurement.rlike(_CONTROL_ESCAPE) | name.rlike(_CONTROL_ESCAPE))
+    reason = (
+        F.when((F.array_size(parts) != 3) | (measurement == ""), "bad_line")
+        .when(measurement.contains(",") & measurement.rlike(r"(?<!\\),"), "has_tags")
+        .when(F.col("ts").isNull(), "bad_time")
+        .when(F.array_size(field) != 2, "bad_field")
+        .when(F.col("value").isNull() | (F.abs("value") == float("inf")), "not_a_float")
+        .when(ambiguous & F.lit(not control_escapes), "ambiguous_name")
     )
     return (
         spark.read.text(path)
-        .where(line != "")
-        .withColumn("parts", F.split(line, _UNESCAPED_SPACE))
-        .select(
-            _unescaped(measurement, MEASUREMENT_ESCAPES).alias("measurement"),
-            _unescaped(field, FIELD_ESCAPES).alias("field"),
-            F.timestamp_micros(F.when(well_formed, micros).otherwise(refusal)).alias("ts"),
-            number.cast("double").alias("value"),
-        )
+        .select(F.col("value").alias("line"), "_metadata.file_path", "_metadata.file_block_start")
+        .where((F.trim(line) != "") & ~line.startswith("#"))
+        .withColumn("parts", _split_unescaped(line, " "))
+        .withColumn("assignment", F.explode_outer(_split_unescaped(fields, ",")))
+        .transform(with_costly_column, "field", _split_unescaped(F.col("assignment"), "="))
+        .withColumns({"pos": F.monotonically_increasing_id(), "ts": F.timestamp_micros(micros), "value": value})
+        .withColumn("reason", reason)
+        .withColumns({"measurement": _unescaped(measurement, MEASUREMENT_ESCAPES), "field": _unescaped(name, FIELD_ESCAPES)})
+        .select(*POINT_KEY, "value", "file_path", "file_block_start", "pos", "line", "reason")
     )
+
+
+def read_lines(spark: SparkSession, path: str, control_escapes: bool = False) -> DataFrame:
+    """The points of `parse_lines`. Anything with a reason fails the job, rather than leaving a silent hole."""
+    refusal = F.raise_error(F.concat_ws(": ", F.lit("a line cannot be stored"), "reason", "line"))
+    is_point = F.when(F.col("reason").isNull(), True).otherwise(refusal.isNull())
+    return parse_lines(spark, path, control_escapes).where(is_point).select(*POINT_KEY, "value")

@@ -44,3 +44,12 @@ class Tables:
             self.read("measurements"),
             self.read("station_measurements"),
         )
+
+
+# What a query reads: the folder of the input tables, or anything else that gives them.
+Inputs = str | Tables
+
+
+def tables_of(spark: SparkSession, inputs: Inputs) -> Tables:
+    """The tables behind either kind of `Inputs`."""
+    return inputs if isinstance(inputs, Tables) else Tables(spark, inputs)

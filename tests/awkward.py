@@ -179,4 +179,9 @@ class AwkwardTables:
             points["T", field, hour] = self.pick([1.0, 1.5, 2.0, 6.5, 9.0, -4.0])
             day = at("2024-11-26") + timedelta(days=step - self._rarely(0.1), hours=self.pick([0, 0, 0, 7]))
             points["SRA", field, day] = self.pick([0.0, 0.0, 0.9, 1.0, 10.0, 12.5, 12.5, -999.0])
+        for field, step in itertools.product(FIELDS[:25], range(40)):
+            day = at("2024-06-10") + timedelta(days=2 * step)
+            points["SRA", field, day] = 0.1 if field == "G3" else self.pick([0.0, 0.0, 0.3, 2.5, 7.0, -999.0])
+            points["F", field, day] = self.pick([0.0, 0.49, 0.5, 7.5, -999.0])
+            points["D", field, day + timedelta(seconds=self._rarely(0.1))] = self.pick([0, 11.25, 348.7, 348.75, 360, 361])
         return [(*key, value) for key, value in points.items()]

@@ -94,3 +94,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows of a result, with times in UTC and nulls first."""
     records = result.select(*columns or result.columns).toArrow().to_pylist()
     return sorted((tuple(record.values()) for record in records), key=lambda row: [(v is not None, v) for v in row])
+
+
+def files_under(folder: str) -> set[Path]:
+    """The data files of a table. Spark names each file that it writes anew."""
+    return set(Path(folder).rglob("*.parquet"))

@@ -11,7 +11,7 @@ from skyledger.errors import CatalogIntegrityError
 from skyledger.operators.catalog import ENTRY_COLUMNS, STATION_COLUMNS, Catalog, check_integrity
 from skyledger.operators.documents import last_contiguous_runs
 from skyledger.operators.snapshots import Snapshots
-from skyledger.plans.catalog import build_catalog, import_catalog, refresh_catalog, replay_refreshes
+from skyledger.plans.catalog import build_catalog, import_catalog, refresh_catalog, refresh_database, replay_refreshes
 from skyledger.plans.documents import export_merged_documents, export_monthly_documents
 from skyledger.schemas import LINK_KEY
 from skyledger.sinks.database import CatalogDatabase, schema_statements
@@ -222,6 +222,19 @@ def test_publishing_replaces_the_database_contents_and_keeps_its_rules(spark):
         table(spark, "station_measurements", [(6, "10M", 4)]).write.jdbc(database.url, "station_measurements", "append")
 
 
+def test_a_database_refresh_only_inserts_and_the_views_show_the_new_links(spark, warehouse, metadata):
+    database = CatalogDatabase.from_settings(spark, or_in_memory=True)
+    database.publish(small_catalog(spark))
+    stale, ready = (table(spark, "folder_listings", [page("metadata/02/", "2024-03-14", f"meta1-{year}02.json")]) for year in (2023, 2024))
+    assert refresh_database(warehouse, database, metadata, stale, date(2024, 3, 15)) is None
+    inserted = [refresh_database(warehouse, database, metadata, ready, date(2024, 3, 15)) for _ in range(2)]
+    assert [[rows.count() for rows in additions] for additions in inserted] == [[1, 1, 2], [0, 0, 0]]
+    assert rows_of(database.read_table("show_weather_stations_10m"), "wsi", "measurements_10m") == [
+        ("D", "Teplota [°C]"),
+        ("a ", "Teplota [°C], Vlhkost [%]"),
+    ]
+
+
 def test_a_database_must_be_named_unless_a_trial_one_is_asked_for(spark):
     with pytest.raises(ValueError, match="spark.skyledger.database.url"):
         CatalogDatabase.from_settings(spark)

@@ -4,9 +4,23 @@ import pytest
 
 from skyledger.cli import NOT_READY, main
 from skyledger.errors import CatalogIntegrityError
+from skyledger.plans.rollups import daily_rollup
 from skyledger.sinks.database import URL_SETTING, CatalogDatabase
 from skyledger.streaming.conditions import latest_readings
-from tests.builders import capability, download, listed, page, reading, rows_of, snapshot, write_tables
+from skyledger.streaming.rain import rain_events
+from tests.builders import (
+    at,
+    capability,
+    download,
+    files_under,
+    listed,
+    page,
+    reading,
+    rows_of,
+    snapshot,
+    station,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -80,3 +94,41 @@ def test_the_other_ways_to_load(warehouse, run):
     assert rows_of(warehouse.points.read(), "value", "station_id") == [(1.0, 1), (3.0, 1)]
     assert run("keep-live", "latest-readings") == 0
     assert rows_of(latest_readings(warehouse), "value") == [(3.0,)]
+
+
+def test_reports_and_rollups_follow_the_store_that_the_loads_keep(spark, warehouse, run):
+    assert run("cold-start") == run("query", "series_gaps") == run("status") == run("roll-up") == 0
+    assert rows_of(spark.read.parquet(warehouse.path("results/series_gaps")), "field") == [("GA",)]
+    assert rows_of(spark.read.parquet(warehouse.path("results/status"))) == [("GA", 1, 1, 2, at("2025-01-01 00:00"))]
+
+    january = files_under(warehouse.path("daily_rollup/period=202501"))
+    run("restate", "--as-of", "2025-01-15")
+    assert rows_of(daily_rollup(warehouse).read(), "max_value") == [(1.0,), (3.0,)]
+    assert files_under(warehouse.path("daily_rollup/period=202501")) == january
+
+
+def test_rain_events_follow_corrections_in_the_store(warehouse, run, tmp_path):
+    for lines, totals in [("R10 GA=1.0 0\nR10 GA=2.0 600000000000", [(3.0,)]), ("R10 GA=0.0 0", [(2.0,)])]:
+        (tmp_path / "rain.txt").write_text(lines)
+        assert run("import-lines", str(tmp_path / "rain.txt")) == run("keep-live", "rain-events") == 0
+        assert rows_of(rain_events(warehouse).read(), "total_mm") == totals
+
+
+@pytest.mark.parametrize("command", ["ingest", "ingest-hour"])
+@pytest.mark.parametrize(("published_at", "fields"), [("02:00", ["GA", "GB"]), ("02:45", ["GA"])])
+def test_a_stale_listing_blocks_the_hourly_refresh_but_not_the_load(spark, warehouse, tmp_path, command, published_at, fields):
+    names = [f"10m-{wsi}-20250115.json" for wsi in "AB"]
+    inputs = write_tables(
+        tmp_path,
+        weather_stations=[station(1, "A")],
+        metadata_files=snapshot("202412", [listed("B")], [capability("B", "T")]),
+        feed_files=[download(n, name, [reading("2025-01-15 01:00")], "2025-01-15 02:30") for n, name in enumerate(names)],
+        folder_listings=[
+            page("now/", "2025-01-15 02:30", *names),
+            page("metadata/12/", "2025-01-14", "meta1-202312.json"),
+            page("metadata/12/", f"2025-01-15 {published_at}", "meta1-202412.json"),
+        ],
+    )
+    for step in ("take-over", command):
+        assert main([step, "--warehouse", warehouse.root, "--inputs", inputs], spark) == 0
+    assert rows_of(warehouse.points.read(), "field") == [(field,) for field in fields]

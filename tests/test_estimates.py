@@ -13,7 +13,7 @@ from skyledger.operators.snapshots import StationLists
 from skyledger.queries import learning, reports, streams
 from skyledger.queries.definitions import definition
 from skyledger.sources.tables import Tables
-from tests.builders import at, download, listed, reading, rows_of, snapshot, station, table
+from tests.builders import at, download, listed, reading, rows_of, snapshot, station, table, write_tables
 from tests.comparison import database
 
 CUTOFF = learning.NEW_YEAR
@@ -171,3 +171,45 @@ def test_planted_shifts_are_found_explained_and_undone(spark):
     ]
     corrected = rows_of(shifts.apply_corrections(stored, found))
     assert [row[3] for row in corrected] == pytest.approx([row[3] for row in sorted(unshifted)], abs=0.2)
+
+
+def test_registered_queries_undo_shifts_of_any_element_and_rhythm(spark, tmp_path):
+    # Faults made up for the test, each in a network of its own: element, logging minutes, and faulty minutes.
+    day = 24 * 60
+    faults = [
+        ("T", range(10, 20 * day, 60), range(10 * day + 10, 20 * day)),
+        ("T", range(0, 20 * day, 180), range(5 * day + 180, 15 * day)),
+        ("P", range(0, 20 * day, 60), range(10 * day, 20 * day)),
+        ("H", range(0, 20 * day, 60), range(12 * day + 600, 20 * day)),
+        ("T", range(0, 20 * day, 60), range(0, 3 * day)),
+        ("T", range(0, 20 * day, 20), range(9 * day + 40, 19 * day + 500)),
+    ]
+    start, stations, measured, true = at("2024-12-01"), [], [], []
+    for network, (element, minutes, faulty) in enumerate(faults):
+        for member in range(9):
+            stations.append(station(len(stations), f"{network}-{member}", x=10 * network + member / 20))
+            for minute in minutes:
+                key = (element, f"G{network}-{member}", start + timedelta(minutes=minute))
+                true.append((*key, 5 * math.sin(minute / 3000) + (2 + member / 50) * math.sin(minute * math.pi / 720)))
+                measured.append((*key, true[-1][3] + 8 * (member == 0 and minute in faulty)))
+    folder = write_tables(tmp_path, stored_points=measured, weather_stations=stations)
+
+    expected = [
+        (f"G{network}-0", start + timedelta(minutes=minute), element, pytest.approx(correction, abs=0.2))
+        for network, (element, _, faulty) in enumerate(faults)
+        for minute, correction in ((faulty.start, -8), (faulty.stop, 0))
+        if minute < 20 * day
+    ]
+    found = learning.sensor_shift_correction(spark, folder)
+    assert rows_of(found, "field", "shift_start", "measurement", "correction") == expected
+    corrected = [row[3] for row in rows_of(learning.shift_corrected_temperatures(spark, folder))]
+    assert corrected == pytest.approx([row[3] for row in sorted(true) if row[0] == "T"], abs=0.2)
+
+
+def test_imputation_learns_between_the_hours_and_looks_past_neighbours_that_are_down(spark):
+    stations = table(spark, "weather_stations", [station(number, str(number), x=number**2 / 10) for number in range(10)])
+    history = [("T", f"G{number}", at("2024-12-31 00:10"), 3.0 if number == 0 else 1.0) for number in range(10)]
+    later = [("00:00", "G0", 50.0), ("00:10", "G1", 10.0), ("06:00", "G0", 50.0), ("06:00", "G9", 20.0)]
+    points = table(spark, "stored_points", history + [("T", field, at(f"2025-01-01 {time}"), value) for time, field, value in later])
+    estimates = rows_of(neighbours.impute(points, stations, CUTOFF).where("field = 'G0'"), "ts", "estimate")
+    assert [estimate for _, estimate in estimates] == pytest.approx([12.0, 20.0])

@@ -1,5 +1,6 @@
 """Writing, restating, deleting and exporting points."""
 
+import json
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -8,12 +9,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.errors import RejectedInputError
+from skyledger.errors import InterruptedWriteError, RejectedInputError
+from skyledger.operators.catalog import Catalog
 from skyledger.operators.points import pack_fields, pivot_fields
-from skyledger.plans import hourly, monthly, rollups
+from skyledger.plans import hourly, installation, monthly, renumbering, rollups
+from skyledger.plans.lines import import_lines
+from skyledger.queries.loads import line_protocol_round_trip
+from skyledger.sinks.day_table import DayTable
 from skyledger.sinks.line_protocol import export_lines
 from skyledger.sources.line_protocol import read_lines
-from tests.builders import at, capability, download, listed, page, reading, rows_of, snapshot, station, table
+from tests.builders import at, capability, download, listed, page, reading, rows_of, snapshot, station, table, write_tables
 
 AS_OF = date(2025, 1, 15)
 NOVEMBER = ("T", "GA", at("2024-11-30 23:59:59.999999"), 1.0)
@@ -67,6 +72,40 @@ def test_an_upsert_replaces_equal_keys_and_rewrites_only_its_days(spark, filled)
     assert files_under(filled, "points/period=202412") == untouched
 
 
+def test_an_hourly_load_leaves_the_other_hours_of_its_day_alone(spark, filled):
+    untouched = files_under(filled, "points")
+    feed = table(spark, "feed_files", [download(1, "10m-A-20250101.json", [reading("2025-01-01 01:10")], "2025-01-01 02:30")])
+    hourly.load_feed(filled, feed, stations(spark))
+    assert stored(filled) == sorted([*STORED, ("T", "GA", at("2025-01-01 01:10"), 1.5)])
+    assert len(set(files_under(filled, "points")) ^ set(untouched)) == 1
+
+
+def test_an_upsert_reads_its_points_twice_and_splits_a_large_hour(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    # Half of the rows are copies of one point.
+    points = spark.range(600_000, numPartitions=1).selectExpr(
+        "'T' measurement", "string(id % 2 * id) field", "timestamp_seconds(0) ts", "double(id) value", "id pos"
+    )
+    warehouse.points.upsert(points.mapInArrow(counted, points.schema))
+    assert reads.value == 3, "one count, and one write of the ordinary keys and of the hot one each"
+    assert rows_of(warehouse.points.read().where("field = '0'"), "value") == [(599_998.0,)]
+    assert warehouse.points.read().count() == 300_001 and len(files_under(warehouse, "points")) > 1
+    warehouse.points.upsert(points.limit(5).mapInArrow(counted, points.schema))
+    assert reads.value == 5
+
+
+def test_a_replaced_month_loses_the_hours_and_the_rainfall_that_it_no_longer_has(spark, filled):
+    filled.points.upsert(table(spark, "stored_points", [("SRA", "GA", at("2024-12-01"), 1.0)]))
+    kept = ("T", "GA", at("2024-12-01 07:00"), 5.0)
+    filled.points.replace_month("202412", table(spark, "stored_points", [kept]))
+    assert stored(filled) == [NOVEMBER, kept, JANUARY]
+
+
 def test_loading_rainfall_does_not_rewrite_the_other_points_of_its_days(spark, filled):
     untouched = files_under(filled, "points")
     archive = table(spark, "archive_files", [download(1, "dly-A-202412.json", [reading("2024-12-01", 7.0, "SRA")])])
@@ -82,12 +121,14 @@ def test_a_failed_upsert_leaves_the_store_as_it_was(spark, filled):
     assert stored(filled) == STORED
 
 
-def test_a_day_lost_while_being_published_is_restored_once(spark, filled):
-    root, day = Path(filled.path("points")), "period=202412/day=2024-12-01"
+def test_a_day_lost_while_being_published_is_reported_to_readers_and_restored_once(spark, filled):
+    root, day = Path(filled.path("points")), "period=202412/edition=0/day=2024-12-01"
     staging = root / ".spark-staging-made-up"
-    shutil.copytree(root / "period=202412/day=2024-12-31", staging / "period=202412/day=2024-12-31")
+    shutil.copytree(root / day.replace("12-01", "12-31"), staging / day.replace("12-01", "12-31"))
     (root / day).rename(staging / day)
     (staging / "_SUCCESS").touch()
+    with pytest.raises(InterruptedWriteError):
+        stored(filled)
 
     added = ("P", "GA", at("2024-12-01 05:00"), 9.0)
     filled.points.upsert(table(spark, "stored_points", [added]))
@@ -143,6 +184,47 @@ def test_a_repeated_backfill_still_knows_what_it_replaced(spark, filled):
         assert rows_of(loaded, "value", "replaced_value", "station_id") == [(2.5, 2.0, 3), (4.5, None, 3)]
 
 
+def test_backfills_of_two_months_keep_both_sets_of_rejects(spark, warehouse):
+    # Failed downloads, made up for the test.
+    archive = table(spark, "archive_files", [(month, at("2025-01-15"), f"10m-A-2024{month}.json", None) for month in (11, 12)])
+    for period in ("202411", "202412", "202412"):
+        monthly.backfill(warehouse, archive, stations(spark), period=period)
+    assert rows_of(warehouse.quarantined(), "file_name") == [("10m-A-202411.json",), ("10m-A-202412.json",)]
+
+
+def test_one_month_loads_from_a_saved_document_alone(spark, filled, tmp_path):
+    (tmp_path / "stations.json").write_text(json.dumps({"a": {"GH_ID": "GA"}, "B": {"GH_ID": None}}, indent=2))
+    others = [download(3, "10m-a-202411.json", [reading("2024-11-05")]), download(4, "10m-B-202412.json", [])]
+    archive = table(spark, "archive_files", [TEN_MINUTE_FILE, *others])
+    monthly.load_month_from_document(filled, archive, "202412", str(tmp_path / "stations.json"))
+    assert [point[3] for point in stored(filled)] == [3.0, 9.0, 1.0, 2.5, 4.0, 4.5]
+    assert rows_of(filled.quarantined(), "file_name", "reason") == [("10m-B-202412.json", "not_in_document")]
+
+
+def test_renumbering_moves_each_point_once_even_after_a_stop_midway(spark, warehouse, monkeypatch):
+    # GA and GB swap, and GC joins GD, whose own point wins.
+    points = [("T", f"G{wsi}", at(day), float(value)) for value, wsi in enumerate("ABCD") for day in ("2024-11-01", "2024-12-01")]
+    catalog = Catalog.empty(spark)._replace(stations=table(spark, "weather_stations", list(map(station, range(4), "ABCD"))))
+    installation.take_over(warehouse, table(spark, "stored_points", points[:-1]), catalog)
+    renamed = [[wsi, f"G{new}", *listed(wsi)[2:]] for wsi, new in zip("ABC", "BAD")]
+    metadata = table(spark, "metadata_files", snapshot("202412", renamed, []))
+
+    publish = DayTable.publish_month
+
+    def publish_november_only(self, period, rows):
+        assert period == "202411", "made-up failure"
+        publish(self, period, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="made-up failure"):
+        patch.setattr(DayTable, "publish_month", publish_november_only)
+        renumbering.renumber_fields(warehouse, metadata)
+    for _ in range(2):
+        renumbering.renumber_fields(warehouse, metadata)
+        assert rows_of(warehouse.points.read(), "field", "value") == [*[("GA", 1.0)] * 2, *[("GB", 0.0)] * 2, ("GD", 2.0), ("GD", 3.0)]
+    assert rows_of(warehouse.catalog.read().stations, "wsi", "gh_id") == list(zip("ABCD", ["GB", "GA", "GD", "GD"]))
+    assert rows_of(renumbering.displaced_points(warehouse), "old_field", "field", "ts") == [("GC", "GD", at("2024-11-01"))]
+
+
 def test_a_station_missing_from_its_own_snapshot_is_reported(spark, warehouse):
     known = download(3, "10m-A-202412.json", [reading("2024-12-05")])
     archive = table(spark, "archive_files", [TEN_MINUTE_FILE, known])
@@ -213,6 +295,21 @@ def test_readers_of_a_journal_see_whole_writes_while_two_writers_run(spark, fill
         assert stored(filled) == final
 
 
+def test_readers_outlive_a_fold_and_a_second_fold_undoes_no_later_write(spark, filled):
+    shared, columns = filled.journaled("test"), ("measurement", "field", "ts", "value")
+    restate(shared)
+    of_the_store, of_the_journal = filled.points.read(), shared.points.read()
+    assert shared.points.fold() == ["202412", "202501"]
+    assert (rows_of(of_the_store, *columns), rows_of(of_the_journal, *columns)) == (STORED, RESTATED)
+
+    later = ("T", "GA", at("2024-12-01 00:00"), 4.0)
+    filled.points.upsert(table(spark, "stored_points", [later]))
+    assert shared.points.fold() == []
+    assert stored(filled) == stored(shared) == [later if point[:3] == later[:3] else point for point in RESTATED]
+    filled.points.delete_month(2024, 12)
+    assert [point for point in stored(filled) if point[2].month == 12] == []
+
+
 def test_an_unfinished_journal_entry_does_not_count(spark, filled):
     shared = filled.journaled("test")
     shared.points.replace_month("202412", table(spark, "stored_points", [RAINFALL]))
@@ -234,16 +331,46 @@ def test_line_protocol_escapes_names_and_reads_back_exactly(spark, tmp_path):
         "T GA=1.5 1705312800000000000",
         r"TS\ 0\,1= Ž\ a\,\=\t\n\r=0.30000000000000004 -999999000",
     ]
-    assert rows_of(read_lines(spark, str(tmp_path / "lines"))) == sorted(points)
+    assert rows_of(read_lines(spark, str(tmp_path / "lines"), control_escapes=True)) == sorted(points)
 
 
-@pytest.mark.parametrize("line", ["T,site=roof GA=1.5 1", "T GA=1.5,GB=2.5 1", "T GA=1.5", "T GA=5i 1"])
-def test_a_line_that_the_store_cannot_hold_fails_the_import(spark, tmp_path, line):
+UNSTORABLE_LINES = {
+    "T,site=roof GA=1.5 1": "has_tags",
+    "T GA=1.5": "bad_line",
+    r"T\ GA=1.5 1": "bad_line",
+    r"T G\=1.5 1": "bad_field",
+    "T GA=1.5 soon": "bad_time",
+    "T GA=5i 1": "not_a_float",
+    r"T G\north=1.5 1": "ambiguous_name",
+}
+
+
+@pytest.mark.parametrize(("line", "reason"), UNSTORABLE_LINES.items())
+def test_a_line_that_the_store_cannot_hold_fails_the_read(spark, tmp_path, line, reason):
     (tmp_path / "export.txt").write_text(line)
-    with pytest.raises(Exception, match="one float field|CAST_INVALID_INPUT"):
+    with pytest.raises(Exception, match=f"cannot be stored: {reason}"):
         read_lines(spark, str(tmp_path)).collect()
 
 
+def test_an_import_takes_comments_and_several_fields_and_the_last_line_wins(spark, warehouse, tmp_path):
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "a.txt").write_text("\n".join(["# DML", "", "T GA=9.0,GB=8.0,GC=7 0", "T GA=1.0 0", *UNSTORABLE_LINES]))
+    (folder / "b.txt").write_text("T GB=2.0 0")
+    with pytest.raises(RejectedInputError):
+        import_lines(warehouse, str(folder), strict=True)
+    import_lines(warehouse, str(folder))
+    assert rows_of(warehouse.points.read(), "field", "value") == [("GA", 1.0), ("GB", 2.0), ("GC", 7.0)]
+    assert dict(rows_of(spark.read.parquet(warehouse.path("rejected_lines")), "line", "reason")) == UNSTORABLE_LINES
+
+
+def test_a_round_trip_reports_the_names_that_would_come_back_as_others(spark, tmp_path, caplog):
+    names = [("T", "G\\north"), ("T\\", "GA"), ("#T", "GA"), ("T", "G\\, \\south")]
+    points = [(*pair, at("2024-01-15"), 1.5) for pair in names]
+    assert rows_of(line_protocol_round_trip(spark, write_tables(tmp_path, stored_points=points))) == points[-1:]
+    assert "ambiguous_points: 3" in caplog.text
+
+
 def test_wide_shapes(spark):
     noon = at("2024-12-01 12:00")
     points = table(spark, "stored_points", [("T", f"G{number}", noon, float(number)) for number in range(40)])

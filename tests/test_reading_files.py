@@ -9,7 +9,6 @@ from skyledger.functions.text import catalog_key
 from skyledger.operators import readings
 from skyledger.schemas import ARCHIVE, FEED
 from skyledger.sources.envelopes import header_table
-from skyledger.sources.landing import read_landing
 from skyledger.sources.tables import Tables
 from tests.builders import at, download, envelope, reading, rows_of, table
 
@@ -57,6 +56,7 @@ def test_only_one_strictly_valid_document_is_readable(spark):
         "bad_json": [
             *(whole[:length] for length in range(1, len(whole), 3)),
             *(whole + tail for tail in ["x", "}", "]", "]}", whole, f",{whole}"]),
+            *(whole + tail for tail in ['],"x":[1', '],"x":[{}', f',{whole}],"x":[1', ',{"end_mark":true}],"x":[1']),
             whole.replace('"', "'"),
             whole.replace("1.5", "01.5"),
             whole.replace("]]", "],]"),
@@ -108,20 +108,6 @@ def test_the_shorter_of_header_and_row_sets_the_width(spark):
     ]
 
 
-def test_a_landing_folder_reads_like_a_table_of_downloads(spark, tmp_path):
-    name = "10m-Říčka 1-20240115.json"
-    for folder, body in {"20240115T113000Z": envelope(MIXED_ROWS), "20240115T123005Z": "<html>"}.items():
-        (tmp_path / folder).mkdir()
-        (tmp_path / folder / name).write_text(body, encoding="utf-8")
-    (tmp_path / "20240115T133000Z").mkdir()
-    (tmp_path / "20240115T133000Z" / name).touch()
-    assert [row[1:] for row in rows_of(read_landing(spark, str(tmp_path)))] == [
-        (at("2024-01-15 11:30"), name, envelope(MIXED_ROWS)),
-        (at("2024-01-15 12:30:05"), name, "<html>"),
-        (at("2024-01-15 13:30"), name, ""),
-    ]
-
-
 @pytest.mark.parametrize(
     ("as_of", "feed_date", "window_start", "period", "month_end"),
     [

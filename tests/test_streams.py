@@ -7,11 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.sources.landing import stream_landing
 from skyledger.sources.tables import Tables
-from skyledger.streaming import conditions, ingest, rain, silence
+from skyledger.streaming import conditions, dew_point, ingest, rain, silence
 from tests.awkward import AwkwardTables
-from tests.builders import append_rows, at, download, envelope, reading, rows_of, station, table, write_tables
+from tests.builders import append_rows, at, download, files_under, reading, rows_of, station, table, write_tables
 from tests.comparison import assert_matches_definition
 
 ROWS = AwkwardTables(seed=2).rows()
@@ -123,16 +122,39 @@ def test_silence_carries_over_days_and_a_late_file_withdraws_the_alert(warehouse
     assert silence.silence_alerts(warehouse).read().isEmpty()
 
 
-def test_a_landing_folder_streams_each_fetch_of_the_same_name(spark, warehouse, tmp_path):
-    stations = table(spark, "weather_stations", [station(1, "A")])
-    rows = [reading("2025-01-15 00:00", 1.0), reading("2025-01-15 01:00", 2.0), reading("2025-01-15 02:00", 3.0)]
-    for hour in (1, 2):
-        fetch = tmp_path / f"landing/20250115T0{hour}3000Z"
-        fetch.mkdir(parents=True)
-        (fetch / "10m-A-20250115.json").write_text(envelope(rows))
-        feed = stream_landing(spark, str(tmp_path / "landing"))
-        ingest.start_hourly_ingest(warehouse, feed, lambda: stations).awaitTermination()
-    assert rows_of(warehouse.points.read(), "value") == [(1.0,), (2.0,)]
+def test_one_old_wet_point_rewrites_only_its_own_day(warehouse, deliver):
+    showers = [("R10", field, at(f"2024-12-0{day} 12:00"), 0.5) for day in range(1, 6) for field in ("GA", "GB")]
+    deliver(rain.start_rain_events, "stored_points", showers)
+    before = files_under(warehouse.root)
+    deliver(rain.start_rain_events, "stored_points", [("R10", "GB", at("2024-12-01 12:10"), 1.0)])
+    assert {path.parent.name for path in files_under(warehouse.root) ^ before} == {"day=2024-12-01"}
+    assert rows_of(rain.rain_events(warehouse).read(), "total_mm") == [(0.5,)] * 9 + [(1.5,)]
+
+
+def test_one_old_file_rewrites_only_the_days_whose_alerts_it_changes(warehouse, deliver):
+    def delivery(wsi, time):
+        return download(int(at(time).timestamp()) + ord(wsi), f"10m-{wsi}-20250101.json", [reading(time)], time)
+
+    daily = [delivery("A", f"2025-01-0{day} 12:00") for day in range(1, 6)]
+    deliver(silence.start_silence_alerts, "feed_files", [*daily, delivery("B", "2025-01-03 12:00")])
+    before = files_under(warehouse.root)
+    deliver(silence.start_silence_alerts, "feed_files", [delivery("B", "2025-01-01 12:00")])
+    changed = {(path.parents[3].name, path.parent.name[-2:]) for path in files_under(warehouse.root) ^ before}
+    assert changed == {("silence_alerts", "02"), *(("station_status", day) for day in ("01", "02", "03"))}
+    assert rows_of(silence.silence_alerts(warehouse).read(), "wsi", "silent_minutes") == [("B", 1440)] * 2 + [("B", 2880)]
+
+
+def test_a_dew_point_waits_for_its_humidity_and_is_withdrawn_by_a_correction(spark, warehouse, deliver):
+    def start(into, feed):
+        return dew_point.start_dew_points(into, feed, None, lambda: table(spark, "weather_stations", [station(1, "A")]))
+
+    def sent(file_id, element, value):
+        return [download(file_id, "10m-a-20250115.json", [reading("2025-01-15 07:00", value, element)])]
+
+    deliver(start, "feed_files", sent(5, "T", 20.0), sent(6, "H", 50.0), sent(4, "H", 99.0))
+    assert rows_of(dew_point.dew_points(warehouse).read(), "field", "dew_point") == [("GA", pytest.approx(9.255, abs=1e-3))]
+    deliver(start, "feed_files", sent(7, "H", -999.0))
+    assert dew_point.dew_points(warehouse).read().isEmpty()
 
 
 def test_a_running_stream_sees_stations_added_after_its_start(spark, warehouse, tmp_path):
