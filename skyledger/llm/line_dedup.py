@@ -9,11 +9,10 @@ Both joins are semi-joins, since a line goes as soon as one earlier match exists
 and a large family of similar lines costs little more than its size. Words are compared by their hashes.
 """
 
-import struct
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import number_table
 from skyledger.llm.columns import let, other_columns
 from skyledger.llm.tables import write_down
 from skyledger.operators.rows import look_up
@@ -21,7 +20,9 @@ from skyledger.operators.rows import look_up
 SIMILARITY_PERCENT = 80
 # Words are counted in this many hashed slots, of one byte each, which every task receives. Any fixed
 # order of words gives the same result; the closer it is to true rarity, the fewer the candidates.
-RARITY_SLOTS = 1 << 20
+RARITY_SLOTS = 1 << 18
+# Counting several slots under one key keeps the aggregate's hash table in the processor's cache.
+_SLOTS_PER_KEY = 8
 _LEVEL_SHIFT = 56
 
 
@@ -36,54 +37,53 @@ def _slot(word_hash: Column) -> Column:
 
 
 def _commonness(documents: DataFrame) -> Column:
-    """A constant with one byte per slot, below 128, that grows with the logarithm of its words' count."""
+    """A constant array with a level below 128 for each slot, which grows with the logarithm of its words' count."""
     words = documents.select(F.explode(F.split(_spaced(F.col("text"), "\n"), " ")).alias("word"))
-    level = F.floor(2 * F.log2("count"))
-    eight_levels = F.bit_or(F.call_function("shiftleft", level, (F.col("slot") % 8 * 8).cast("int")))
-    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
-    table = bytearray(RARITY_SLOTS)
-    for place, levels in counts.groupBy(F.shiftright("slot", 3)).agg(eight_levels).collect():
-        struct.pack_into("<q", table, 8 * place, levels)
-    return F.lit(table)
-
-
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(_spaced(line), " "), "")
+    slot = F.col("slot")
+    counters = [F.count(F.when(slot.bitwiseAND(_SLOTS_PER_KEY - 1) == at, 1)) for at in range(_SLOTS_PER_KEY)]
+    slots = words.select(_slot(F.xxhash64("word")).alias("slot"))
+    counts = slots.groupBy(slot.bitwiseAND(-_SLOTS_PER_KEY)).agg(*counters)
+    levels = [0] * RARITY_SLOTS
+    for first, *counted in counts.collect():
+        levels[first : first + _SLOTS_PER_KEY] = [(count * count).bit_length() for count in counted]
+    return number_table(levels, "ARRAY<TINYINT>")
 
 
-def _ranked_tokens(line: Column, commonness: Column) -> Column:
-    """A line's distinct words as numbers that sort rare words first: the commonness, and below it the hash."""
+def _word_hashes(line: Column) -> Column:
+    """The hashes of a line's distinct words."""
+    hashes = F.transform(F.split(_spaced(line), " "), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
-    def ranked(word_hash: Column) -> Column:
-        level = F.ascii(F.substr(commonness, _slot(word_hash) + 1, F.lit(1))).cast("long")
-        return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT))
 
-    return F.array_distinct(F.sort_array(F.transform(_words(line), lambda word: ranked(F.xxhash64(word)))))
+def _ranked(word_hash: Column, commonness: Column) -> Column:
+    """A word as a number that sorts rare words first: its commonness, and below that its hash."""
+    level = commonness[_slot(word_hash)].cast("long")
+    return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT))
 
 
 def _parity_bits(tokens: Column, half: int) -> Column:
     """Half of a 128-bit sketch in which each token flips one bit (Sandes, Teodoro and Melo, 2020)."""
-
-    def flip(bits: Column, token: Column) -> Column:
-        in_half = F.shiftright(token if half else F.bitwise_not(token), 6).bitwiseAND(1)
-        return bits.bitwiseXOR(F.call_function("shiftleft", in_half, token.bitwiseAND(63).cast("int")))
-
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+    own, others = [*(1 << bit for bit in range(63)), -1 << 63], [0] * 64
+    flips = number_table(others + own if half else own + others, "ARRAY<BIGINT>")
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(flips[token.bitwiseAND(127)]))
 
 
 def _outline_lines(keyed: DataFrame, percent: int) -> DataFrame:
     """For each line, all that the filters need: its `size`, its `prefix`, its sketch, and a name for its set."""
-    tokens, size = F.col("tokens"), F.size("tokens")
+    tokens, size, commonness = F.col("tokens"), F.col("size"), _commonness(keyed)
     prefix = F.slice(tokens, 1, F.floor(size * (100 - percent) / 100).cast("int") + 1)
+    # Only an array that cannot hold null is sorted without boxing.
+    ranked = F.transform("hashes", lambda word_hash: F.coalesce(_ranked(word_hash, commonness), F.lit(0)))
     return (
         keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select("document", "number", _ranked_tokens(F.col("line"), _commonness(keyed)).alias("tokens"))
+        .select("document", "number", _word_hashes(F.col("line")).alias("hashes"))
+        .select("document", "number", F.sort_array(ranked).alias("tokens"), F.size("hashes").alias("size"))
         .select(
             F.struct("document", "number").alias("place"),
             F.xxhash64(tokens).alias("set"),
             _parity_bits(tokens, 0).alias("low_bits"),
             _parity_bits(tokens, 1).alias("high_bits"),
-            size.alias("size"),
+            size,
             F.transform(prefix, lambda token: token.bitwiseAND(0x7FFFFFFF).cast("int")).alias("prefix"),
         )
     )
@@ -129,12 +129,11 @@ def _later_matches(keyed: DataFrame, suspects: DataFrame, percent: int) -> DataF
     def with_line(suspect: Column) -> Column:
         return suspect.withField("line", F.col("lines")[suspect.place.number])
 
-    words = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
     lines = write_down(
         keyed.join(wanted, "document")
         .select("suspects", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         .select(F.inline(F.transform("suspects", with_line)))
-        .select(*suspects.columns, words.alias("words")),
+        .select(*suspects.columns, _word_hashes(F.col("line")).alias("words")),
         "suspects",
     )
     entries = lines.withColumn("token", F.explode("tokens")).drop("tokens")
@@ -145,8 +144,8 @@ def _later_matches(keyed: DataFrame, suspects: DataFrame, percent: int) -> DataF
 
 def _document_key() -> Column:
     """Orders documents by id, null ids last, and tells apart the texts of a repeated id."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(F.coalesce(doc_id, F.lit(2**63 - 1)).alias("id"), F.hash("text").alias("text")).alias("document")
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return F.struct(doc_id.alias("id"), F.xxhash64("text").alias("text")).alias("document")
 
 
 def _repeated_places(keyed: DataFrame, percent: int) -> DataFrame:
