@@ -178,6 +178,7 @@ def remove_repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCEN
     keyed = documents.select(_document_key(), "text", other_columns(documents, "text", "lines_removed").alias("row"))
     places = _repeated_places(keyed.drop("row"), percent)
     removals = places.groupBy("place.document").agg(F.collect_set("place.number").alias("numbers"))
+    removals = write_down(removals, "removals")
 
     def without_removed(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "numbers")
