@@ -18,6 +18,7 @@ from skyledger.llm.columns import ids_and_texts, other_columns
 from skyledger.llm.ftrl import FtrlProximal, logistic
 from skyledger.llm.hashing import STEP, SortedKeys, hash_strings, mix, split_words
 from skyledger.llm.tables import write_down
+from skyledger.operators.rows import union_all
 
 THRESHOLD = 0.3
 # The bounds of the training sample, for each label.
@@ -99,8 +100,9 @@ def _in_slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (rows["text"] for rows in text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES))
 
 
-def _training_sample(documents: DataFrame, labels: DataFrame, most_documents: int, most_bytes: int) -> list[pa.Array]:
-    """Distinct clean texts and distinct toxic ones, drawn by hash, each kind within both bounds."""
+def training_sample(documents: DataFrame, labels: DataFrame, most_documents: int, most_bytes: int) -> DataFrame:
+    """Distinct texts with their label `toxic`, drawn by hash, and for each label within both bounds."""
+    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     clean, toxic = (
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
         for label in (0, 1)
@@ -119,15 +121,14 @@ def _training_sample(documents: DataFrame, labels: DataFrame, most_documents: in
         own = drawn.where(F.col("toxic") == label)
         sizes = own.select("draw", "bytes").orderBy("draw").limit(most_documents).collect()
         fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), most_bytes, "right")
-        chosen = own.where(F.col("draw") <= sizes[fitting - 1].draw) if sizes else own
-        samples.append(chosen.toArrow().sort_by("draw")["text"].combine_chunks())
-    return samples
+        samples.append(own.where(F.col("draw") <= sizes[fitting - 1].draw) if sizes else own)
+    return union_all(*samples)
 
 
 def _repeated_features(texts: pa.Array) -> np.ndarray:
     """The hashes, ascending, of the features that occur more than once."""
-    hashes = [hashes for some in _in_slices(texts) for hashes, _ in _features(some)]
-    hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
+    counted = (np.unique_counts(hashes) for some in _in_slices(texts) for hashes, _ in _features(some))
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(np.repeat(found, np.minimum(n, 2)) for found, n in counted)])
     hashes.sort()
     return np.unique_counts(hashes[1:][hashes[1:] == hashes[:-1]]).values
 
@@ -146,9 +147,10 @@ def _feature_values(clean: list[np.ndarray], toxic: list[np.ndarray], count: int
     Two standard errors are taken off, so that ordinary words count for nothing and a long clean text
     does not add up to a toxic one.
     """
-    in_clean, in_toxic = (
-        np.bincount(np.concatenate([np.zeros(0, np.int32), *lists]), minlength=count) for lists in (clean, toxic)
-    )
+    in_clean, in_toxic = np.zeros((2, count), np.int32)
+    for counts, lists in ((in_clean, clean), (in_toxic, toxic)):
+        for features in lists:
+            counts[features] += 1
     ratio = ((in_toxic + 0.01) / (len(toxic) + 1)) / ((in_clean + 1) / (len(clean) + 1))
     return np.maximum(np.log(ratio) - 2 * np.sqrt(1 / (in_toxic + 0.01) + 1 / (in_clean + 1)), 0)
 
@@ -158,13 +160,28 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to the documents for which `labels` (`doc_id`, `toxic`) says 0 or 1.
 
-    For each label it learns from at most `sample_documents` whole texts, of `sample_bytes` together.
+    For each label it learns from at most `sample_documents` whole texts, of `sample_bytes` together,
+    which one task goes through in turn. Scores are odds within that sample, where the rarer label is enriched.
     Copies count once, and as toxic if any of their labels says so. Null labels and ids are ignored.
     With no labels at all, every text gets one low score.
     """
-    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    clean_texts, toxic_texts = _training_sample(documents, labels, sample_documents, sample_bytes)
-    return fit(clean_texts, toxic_texts)
+
+    def fit_sample(batches: Batches) -> Batches:
+        if batches := list(batches):
+            sample = pa.Table.from_batches(batches).sort_by("draw")
+            model = fit(*(sample["text"].filter(pc.equal(sample["toxic"], label)).combine_chunks() for label in (0, 1)))
+            parts = {"hashes": model.hashes.view(np.int64), "weights": model.weights, "intercept": model.intercept}
+            yield pa.record_batch({name: [part] for name, part in parts.items()})
+
+    sample = training_sample(documents, labels, sample_documents, sample_bytes).coalesce(1)
+    fitted = map_batches(sample, fit_sample, "hashes ARRAY<LONG>, weights ARRAY<DOUBLE>, intercept DOUBLE").collect()
+    hashes, weights, intercept = fitted[0] if fitted else ([], [], _log_odds(0, 0))
+    return ToxicityModel(np.array(hashes, np.int64).view(np.uint64), np.array(weights), intercept)
+
+
+def _log_odds(n_toxic: int, n_clean: int) -> float:
+    """The odds that a text is toxic, starting from one in ten."""
+    return math.log((n_toxic + 1) / (n_clean + 9))
 
 
 def fit(clean_texts: pa.Array, toxic_texts: pa.Array) -> ToxicityModel:
@@ -175,7 +192,7 @@ def fit(clean_texts: pa.Array, toxic_texts: pa.Array) -> ToxicityModel:
     examples = [
         (features[values[features] > 0], label) for label, lists in enumerate((clean, toxic)) for features in lists
     ]
-    learner = FtrlProximal(len(values), intercept=math.log((len(toxic) + 1) / (len(clean) + 9)))
+    learner = FtrlProximal(len(values), intercept=_log_odds(len(toxic), len(clean)))
     shuffler = np.random.default_rng(0)
     for _ in range(EPOCHS):
         for index in shuffler.permutation(len(examples)):

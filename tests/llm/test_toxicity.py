@@ -5,10 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.llm import queries, toxicity
+from skyledger.llm import queries
 from skyledger.llm.ftrl import FtrlProximal
-from skyledger.llm.toxicity import THRESHOLD, train_toxicity_model
+from skyledger.llm.toxicity import THRESHOLD, train_toxicity_model, training_sample
 from tests.llm.samples import ODD_TEXTS, bag, frame, with_clashes, words
 
 LABELS = "doc_id LONG, toxic INT"
@@ -60,12 +61,17 @@ def test_without_labels_or_documents_nothing_is_toxic(spark):
     assert untrained.remove_toxic(frame(spark, [(1, "anything")])).count() == 1
 
 
-def test_the_training_sample_keeps_to_its_bounds(spark, monkeypatch):
+def test_the_training_sample_keeps_to_its_bounds(spark):
     rows, labels = labelled_corpus()
-    monkeypatch.setattr(toxicity, "fit", lambda *samples: [sample.to_pylist() for sample in samples])
-    documents, labels = frame(spark, rows), frame(spark, labels, LABELS)
-    assert [len(texts) for texts in train_toxicity_model(documents, labels, sample_documents=7)] == [7, 7]
-    assert all(700 < len("".join(texts)) <= 1000 for texts in train_toxicity_model(documents, labels, sample_bytes=1000))
+
+    def sizes(*bounds):
+        sample = training_sample(frame(spark, rows), frame(spark, labels, LABELS), *bounds)
+        return sample.groupBy("toxic").agg(
+            F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")
+        ).collect()
+
+    assert [label.n for label in sizes(7, 10**6)] == [7, 7]
+    assert all(700 < label.bytes <= 1000 for label in sizes(1000, 1000))
 
 
 def test_held_out_labels_of_the_large_sample_are_predicted(spark, sample_tables):
