@@ -113,7 +113,9 @@ def read_rows(formatted: Column) -> Column:
     def rows_of(role_and_body: Column) -> Column:
         role = _unescape(F.substr(role_and_body[0], F.lit(len(BEFORE_ROLE) + 1)), _ROLE_ESCAPES)
         texts = F.split(role_and_body[1], BETWEEN_ROWS)
-        return F.transform(texts, lambda text: F.struct(role.alias("role"), _unescape(text, _TEXT_ESCAPES).alias("text")))
+        return F.transform(
+            texts, lambda text: F.struct(role.alias("role"), _unescape(text, _TEXT_ESCAPES).alias("text"))
+        )
 
     turns = F.array_remove(F.split(formatted, END_OF_TURN), "")
     return F.flatten(F.transform(turns, lambda turn: let(F.split(turn, AFTER_ROLE, 2), rows_of)))

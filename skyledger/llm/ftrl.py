@@ -12,7 +12,13 @@ class FtrlProximal:
     """Each coordinate has its own falling rate, and weight zero until its summed gradient exceeds `l1`."""
 
     def __init__(
-        self, features: int, intercept: float = 0.0, alpha: float = 0.3, beta: float = 1.0, l1: float = 2.0, l2: float = 1.0
+        self,
+        features: int,
+        intercept: float = 0.0,
+        alpha: float = 0.3,
+        beta: float = 1.0,
+        l1: float = 2.0,
+        l2: float = 1.0,
     ):
         self._alpha, self._beta, self._l1, self._l2, self._first_intercept = alpha, beta, l1, l2, intercept
         # The last coordinate, which every example has, corrects the intercept.

@@ -71,9 +71,8 @@ def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
     """Add each row's `family`, which knows its number of `parts`, and the `part` that the row is in."""
     parts = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("width") / BLOCK_ENTRIES))
     families = members.groupBy("lead", "settled").agg(parts.alias("parts"))
-    return look_up(members, families, ["lead", "settled"]).select(
-        "node", "width", "meets", F.struct("lead", "settled", "parts").alias("family"), F.pmod("node", "parts").alias("part")
-    )
+    family, part = F.struct("lead", "settled", "parts").alias("family"), F.pmod("node", "parts").alias("part")
+    return look_up(members, families, ["lead", "settled"]).select("node", "width", "meets", family, part)
 
 
 def _tile_links(tile: pa.Table, percent: int) -> pa.Table:
@@ -199,7 +198,9 @@ def similar_documents(
     return _groups(documents, words, percent, block_rows, count_links).select(*results)
 
 
-def remove_near_copies(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def remove_near_copies(
+    documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+) -> DataFrame:
     """Keep, with all its columns, one row of each group of `similar_documents`: that with the smallest id.
 
     Rows without words are in no group, and stay. Of rows that repeat both id and text, one stays.

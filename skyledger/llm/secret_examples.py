@@ -126,7 +126,8 @@ def example_findings(spark: SparkSession, per_scene: int = EXAMPLES_PER_SCENE, s
         f"CASE id % {len(scenes)} {' '.join(f'WHEN {at} THEN {sql}' for at, sql in enumerate(by_scene))} END"
         for by_scene in zip(*scenes, strict=True)
     )
-    parts = f"{value} AS value, right({before}, {CONTEXT_CHARACTERS}) AS before, ' ' || {draw.phrase(repr(' '), 3)} AS after"
+    after = "' ' || " + draw.phrase("' '", 3)
+    parts = f"{value} AS value, right({before}, {CONTEXT_CHARACTERS}) AS before, {after} AS after"
     # Inside a lambda the expression is interpreted, which for so few rows is far quicker than compiling it.
     example = f"transform(array(id), id -> struct({parts}, {path} AS path, {label} = 1 AS is_secret))"
     return spark.range(0, per_scene * len(scenes), numPartitions=1).select(F.inline(F.expr(example)))

@@ -7,7 +7,9 @@ from skyledger.llm.columns import let, totals_before
 
 CONTEXT_CHARACTERS = 48
 
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-[^-]++){0,8}(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+_KEY_TYPE = r"[A-Z ]{0,20}PRIVATE KEY-----"
+# A block that was cut off ends with its last long line of base 64.
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_TYPE}(?:[^-]*+(?:-[^-]++){{0,8}}-----END {_KEY_TYPE}|(?:\s++[\w+/=]{{16,}}+)++)"
 _QUOTED_VALUE = r"""(?<=["'])(?<=[=:][ \t]{0,3}["'])[^\s"']{6,}+"""
 _PLAIN_VALUE = r"""(?<=[=:]|[=:][ \t])[\w$%{+][^\s"',;&@<>()]{4,}[\w=}]"""
 _LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++(?:\.[\w-]{8,}+){0,2}(?:={1,2}+(?!\w))?"
@@ -23,7 +25,9 @@ FORMATS = {
 }
 # Words that name a secret, words that name other opaque values, and words that mark an illustration.
 SECRET_WORDS = "password passwd passphrase pass pwd secret token key credential credentials auth bearer".split()
-HARMLESS_WORDS = "checksum commit digest etag fingerprint hash id integrity md5 public revision sha uuid version".split()
+HARMLESS_WORDS = """
+    checksum commit digest etag fingerprint hash id integrity md5 public revision sha uuid version
+""".split()
 SAMPLE_WORDS = "changeme dummy example fake insert placeholder redacted replace sample todo xxxx your".split()
 # Common words of program text and configuration files.
 DICTIONARY = """

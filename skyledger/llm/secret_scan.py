@@ -82,8 +82,8 @@ def scan_secrets(
         return features_of(finding.value, finding.before, finding.after, F.col("path"))
 
     def report(finding: Column, score: Column) -> Column:
-        length, kind = F.char_length(finding.value).cast("long"), kind_of(finding.value)
-        secret = F.struct(finding.start.alias("start"), length.alias("length"), kind.alias("kind"), score.alias("score"))
+        span = finding.start.alias("start"), F.char_length(finding.value).cast("long").alias("length")
+        secret = F.struct(*span, kind_of(finding.value).alias("kind"), score.alias("score"))
         return F.when(score >= threshold, secret)
 
     # Named inside a lambda, `scores` could be inlined there and computed again for every candidate.

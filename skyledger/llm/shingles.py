@@ -67,7 +67,9 @@ def take_census(texts: DataFrame, words: int) -> DataFrame:
             hashes, sizes, nodes = shingle_sets(rows["text"], words)
             shingles, holders = np.unique_counts(hashes[np.repeat(_once_each(nodes, sizes > 0), sizes)])
             often = holders >= _COMMON_IN_SLICE
-            common = pa.StructArray.from_arrays([shingles[often].view(np.int64), holders[often]], ["shingle", "holders"])
+            common = pa.StructArray.from_arrays(
+                [shingles[often].view(np.int64), holders[often]], ["shingle", "holders"]
+            )
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
@@ -151,7 +153,9 @@ def matrix_entries(texts: DataFrame, census: DataFrame, sets: DataFrame, words:
     return postings.groupBy("bucket").applyInArrow(to_entries, "node LONG, column LONG, holders LONG, weight LONG")
 
 
-def _merge_columns(hashes: np.ndarray, nodes: np.ndarray, hot_shingles: np.ndarray, hot_holders: np.ndarray) -> pa.Table:
+def _merge_columns(
+    hashes: np.ndarray, nodes: np.ndarray, hot_shingles: np.ndarray, hot_holders: np.ndarray
+) -> pa.Table:
     """The matrix entries for the postings of one bucket."""
     ordered = np.sort(hashes)
     repeated = np.unique_counts(np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], hot_shingles])).values

@@ -82,7 +82,8 @@ class MergeRule:
             apart[racing[crosses]] = False
             goes_on = ~crosses & (np.maximum(on_left, on_right) > -np.inf)
             left_first = on_left >= on_right
-            racing, left_step, right_step = racing[goes_on], (left_step + left_first)[goes_on], (right_step + ~left_first)[goes_on]
+            left_step, right_step = (left_step + left_first)[goes_on], (right_step + ~left_first)[goes_on]
+            racing = racing[goes_on]
         return apart
 
 

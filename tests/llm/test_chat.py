@@ -8,7 +8,9 @@ from skyledger.llm.chat import format_conversations, read_rows, text_under_mask
 from tests.llm.samples import ODD_TEXTS, frame, with_clashes
 
 ROWS = "conv_id LONG, turn LONG, role STRING, text STRING"
-MARKS = ['<turn role="user">\n', "\n</turn>\n", "\n<more/>\n", '">\n', "&lt;", "&amp;lt;", "&", "<", '"', "\n", "🙂", "\\"]
+MARKS = [
+    '<turn role="user">\n', "\n</turn>\n", "\n<more/>\n", '">\n', "&lt;", "&amp;lt;", "&", "<", '"', "\n", "🙂", "\\"
+]
 
 
 def test_neighbouring_rows_of_a_role_share_a_turn(spark):
@@ -34,12 +36,17 @@ def test_every_row_and_the_masked_text_are_read_back(spark):
     rows = [row(chance.choice([None, *range(40)])) for _ in range(300)] + [row(99) for _ in range(3000)]
     rows += [*rows[:20], (100, 0, "assistant", "very long " * 100_000)]
     talks = format_conversations(with_clashes(frame(spark, rows, ROWS), "rows", "part", "formatted")).withColumns(
-        {"rows": read_rows(F.col("formatted")), "learned": text_under_mask(F.col("formatted"), F.col("loss_byte_spans"))}
+        {
+            "rows": read_rows(F.col("formatted")),
+            "learned": text_under_mask(F.col("formatted"), F.col("loss_byte_spans")),
+        }
     )
     talks = talks.collect()
     assert len(talks) == len({conv_id for conv_id, *_ in rows})
     for talk in talks:
-        own = [(turn is None, turn or 0, role or "", text or "") for key, turn, role, text in rows if key == talk.conv_id]
+        own = [
+            (turn is None, turn or 0, role or "", text or "") for key, turn, role, text in rows if key == talk.conv_id
+        ]
         expected = [(role, text) for *_, role, text in sorted(own)]
         learned = [text for role, text in expected if role == "assistant"]
         assert [tuple(read) for read in talk.rows] == expected

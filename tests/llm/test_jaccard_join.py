@@ -58,8 +58,12 @@ def test_links_are_counted_for_odd_rows_and_right_at_the_threshold(spark):
 
 def test_a_huge_family_is_not_multiplied_with_itself(spark, monkeypatch):
     original, seated, multiply = [f"t{index}" for index in range(200)], [], jaccard_join._multiply
-    rows = [(index, " ".join([*original[: index % 200], f"own{index}", *original[index % 200 :]])) for index in range(1500)]
-    monkeypatch.setattr(jaccard_join, "_multiply", lambda seats, *rest: seated.append(seats.count()) or multiply(seats, *rest))
+    rows = [
+        (index, " ".join([*original[: index % 200], f"own{index}", *original[index % 200 :]])) for index in range(1500)
+    ]
+    monkeypatch.setattr(
+        jaccard_join, "_multiply", lambda seats, *rest: seated.append(seats.count()) or multiply(seats, *rest)
+    )
     found = similar_documents(frame(spark, rows), block_rows=32)
     assert bag(found.select("component_id")) == {(0,): 1500}
     assert sum(seated) < 2 * len(rows)

@@ -31,7 +31,9 @@ def test_the_filters_lose_no_match(spark, percent):
     chance, lines = random.Random(percent), []
     for _ in range(120):
         original = words(chance, chance.choice([1, 4, 5, 10, 15, 40, 400]), vocabulary=3000)
-        lines += [edited(chance, original, chance.randrange(len(original) // 3 + 2)) for _ in range(chance.choice([1, 2, 9]))]
+        lines += [
+            edited(chance, original, chance.randrange(len(original) // 3 + 2)) for _ in range(chance.choice([1, 2, 9]))
+        ]
     chance.shuffle(lines)
     rows = [(index, "\n".join(map(" ".join, lines[index::70]))) for index in range(70)]
     rows += [(100 + index, text) for index, text in enumerate(ODD_TEXTS * 2)] + [(None, "one\nnew")]
@@ -53,7 +55,14 @@ def test_handwritten_cases_with_repeated_rows_and_clashing_columns(spark):
     found = remove_repeated_lines(with_clashes(frame(spark, rows), "document", "row", "numbers", "lines_removed"))
     assert found.columns == ["doc_id", "document", "row", "numbers", "a.b c", "text", "lines_removed"]
     assert bag(found.select("doc_id", "text", "lines_removed")) == bag(
-        [(1, "a b c d\n", 1), (2, "A B C D\n\na b c", 1), (3, "", 1), *[(4, "twice", 1)] * 2, (5, long, 0), (6, "kept", 1)]
+        [
+            (1, "a b c d\n", 1),
+            (2, "A B C D\n\na b c", 1),
+            (3, "", 1),
+            *[(4, "twice", 1)] * 2,
+            (5, long, 0),
+            (6, "kept", 1),
+        ]
     )
 
 

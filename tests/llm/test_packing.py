@@ -90,7 +90,9 @@ def filled_sequences(pieces, capacity):
 
 
 def test_odd_documents_are_cut_packed_and_assembled_whole(spark):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice"), (51, "a " * 63), (52, "long text " * 9000)]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice"), (51, "a " * 63), (52, "long text " * 9000)
+    ]
     packed = pack_documents(with_clashes(frame(spark, rows), "piece", "length", "lot"), TOKENIZER, 1, capacity=64)
     pieces = packed.collect()
     assert bag([piece[:5] for piece in pieces]) == bag(list(expected_pieces(rows, 64)))
@@ -101,14 +103,18 @@ def test_odd_documents_are_cut_packed_and_assembled_whole(spark):
 
 def test_places_do_not_depend_on_the_partitioning(spark):
     chance = random.Random(2)
-    pieces = frame(spark, [(index, chance.randint(1, 30), 7) for index in range(400)], "id LONG, length LONG, offset LONG")
+    pieces = frame(
+        spark, [(index, chance.randint(1, 30), 7) for index in range(400)], "id LONG, length LONG, offset LONG"
+    )
     packed = pack_pieces(pieces, lots=3, capacity=30).collect()
     filled_sequences(packed, 30)
     assert bag(packed) == bag(pack_pieces(pieces.repartition(5), lots=3, capacity=30))
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert cut_documents(frame(spark, []), TOKENIZER, 1).count() == pack_documents(frame(spark, []), TOKENIZER, 1).count() == 0
+    assert cut_documents(
+        frame(spark, []), TOKENIZER, 1
+    ).count() == pack_documents(frame(spark, []), TOKENIZER, 1).count() == 0
 
 
 def test_the_sample_corpus_needs_at_most_one_sequence_more_than_its_tokens(spark, sample_tables):

@@ -36,7 +36,9 @@ def test_a_unigram_path_has_the_best_score_of_all_paths():
 
     @cache
     def best(word):
-        paths = (scores[index] + best(word[len(piece) :]) for index, piece in enumerate(pieces) if word.startswith(piece))
+        paths = (
+            scores[index] + best(word[len(piece) :]) for index, piece in enumerate(pieces) if word.startswith(piece)
+        )
         return max(paths) if word else 0.0
 
     words = ["".join(chance.choices("abc", k=chance.randint(1, 14))) for _ in range(300)]

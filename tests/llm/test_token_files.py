@@ -71,4 +71,6 @@ def test_an_empty_corpus_reads_back_empty(spark, tmp_path):
 def test_the_sample_corpus_reads_back(spark, sample_tables):
     table = pq.read_table(f"{sample_tables}/documents.parquet")
     expected = expected_documents(list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True)))
-    assert bag(queries.token_file_index(spark, sample_tables)) == bag([(*row[:3], zlib.crc32(row[3])) for row in expected])
+    assert bag(queries.token_file_index(spark, sample_tables)) == bag(
+        [(*row[:3], zlib.crc32(row[3])) for row in expected]
+    )
