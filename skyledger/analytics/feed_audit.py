@@ -41,7 +41,8 @@ def schedule(feed: DataFrame) -> DataFrame:
 
 def _target_hours(feed: DataFrame) -> DataFrame:
     """The hours whose run took place."""
-    return feed.select((clock.slot("fetched_at", clock.HOUR) - 1).alias("hour"), F.lit(True).alias("had_run")).distinct()
+    hour = clock.slot("fetched_at", clock.HOUR) - 1
+    return feed.select(hour.alias("hour"), F.lit(True).alias("had_run")).distinct()
 
 
 def never_admitted(feed: DataFrame) -> DataFrame:

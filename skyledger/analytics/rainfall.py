@@ -127,7 +127,9 @@ def wet_areas(points: DataFrame, stations: DataFrame, wet_mm: float = 10.0, radi
     return look_up(members, areas, ["utc_day", "component"]).drop("component")
 
 
-def gauge_correlations(points: DataFrame, stations: DataFrame, metres: int = 50_000, fewest_days: int = 30) -> DataFrame:
+def gauge_correlations(
+    points: DataFrame, stations: DataFrame, metres: int = 50_000, fewest_days: int = 30
+) -> DataFrame:
     """Pearson's correlation of the daily rainfall of each two nearby gauges, over the days that both have.
 
     It is null if either gauge's rainfall never varies. Rainfall travels in arrays of `DAYS_PER_SPAN` days,

@@ -19,11 +19,12 @@ def wind_rose(points: DataFrame, sectors: int = 16, calm_below: float = 0.5) ->
     # Rounding may carry a direction just below an edge up to it, which the comparison takes back.
     rounded = F.floor(direction / width + 0.5)
     sector = (rounded - (direction < (rounded - 0.5) * width).cast("int")) % sectors
+    elements = [WIND_SPEED, WIND_DIRECTION]
     all_pairs = F.sum("n_pairs").over(Window.partitionBy("field", "period"))
     return (
-        points.where(F.col("measurement").isin(WIND_SPEED, WIND_DIRECTION) & (F.col("value") >= 0))
+        points.where(F.col("measurement").isin(elements) & (F.col("value") >= 0))
         .groupBy("field", "ts")
-        .agg(*(F.max(F.when(F.col("measurement") == name, F.col("value"))).alias(name) for name in (WIND_SPEED, WIND_DIRECTION)))
+        .agg(*(F.max(F.when(F.col("measurement") == name, F.col("value"))).alias(name) for name in elements))
         .where(speed.isNotNull() & (direction <= 360))
         .groupBy(
             "field",

@@ -227,7 +227,9 @@ def _load_month(run: Run) -> None:
 @_command("renumber-fields")
 def _renumber_fields(run: Run) -> None:
     """Move the store and the catalog to the gh_ids of the latest snapshot."""
-    rollups.follow_changes(run.warehouse, periods=renumbering.renumber_fields(run.warehouse, run.read("metadata_files")))
+    rollups.follow_changes(
+        run.warehouse, periods=renumbering.renumber_fields(run.warehouse, run.read("metadata_files"))
+    )
 
 
 @_command("pack-landing", folder={"help": "one subfolder per fetch"}, table={"choices": DOWNLOAD_TABLES})
@@ -334,7 +336,9 @@ def _list_pending(run: Run) -> None:
     run.warehouse.save("pending_downloads", pending_files(run.read("folder_listings"), downloads))
 
 
-@_command("query", "--journal", query={"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"})
+@_command(
+    "query", "--journal", query={"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"}
+)
 def _query(run: Run) -> None:
     """Run a query over the warehouse's store and catalog, and the input tables, into results/NAME."""
     result = all_queries()[run.args.query](run.spark, run.tables)

@@ -60,11 +60,15 @@ def _stand_ins(lonely: DataFrame, hours: DataFrame) -> DataFrame:
     """
 
     def in_cubes(rows: DataFrame) -> DataFrame:
-        sized = rows.withColumn("position", geo.position("x", "y")).withColumn("side", F.explode(F.lit(_SEARCH_SIDES_KM)))
-        return sized.withColumn("cube", geo.cube_of(F.col("position"), F.col("side")))
+        return (
+            rows.withColumn("position", geo.position("x", "y"))
+            .withColumn("side", F.explode(F.lit(_SEARCH_SIDES_KM)))
+            .withColumn("cube", geo.cube_of(F.col("position"), F.col("side")))
+        )
 
     cube, reporter = ["hour", "side", "cube"], F.struct("field", "position", "level")
-    offers = in_cubes(among(hours, lonely, ["hour"])).groupBy(*cube).agg(F.array(F.min(reporter), F.max(reporter)).alias("two"))
+    two = F.array(F.min(reporter), F.max(reporter)).alias("two")
+    offers = in_cubes(among(hours, lonely, ["hour"])).groupBy(*cube).agg(two)
     candidates = (
         look_up(in_cubes(lonely), offers, cube)
         .withColumn("other", F.explode("two"))

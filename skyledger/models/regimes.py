@@ -6,7 +6,7 @@ Here the seeds are chosen by value, so every run gives the same non-empty cluste
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.temperature import temperatures
@@ -36,9 +36,12 @@ def daily_profiles(points: DataFrame) -> DataFrame:
 
 def _with_distances(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add the `distances` to all centres. Those are one constant, so every iteration runs the same generated code."""
-    squares = ([f"pow(profile[{hour}] - centres[{at}][{hour}], 2)" for hour in range(HOURS)] for at in range(len(centres)))
+    squares = (
+        [f"pow(profile[{hour}] - centres[{at}][{hour}], 2)" for hour in range(HOURS)] for at in range(len(centres))
+    )
     distances = F.array(*(F.sqrt(F.expr(" + ".join(terms))) for terms in squares)).cast("array<double>")
-    return profiles.withColumn("centres", number_table(centres, "ARRAY<ARRAY<DOUBLE>>")).withColumn("distances", distances)
+    constant = number_table(centres, "ARRAY<ARRAY<DOUBLE>>")
+    return profiles.withColumn("centres", constant).withColumn("distances", distances)
 
 
 def _with_nearest(profiles: DataFrame, centres: list[Centre]) -> DataFrame:

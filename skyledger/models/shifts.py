@@ -1,18 +1,18 @@
 """Find lasting shifts of a series against its neighbours, and the offsets that undo them.
 
 Every point counts, through its hour's median. An hour's `offset` is how far it lies from its
-neighbours, and its `anomaly` how much further than usual. Steps in the daily anomaly cut a series into
-segments, and the segment that agrees best with the neighbours is taken as right.
+neighbours. Steps in the daily offset cut a series into segments, and the segment that agrees best
+with the neighbours is taken as right.
 """
 
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.functions.numbers import median_of_few
+from skyledger.functions.numbers import median_of_few, sorted_median
 from skyledger.models.neighbours import with_neighbours
 from skyledger.operators.rows import exact_median, first_per, last_per, union_all
 from skyledger.operators.snapshots import StationLists
@@ -24,6 +24,8 @@ from skyledger.scratch import materialize
 # The elements that an added offset can repair, and the smallest step in each that is a shift: °C, % and hPa.
 LEAST_SHIFTS = {TEMPERATURE: 3.0, HUMIDITY: 6.0, PRESSURE: 3.0}
 DAYS_COMPARED = 7
+# Local weather can hold a station apart for some hours. A step with fewer than these on a side must be larger.
+CONVINCING_HOURS = 48
 
 _SEGMENT = [*SERIES_KEY, "segment"]
 
@@ -52,52 +54,56 @@ def _by_measurement(values: Mapping[str, float]) -> Column:
 
 
 def _hourly_offsets(levels: DataFrame, measurement: str) -> DataFrame:
-    """Each pair's usual difference is taken out of the anomaly, so that a neighbour's outage is no step."""
-    pair = Window.partitionBy("field", "neighbour_id")
+    """Each neighbour's usual `bias` against the others is taken out, so that its outage makes no step."""
     difference = F.col("level") - F.col("neighbour_level")
+    differences = F.collect_list(difference).over(Window.partitionBy("field", "hour"))
     offsets = (
         with_neighbours(levels.where(F.col("measurement") == measurement))
         .where("is_own")
         .repartition("field")
-        .withColumn("anomaly", difference - F.percentile(difference, 0.5).over(pair))
+        .withColumn("plain", sorted_median(F.sort_array(differences)))
+        .withColumn("bias", F.median(difference - F.col("plain")).over(Window.partitionBy("field", "neighbour_id")))
         .groupBy(*SERIES_KEY, "hour", "median")
-        .agg(median_of_few(difference).alias("offset"), median_of_few(F.col("anomaly")).alias("anomaly"))
+        .agg(median_of_few(difference - F.col("bias")).alias("offset"))
         .withColumn("day", clock.utc_day(F.timestamp_micros(F.col("hour") * clock.HOUR)))
     )
     return materialize(offsets, "hourly-offsets")
 
 
 def _segments(hours: DataFrame, least_shift: Column) -> DataFrame:
-    """The stretches between a series' shifts, each with its `level` of anomaly and its `offset`.
+    """The stretches between a series' shifts, each with its median offset as `level`.
 
     A shift is a step between the days before and after that is the largest around, and that parts
     the two days on either side, so that one odd day makes none. A day weighs as much as it has hours.
     """
     in_order = Window.partitionBy(*SERIES_KEY).orderBy("day")
-    anomaly, step = F.col("anomaly"), F.col("step")
+    offset, step = F.col("offset"), F.col("step")
+    before, after = in_order.rowsBetween(-DAYS_COMPARED, -1), in_order.rowsBetween(0, DAYS_COMPARED - 1)
+    evidence = F.least(F.sum("n_hours").over(before), F.sum("n_hours").over(after), F.lit(CONVINCING_HOURS))
 
-    def mean(first: int, last: int) -> Column:
-        days = in_order.rowsBetween(first, last)
-        return F.sum(anomaly * F.col("n_hours")).over(days) / F.sum("n_hours").over(days)
+    def mean(days: WindowSpec) -> Column:
+        return F.sum(offset * F.col("n_hours")).over(days) / F.sum("n_hours").over(days)
 
-    two_before, one_before, one_after = (F.lead(anomaly, by).over(in_order) for by in (-2, -1, 1))
-    rise = F.least(anomaly, one_after) - F.greatest(two_before, one_before)
-    fall = F.least(two_before, one_before) - F.greatest(anomaly, one_after)
+    two_before, one_before, one_after = (F.lead(offset, by).over(in_order) for by in (-2, -1, 1))
+    rise = F.least(offset, one_after) - F.greatest(two_before, one_before)
+    fall = F.least(two_before, one_before) - F.greatest(offset, one_after)
     parted = two_before.isNotNull() & one_after.isNotNull() & (F.greatest(rise, fall) >= least_shift / 2)
     largest = F.max_by("day", step).over(in_order.rowsBetween(-2, 2)) == F.col("day")
+    beside_step = F.bool_or("shifts").over(in_order.rowsBetween(0, 1))
     return (
         hours.groupBy(*SERIES_KEY, "day")
-        .agg(*(median_of_few(F.col(name)).alias(name) for name in ("offset", "anomaly")), F.count("*").alias("n_hours"))
-        .withColumn("step", F.when(parted, F.abs(mean(0, DAYS_COMPARED - 1) - mean(-DAYS_COMPARED, -1))))
+        .agg(median_of_few(offset).alias("offset"), F.count("*").alias("n_hours"))
+        .withColumn("step", F.when(parted, F.abs(mean(after) - mean(before)) * F.sqrt(evidence / CONVINCING_HOURS)))
         .withColumn("shifts", (step >= least_shift) & largest)
         .withColumn("segment", F.count_if("shifts").over(in_order))
+        # The days beside a step may hold some of both levels, so they hardly count towards either.
+        .withColumn("weight", F.when(beside_step, 1).otherwise(F.col("n_hours")))
         .groupBy(*_SEGMENT)
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.count("*").alias("n_days"),
-            F.percentile("anomaly", 0.5, F.col("n_hours")).alias("level"),
-            F.percentile("offset", 0.5, F.col("n_hours")).alias("offset"),
+            F.percentile("offset", 0.5, F.col("weight")).alias("level"),
         )
     )
 
@@ -110,7 +116,7 @@ def _level_changes(segments: DataFrame, least_shift: Column) -> DataFrame:
     """
     series = Window.partitionBy(*SERIES_KEY)
     in_order, baseline, level = series.orderBy("segment"), F.col("baseline"), F.col("level")
-    segments = segments.withColumn("baseline", F.min_by(level, F.struct(F.abs("offset"), "segment")).over(series))
+    segments = segments.withColumn("baseline", F.min_by(level, F.struct(F.abs(level), "segment")).over(series))
     segments = segments.withColumns(
         {
             "level_before": F.coalesce(F.lag(level).over(in_order), baseline),
@@ -134,11 +140,11 @@ def _level_changes(segments: DataFrame, least_shift: Column) -> DataFrame:
 
 def _with_onset(changes: DataFrame, hours: DataFrame, points: DataFrame) -> DataFrame:
     """Add `shift_start`: the point that best parts those near the old level from those near the new one."""
-    anomaly = F.col("anomaly") + F.col("value") - F.col("median")
-    vote = F.signum(F.abs(anomaly - F.col("level_before")) - F.abs(anomaly - F.col("level")))
+    offset = F.col("offset") + F.col("value") - F.col("median")
+    vote = F.signum(F.abs(offset - F.col("level_before")) - F.abs(offset - F.col("level")))
     candidates = (
         changes.withColumn("day", F.explode("days"))
-        .join(hours.drop("offset"), [*SERIES_KEY, "day"])
+        .join(hours, [*SERIES_KEY, "day"])
         .join(points.withColumn("hour", clock.slot("ts", clock.HOUR)), [*SERIES_KEY, "hour"])
         .withColumn("votes", F.sum(vote).over(Window.partitionBy(*_SEGMENT).orderBy(F.desc("ts"))))
         .where((F.col("n_days") > 0) | (F.col("votes") > 0))
@@ -172,7 +178,8 @@ def find_shifts(
     usable = F.col("measurement").isin(*least_shifts) & (F.col("value") != FAILED_SENSOR)
     points, least_shift = points.where(usable).select(*SERIES_KEY, "ts", "value"), _by_measurement(least_shifts)
     levels = _hourly_levels(points, stations)
-    hours = union_all(*together(points.sparkSession, *(partial(_hourly_offsets, levels, name) for name in least_shifts)))
+    by_measurement = together(points.sparkSession, *(partial(_hourly_offsets, levels, name) for name in least_shifts))
+    hours = union_all(*by_measurement)
     changes = materialize(_level_changes(_segments(hours, least_shift), least_shift), "level-changes")
     return (
         _with_onset(changes, hours, points)

@@ -135,7 +135,9 @@ def pairs_within(fields: DataFrame, metres: int) -> DataFrame:
     """
     reach = metres * _METRE_KM + _METRE_KM
     here, there = F.col("position"), F.col("there")
-    others = fields.select(F.col("field").alias("field_b"), here.alias("there"), geo.cube_of(here, reach / 2).alias("cube"))
+    others = fields.select(
+        F.col("field").alias("field_b"), here.alias("there"), geo.cube_of(here, reach / 2).alias("cube")
+    )
     return (
         _with_cubes(fields.select(F.col("field").alias("field_a"), here), here, here, reach, reach / 2)
         .join(others, "cube")

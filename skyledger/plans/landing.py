@@ -46,7 +46,8 @@ def pack_landing(warehouse: Warehouse, folder: str, table: str = "feed_files") -
     landed = {path: (start, count_files(spark, path)) for start, path in landing.fetch_folders(spark, folder).items()}
     if not (folders := _unpacked_fetches(warehouse, table, landed)):
         return
-    earlier = packed_table(warehouse, table).where(F.col("fetched_at") >= clock.hour_start(F.lit(landed[folders[0]][0])))
+    first_second = min(landed[path][0] for path in folders).replace(microsecond=0)
+    earlier = packed_table(warehouse, table).where(F.col("fetched_at") >= F.lit(first_second))
     new = landing.list_landed(spark, folders).join(earlier, ["fetched_at", "file_name"], "left_anti")
     files = materialize(landing.with_bodies(landing.number_files(new, earlier), folders), "landed")
 

@@ -40,7 +40,8 @@ def _renumbered_stations(stations: DataFrame, snapshots: StationLists) -> DataFr
         look_up(stations.withColumn("key", catalog_key("wsi")), first_per(latest, ["key"], FILE_ORDER), ["key"])
         .where(F.col("new_field") != F.col("gh_id"))
         .transform(look_up, owners, ["gh_id"])
-        .select("station_id", F.col("gh_id").alias("field"), "new_field", (F.col("owner") == F.col("station_id")).alias("owns"))
+        .withColumn("owns", F.col("owner") == F.col("station_id"))
+        .select("station_id", F.col("gh_id").alias("field"), "new_field", "owns")
     )
 
 
@@ -78,16 +79,20 @@ def renumber_fields(warehouse: Warehouse, metadata: DataFrame) -> list[str]:
         stations = warehouse.save(f"{plan}/stations", _renumbered_stations(catalog.stations, snapshots))
         edition = F.create_map(*(F.lit(part) for month in store.table.month_editions().items() for part in month))
         months = store.read().join(stations.where("owns"), "field", "left_semi").select("period").distinct()
-        warehouse.save(f"{plan}/months", months.withColumn("edition", edition.cast("map<string, int>")[F.col("period")]))
+        warehouse.save(
+            f"{plan}/months", months.withColumn("edition", edition.cast("map<string, int>")[F.col("period")])
+        )
         create_marker(spark, warehouse.path(f"{plan}/_PLANNED"))
 
     stations = spark.read.parquet(warehouse.path(f"{plan}/stations"))
-    planned, editions = dict(spark.read.parquet(warehouse.path(f"{plan}/months")).collect()), store.table.month_editions()
+    planned = dict(spark.read.parquet(warehouse.path(f"{plan}/months")).collect())
+    editions = store.table.month_editions()
     move = partial(_move_month, warehouse, snapshot, stations.where("owns").select("field", "new_field"))
     points, waiting = store.read(), [period for period in planned if editions.get(period) == planned[period]]
     together(spark, *(partial(move, points.where(F.col("period") == period), period) for period in waiting))
 
-    renamed = catalog.stations.join(stations, "station_id", "left").withColumn("gh_id", F.coalesce("new_field", "gh_id"))
+    gh_id = F.coalesce("new_field", "gh_id")
+    renamed = catalog.stations.join(stations, "station_id", "left").withColumn("gh_id", gh_id)
     warehouse.catalog.replace(catalog._replace(stations=renamed.select(*catalog.stations.columns)))
     create_marker(spark, warehouse.path(f"{plan}/_DONE"))
     logger.info("Fields follow the snapshot of %s; months rewritten: %d", snapshot, len(planned))

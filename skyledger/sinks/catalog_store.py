@@ -48,7 +48,11 @@ class CatalogStore:
         So a stop midway leaves a valid catalog, from which the next refresh finds what is missing.
         """
         add = partial(_write, editions.live_folder(self.spark, self.path), "dynamic")
-        together(self.spark, partial(add, "stations", additions.stations), partial(add, "measurements", additions.measurements))
+        together(
+            self.spark,
+            partial(add, "stations", additions.stations),
+            partial(add, "measurements", additions.measurements),
+        )
         add("links", additions.links)
 
 

@@ -164,7 +164,9 @@ class DayTable:
         """Put `new` in place of the stored rows `old`, rewriting only the partitions in which they differ."""
         old, new = conform(old, self.schema), conform(new, self.schema)
         balance = F.sum(F.when(F.col("is_stored"), -1).otherwise(1)).alias("balance")
-        changes = materialize(stored_and_new(old, new).groupBy(*new.columns).agg(balance).where("balance != 0"), "changes")
+        changes = materialize(
+            stored_and_new(old, new).groupBy(*new.columns).agg(balance).where("balance != 0"), "changes"
+        )
         if partitions := self.partitions_of(changes):
             gone, added = (changes.where(sign).drop("balance") for sign in ("balance < 0", "balance > 0"))
             self.recompute(partitions, self.read_partitions(partitions).subtract(gone).union(added))
@@ -280,7 +282,9 @@ class DayTable:
     def _replace(self, rows: DataFrame) -> None:
         self._restore_interrupted_write()
         in_second_folder = [period for period, number in self.month_editions().items() if number % 2]
-        self._write(rows.withColumn("edition", F.col("period").isin(in_second_folder)), self.path, self._levels, "dynamic")
+        self._write(
+            rows.withColumn("edition", F.col("period").isin(in_second_folder)), self.path, self._levels, "dynamic"
+        )
 
     def _write(self, rows: DataFrame, folder: str, levels: Sequence[str], overwrite_mode: str) -> None:
         (

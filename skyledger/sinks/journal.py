@@ -78,7 +78,9 @@ class PointJournal:
         steps = [(None, [entry for entry in entries if entry.endswith("upsert")])]
         steps += [(entry[-6:], [entry]) for entry in entries if not entry.endswith("upsert")]
         reader = table.spark.read.schema(STORED_POINTS)
-        writes = [(period, reader.parquet(*(f"{self.path}/{name}" for name in names))) for period, names in steps if names]
+        writes = [
+            (period, reader.parquet(*(f"{self.path}/{name}" for name in names))) for period, names in steps if names
+        ]
         days = {day for _, points in writes for day in table.days_of(points)}
         replaced = [period for period, _ in writes if period]
 

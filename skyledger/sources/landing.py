@@ -71,6 +71,6 @@ def with_bodies(numbered: DataFrame, folders: Collection[str]) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, folder: str, fetched_at: datetime | None = None) -> DataFrame:
-    """`file_id`, `fetched_at`, `file_name` and `body` of each landed file. With `fetched_at`, only that fetch is opened."""
+    """Each landed file as a download. With `fetched_at`, only that fetch is opened."""
     folders = [path for start, path in fetch_folders(spark, folder).items() if fetched_at in (None, start)]
     return with_bodies(number_files(list_landed(spark, folders)), folders) if folders else no_rows(spark, FILES)

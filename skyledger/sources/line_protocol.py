@@ -62,7 +62,9 @@ def parse_lines(spark: SparkSession, path: str, control_escapes: bool = False) -
         .transform(with_costly_column, "field", _split_unescaped(F.col("assignment"), "="))
         .withColumns({"pos": F.monotonically_increasing_id(), "ts": F.timestamp_micros(micros), "value": value})
         .withColumn("reason", reason)
-        .withColumns({"measurement": _unescaped(measurement, MEASUREMENT_ESCAPES), "field": _unescaped(name, FIELD_ESCAPES)})
+        .withColumns(
+            {"measurement": _unescaped(measurement, MEASUREMENT_ESCAPES), "field": _unescaped(name, FIELD_ESCAPES)}
+        )
         .select(*POINT_KEY, "value", "file_path", "file_block_start", "pos", "line", "reason")
     )
 

@@ -1,6 +1,5 @@
 """A live dew-point series, from temperatures and humidities that arrive and are corrected apart."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,6 +12,7 @@ from skyledger.schemas import FEED, FILE_ORDER, HUMIDITY, TEMPERATURE
 from skyledger.scratch import cached
 from skyledger.sinks.day_table import DayTable
 from skyledger.sinks.warehouse import Warehouse
+from skyledger.streaming.ingest import TableReader
 from skyledger.streaming.runner import start_stream
 
 DEW_POINTS = "field STRING, ts TIMESTAMP, temperature DOUBLE, humidity DOUBLE, dew_point DOUBLE"
@@ -43,7 +43,7 @@ def _from_pairs(inputs: DataFrame) -> DataFrame:
 
 
 def start_dew_points(
-    warehouse: Warehouse, feed: DataFrame, every: str | None = None, read_stations: Callable[[], DataFrame] | None = None
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None, read_stations: TableReader | None = None
 ) -> StreamingQuery:
     """Keep a dew point for each field and time with a plausible temperature and humidity.
 
@@ -59,8 +59,8 @@ def start_dew_points(
         wanted = readings.read_readings(readings.select_files(files, FEED, "10m")).where(
             readings.is_float() & F.col("element").isin(TEMPERATURE, HUMIDITY)
         )
-        arrived = readings.enrich_with_station(wanted, stations).dropna(subset="field").select(*key, "value", *FILE_ORDER)
-        with cached(arrived):
+        known = readings.enrich_with_station(wanted, stations).dropna(subset="field")
+        with cached(known.select(*key, "value", *FILE_ORDER)) as arrived:
             hours = inputs.merge(arrived, FILE_ORDER, partial(last_per, order=FILE_ORDER))
         dew_points(warehouse).recompute(hours, _from_pairs(inputs.read_partitions(hours)))
 

@@ -183,5 +183,7 @@ class AwkwardTables:
             day = at("2024-06-10") + timedelta(days=2 * step)
             points["SRA", field, day] = 0.1 if field == "G3" else self.pick([0.0, 0.0, 0.3, 2.5, 7.0, -999.0])
             points["F", field, day] = self.pick([0.0, 0.49, 0.5, 7.5, -999.0])
-            points["D", field, day + timedelta(seconds=self._rarely(0.1))] = self.pick([0, 11.25, 348.7, 348.75, 360, 361])
+            points[
+                "D", field, day + timedelta(seconds=self._rarely(0.1))
+            ] = self.pick([0, 11.25, 348.7, 348.75, 360, 361])
         return [(*key, value) for key, value in points.items()]

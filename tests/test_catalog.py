@@ -225,7 +225,10 @@ def test_publishing_replaces_the_database_contents_and_keeps_its_rules(spark):
 def test_a_database_refresh_only_inserts_and_the_views_show_the_new_links(spark, warehouse, metadata):
     database = CatalogDatabase.from_settings(spark, or_in_memory=True)
     database.publish(small_catalog(spark))
-    stale, ready = (table(spark, "folder_listings", [page("metadata/02/", "2024-03-14", f"meta1-{year}02.json")]) for year in (2023, 2024))
+    stale, ready = (
+        table(spark, "folder_listings", [page("metadata/02/", "2024-03-14", f"meta1-{year}02.json")])
+        for year in (2023, 2024)
+    )
     assert refresh_database(warehouse, database, metadata, stale, date(2024, 3, 15)) is None
     inserted = [refresh_database(warehouse, database, metadata, ready, date(2024, 3, 15)) for _ in range(2)]
     assert [[rows.count() for rows in additions] for additions in inserted] == [[1, 1, 2], [0, 0, 0]]

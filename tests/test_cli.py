@@ -116,13 +116,17 @@ def test_rain_events_follow_corrections_in_the_store(warehouse, run, tmp_path):
 
 @pytest.mark.parametrize("command", ["ingest", "ingest-hour"])
 @pytest.mark.parametrize(("published_at", "fields"), [("02:00", ["GA", "GB"]), ("02:45", ["GA"])])
-def test_a_stale_listing_blocks_the_hourly_refresh_but_not_the_load(spark, warehouse, tmp_path, command, published_at, fields):
+def test_a_stale_listing_blocks_the_hourly_refresh_but_not_the_load(
+    spark, warehouse, tmp_path, command, published_at, fields
+):
     names = [f"10m-{wsi}-20250115.json" for wsi in "AB"]
     inputs = write_tables(
         tmp_path,
         weather_stations=[station(1, "A")],
         metadata_files=snapshot("202412", [listed("B")], [capability("B", "T")]),
-        feed_files=[download(n, name, [reading("2025-01-15 01:00")], "2025-01-15 02:30") for n, name in enumerate(names)],
+        feed_files=[
+            download(n, name, [reading("2025-01-15 01:00")], "2025-01-15 02:30") for n, name in enumerate(names)
+        ],
         folder_listings=[
             page("now/", "2025-01-15 02:30", *names),
             page("metadata/12/", "2025-01-14", "meta1-202312.json"),

@@ -207,9 +207,15 @@ def test_registered_queries_undo_shifts_of_any_element_and_rhythm(spark, tmp_pat
 
 
 def test_imputation_learns_between_the_hours_and_looks_past_neighbours_that_are_down(spark):
-    stations = table(spark, "weather_stations", [station(number, str(number), x=number**2 / 10) for number in range(10)])
+    stations = table(
+        spark, "weather_stations", [station(number, str(number), x=number**2 / 10) for number in range(10)]
+    )
     history = [("T", f"G{number}", at("2024-12-31 00:10"), 3.0 if number == 0 else 1.0) for number in range(10)]
     later = [("00:00", "G0", 50.0), ("00:10", "G1", 10.0), ("06:00", "G0", 50.0), ("06:00", "G9", 20.0)]
-    points = table(spark, "stored_points", history + [("T", field, at(f"2025-01-01 {time}"), value) for time, field, value in later])
+    points = table(
+        spark,
+        "stored_points",
+        history + [("T", field, at(f"2025-01-01 {time}"), value) for time, field, value in later],
+    )
     estimates = rows_of(neighbours.impute(points, stations, CUTOFF).where("field = 'G0'"), "ts", "estimate")
     assert [estimate for _, estimate in estimates] == pytest.approx([12.0, 20.0])

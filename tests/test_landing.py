@@ -26,10 +26,14 @@ def land(spark, tmp_path):
 
 
 def test_a_landing_folder_reads_like_a_table_of_downloads(spark, land):
-    files = [("2025-01-15 01:30", NAME, BODY), ("2025-01-15 01:30:00.5", NAME, "<html>"), ("2025-01-15 02:30", NAME, "")]
+    files = [
+        ("2025-01-15 01:30", NAME, BODY), ("2025-01-15 01:30:00.5", NAME, "<html>"), ("2025-01-15 02:30", NAME, "")
+    ]
     files += [("2025-01-15 03:30", name, "x") for name in ("", "%%41", ".hidden", "_SUCCESS", "a/b: c\n")]
     folder = land(*files)
-    assert [row[1:] for row in rows_of(read_landing(spark, folder))] == [(at(fetched), *rest) for fetched, *rest in files]
+    assert [
+        row[1:] for row in rows_of(read_landing(spark, folder))
+    ] == [(at(fetched), *rest) for fetched, *rest in files]
     one_fetch = read_landing(spark, folder, at("2025-01-15 01:30"))
     assert rows_of(one_fetch, "body") == [(BODY,)]
     assert sum("/landing/" in path for path in one_fetch.inputFiles()) == 1
@@ -66,6 +70,8 @@ def test_a_stream_takes_each_fetch_of_a_name_and_quarantines_an_empty_file(spark
     stations = table(spark, "weather_stations", [station(1, "A")])
     for hour, body in enumerate([BODY, BODY, ""], start=1):
         folder = land((f"2025-01-15 0{hour}:30", "10m-A-20250115.json", body))
-        ingest.start_hourly_ingest(warehouse, ingest.stream_landing(warehouse, folder), lambda: stations).awaitTermination()
+        ingest.start_hourly_ingest(
+            warehouse, ingest.stream_landing(warehouse, folder), lambda: stations
+        ).awaitTermination()
     assert rows_of(warehouse.points.read(), "value") == [(1.0,), (2.0,)]
     assert rows_of(warehouse.quarantined().where("load LIKE 'hourly%'"), "reason") == [("no_body",)]

@@ -18,7 +18,19 @@ from skyledger.queries.loads import line_protocol_round_trip
 from skyledger.sinks.day_table import DayTable
 from skyledger.sinks.line_protocol import export_lines
 from skyledger.sources.line_protocol import read_lines
-from tests.builders import at, capability, download, listed, page, reading, rows_of, snapshot, station, table, write_tables
+from tests.builders import (
+    at,
+    capability,
+    download,
+    listed,
+    page,
+    reading,
+    rows_of,
+    snapshot,
+    station,
+    table,
+    write_tables,
+)
 
 AS_OF = date(2025, 1, 15)
 NOVEMBER = ("T", "GA", at("2024-11-30 23:59:59.999999"), 1.0)
@@ -74,7 +86,9 @@ def test_an_upsert_replaces_equal_keys_and_rewrites_only_its_days(spark, filled)
 
 def test_an_hourly_load_leaves_the_other_hours_of_its_day_alone(spark, filled):
     untouched = files_under(filled, "points")
-    feed = table(spark, "feed_files", [download(1, "10m-A-20250101.json", [reading("2025-01-01 01:10")], "2025-01-01 02:30")])
+    feed = table(
+        spark, "feed_files", [download(1, "10m-A-20250101.json", [reading("2025-01-01 01:10")], "2025-01-01 02:30")]
+    )
     hourly.load_feed(filled, feed, stations(spark))
     assert stored(filled) == sorted([*STORED, ("T", "GA", at("2025-01-01 01:10"), 1.5)])
     assert len(set(files_under(filled, "points")) ^ set(untouched)) == 1
@@ -186,7 +200,9 @@ def test_a_repeated_backfill_still_knows_what_it_replaced(spark, filled):
 
 def test_backfills_of_two_months_keep_both_sets_of_rejects(spark, warehouse):
     # Failed downloads, made up for the test.
-    archive = table(spark, "archive_files", [(month, at("2025-01-15"), f"10m-A-2024{month}.json", None) for month in (11, 12)])
+    archive = table(
+        spark, "archive_files", [(month, at("2025-01-15"), f"10m-A-2024{month}.json", None) for month in (11, 12)]
+    )
     for period in ("202411", "202412", "202412"):
         monthly.backfill(warehouse, archive, stations(spark), period=period)
     assert rows_of(warehouse.quarantined(), "file_name") == [("10m-A-202411.json",), ("10m-A-202412.json",)]
@@ -203,8 +219,14 @@ def test_one_month_loads_from_a_saved_document_alone(spark, filled, tmp_path):
 
 def test_renumbering_moves_each_point_once_even_after_a_stop_midway(spark, warehouse, monkeypatch):
     # GA and GB swap, and GC joins GD, whose own point wins.
-    points = [("T", f"G{wsi}", at(day), float(value)) for value, wsi in enumerate("ABCD") for day in ("2024-11-01", "2024-12-01")]
-    catalog = Catalog.empty(spark)._replace(stations=table(spark, "weather_stations", list(map(station, range(4), "ABCD"))))
+    points = [
+        ("T", f"G{wsi}", at(day), float(value))
+        for value, wsi in enumerate("ABCD")
+        for day in ("2024-11-01", "2024-12-01")
+    ]
+    catalog = Catalog.empty(spark)._replace(
+        stations=table(spark, "weather_stations", list(map(station, range(4), "ABCD")))
+    )
     installation.take_over(warehouse, table(spark, "stored_points", points[:-1]), catalog)
     renamed = [[wsi, f"G{new}", *listed(wsi)[2:]] for wsi, new in zip("ABC", "BAD")]
     metadata = table(spark, "metadata_files", snapshot("202412", renamed, []))
@@ -220,9 +242,13 @@ def test_renumbering_moves_each_point_once_even_after_a_stop_midway(spark, wareh
         renumbering.renumber_fields(warehouse, metadata)
     for _ in range(2):
         renumbering.renumber_fields(warehouse, metadata)
-        assert rows_of(warehouse.points.read(), "field", "value") == [*[("GA", 1.0)] * 2, *[("GB", 0.0)] * 2, ("GD", 2.0), ("GD", 3.0)]
+        assert rows_of(warehouse.points.read(), "field", "value") == [
+            *[("GA", 1.0)] * 2, *[("GB", 0.0)] * 2, ("GD", 2.0), ("GD", 3.0)
+        ]
     assert rows_of(warehouse.catalog.read().stations, "wsi", "gh_id") == list(zip("ABCD", ["GB", "GA", "GD", "GD"]))
-    assert rows_of(renumbering.displaced_points(warehouse), "old_field", "field", "ts") == [("GC", "GD", at("2024-11-01"))]
+    assert rows_of(
+        renumbering.displaced_points(warehouse), "old_field", "field", "ts"
+    ) == [("GC", "GD", at("2024-11-01"))]
 
 
 def test_a_station_missing_from_its_own_snapshot_is_reported(spark, warehouse):

@@ -53,8 +53,20 @@ def test_dense_clusters_at_the_edge_of_each_others_reach_are_exact(spark):
 
 
 def test_wind_sectors_include_their_lower_edge(spark):
-    pairs = [(0.4, 90.0), (0.5, 360.0), (1.5, 348.75), (1.0, np.nextafter(11.25, 0)), (3.0, 11.25), (2.0, 360.5), (-999.0, 5.0)]
-    points = [(name, "GA", at(f"2024-12-01 0{hour}:00"), pair[at_place]) for hour, pair in enumerate(pairs) for at_place, name in enumerate("FD")]
+    pairs = [
+        (0.4, 90.0),
+        (0.5, 360.0),
+        (1.5, 348.75),
+        (1.0, np.nextafter(11.25, 0)),
+        (3.0, 11.25),
+        (2.0, 360.5),
+        (-999.0, 5.0),
+    ]
+    points = [
+        (name, "GA", at(f"2024-12-01 0{hour}:00"), pair[at_place])
+        for hour, pair in enumerate(pairs)
+        for at_place, name in enumerate("FD")
+    ]
     assert rows_of(wind_rose(table(spark, "stored_points", points)).drop("field", "period")) == [
         (-1, 1, 0.2, 0.4, 0.4),
         (0, 3, 0.6, 1.0, 1.5),
@@ -66,5 +78,9 @@ def test_gauges_correlate_over_their_common_days_across_longitude_180(spark):
     rain = {"A": [0.0, 1.0, 2.0, 9.0], "B": [4.0, 2.0, 0.0, -999.0], "C": [1.0] * 4, "D": [0.0, 1.0, 2.0, 3.0]}
     places = [station(n, wsi, x, 0.0) for n, (wsi, x) in enumerate(zip(rain, (179.9, -179.9, -179.5, 10.0)))]
     points = [("SRA", f"G{wsi}", at(f"2024-0{2 * n + 1}-01"), mm) for wsi in rain for n, mm in enumerate(rain[wsi])]
-    found = gauge_correlations(table(spark, "stored_points", points), table(spark, "weather_stations", places), fewest_days=3)
-    assert rows_of(found) == [("GA", "GB", 22239, 3, 3.0, 6.0, pytest.approx(-1)), ("GB", "GC", 44478, 3, 6.0, 3.0, None)]
+    found = gauge_correlations(
+        table(spark, "stored_points", points), table(spark, "weather_stations", places), fewest_days=3
+    )
+    assert rows_of(found) == [
+        ("GA", "GB", 22239, 3, 3.0, 6.0, pytest.approx(-1)), ("GB", "GC", 44478, 3, 6.0, 3.0, None)
+    ]

@@ -141,7 +141,9 @@ def test_one_old_file_rewrites_only_the_days_whose_alerts_it_changes(warehouse,
     deliver(silence.start_silence_alerts, "feed_files", [delivery("B", "2025-01-01 12:00")])
     changed = {(path.parents[3].name, path.parent.name[-2:]) for path in files_under(warehouse.root) ^ before}
     assert changed == {("silence_alerts", "02"), *(("station_status", day) for day in ("01", "02", "03"))}
-    assert rows_of(silence.silence_alerts(warehouse).read(), "wsi", "silent_minutes") == [("B", 1440)] * 2 + [("B", 2880)]
+    assert rows_of(
+        silence.silence_alerts(warehouse).read(), "wsi", "silent_minutes"
+    ) == [("B", 1440)] * 2 + [("B", 2880)]
 
 
 def test_a_dew_point_waits_for_its_humidity_and_is_withdrawn_by_a_correction(spark, warehouse, deliver):
@@ -152,7 +154,9 @@ def test_a_dew_point_waits_for_its_humidity_and_is_withdrawn_by_a_correction(spa
         return [download(file_id, "10m-a-20250115.json", [reading("2025-01-15 07:00", value, element)])]
 
     deliver(start, "feed_files", sent(5, "T", 20.0), sent(6, "H", 50.0), sent(4, "H", 99.0))
-    assert rows_of(dew_point.dew_points(warehouse).read(), "field", "dew_point") == [("GA", pytest.approx(9.255, abs=1e-3))]
+    assert rows_of(
+        dew_point.dew_points(warehouse).read(), "field", "dew_point"
+    ) == [("GA", pytest.approx(9.255, abs=1e-3))]
     deliver(start, "feed_files", sent(7, "H", -999.0))
     assert dew_point.dew_points(warehouse).read().isEmpty()
 
