@@ -86,7 +86,7 @@ def format_conversations(
     Rows go by `turn`, null last, and ties by role and text; repeated rows all count. A null role or
     text is empty, and null ids form one conversation. A conversation is one string, so it has to fit in
     a task. Where one may not, `turns_per_part` cuts it by turn number into parts that are formatted
-    apart; without it `part` is 0.
+    apart; without it `part` is 0. No rows give no conversations.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     row = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", text_or_empty("role"), text_or_empty())

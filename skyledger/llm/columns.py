@@ -18,10 +18,14 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty())
 
 
+def columns_of(rows: DataFrame, *excluded: str) -> list[Column]:
+    """All columns but the `excluded`, by name, even if that holds a dot."""
+    return [F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns if name.lower() not in excluded]
+
+
 def other_columns(rows: DataFrame, *excluded: str) -> Column:
-    """All columns but the `excluded` as one struct, in which they can be carried along whatever their names."""
-    names = (name for name in rows.columns if name.lower() not in excluded)
-    return F.struct(*(F.col("`{}`".format(name.replace("`", "``"))) for name in names))
+    """Those columns as one struct, in which they can be carried along whatever their names."""
+    return F.struct(*columns_of(rows, *excluded))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -45,7 +45,8 @@ def find_exact_copies(documents: DataFrame, first_digit_bytes: int = FIRST_DIGIT
 
     Returns every row with all its columns but `text`, and with `keep_id`, `group_size` and `kept` in
     place of any columns of those names. A null text equals the empty one. Rows that repeat both the
-    largest id and the text are all `kept`; a null id is kept only if its group has no other.
+    largest id and the text are all `kept`; a null id is kept only if its group has no other. Texts are
+    compared to their last byte, and no rows give no rows.
 
     Each round counts the buckets before the shuffle and moves only the unread bytes of rows that still
     have company. No bucket is gathered anywhere, and Spark splits a huge one in the join.

@@ -187,7 +187,7 @@ def similar_documents(
     Words are split at ASCII white space, with A to Z in lower case. A text of fewer than `words` words
     is one shingle; a null or blank one has none and links to nothing. Returns, for every row, `doc_id`,
     `n_shingles` and `component_id`, the smallest id that links reach. Rows with a repeated or null id
-    count as documents of their own, and other columns are ignored.
+    count as documents of their own, texts count whole, other columns are ignored, and no rows give no rows.
 
     `count_links` adds `n_links`, the number of other rows that a row links to. That takes every tile,
     so its cost grows with the square of the largest group of differing near copies.

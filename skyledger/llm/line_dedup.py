@@ -172,6 +172,7 @@ def remove_repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCEN
     Every row is returned with its other columns, the new `text`, and `lines_removed` in place of any
     column of that name. A null text stays null. Null ids come last. Rows that repeat both id and text
     are one document and get the same result; other rows of one id are ordered by a hash of the text.
+    Lines and texts may have any length, and no rows give no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")

@@ -73,7 +73,8 @@ def scan_secrets(
     Every row is returned with its other columns, the redacted `text`, `n_candidates`, and `secrets`:
     the `start` (code points from 0, in the original), `length`, `kind` and `score` of each candidate
     that scores at least `threshold`. Earlier columns of those two names are replaced. A null text
-    stays null and has no secrets; a null path counts as empty. Repeated rows are scanned alike.
+    stays null and has no secrets; a null path counts as empty. Repeated rows are scanned alike, and no
+    rows give no rows.
     """
     path = F.col(path_column) if path_column else F.lit(None)
     values, gaps, scores = F.col("candidates.values"), F.col("candidates.gaps"), F.col("scores")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.llm.batches import Batches, bounds_of, map_batches, text_slices
-from skyledger.llm.columns import ids_and_texts, other_columns
+from skyledger.llm.columns import columns_of, ids_and_texts, other_columns
 from skyledger.llm.ftrl import FtrlProximal, logistic
 from skyledger.llm.hashing import STEP, SortedKeys, hash_strings, mix, split_words
 from skyledger.llm.tables import write_down
@@ -72,8 +72,8 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, computed from each whole `text` and nothing else, without a shuffle.
 
-        A null or empty text gets the score of the intercept. All rows and columns are kept, except
-        that an earlier column `score` is replaced.
+        A null or empty text gets the score of the intercept. Every row, repeated or not, is returned with
+        all its columns, except that an earlier `score` is replaced; no rows give no rows.
         """
         carried = documents.select(other_columns(documents, "text", "score").alias("row"), "text")
         # A model has at most as many weights as its bounded training sample has features.
@@ -93,7 +93,8 @@ class ToxicityModel:
     def remove_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below `threshold`, with their columns unchanged."""
         carried = documents.select(other_columns(documents, "text").alias("row"), "text")
-        return self.score(carried).where(F.col("score") < threshold).select("row.*", "text").to(documents.schema)
+        clean = self.score(carried).where(F.col("score") < threshold)
+        return clean.select("row.*", "text").select(columns_of(documents))
 
 
 def _in_slices(texts: pa.Array) -> Iterator[pa.Array]:

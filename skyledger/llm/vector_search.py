@@ -109,7 +109,8 @@ def search_index(
     The score is the inner product of the original vectors in double precision, and ties go to the
     smaller id. A query meets the vectors of its own length, and with `skip_own_id` not those of its own
     id. Queries that `build_index` would leave out get no rows. Where an id is repeated, on either side,
-    a pair of ids counts once, with its best score. A wider `beam` finds more and takes longer.
+    a pair of ids counts once, with its best score. An empty index finds nothing. A wider `beam` finds
+    more and takes longer.
     """
     blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
     last_shard = index.agg(F.max("shard")).first()[0] or 0
