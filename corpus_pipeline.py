@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept, and all but the last return the columns of `documents`.
+Further columns pass through those stages unchanged, whatever their names, and so do nulls in any
+column. Texts are processed whole however long they are, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import queries
-from skyledger.llm.columns import other_columns
+from skyledger.llm.columns import columns_of, other_columns
 from skyledger.llm.jaccard_join import remove_near_copies
 from skyledger.llm.line_dedup import remove_repeated_lines
 from skyledger.llm.packing import pack_documents
@@ -24,7 +26,8 @@ def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 
 def _restore(rewritten: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of `docs` again, with the new text and its length."""
-    return rewritten.select("text", "rest.*").withColumn("n_chars", F.char_length("text")).to(docs.schema)
+    n_chars = F.char_length("text").cast("long")
+    return rewritten.select("text", "rest.*").withColumn("n_chars", n_chars).select(columns_of(docs))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
