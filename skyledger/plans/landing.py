@@ -48,8 +48,9 @@ def pack_landing(warehouse: Warehouse, folder: str, table: str = "feed_files") -
         return
     first_second = min(landed[path][0] for path in folders).replace(microsecond=0)
     earlier = packed_table(warehouse, table).where(F.col("fetched_at") >= F.lit(first_second))
-    new = landing.list_landed(spark, folders).join(earlier, ["fetched_at", "file_name"], "left_anti")
-    files = materialize(landing.with_bodies(landing.number_files(new, earlier), folders), "landed")
+    scan = landing.scan_fetches(spark, folders)
+    new = landing.list_landed(scan).join(earlier, ["fetched_at", "file_name"], "left_anti")
+    files = materialize(landing.with_bodies(landing.number_files(new, earlier), scan), "landed")
 
     (first_id,) = files.agg(F.min("file_id")).first()
     opened = open_envelopes(spread(files, "file_id")).withColumnRenamed("damage", "reason")

@@ -1,9 +1,9 @@
 """Folders on whichever file system Spark writes to."""
 
-from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.rows import no_rows
 
@@ -38,14 +38,16 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getFileCount()
 
 
-def files_in(spark: SparkSession, folders: Collection[str]) -> DataFrame:
-    """The `path` of each file directly in one or more folders.
+def scanned_paths(scan: DataFrame) -> DataFrame:
+    """The `path` of each file behind a scan, also of those with zero bytes, for which the scan has no row.
 
-    DataFrame readers pass over files of zero bytes. Hadoop's listing has them, and opens none.
+    The list is Spark's own, and stays in the JVM.
     """
-    paths = spark._jsc.binaryFiles(",".join(folders), spark.sparkContext.defaultParallelism).keys().rdd()
-    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("path")
+    spark = scan.sparkSession
+    urls = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    path = F.url_decode(F.replace(F.regexp_replace("value", "^file:/+", "file:/"), F.lit("+"), F.lit("%2B")))
+    return DataFrame(listed.toDF(), spark).select(path.alias("path"))
 
 
 def move_if_vacant(spark: SparkSession, source: str, target: str) -> None:

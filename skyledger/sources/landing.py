@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.names import base_name
 from skyledger.operators.rows import conform, look_up, no_rows, number_rows
 from skyledger.schemas import FILES
-from skyledger.sinks.folders import files_in, matching_paths
+from skyledger.sinks.folders import matching_paths, scanned_paths
 
 IDS_PER_SECOND = 2**30
 
@@ -40,12 +40,17 @@ def fetch_folders(spark: SparkSession, folder: str) -> dict[datetime, str]:
     return {datetime.fromisoformat(name): path for name, path in named if re.fullmatch(_FETCH_NAME, name)}
 
 
-def list_landed(spark: SparkSession, folders: Collection[str]) -> DataFrame:
-    """`path`, `fetched_at` and `file_name` of every file in these fetch folders, empty ones included."""
+def scan_fetches(spark: SparkSession, folders: Collection[str]) -> DataFrame:
+    """A scan of the files in one or more fetch folders."""
+    return spark.read.load(list(folders), "binaryFile", _BINARY_FILES)
+
+
+def list_landed(scan: DataFrame) -> DataFrame:
+    """`path`, `fetched_at` and `file_name` of every file of such a scan, empty ones included."""
     stamp = F.regexp_extract("path", rf"/({_FETCH_NAME})/[^/]*\z", 1)
     name = base_name("path")
     decoded = F.when(name.startswith(_ENCODED), F.try_url_decode(F.substr(name, F.lit(len(_ENCODED) + 1))))
-    return files_in(spark, folders).withColumns(
+    return scanned_paths(scan).withColumns(
         {"fetched_at": F.to_timestamp(stamp, "yyyyMMdd'T'HHmmss[.SSSSSS]X"), "file_name": F.coalesce(decoded, name)}
     )
 
@@ -62,15 +67,17 @@ def number_files(listed: DataFrame, earlier: DataFrame | None = None) -> DataFra
     )
 
 
-def with_bodies(numbered: DataFrame, folders: Collection[str]) -> DataFrame:
-    """Numbered files of these fetch folders as downloads. Spark's reader gives no row for an empty file."""
-    contents = numbered.sparkSession.read.load(list(folders), "binaryFile", _BINARY_FILES)
-    filled = contents.select("path", F.col("content").cast("string").alias("body")).join(numbered, "path")
-    empty = numbered.join(contents.select("path"), "path", "left_anti").withColumn("body", F.lit(""))
+def with_bodies(numbered: DataFrame, scan: DataFrame) -> DataFrame:
+    """Numbered files of a scan as downloads."""
+    filled = scan.select("path", F.col("content").cast("string").alias("body")).join(numbered, "path")
+    empty = numbered.join(scan.select("path"), "path", "left_anti").withColumn("body", F.lit(""))
     return conform(filled.unionByName(empty), FILES)
 
 
 def read_landing(spark: SparkSession, folder: str, fetched_at: datetime | None = None) -> DataFrame:
     """Each landed file as a download. With `fetched_at`, only that fetch is opened."""
     folders = [path for start, path in fetch_folders(spark, folder).items() if fetched_at in (None, start)]
-    return with_bodies(number_files(list_landed(spark, folders)), folders) if folders else no_rows(spark, FILES)
+    if not folders:
+        return no_rows(spark, FILES)
+    scan = scan_fetches(spark, folders)
+    return with_bodies(number_files(list_landed(scan)), scan)
