@@ -39,14 +39,20 @@ def _slot(word_hash: Column) -> Column:
 def _commonness(documents: DataFrame) -> Column:
     """A constant array with a level below 128 for each slot, which grows with the logarithm of its words' count."""
     words = documents.select(F.explode(F.split(_spaced(F.col("text"), "\n"), " ")).alias("word"))
-    slot = F.col("slot")
-    counters = [F.count(F.when(slot.bitwiseAND(_SLOTS_PER_KEY - 1) == at, 1)) for at in range(_SLOTS_PER_KEY)]
-    slots = words.select(_slot(F.xxhash64("word")).alias("slot"))
-    counts = slots.groupBy(slot.bitwiseAND(-_SLOTS_PER_KEY)).agg(*counters)
+    slot = _slot(F.col("hash"))
+    own_bit = F.call_function("shiftleft", F.lit(1), slot.bitwiseAND(_SLOTS_PER_KEY - 1).cast("int"))
+    # Adding a bit as a double takes neither a branch nor an overflow check.
+    counters = [F.sum(F.shiftright("own_bit", at).bitwiseAND(1).cast("double")) for at in range(_SLOTS_PER_KEY)]
+    counts = (
+        words.select(F.xxhash64("word").alias("hash"))
+        .select(slot.bitwiseAND(-_SLOTS_PER_KEY).alias("first"), own_bit.alias("own_bit"))
+        .groupBy("first")
+        .agg(*counters)
+    )
     levels = [0] * RARITY_SLOTS
     for first, *counted in counts.collect():
-        levels[first : first + _SLOTS_PER_KEY] = [(count * count).bit_length() for count in counted]
-    return number_table(levels, "ARRAY<TINYINT>")
+        levels[first : first + _SLOTS_PER_KEY] = [int(count * count).bit_length() for count in counted]
+    return number_table(levels, "ARRAY<BIGINT>")
 
 
 def _word_hashes(line: Column) -> Column:
@@ -57,7 +63,7 @@ def _word_hashes(line: Column) -> Column:
 
 def _ranked(word_hash: Column, commonness: Column) -> Column:
     """A word as a number that sorts rare words first: its commonness, and below that its hash."""
-    level = commonness[_slot(word_hash)].cast("long")
+    level = commonness[_slot(word_hash)]
     return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT))
 
 
@@ -93,21 +99,30 @@ def _outline_lines(keyed: DataFrame, percent: int) -> DataFrame:
 _SET = ["set", "low_bits", "high_bits", "size"]
 
 
+def _sizes() -> tuple[Column, Column]:
+    """The sizes of lines `a` and `b`. As doubles they are still exact, and the joins need no overflow checks."""
+    return F.col("a.size").cast("double"), F.col("b.size").cast("double")
+
+
 def _reaches(overlap: Column, percent: int) -> Column:
     """Whether lines `a` and `b` are similar enough if they have this many words in common."""
-    return (100 + percent) * overlap.cast("long") >= percent * (F.col("a.size").cast("long") + F.col("b.size"))
+    a_size, b_size = _sizes()
+    return (100.0 + percent) * overlap >= percent * (a_size + b_size)
 
 
 def _sketches_agree(percent: int) -> Column:
     """Each differing bit proves a word that only one of the lines has."""
+    a_size, b_size = _sizes()
     low, high = (F.bit_count(F.col(f"a.{half}").bitwiseXOR(F.col(f"b.{half}"))) for half in ("low_bits", "high_bits"))
-    return (100 + percent) * (low + high) <= (100 - percent) * (F.col("a.size").cast("long") + F.col("b.size"))
+    return (100 + percent) * (low.cast("double") + high) <= (100 - percent) * (a_size + b_size)
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """The prefix tokens at which a set meets another one and passes all filters."""
-    entries = sets.select(*_SET, F.posexplode("prefix").alias("position", "token"))
-    a_size, b_size = F.col("a.size").cast("long"), F.col("b.size").cast("long")
+    # Nothing here is null, and saying so spares the join's inner loop its null checks.
+    never_null = (F.coalesce(name, F.lit(0)).alias(name) for name in _SET)
+    entries = sets.select(*never_null, F.posexplode("prefix").alias("position", "token"))
+    a_size, b_size = _sizes()
     lengths_fit = 100 * F.least(a_size, b_size) >= percent * F.greatest(a_size, b_size)
     positions_fit = _reaches(F.least(a_size - F.col("a.position"), b_size - F.col("b.position")), percent)
     meet = (F.col("a.token") == F.col("b.token")) & _sketches_agree(percent) & (F.col("a.set") != F.col("b.set"))
