@@ -18,12 +18,14 @@ from skyledger.llm.tables import write_down
 from skyledger.operators.rows import look_up
 
 SIMILARITY_PERCENT = 80
-# Words are counted in this many hashed slots, of one byte each, which every task receives. Any fixed
+# Words are counted in this many hashed slots, whose levels every task receives. Any fixed
 # order of words gives the same result; the closer it is to true rarity, the fewer the candidates.
 RARITY_SLOTS = 1 << 18
 # Counting several slots under one key keeps the aggregate's hash table in the processor's cache.
 _SLOTS_PER_KEY = 8
 _LEVEL_SHIFT = 56
+# Together these name a set of words: its 64-bit hash, its sketch and its size.
+_SET = ["set", "low_bits", "high_bits", "size"]
 
 
 def _spaced(text: Column, *separators: str) -> Column:
@@ -95,10 +97,6 @@ def _outline_lines(keyed: DataFrame, percent: int) -> DataFrame:
     )
 
 
-# Together these name a set of words in well over 128 bits.
-_SET = ["set", "low_bits", "high_bits", "size"]
-
-
 def _sizes() -> tuple[Column, Column]:
     """The sizes of lines `a` and `b`. As doubles they are still exact, and the joins need no overflow checks."""
     return F.col("a.size").cast("double"), F.col("b.size").cast("double")
@@ -131,8 +129,8 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
 
 def _meeting_points(candidates: DataFrame) -> DataFrame:
     """The `tokens` at which each set must be verified. Of tokens that bring the same sets together, one is enough."""
-    company = [F.count("*").alias("sets"), *(F.bit_xor(name).alias(name) for name in _SET)]
-    needed = candidates.groupBy("token").agg(*company).groupBy("sets", *_SET).agg(F.min("token").alias("token"))
+    company = F.struct(F.count("*"), F.min("set"), *map(F.bit_xor, _SET)).alias("company")
+    needed = candidates.groupBy("token").agg(company).groupBy("company").agg(F.min("token").alias("token"))
     kept = look_up(candidates, needed.select("token"), ["token"], "left_semi")
     return kept.groupBy(*_SET).agg(F.collect_set("token").alias("tokens"))
 
