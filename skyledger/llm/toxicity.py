@@ -24,6 +24,8 @@ THRESHOLD = 0.3
 # The bounds of the training sample, for each label.
 SAMPLE_DOCUMENTS = 5_000
 SAMPLE_BYTES = 12 << 20
+# A text that would take more than this share of those bytes is drawn only after all shorter ones.
+LONG_TEXT_SHARE = 1 / 64
 # The distance between the two words of a pair: bigrams, and skip-grams over one and two words.
 PAIR_DISTANCES = (1, 2, 3)
 # A word also counts by its first letters, so that one inflected form vouches for the others.
@@ -102,7 +104,12 @@ def _in_slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, most_documents: int, most_bytes: int) -> DataFrame:
-    """Distinct texts with their label `toxic`, drawn by hash, and for each label within both bounds."""
+    """Distinct texts with their label `toxic`, drawn by hash, and for each label within both bounds.
+
+    Very long texts come last, so that a single one can neither fill the sample nor end it early.
+    """
+    is_long = F.octet_length("text") > most_bytes * LONG_TEXT_SHARE
+    draw = F.shiftright(F.xxhash64("text"), 1) + F.when(is_long, 1 << 62).otherwise(-1 << 62)
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     clean, toxic = (
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents)
@@ -114,7 +121,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, most_documents: int
         .join(F.broadcast(clean.union(toxic)), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
-        .withColumns({"draw": F.xxhash64("text"), "bytes": F.octet_length("text")}),
+        .withColumns({"draw": draw, "bytes": F.octet_length("text")}),
         "labelled",
     )
     samples = []

@@ -74,6 +74,14 @@ def test_the_training_sample_keeps_to_its_bounds(spark):
     assert all(700 < label.bytes <= 1000 for label in sizes(1000, 1000))
 
 
+def test_very_long_texts_do_not_crowd_the_others_out_of_the_sample(spark):
+    short = [(index, f"short text {index}") for index in range(50)]
+    long = [(index, f"long{index} " * 1200) for index in range(50, 70)]
+    labels = frame(spark, [(index, 1) for index in range(70)], LABELS)
+    sample = training_sample(frame(spark, short + long), labels, 1000, 10_000)
+    assert bag(sample.select(F.col("bytes") > 100)) == {(False,): 50, (True,): 1}
+
+
 def test_held_out_labels_of_the_large_sample_are_predicted(spark, sample_tables):
     folder = sample_tables.replace("sf0.01", "sf0.1")
     scores = queries.toxicity_scores(spark, folder).toArrow()
