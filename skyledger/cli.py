@@ -17,7 +17,7 @@ from skyledger.operators.rows import union_all
 from skyledger.plans import catalog, documents, hourly, installation, landing, lines, monthly, renumbering, rollups
 from skyledger.queries import all_queries
 from skyledger.schemas import KIND_FOLDERS
-from skyledger.scratch import default_shared_root
+from skyledger.scratch import default_shared_root, reclaiming
 from skyledger.session import build_session
 from skyledger.sinks.database import CatalogDatabase
 from skyledger.sinks.line_protocol import export_lines
@@ -365,5 +365,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
     run = Run(spark or build_session(), args)
-    with default_shared_root(run.spark, run.warehouse.path("scratch")):
+    with default_shared_root(run.spark, run.warehouse.path("scratch")), reclaiming(run.spark):
         return args.job(run) or 0

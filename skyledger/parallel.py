@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,9 @@ MOST_AT_ONCE = 8
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that are each too small to fill the cluster, and return their results in order.
 
-    Their jobs stay in the caller's job group. If one fails, the others finish before it raises.
+    Their jobs stay in the caller's job group, and their intermediate tables are reclaimed with the caller's.
+    If one fails, the others finish before it raises.
     """
     with ThreadPoolExecutor(MOST_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

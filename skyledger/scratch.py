@@ -4,10 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULT_ROOT = "spark.skyledger.scratch.dir"
+# The folders named so far in the innermost `reclaiming` block. Each stream's thread has its own.
+_made: ContextVar[list[str]] = ContextVar("made")
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -24,7 +27,26 @@ def shared_folder(spark: SparkSession, label: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    _made.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def reclaiming(spark: SparkSession) -> Iterator[None]:
+    """When a block ends, however it ends, delete the intermediate tables that it made, and nothing else.
+
+    DataFrames built in the block may read those tables, so write their results inside it.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in made:
+            location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(location, True)
 
 
 @contextmanager

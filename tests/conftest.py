@@ -28,6 +28,17 @@ def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture
+def tables_left(spark, tmp_path):
+    """Gives the test a shared folder of its own, and lists the labels of the intermediate tables in it."""
+    root, before = tmp_path / "shared", spark.conf.get("spark.checkpoint.dir", "")
+    # `spark.conf` refuses to change this setting once the session runs.
+    settings = spark._jsparkSession.sessionState().conf()
+    settings.setConfString("spark.checkpoint.dir", str(root))
+    yield lambda: sorted(table.name.rpartition("-")[0] for table in root.iterdir())
+    settings.setConfString("spark.checkpoint.dir", before)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
