@@ -1,8 +1,11 @@
 """The input tables of a text corpus, and the intermediate tables of its operators."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.scratch import materialize
+from skyledger.scratch import materialize, reclaiming, shared_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A Parquet file of this size is often one row group, which only one task can read.
@@ -17,15 +20,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.repartition(cores) if 2 * files <= cores and size <= files * _ROW_GROUP_BYTES else rows
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def write_down(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` into a table in the shared folder, and let Spark release the shuffles behind it.
 
     Nothing reads those again, and some are as large as the corpus.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, label)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+
+
+def write_stage(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Write down what `compute` returns, and then delete the intermediate tables that it made on the way."""
+    path = shared_folder(spark, label)
+    with reclaiming(spark):
+        rows = compute()
+        with _releasing_shuffles(spark):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
