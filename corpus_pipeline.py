@@ -5,6 +5,8 @@ Further columns pass through those stages unchanged, whatever their names, and s
 column. Texts are processed whole however long they are, and an empty table gives an empty result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from skyledger.llm.line_dedup import remove_repeated_lines
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.secret_examples import example_findings
 from skyledger.llm.secret_scan import scan_secrets, train_secret_forest
-from skyledger.llm.tables import read_table, write_down
+from skyledger.llm.tables import read_table, write_stage
 from skyledger.llm.tokenizing import tokenizer_file
 
 
@@ -72,8 +74,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again.
+
+    Only those results are left there: the working tables of a stage are deleted before the next begins.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_down(stage(spark, docs, sf_dir), name)
+        docs = write_stage(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
