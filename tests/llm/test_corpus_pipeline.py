@@ -52,6 +52,7 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, folder):
         assert ids.tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
 
 
-def test_an_empty_corpus_passes_through(spark, folder):
+def test_an_empty_corpus_passes_through_and_leaves_one_table_per_stage(spark, folder, tables_left):
     frame(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+    assert tables_left() == sorted(name for name, _ in corpus_pipeline.STAGES)
