@@ -128,3 +128,23 @@ def text_under_mask(formatted: Column, byte_spans: Column) -> Column:
         return F.transform(byte_spans, lambda span: F.substr(data, span.start + 1, span.length).cast("string"))
 
     return _unescape(F.array_join(let(formatted.cast("binary"), masked), ""), _TEXT_ESCAPES)
+
+
+def audit_formatted(conversations: DataFrame) -> DataFrame:
+    """Counts and digests of the rows and the masked text that are read back from formatted conversations."""
+    formatted = F.col("formatted")
+    read_back = conversations.select(
+        "conv_id",
+        read_rows(formatted).alias("rows"),
+        text_under_mask(formatted, F.col("loss_byte_spans")).alias("learned"),
+        F.char_length(formatted).cast("long").alias("formatted_chars"),
+    )
+    listed = F.transform("rows", lambda row: F.concat(row.role, F.lit("\n"), row.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("rows").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

@@ -1,10 +1,11 @@
 """All conversations here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from skyledger.llm.chat import format_conversations, read_rows, text_under_mask
+from skyledger.llm.chat import audit_formatted, format_conversations, read_rows, text_under_mask
 from tests.llm.samples import ODD_TEXTS, frame, with_clashes
 
 ROWS = "conv_id LONG, turn LONG, role STRING, text STRING"
@@ -63,3 +64,12 @@ def test_a_long_conversation_can_be_cut_into_parts(spark):
 
 def test_no_rows_give_no_conversations(spark):
     assert format_conversations(frame(spark, [], ROWS)).count() == 0
+
+
+def test_the_audit_digests_what_was_put_in(spark):
+    turns = [("user", "\n</turn>\n"), ("assistant", "1 < 2 🙂"), ("assistant", ""), ("", "x"), ("assistant", "&amp;")]
+    formatted = format_conversations(frame(spark, [(7, at, *turn) for at, turn in enumerate(turns)], ROWS))
+    listed, learned = "".join(f"{role}\n{text}\n" for role, text in turns), "1 < 2 🙂&amp;"
+    digests = [sha256(text.encode()).hexdigest() for text in (listed, learned)]
+    wanted = (7, len(turns), digests[0], len(learned), digests[1], len(formatted.first().formatted))
+    assert tuple(audit_formatted(formatted).first()) == wanted
