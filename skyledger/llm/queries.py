@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import packing, toxicity
+from skyledger.llm.collocations import best_collocations, find_collocations
 from skyledger.llm.columns import ids_and_texts
 from skyledger.llm.exact_dedup import find_exact_copies
+from skyledger.llm.html_extraction import train_main_text_model
 from skyledger.llm.jaccard_join import similar_documents
 from skyledger.llm.line_dedup import remove_repeated_lines
+from skyledger.llm.page_examples import example_pages
 from skyledger.llm.secret_examples import example_findings
 from skyledger.llm.secret_scan import scan_secrets, train_secret_forest
 from skyledger.llm.sentence_pieces import encode_documents
@@ -23,6 +26,7 @@ PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
 EXPORT_TOKENIZER, EXPORT_END_ID = "byte_bpe_50k.json", 0
 PIECE_MODEL = "piece_bpe_32k.model"
 QUERY_EVERY, NEIGHBOURS = 20, 20
+PHRASES_PER_LANGUAGE = 2000
 
 
 def definition(name: str) -> str:
@@ -96,3 +100,14 @@ def redacted_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its secrets redacted, and where they were."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return scan_secrets(documents, train_secret_forest(example_findings(spark)), "source").drop("source")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that hold together best, with the counts behind the score."""
+    return best_collocations(find_collocations(read_table(spark, data_dir, "documents")), PHRASES_PER_LANGUAGE)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text, without the menus, adverts and comments around it."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return train_main_text_model(example_pages(spark)).extract(pages)
