@@ -1,8 +1,9 @@
 """Publish the catalog to a relational database over JDBC, and read it back."""
 
+import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
@@ -28,6 +29,7 @@ _MYSQL_TYPES = {
 }
 _DERBY_TYPES = {"text": "VARCHAR(2000)", "long_text": "CLOB", "serial": "BIGINT GENERATED ALWAYS AS IDENTITY"}
 _TYPES = {"mariadb": _MYSQL_TYPES, "mysql": _MYSQL_TYPES, "derby": _DERBY_TYPES}
+_SKIP_ROWS = {**dict.fromkeys(_TYPES, "LIMIT 1 OFFSET {}"), "derby": "OFFSET {} ROWS FETCH FIRST 1 ROWS ONLY"}
 
 
 class _Table(NamedTuple):
@@ -99,6 +101,29 @@ def schema_statements(scheme: str) -> dict[str, list[str]]:
     return statements
 
 
+def quantile_ranges(ask: Callable[[str], int | None], scheme: str, table: str, column: str, parts: int) -> list[str]:
+    """Conditions on an id column that cut a table into up to `parts` ranges with about as many rows each.
+
+    `ask` gives the first value of a query's result, if any. Each cut is found by skipping rows from the one
+    before, so the database walks its index once and sends no rows. Even steps from the lowest id to the highest
+    would put nearly all rows into one range as soon as a few ids are very large.
+    """
+    rows = ask(f"SELECT COUNT(*) FROM {table}")
+    skip = _SKIP_ROWS[scheme].format(max(math.ceil(rows / parts) - 1, 0))
+    ranges, after_cut = [], "1 = 1"
+    while len(ranges) < parts - 1:
+        if (cut := ask(f"SELECT {column} FROM {table} WHERE {after_cut} ORDER BY {column} {skip}")) is None:
+            break
+        ranges.append(f"{after_cut} AND {column} <= {cut}")
+        after_cut = f"{column} > {cut}"
+    return [*ranges, after_cut]
+
+
+def _first_value(statement: Any, sql: str) -> int | None:
+    with closing(statement.executeQuery(sql)) as result:
+        return result.getLong(1) if result.next() else None
+
+
 def _summaries(catalog: Catalog) -> DataFrame:
     counts = catalog.links.groupBy("station_id", "resolution").agg(F.count("*").alias("n_links"))
     return station_summaries(catalog).join(counts, ["station_id", "resolution"])
@@ -171,12 +196,12 @@ class CatalogDatabase:
                 statement.execute(sql)
 
     def read_table(self, name: str, split_by: str = "station_id") -> DataFrame:
-        """A published table or view, read in parallel over ranges of an id column."""
-        bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {name}) bounds"
-        low, high = self.spark.read.jdbc(self.url, bounds, properties=dict(self.properties)).first()
-        rows = self.spark.read.jdbc(
-            self.url, name, split_by, low or 0, high or 0, self.max_connections, properties=dict(self.properties)
-        )
+        """A published table or view, read in parallel over equally full ranges of an id column."""
+        indexed = name if name in _TABLES else "weather_stations"
+        with self._transaction() as statement:
+            ask = partial(_first_value, statement)
+            ranges = quantile_ranges(ask, self._scheme, indexed, split_by, self.max_connections)
+        rows = self.spark.read.jdbc(self.url, name, predicates=ranges, properties=dict(self.properties))
         return rows.toDF(*(column.lower() for column in rows.columns))
 
     def read(self) -> Catalog:
@@ -191,13 +216,17 @@ class CatalogDatabase:
         """Like `read`, but copied to the shared folder, so that further use does not query the database again."""
         return Catalog(*together(self.spark, *(partial(materialize, rows, "published") for rows in self.read())))
 
+    @property
+    def _scheme(self) -> str:
+        return self.url.split(":")[1]
+
     def _create_missing(self, statement: Any) -> None:
         connection = statement.getConnection()
         tables = connection.getMetaData().getTables(connection.getCatalog(), None, "%", None)
         existing = set()
         while tables.next():
             existing.add(tables.getString("TABLE_NAME").lower())
-        for name, statements in schema_statements(self.url.split(":")[1]).items():
+        for name, statements in schema_statements(self._scheme).items():
             if name not in existing:
                 for sql in statements:
                     statement.execute(sql)
