@@ -3,9 +3,11 @@
 import unicodedata
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+COLLATION_SETTING = "spark.skyledger.catalog.collation"
+
 _END_OF_ALPHABETS = 0x2000
 
 
@@ -40,9 +42,13 @@ def station_key(wsi: Column | str) -> Column:
 def catalog_key(text: Column | str) -> Column:
     """Text as the catalog compares and sorts it: without case, accents and trailing spaces.
 
-    The key is a plain string, not a collated one, so joins and aggregates on it can hash.
+    By default the key is a plain string without the accents that Unicode can take off a letter. If the session's
+    `spark.skyledger.catalog.collation` names an ICU collation, the key is compared and sorted by that instead.
+    `UNICODE_CI_AI` also equates `ø` with `o`, `ł` with `l` and `ß` with `ss`; `cs_CI_AI` sorts as Czech does.
     """
     text = F.rtrim(text)
+    if collation := SparkSession.active().conf.get(COLLATION_SETTING, None):
+        return F.collate(text, collation)
     unaccented = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     return F.when(_is_ascii(text), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(
         F.regexp_replace(unaccented, r"\p{Mn}", "")
