@@ -1,14 +1,13 @@
 """The catalog as three Parquet tables."""
 
-import uuid
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators.catalog import Catalog
+from skyledger.operators.rows import conform
 from skyledger.parallel import together
 from skyledger.sinks import editions
 from skyledger.sinks.folders import read_if_present
@@ -30,34 +29,19 @@ class CatalogStore:
     def read(self) -> Catalog:
         """The catalog as it stands now; empty before the first write."""
         folder = editions.live_folder(self.spark, self.path)
-        return Catalog(
-            **{
-                name: read_if_present(self.spark, f"{folder}/{name}", f"{schema}, part STRING").drop("part")
-                for name, schema in _SCHEMAS.items()
-            }
-        )
+        tables = {name: read_if_present(self.spark, f"{folder}/{name}", schema) for name, schema in _SCHEMAS.items()}
+        return Catalog(**tables)
 
     def replace(self, catalog: Catalog) -> None:
         """Write a catalog in place of the stored one. Readers see all of the old one or all of the new."""
         with editions.next_edition(self.spark, self.path) as folder:
-            together(self.spark, *(partial(_write, folder, "static", *table) for table in catalog._asdict().items()))
+            together(self.spark, *(partial(_write, folder, *table) for table in catalog._asdict().items()))
 
     def append(self, additions: Catalog) -> None:
-        """Add rows. Each table takes its rows all at once, and links come last.
-
-        So a stop midway leaves a valid catalog, from which the next refresh finds what is missing.
-        """
-        add = partial(_write, editions.live_folder(self.spark, self.path), "dynamic")
-        together(
-            self.spark,
-            partial(add, "stations", additions.stations),
-            partial(add, "measurements", additions.measurements),
-        )
-        add("links", additions.links)
-
-
-def _write(folder: str, overwrite_mode: str, name: str, table: DataFrame) -> None:
-    # Spark publishes a dynamically written partition by renaming its folder, so a partition
-    # with a new name appears whole. A plain append would publish file by file.
-    writer = table.withColumn("part", F.lit(uuid.uuid4().hex)).write.option("partitionOverwriteMode", overwrite_mode)
-    writer.parquet(f"{folder}/{name}", mode="overwrite", partitionBy="part")
+        """Add rows to the three tables as one new edition, so that no reader finds a station without its links."""
+        if not all(table.isEmpty() for table in additions):
+            self.replace(self.read().union(additions))
+
+
+def _write(folder: str, name: str, table: DataFrame) -> None:
+    conform(table, _SCHEMAS[name]).write.parquet(f"{folder}/{name}", mode="overwrite")

@@ -2,11 +2,14 @@
 
 import json
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.tables import TABLE_SCHEMAS
@@ -99,3 +102,28 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def files_under(folder: str) -> set[Path]:
     """The data files of a table. Spark names each file that it writes anew."""
     return set(Path(folder).rglob("*.parquet"))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting, for the length of a block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+@contextmanager
+def stopping(owner: object, step: str, when: Callable[..., bool] = lambda *_, **__: True) -> Iterator[None]:
+    """Have a block's job die on reaching a function, `when` its arguments say so. The job must get that far."""
+    original = getattr(owner, step)
+
+    def die(*arguments, **named):
+        if when(*arguments, **named):
+            raise OSError("stopped for the test")
+        return original(*arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(owner, step, die)
+        yield

@@ -1,22 +1,41 @@
 """Building, refreshing, handing over and publishing the catalog."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.errors import CatalogIntegrityError
+from skyledger.functions.text import COLLATION_SETTING, catalog_key
 from skyledger.operators.catalog import ENTRY_COLUMNS, STATION_COLUMNS, Catalog, check_integrity
 from skyledger.operators.documents import last_contiguous_runs
 from skyledger.operators.snapshots import Snapshots
+from skyledger.operators.views import station_summaries
 from skyledger.plans.catalog import build_catalog, import_catalog, refresh_catalog, refresh_database, replay_refreshes
 from skyledger.plans.documents import export_merged_documents, export_monthly_documents
+from skyledger.queries import all_queries
 from skyledger.schemas import LINK_KEY
-from skyledger.sinks.database import CatalogDatabase, schema_statements
+from skyledger.sinks import catalog_store
+from skyledger.sinks.database import CatalogDatabase, quantile_ranges, schema_statements
 from skyledger.sinks.warehouse import Warehouse
-from tests.builders import STATION_HEADER, capability, listed, page, rows_of, snapshot, station, table
+from tests.builders import (
+    STATION_HEADER,
+    capability,
+    listed,
+    page,
+    rows_of,
+    setting,
+    snapshot,
+    station,
+    stopping,
+    table,
+)
+from tests.comparison import assert_matches_definition
 
 JANUARY = snapshot(
     "202401",
@@ -121,6 +140,69 @@ def test_a_refresh_that_stopped_midway_is_completed(spark, warehouse, metadata,
     assert contents(stopped.catalog.read()) == contents(complete)
 
 
+def test_a_reader_sees_all_of_a_refresh_or_none_of_it(spark, warehouse, metadata):
+    warehouse.catalog.replace(small_catalog(spark))
+    opened_before = warehouse.catalog.read()
+    with stopping(catalog_store, "_write", lambda _, name, __: name == "links"):
+        refresh_catalog(warehouse, metadata, date(2024, 3, 15))
+    assert contents(warehouse.catalog.read()) == contents(small_catalog(spark))
+    refresh_catalog(warehouse, metadata, date(2024, 3, 15))
+    assert [len(rows) for rows in contents(warehouse.catalog.read())] == [3, 2, 3]
+    assert contents(opened_before) == contents(small_catalog(spark))
+
+
+def test_an_icu_collation_also_equates_struck_letters_and_ligatures(spark, warehouse):
+    spelled = [("Tromsø", "TROMSO"), ("Łódź ", "lodz"), ("Gießen", "giessen"), ("Ærø", "aero")]
+    stations = [station(number, wsi) for number, (wsi, _) in enumerate(spelled, start=1)]
+    names = {"z": "Zima", "ø": "Øl", "O": "Ol", "p": "Pára", "ł": "Łuk", "k": "Kal"}
+    wsis = [*(wsi for _, wsi in spelled), "Bodø", "bodo"]
+    offered = [capability(wsi, "t") for wsi in wsis] + [capability("lodz", *entry) for entry in names.items()]
+    metadata = table(spark, "metadata_files", snapshot("202402", list(map(listed, wsis)), offered))
+    pairs = spark.createDataFrame(spelled, "stored STRING, listed STRING")
+    assert pairs.where(catalog_key("stored") == catalog_key("listed")).isEmpty()
+
+    warehouse.catalog.replace(small_catalog(spark, stations, links=[]))
+    with setting(spark, COLLATION_SETTING, "UNICODE_CI_AI"):
+        refresh_catalog(warehouse, metadata, date(2024, 3, 15))
+        catalog = warehouse.catalog.read()
+        assert rows_of(station_summaries(catalog), "station_id", "wsi", "measurement_list") == [
+            (1, "Tromsø", "Teplota [°C]"),
+            (2, "Łódź ", "Kal [u], Łuk [u], Ol [u], Pára [u], Teplota [°C], Zima [u]"),
+            (3, "Gießen", "Teplota [°C]"),
+            (4, "Ærø", "Teplota [°C]"),
+            (5, "Bodø", "Teplota [°C]"),
+        ]
+
+
+def test_the_collation_changes_nothing_where_there_are_only_ordinary_accents(spark, sample_tables):
+    names = ["catalog_refresh", "catalog_import", "catalog_drift", "catalog_ambiguous_keys", "station_summary_views"]
+    with setting(spark, COLLATION_SETTING, "UNICODE_CI_AI"), ThreadPoolExecutor() as pool:
+        results = list(pool.map(lambda name: all_queries()[name](spark, sample_tables).toArrow(), names))
+    for name, result in zip(names, results, strict=True):
+        assert_matches_definition(result, name, sample_tables)
+
+
+@pytest.mark.parametrize("scheme", ["mariadb", "derby"])
+@pytest.mark.parametrize(
+    ("ids", "sizes"),
+    [
+        ([*range(-3, 2388, 3), 2**33, 2**33 + 5, 2**62], [100] * 8),
+        ([*range(40), *[40] * 30, *range(41, 51)], [10, 10, 10, 10, 30, 10, 0]),
+        ([7, 2**40], [1, 1, 0]),
+        ([], [0]),
+    ],
+)
+def test_a_table_is_read_in_equally_full_ranges_however_its_ids_are_spread(scheme, ids, sizes):
+    engine = duckdb.connect()
+    engine.register("stations", pa.table({"id": pa.array(ids, pa.int64())}))
+
+    def ask(sql):
+        return next((value for (value,) in engine.sql(sql).fetchall()), None)
+
+    ranges = quantile_ranges(ask, scheme, "stations", "id", 8)
+    assert [ask(f"SELECT COUNT(*) FROM stations WHERE {condition}") for condition in ranges] == sizes
+
+
 @pytest.mark.parametrize(
     ("as_of", "names"),
     [
