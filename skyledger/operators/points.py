@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -15,6 +15,8 @@ STORED_POINTS = (
     "station_id BIGINT, replaced_value DOUBLE"
 )
 LINEAGE = ("origin", "kind", "file_id", "pos", "station_id")
+# What becomes of an incoming point: it is new, replaces another value, repeats the stored one, or is older than that.
+OUTCOMES = ("inserted", "replaced", "unchanged", "outdated")
 
 
 def to_points(readings: DataFrame) -> DataFrame:
@@ -45,11 +47,14 @@ def arrival_order() -> list[Column]:
     return [*_precedence(), F.col("value")]
 
 
-def settle(points: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:
+def settle(
+    points: DataFrame, key: Sequence[str] = POINT_KEY, *, overrule: bool = False, outcomes: Observation | None = None
+) -> DataFrame:
     """Choose one point per key among stored and incoming ones, which `is_stored` tells apart.
 
     The latest incoming point replaces the stored one, unless that came from a later reading of the
-    same origin. So replays, batch boundaries and the order of arrival make no difference.
+    same origin. So replays, batch boundaries and the order of arrival make no difference. With
+    `overrule` it always does. `outcomes` observes how many keys have each of the `OUTCOMES`.
     """
     rank, content = ("daily", "file_id", "pos"), ("value", "origin", "kind", "station_id")
     version = F.struct(*_precedence(), *content, "replaced_value")
@@ -58,15 +63,24 @@ def settle(points: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:
     def part(side: Column, *names: str) -> Column:
         return F.struct(*(side[name].alias(name) for name in names))
 
-    outdated = (old["origin"] == new["origin"]) & (part(old, *rank) > part(new, *rank))
+    outdated = F.lit(not overrule) & (old["origin"] == new["origin"]) & (part(old, *rank) > part(new, *rank))
     replayed = part(old, *rank, *content) == part(new, *rank, *content)
     winner = F.when(new.isNull() | outdated | replayed, old).otherwise(new.withField("replaced_value", old["value"]))
-    return (
+    outcome = (
+        F.when(new.isNull(), None)
+        .when(old.isNull(), OUTCOMES.index("inserted"))
+        .when(outdated, OUTCOMES.index("outdated"))
+        .when(old["value"] == new["value"], OUTCOMES.index("unchanged"))
+        .otherwise(OUTCOMES.index("replaced"))
+    )
+    settled = (
         points.groupBy(*key)
         .agg(F.max(F.when(is_stored, version)).alias("old"), F.max(F.when(~is_stored, version)).alias("new"))
-        .select(*key, winner.alias("winner"))
-        .select(*key, *(f"winner.{name}" for name in ("value", *LINEAGE, "replaced_value")))
+        .select(*key, winner.alias("winner"), outcome.alias("outcome"))
+        .select(*key, *(f"winner.{name}" for name in ("value", *LINEAGE, "replaced_value")), "outcome")
     )
+    counts = (F.count_if(F.col("outcome") == code).alias(name) for code, name in enumerate(OUTCOMES))
+    return (settled.observe(outcomes, *counts) if outcomes else settled).drop("outcome")
 
 
 def pivot_fields(points: DataFrame, fields: list[str]) -> DataFrame:

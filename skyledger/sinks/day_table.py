@@ -45,6 +45,18 @@ class Partition(NamedTuple):
         return cls(_EPOCH + timedelta(days=number // 25), number % 25 - 1)
 
 
+class Census(NamedTuple):
+    """How many of some rows fall in each partition, and in each hash bucket of their keys."""
+
+    sizes: Counter[Partition]
+    bucket_sizes: dict[int, int]
+
+    @property
+    def days(self) -> list[date]:
+        """The days on which the rows fall, in order."""
+        return sorted({partition.day for partition in self.sizes})
+
+
 def period_of_day(day: date) -> str:
     """The `yyyyMM` month of a day."""
     return clock.period_name(day.year, day.month)
@@ -124,25 +136,30 @@ class DayTable:
         """Replace the partitions in which `rows` fall. They may be computed from those very partitions."""
         self._replace(self._rebalanced(rows))
 
+    def census(self, rows: DataFrame) -> Census:
+        """Count rows as `merge` needs them counted, in one pass."""
+        keys = self._with_partition(rows).select(F.expr(_PARTITION_NUMBER).alias("part"), key_bucket(self.sort_by))
+        counts = keys.groupingSets([["part"], ["bucket"]], "part", "bucket").count().collect()
+        sizes = Counter({Partition.numbered(part): size for part, bucket, size in counts if bucket is None})
+        return Census(sizes, {bucket: size for _, bucket, size in counts if bucket is not None})
+
     def merge(
         self,
         arrivals: DataFrame,
         order: Sequence[Column | str],
         one_per_key: Callable[[DataFrame, list[str]], DataFrame],
         afresh: str | None = None,
+        census: Census | None = None,
     ) -> list[Partition]:
-        """Merge rows into the partitions in which they fall, and return those. `arrivals` is read twice.
+        """Merge rows into the partitions in which they fall, and return those. Without their `census`, it is taken now.
 
         `one_per_key` reduces them and the stored rows, told apart by `is_stored`, by the `sort_by` key.
         Of very many arrivals with one key it sees only the last in `order`. Stored rows of the month
         `afresh` are left out. One shuffle and one sort serve both the reduction and the write.
         """
-        keys = self._with_partition(arrivals).select(F.expr(_PARTITION_NUMBER).alias("part"), key_bucket(self.sort_by))
-        census = keys.groupingSets([["part"], ["bucket"]], "part", "bucket").count().collect()
-        sizes = Counter({Partition.numbered(part): size for part, bucket, size in census if bucket is None})
+        sizes, bucket_sizes = census or self.census(arrivals)
         if not sizes:
             return []
-        bucket_sizes = {bucket: size for _, bucket, size in census if bucket is not None}
         stored = self.read_partitions([partition for partition in sizes if period_of_day(partition.day) != afresh])
         rows = stored_and_new(stored, thin_out(arrivals, self.sort_by, order, bucket_sizes))
         dealt = self._dealt_out(rows, sizes + self._sizes(stored))
@@ -172,14 +189,14 @@ class DayTable:
             self.recompute(partitions, self.read_partitions(partitions).subtract(gone).union(added))
 
     def clear(self, partitions: Collection[Partition]) -> None:
-        """Replace `partitions` with no rows, a whole day at once where nothing of it remains."""
+        """Replace `partitions` with no rows, a whole day or month at once where nothing of it remains."""
         stored = self._partition_folders() if partitions else {}
         remaining_days = {partition.day for partition in stored.keys() - partitions}
-        targets = {
-            (folder.rpartition("/")[0], "hour") if self.hourly and partition.day not in remaining_days else (folder,)
-            for partition, folder in stored.items()
-            if partition in partitions
-        }
+        remaining_months, targets = set(map(period_of_day, remaining_days)), set()
+        for partition in stored.keys() & partitions:
+            levels_below = self._levels[3 if period_of_day(partition.day) in remaining_months else 2 :]
+            levels_below = [] if partition.day in remaining_days else levels_below
+            targets.add((stored[partition].rsplit("/", len(levels_below))[0], *levels_below))
         together(self.spark, *(partial(self._clear, *target) for target in targets))
 
     def clear_month(self, period: str) -> None:
