@@ -10,7 +10,7 @@ from skyledger.functions import clock
 from skyledger.functions.cells import cell_at, cell_is_float, cell_number, cell_text, cell_type
 from skyledger.functions.names import DAY_STAMP, MONTH_STAMP, data_file_parts, starts_like
 from skyledger.functions.text import station_key
-from skyledger.operators.rows import first_per, look_up, spread, with_costly_column
+from skyledger.operators.rows import bucket_count, first_per, look_up, spread, with_costly_column
 from skyledger.schemas import ARCHIVE, DAILY_RAIN, FEED
 from skyledger.sources.envelopes import envelope_rows
 
@@ -34,7 +34,19 @@ def name_files(files: DataFrame, origin: str) -> DataFrame:
 def select_files(files: DataFrame, origin: str, *kinds: str) -> DataFrame:
     """Name the files that start like one of `kinds`, or all files. Misnamed ones stay, to be reported."""
     wanted = files.where(starts_like(*kinds)) if kinds else files
-    return name_files(spread(wanted, "file_id"), origin)
+    return name_files(wanted if bucket_count(files, "file_id") else spread(wanted, "file_id"), origin)
+
+
+def _look_up_per_file(files: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join files to a table with one row per key.
+
+    If the files are stored in buckets, only their ids and keys go to meet the table. The answers come back to
+    the buckets, so no body is shuffled, however large the table is.
+    """
+    if not ("body" in files.columns and (buckets := bucket_count(files, "file_id"))):
+        return look_up(files, table, keys, "left")
+    answers = look_up(files.select("file_id", *keys), table, keys).drop(*keys)
+    return files.join(answers.repartition(buckets, "file_id").hint("shuffle_hash"), "file_id", "left")
 
 
 def enrich_with_station(files: DataFrame, stations: DataFrame) -> DataFrame:
@@ -56,7 +68,7 @@ def enrich_with_station(files: DataFrame, stations: DataFrame) -> DataFrame:
     )
     in_time = F.coalesce(F.col("usable_from") <= F.col("fetched_at"), F.lit(True))
     return (
-        look_up(files.withColumn("station_key", station_key("wsi")), lookup, ["station_key"], "left")
+        _look_up_per_file(files.withColumn("station_key", station_key("wsi")), lookup, ["station_key"])
         .withColumns({name: F.when(in_time, F.col(name)) for name in ("station_id", "field")})
         .drop("station_key", "usable_from")
     )
@@ -65,7 +77,7 @@ def enrich_with_station(files: DataFrame, stations: DataFrame) -> DataFrame:
 def enrich_from_snapshot(files: DataFrame, listed_stations: DataFrame) -> DataFrame:
     """Add each file's `field` from the snapshot of its own month; null if that names none."""
     lookup = listed_stations.select(F.col("period").alias("stamp"), "wsi", F.col("gh_id").alias("field"))
-    return look_up(files, lookup, ["stamp", "wsi"], "left")
+    return _look_up_per_file(files, lookup, ["stamp", "wsi"])
 
 
 def _quality_code(token: Column) -> Column:
@@ -134,6 +146,12 @@ def rejects(rows: DataFrame) -> DataFrame:
     )
 
 
+def damaged_files(opened: DataFrame, origin: str) -> DataFrame:
+    """The opened envelopes that have some `damage`, as rejects."""
+    whole = {"origin": F.lit(origin), "pos": F.lit(None).cast("long"), "reason": F.col("damage")}
+    return rejects(opened.withColumns(whole))
+
+
 def is_float(accept_integers: bool = False) -> Column:
     """Whether the value is written as a float: `5.0` is, and `5` only if integers are accepted."""
     return F.col("value").isNotNull() if accept_integers else F.col("value_is_float")

@@ -50,6 +50,16 @@ def spread(scanned: DataFrame, *keys: str) -> DataFrame:
     return scanned.repartition(TASKS_PER_CORE * cores, *keys)
 
 
+def in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Note on a unique `key` that the rows are stored in that many hash buckets of it. The note stays on the column."""
+    return rows.withMetadata(key, {"buckets": buckets})
+
+
+def bucket_count(rows: DataFrame, key: str) -> int | None:
+    """What `in_buckets` noted, if anything."""
+    return rows.schema[key].metadata.get("buckets")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, among which a key may be hot, to a table that was just grouped by that key.
 
