@@ -38,13 +38,16 @@ def hourly_summary(points: DataFrame) -> DataFrame:
 
 
 def daily_summary(stored: DataFrame) -> DataFrame:
-    """Count, extremes and mean of each series and day, and whether a load added or altered a point."""
+    """Count, extremes, sum, mean and span of each series and day, and whether a load added or altered a point."""
     changed = F.col("origin").isNotNull() & ~F.col("value").eqNullSafe(F.col("replaced_value"))
     return stored.groupBy(*SERIES_KEY, F.col("day").alias("utc_day")).agg(
         F.count("*").alias("n_points"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
+        F.sum("value").alias("sum_value"),
+        (F.sum("value") / F.count("*")).alias("mean_value"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
         F.bool_or(changed).alias("changed"),
     )
 

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +14,7 @@ from skyledger.errors import CatalogIntegrityError
 from skyledger.functions import clock
 from skyledger.operators.listings import pending_files
 from skyledger.operators.rows import union_all
-from skyledger.plans import catalog, documents, hourly, installation, landing, lines, monthly, renumbering, rollups
+from skyledger.plans import catalog, documents, holding, hourly, installation, landing, lines, monthly, renumbering
 from skyledger.queries import all_queries
 from skyledger.schemas import KIND_FOLDERS
 from skyledger.scratch import default_shared_root, reclaiming
@@ -23,9 +23,8 @@ from skyledger.sinks.database import CatalogDatabase
 from skyledger.sinks.line_protocol import export_lines
 from skyledger.sinks.warehouse import Warehouse
 from skyledger.sources.installed import InstalledTables
-from skyledger.sources.landing import fetch_folders, read_landing
 from skyledger.sources.tables import DOWNLOAD_TABLES, Tables
-from skyledger.streaming import conditions, dew_point, ingest, rain, silence
+from skyledger.streaming import conditions, derived, dew_point, ingest, rain, silence
 
 # The exit status of a job whose input is not published yet: try again later (EX_TEMPFAIL).
 NOT_READY = 75
@@ -53,6 +52,10 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail before writing if anything is quarantined"},
     "--accept-integers": {"action": "store_true", "help": "also load values written without a fraction"},
     "--accept-late": {"action": "store_true", "help": "load every reading, not only the previous hour's"},
+    "--ledger": {"action": "store_true", "help": "enter what each run read, rejected and wrote in ledger/runs"},
+    "--batch-bytes": {"type": int, "help": "admit at most this many bytes of Parquet to one batch of a backlog"},
+    "--recheck": {"action": "store_true", "help": "look into finished fetches too"},
+    "--no-follow": {"action": "store_true", "help": "leave the derived tables to a follow-changes run"},
 }
 
 
@@ -98,11 +101,16 @@ class Run:
     def stream(self, table: str) -> DataFrame:
         """An input table as a stream. A landing folder is packed first, and then at the stream's interval."""
         if not (self.args.landing and table in DOWNLOAD_TABLES):
-            return self.tables.stream(table)
-        return ingest.stream_landing(self.warehouse, f"{self.args.landing}/{table}", table, self.args.every)
+            return self.tables.stream(table, self.args.batch_bytes)
+        folder = f"{self.args.landing}/{table}"
+        return ingest.stream_landing(self.warehouse, folder, table, self.args.every, self.args.batch_bytes)
+
+    def backlog(self, table: str) -> DataFrame:
+        """The table behind such a stream, as it stands."""
+        return landing.packed_table(self.warehouse, table) if self.args.landing else self.read(table)
 
     def wait_for(self, stream: StreamingQuery) -> None:
-        """Wait until a stream ends, and fail if the packing that feeds it does."""
+        """Wait until a stream ends, and fail if one beside it does, such as the packing that feeds it."""
         feeders = [other for other in self.spark.streams.active if other.id != stream.id]
         while not stream.awaitTermination(_POLL_SECONDS):
             for error in filter(None, (feeder.exception() for feeder in feeders)):
@@ -121,19 +129,35 @@ def _command(name: str, *options: str, **positionals: dict) -> Callable[[Job], J
     return register
 
 
-@_command("cold-start")
+def _changing_command(name: str, *options: str, **positionals: dict) -> Callable[[Job], Job]:
+    """A command that changes the store, after which the derived tables follow."""
+
+    def register(job: Job) -> Job:
+        @wraps(job)
+        def run_and_follow(run: Run) -> int | None:
+            status = job(run)
+            if not run.args.no_follow:
+                derived.follow_changes(run.warehouse)
+            return status
+
+        return _command(name, *options, "--no-follow", **positionals)(run_and_follow)
+
+    return register
+
+
+@_changing_command("cold-start")
 def _cold_start(run: Run) -> None:
     """Build the catalog, load all checked months and catch up with the feed."""
     installation.cold_start(run.warehouse, *map(run.read, ("metadata_files", "archive_files", "feed_files")))
 
 
-@_command("take-over")
+@_changing_command("take-over")
 def _take_over(run: Run) -> None:
     """Start from the stored points and the catalog among the input tables."""
     installation.take_over(run.warehouse, run.read("stored_points"), Tables(run.spark, run.args.inputs).catalog())
 
 
-@_command("ingest", "--every", "--accept-late", "--journal")
+@_command("ingest", "--every", "--batch-bytes", "--accept-late", "--ledger", "--journal", "--no-follow")
 def _ingest(run: Run) -> None:
     """Stream the hourly feed into the store, refreshing the catalog once a month if its snapshot is out."""
     stream = ingest.start_hourly_ingest(
@@ -142,60 +166,58 @@ def _ingest(run: Run) -> None:
         run.stations,
         read_metadata=partial(run.read, "metadata_files"),
         read_listings=partial(run.read, "folder_listings"),
+        read_backlog=partial(run.backlog, "feed_files"),
         accept_late=run.args.accept_late,
+        keep_ledger=run.args.ledger,
+        follow=not run.args.no_follow,
         every=run.args.every,
     )
     run.wait_for(stream)
 
 
-@_command("ingest-hour", "--as-of", "--journal", "--published-stations")
+@_changing_command("ingest-hour", "--as-of", "--journal", "--published-stations")
 def _ingest_hour(run: Run) -> int | None:
     """Run or repeat the load of one fetch, by default the latest, with the catalog refresh if that is due."""
-    as_of = run.args.as_of and clock.as_utc(run.args.as_of)
-    if run.args.landing:
-        folder = f"{run.args.landing}/feed_files"
-        as_of = as_of or max(fetch_folders(run.spark, folder), default=None)
-        feed = read_landing(run.spark, folder, as_of)
-    else:
-        feed = run.read("feed_files")
-        as_of = as_of or hourly.latest_fetch(feed)
-    if not as_of:
+    feed, listings = run.read("feed_files"), run.read("folder_listings")
+    if not (as_of := clock.as_utc(run.args.as_of) if run.args.as_of else hourly.latest_fetch(feed)):
         return NOT_READY
-    listings = run.read("folder_listings")
+    fetch, read_metadata = feed.where(feed.fetched_at == as_of), partial(run.read, "metadata_files")
     if not run.args.published_stations:
-        fetch = feed.where(feed.fetched_at == as_of)
-        hourly.refresh_when_due(run.warehouse, fetch, partial(run.read, "metadata_files"), listings)
-    days = hourly.run_hourly_load(run.warehouse, feed, listings, run.stations(), as_of)
-    rollups.follow_changes(run.warehouse, days)
+        hourly.refresh_when_due(run.warehouse, fetch, read_metadata, listings)
+    elif not fetch.where(clock.refresh_due("fetched_at")).isEmpty():
+        database, seen = CatalogDatabase.from_settings(run.spark), listings.where(listings.fetched_at <= as_of)
+        catalog.refresh_database(run.warehouse, database, read_metadata(), seen, as_of)
+    hourly.run_hourly_load(run.warehouse, feed, listings, run.stations(), as_of)
     return None
 
 
-@_command("ingest-archive", "--every", "--published-stations")
+@_command("ingest-archive", "--every", "--batch-bytes", "--published-stations", "--no-follow")
 def _ingest_archive(run: Run) -> None:
     """Stream checked monthly files into the store as they land."""
-    archive = run.stream("archive_files")
-    run.wait_for(ingest.start_archive_ingest(run.warehouse, archive, run.stations, every=run.args.every))
+    archive, follow = run.stream("archive_files"), not run.args.no_follow
+    run.wait_for(ingest.start_archive_ingest(run.warehouse, archive, run.stations, follow=follow, every=run.args.every))
 
 
-@_command("restate", "--as-of", "--strict", "--journal", "--published-stations")
+@_changing_command("restate", "--as-of", "--strict", "--journal", "--published-stations")
 def _restate(run: Run) -> int | None:
     """Replace last month's provisional points with checked ones, and add its daily rainfall."""
     archive, listings = run.read("archive_files"), run.read("folder_listings")
     done = monthly.restate_month(run.warehouse, archive, listings, run.stations(), run.as_of, strict=run.args.strict)
-    rollups.follow_changes(run.warehouse, done.days)
     return NOT_READY if done.unready else None
 
 
-@_command("fold-journal", journal={})
+@_changing_command("fold-journal", folded={"metavar": "JOURNAL"})
 def _fold_journal(run: Run) -> None:
     """Write a journal's finished entries into the store. Readers may go on meanwhile."""
-    rollups.follow_changes(Warehouse(run.spark, run.args.warehouse), periods=run.warehouse.points.fold())
+    run.warehouse.journaled(run.args.folded).points.fold()
 
 
-@_command("backfill", "--kind", "--period", "--element", "--accept-integers", "--strict", "--published-stations")
+@_changing_command(
+    "backfill", "--kind", "--period", "--element", "--accept-integers", "--strict", "--published-stations"
+)
 def _backfill(run: Run) -> None:
     """Upsert the checked readings of all monthly files of one kind, or of one month of them."""
-    days = monthly.backfill(
+    monthly.backfill(
         run.warehouse,
         run.read("archive_files"),
         run.stations(),
@@ -205,60 +227,73 @@ def _backfill(run: Run) -> None:
         accept_integers=run.args.accept_integers,
         strict=run.args.strict,
     )
-    rollups.follow_changes(run.warehouse, days)
 
 
-@_command("backfill-from-snapshots", "--strict")
+@_changing_command("backfill-from-snapshots", "--strict")
 def _backfill_from_snapshots(run: Run) -> None:
     """Upsert past months without a catalog, naming stations by each month's snapshot."""
     archive, metadata = run.read("archive_files"), run.read("metadata_files")
-    days = monthly.backfill_from_snapshots(run.warehouse, archive, metadata, strict=run.args.strict)
-    rollups.follow_changes(run.warehouse, days)
+    monthly.backfill_from_snapshots(run.warehouse, archive, metadata, strict=run.args.strict)
 
 
-@_command("load-month", "--strict", period={"help": "yyyyMM"}, document={"help": "that month's JSON station document"})
+@_changing_command("load-month", "--strict", period={"help": "yyyyMM"}, document={"help": "its JSON station document"})
 def _load_month(run: Run) -> None:
     """Upsert one month without a catalog, naming stations by its saved station document."""
     args, archive = run.args, run.read("archive_files")
-    days = monthly.load_month_from_document(run.warehouse, archive, args.period, args.document, strict=args.strict)
-    rollups.follow_changes(run.warehouse, days)
+    monthly.load_month_from_document(run.warehouse, archive, args.period, args.document, strict=args.strict)
+
+
+@_command("hold-unknown")
+def _hold_unknown(run: Run) -> None:
+    """Keep the monthly files of stations that the catalog lacks, until release-held can load them."""
+    holding.hold_unknown_files(run.warehouse, run.read("archive_files"), run.stations())
+
 
+@_changing_command("release-held")
+def _release_held(run: Run) -> None:
+    """Load the held files whose station a refresh has added, and list the others in held_stations."""
+    holding.release_held_files(run.warehouse)
 
-@_command("renumber-fields")
+
+@_changing_command("renumber-fields")
 def _renumber_fields(run: Run) -> None:
     """Move the store and the catalog to the gh_ids of the latest snapshot."""
-    rollups.follow_changes(
-        run.warehouse, periods=renumbering.renumber_fields(run.warehouse, run.read("metadata_files"))
-    )
+    renumbering.renumber_fields(run.warehouse, run.read("metadata_files"))
 
 
-@_command("pack-landing", folder={"help": "one subfolder per fetch"}, table={"choices": DOWNLOAD_TABLES})
+@_command("pack-landing", "--recheck", folder={"help": "one subfolder per fetch"}, table={"choices": DOWNLOAD_TABLES})
 def _pack_landing(run: Run) -> None:
     """Pack the new files of a landing folder into the warehouse's table downloads/TABLE.parquet."""
-    landing.pack_landing(run.warehouse, run.args.folder, run.args.table)
+    landing.pack_landing(run.warehouse, run.args.folder, run.args.table, recheck=run.args.recheck)
 
 
-@_command("delete-month", year={"type": int}, month={"type": int})
+@_changing_command("delete-month", year={"type": int}, month={"type": int})
 def _delete_month(run: Run) -> None:
     """Delete every point of one calendar month."""
     run.warehouse.points.delete_month(run.args.year, run.args.month)
-    rollups.follow_changes(run.warehouse, periods=[clock.period_name(run.args.year, run.args.month)])
 
 
 @_command("roll-up")
 def _roll_up(run: Run) -> None:
-    """Write the hourly and daily summaries of the store. Later loads keep the daily one up to date."""
-    rollups.write_hourly_rollup(run.warehouse, run.warehouse.points.read())
-    rollups.write_daily_rollup(run.warehouse)
+    """Write the hourly and daily summaries of the store. From then on they follow its changes."""
+    derived.derive_tables(run.warehouse, "hourly_rollup", "daily_rollup")
+
+
+@_command("follow-changes", "--every")
+def _follow_changes(run: Run) -> None:
+    """Bring the rollups and rain events that the warehouse keeps up to date with the store's change feed."""
+    kept = derived.kept_tables(run.warehouse)
+    for stream in [derived.start_following(run.warehouse, name, run.args.every) for name in kept]:
+        run.wait_for(stream)
 
 
-@_command("keep-live", "--every", table={"choices": [*_LIVE_TABLES_OF_THE_FEED, "rain-events"]})
+@_command("keep-live", "--every", "--batch-bytes", table={"choices": [*_LIVE_TABLES_OF_THE_FEED, "rain-events"]})
 def _keep_live(run: Run) -> None:
     """Keep one of the live tables up to date."""
     if start := _LIVE_TABLES_OF_THE_FEED.get(run.args.table):
         run.wait_for(start(run.warehouse, run.stream("feed_files"), run.args.every))
     elif run.tables.keeps("points"):
-        run.wait_for(rain.follow_store(run.warehouse, run.args.every))
+        run.wait_for(derived.start_following(run.warehouse, "rain_events", run.args.every))
     else:
         run.wait_for(rain.start_rain_events(run.warehouse, run.stream("stored_points"), run.args.every))
 
@@ -269,12 +304,11 @@ def _export_lines(run: Run) -> None:
     export_lines(run.warehouse.points.read(), run.warehouse.path("lines"))
 
 
-@_command("import-lines", "--strict", "--control-escapes", path={"help": "file or folder of line-protocol text"})
+@_changing_command("import-lines", "--strict", "--control-escapes", path={"help": "file or folder of line protocol"})
 def _import_lines(run: Run) -> None:
     """Upsert points from line-protocol text, and list in rejected_lines what the store cannot hold."""
     args = run.args
-    days = lines.import_lines(run.warehouse, args.path, control_escapes=args.control_escapes, strict=args.strict)
-    rollups.follow_changes(run.warehouse, days)
+    lines.import_lines(run.warehouse, args.path, control_escapes=args.control_escapes, strict=args.strict)
 
 
 @_command("build-catalog")

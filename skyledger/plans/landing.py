@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from skyledger.errors import IncompletePackingError
 from skyledger.functions import clock
-from skyledger.operators.readings import rejects
-from skyledger.operators.rows import spread
-from skyledger.schemas import FILES
-from skyledger.scratch import materialize
-from skyledger.sinks.folders import count_files, read_if_present
+from skyledger.operators.readings import damaged_files
+from skyledger.operators.rows import conform, spread
+from skyledger.scratch import cached, materialize
+from skyledger.sinks import editions
+from skyledger.sinks.downloads import DownloadTable
+from skyledger.sinks.folders import read_if_present
 from skyledger.sinks.warehouse import Warehouse
-from skyledger.sources import landing
 from skyledger.sources.envelopes import open_envelopes
+from skyledger.sources.landing import LandingFolder, number_files
+
+FETCH_MANIFEST = "folder STRING, fetched_at TIMESTAMP, modified_ns BIGINT, n_files BIGINT, n_bytes BIGINT"
+# Object stores keep no time for a folder. There a fetch has ended once another began this much later.
+LONGEST_FETCH = 50 * clock.MINUTE
 
 logger = logging.getLogger(__name__)
 
@@ -24,43 +29,61 @@ def packed_folder(warehouse: Warehouse) -> str:
     return warehouse.path("downloads")
 
 
+def _packed(warehouse: Warehouse, table: str) -> DownloadTable:
+    """Monthly files are joined to their stations whole, so they are kept in buckets. The others are streamed."""
+    return DownloadTable(warehouse.spark, f"{packed_folder(warehouse)}/{table}.parquet", table == "archive_files")
+
+
 def packed_table(warehouse: Warehouse, table: str) -> DataFrame:
     """All that has been packed for one of the download tables."""
-    return read_if_present(warehouse.spark, f"{packed_folder(warehouse)}/{table}.parquet", FILES)
+    return _packed(warehouse, table).read()
+
+
+def finished_fetches(warehouse: Warehouse, table: str) -> DataFrame:
+    """The manifest: each fetch that is wholly in the packed table, with the time that its folder had then."""
+    folder = editions.live_folder(warehouse.spark, warehouse.path(f"manifests/{table}"))
+    return read_if_present(warehouse.spark, folder, FETCH_MANIFEST)
 
 
-def _unpacked_fetches(warehouse: Warehouse, table: str, landed: dict[str, tuple]) -> list[str]:
-    """The fetch folders that hold more files than the table has of them."""
-    counts = packed_table(warehouse, table).groupBy(F.unix_micros("fetched_at")).count().collect()
-    packed = {clock.from_micros(micros): count for micros, count in counts}
-    return [path for path, (start, count) in landed.items() if packed.get(start, 0) < count]
+def _record_finished(warehouse: Warehouse, table: str, fetches: DataFrame, files: DataFrame) -> None:
+    latest = fetches.agg(F.max("fetched_at")).scalar()
+    has_ended = F.col("modified_ns").isNotNull() | (clock.elapsed("fetched_at", latest) >= LONGEST_FETCH)
+    sizes = files.groupBy("folder").agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
+    finished = fetches.where(has_ended).join(sizes, "folder", "left").fillna(0, ["n_files", "n_bytes"])
+    others = finished_fetches(warehouse, table).join(fetches, "folder", "left_anti")
+    with editions.next_edition(warehouse.spark, warehouse.path(f"manifests/{table}")) as folder:
+        others.union(conform(finished, FETCH_MANIFEST)).hint("rebalance").write.parquet(folder, mode="overwrite")
 
 
-def pack_landing(warehouse: Warehouse, folder: str, table: str = "feed_files") -> None:
-    """Append the landed files that the packed table lacks, and quarantine the empty and damaged among them.
+def pack_landing(warehouse: Warehouse, folder: str, table: str = "feed_files", *, recheck: bool = False) -> int:
+    """Append the landed files that the packed table lacks, quarantine the empty and damaged, and return how many came.
 
-    Only fetches with such files are opened, so a later run, or one after a stop midway, loses and doubles
-    nothing. Raises if a landed file is still not in the table, as happens with a hidden name.
+    A fetch in the manifest is not looked into again unless its folder has changed since, or with `recheck`,
+    so the cost of a run follows what is new. A fetch enters the manifest last, so a run after a stop midway loses
+    and doubles nothing. Raises if something in a fetch is still not in the table, as happens with a hidden name.
     """
-    spark = warehouse.spark
-    landed = {path: (start, count_files(spark, path)) for start, path in landing.fetch_folders(spark, folder).items()}
-    if not (folders := _unpacked_fetches(warehouse, table, landed)):
-        return
-    first_second = min(landed[path][0] for path in folders).replace(microsecond=0)
-    earlier = packed_table(warehouse, table).where(F.col("fetched_at") >= F.lit(first_second))
-    scan = landing.scan_fetches(spark, folders)
-    new = landing.list_landed(scan).join(earlier, ["fetched_at", "file_name"], "left_anti")
-    files = materialize(landing.with_bodies(landing.number_files(new, earlier), scan), "landed")
-
-    (first_id,) = files.agg(F.min("file_id")).first()
-    opened = open_envelopes(spread(files, "file_id")).withColumnRenamed("damage", "reason")
-    whole_files = opened.withColumns({"origin": F.lit(table.removesuffix("_files")), "pos": F.lit(None).cast("long")})
-    warehouse.quarantine(f"pack-{table}-{first_id}", rejects(whole_files))
-    files.hint("rebalance", "fetched_at").write.parquet(f"{packed_folder(warehouse)}/{table}.parquet", mode="append")
-
-    if short := _unpacked_fetches(warehouse, table, landed):
-        raise IncompletePackingError(f"not every file was packed of {', '.join(short)}")
-    logger.info("Fetches packed into %s: %d", table, len(folders))
+    landing, packed = LandingFolder(warehouse.spark, folder), _packed(warehouse, table)
+    found, name = landing.fetches(), ["fetched_at", "file_name"]
+    known = finished_fetches(warehouse, table).select(*found.columns).where(F.lit(not recheck))
+    fetches = materialize(found.subtract(known), "fetches")
+    if not (days := [day for (day,) in fetches.select(clock.utc_day("fetched_at")).distinct().collect()]):
+        return 0
+
+    files, earlier = materialize(landing.files(fetches), "listed"), packed.read_days(days)
+    new = materialize(number_files(files.where("is_download").join(earlier, name, "left_anti"), earlier), "numbered")
+    count, n_bytes, first_id = new.agg(F.count("*"), F.sum("n_bytes"), F.min("file_id")).first()
+    if count:
+        with cached(landing.with_bodies(packed.arrange(new, n_bytes))) as downloads:
+            rejected = damaged_files(open_envelopes(downloads), table.removesuffix("_files"))
+            warehouse.quarantine(f"pack-{table}-{first_id}", rejected)
+            packed.append(downloads)
+
+    short = materialize(files.join(packed.read_days(days), name, "left_anti").select("folder").distinct(), "short")
+    _record_finished(warehouse, table, fetches.join(short, "folder", "left_anti"), files)
+    if examples := short.take(10):
+        raise IncompletePackingError(f"not every file was packed of {', '.join(row.folder for row in examples)}")
+    logger.info("Files packed into %s: %d", table, count)
+    return count
 
 
 def inventory(files: DataFrame) -> DataFrame:

@@ -1,20 +1,56 @@
 """The step that all loads share: unpack files, quarantine what is broken, and write the rest."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyledger.errors import RejectedInputError
 from skyledger.operators.points import LINEAGE, to_points
-from skyledger.operators.readings import enrich_with_station, is_reading, parse_rows, rejects
+from skyledger.operators.readings import WHOLE_FILE, enrich_with_station, is_reading, parse_rows, rejects
 from skyledger.scratch import cached
 from skyledger.sinks.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class LoadReport:
+    """What a load did, as observed on the way by the jobs that did it.
+
+    `admitted` counts the readings of known stations that passed the load's rule, repeats included. `outcomes`
+    counts their keys as `inserted`, `replaced`, `unchanged` or `outdated`; a journal cannot tell, and leaves it empty.
+    """
+
+    load: str
+    rejected_files: int
+    rejected_rows: int
+    admitted: int
+    outcomes: dict[str, int]
+    days: list[date]
+
+    def __str__(self) -> str:
+        counts = {"rejected files": self.rejected_files, "rejected rows": self.rejected_rows, "admitted": self.admitted}
+        counts |= {**self.outcomes, "days": len(self.days)}
+        return f"Load {self.load}: " + ", ".join(f"{name} {count}" for name, count in counts.items())
+
+
+def load_name(job: str, files: DataFrame) -> str:
+    """A name for the quarantine that a repeated load of the same files shares, and a load of other files does not."""
+    (digest,) = files.select("file_id", "file_name").distinct().agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()
+    return f"{job}-{digest or 'none'}"
+
+
+def _quarantine(warehouse: Warehouse, load: str, rows: DataFrame) -> tuple[int, int]:
+    """Quarantine the rejects among parsed rows, and tell how many are whole files and how many single rows."""
+    seen, is_file = Observation(), F.col("pos") == WHOLE_FILE
+    counts = F.count_if(is_file).alias("files"), F.count_if(~is_file).alias("rows")
+    warehouse.quarantine(load, rejects(rows).observe(seen, *counts))
+    return seen.get["files"], seen.get["rows"]
+
+
 def load_files(
     warehouse: Warehouse,
     load: str,
@@ -24,8 +60,8 @@ def load_files(
     stations: DataFrame | None = None,
     replace_period: str | None = None,
     strict: bool = False,
-) -> list[date]:
-    """Write the readings that pass `admit` as points, and return the days that were touched.
+) -> LoadReport:
+    """Write the readings that pass `admit` as points, and report what became of them.
 
     `files` must be named, and each is parsed once. They carry their station's `field`, unless `stations`
     is given to look it up for the admitted readings, which moves less data if those are few.
@@ -39,11 +75,12 @@ def load_files(
     lineage = [name for name in LINEAGE if name in parsed.columns]
     rejected_name = F.when(rejected, F.col("file_name")).alias("file_name")
     with cached(parsed.select("element", "field", "ts", "value", *lineage, rejected_name, "reason")) as rows:
-        quarantined = warehouse.quarantine(load, rejects(rows))
-        if strict and (count := quarantined.count()):
-            raise RejectedInputError(f"{load} quarantined {count} files or rows")
+        quarantined = _quarantine(warehouse, load, rows)
+        if strict and any(quarantined):
+            raise RejectedInputError(f"{load} quarantined {sum(quarantined)} files or rows")
         points = to_points(rows.where(~rejected))
         store = warehouse.points
-        days = store.replace_month(replace_period, points) if replace_period else store.upsert(points)
-    logger.info("Load %s is done; days written: %d", load, len(days))
-    return days
+        written = store.replace_month(replace_period, points) if replace_period else store.upsert(points)
+    report = LoadReport(load, *quarantined, written.offered, written.outcomes, written.days)
+    logger.info("%s", report)
+    return report

@@ -50,13 +50,14 @@ def _move_month(warehouse: Warehouse, snapshot: str, moves: DataFrame, month: Da
     targets = moves.select(F.col("new_field").alias("field"), "new_field")
     involved = moves.unionByName(not_among(targets, moves, ["field"]).distinct())
     landed = month.join(involved, "field").withColumnsRenamed({"field": "old_field", "new_field": "field"})
+    landed = materialize(landed, "landed")
     has_moved = F.col("old_field") != F.col("field")
     winners = materialize(first_per(landed, POINT_KEY, [has_moved.alias("has_moved"), "old_field"]), "winners")
     losers = landed.join(winners, [*POINT_KEY, "old_field"], "left_anti")
     for table, points in (("moved_points", winners.where(has_moved)), ("quarantined_points", losers)):
         warehouse.save(f"{table}/snapshot={snapshot}/period={period}", points.select(*POINT_KEY, "value", "old_field"))
     others = month.join(involved, "field", "left_anti")
-    warehouse.points.table.publish_month(period, others.unionByName(winners.drop("old_field")))
+    warehouse.points.publish_month(period, others.unionByName(winners.drop("old_field")))
 
 
 def renumber_fields(warehouse: Warehouse, metadata: DataFrame) -> list[str]:

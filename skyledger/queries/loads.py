@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.plans import documents, hourly, installation, monthly, renumbering, rollups
-from skyledger.schemas import FEED, POINT_KEY
+from skyledger.plans import catalog, documents, holding, hourly, installation, monthly, renumbering, rollups
+from skyledger.schemas import FEED, POINT_KEY, SERIES_KEY, TEN_MINUTE_RAIN
 from skyledger.sinks.line_protocol import export_lines, reads_back
 from skyledger.sinks.warehouse import Warehouse
 from skyledger.sources.line_protocol import read_lines
 from skyledger.sources.tables import Inputs, Tables, tables_of
+from skyledger.streaming import derived, rain
 
 MONTHLY_RUN = date(2025, 1, 15)
 
@@ -148,7 +149,9 @@ def line_protocol_round_trip(spark: SparkSession, data_dir: Inputs) -> DataFrame
 
 def hourly_rollup(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Write every series downsampled to hours, for dashboards and long-term keeping."""
-    return rollups.write_hourly_rollup(Warehouse.scratch(spark), tables_of(spark, data_dir).read("stored_points"))
+    warehouse = Warehouse.scratch(spark)
+    rollups.write_hourly_rollup(warehouse, tables_of(spark, data_dir).read("stored_points"))
+    return rollups.hourly_rollup(warehouse).read().drop("period", "day")
 
 
 def daily_rollup_maintenance(spark: SparkSession, data_dir: Inputs) -> DataFrame:
@@ -156,6 +159,34 @@ def daily_rollup_maintenance(spark: SparkSession, data_dir: Inputs) -> DataFrame
     tables = tables_of(spark, data_dir)
     warehouse = warehouse_with_points(tables)
     rollups.write_daily_rollup(warehouse)
-    touched = monthly.backfill(warehouse, tables.read("archive_files"), tables.read("weather_stations"))
-    rollups.update_daily_rollup(warehouse, touched)
-    return rollups.daily_rollup(warehouse).read().drop("period", "day")
+    report = monthly.backfill(warehouse, tables.read("archive_files"), tables.read("weather_stations"))
+    rollups.update_daily_rollup(warehouse, report.days)
+    return rollups.daily_rollup(warehouse).read().drop("sum_value", "first_ts", "last_ts", "period", "day")
+
+
+def withdrawal_propagation(
+    spark: SparkSession, data_dir: Inputs, restated: str = "202412", deleted: tuple[int, int] = (2024, 11)
+) -> DataFrame:
+    """Restate one month and delete another, let the daily summary and the rain events follow, and return both."""
+    tables = tables_of(spark, data_dir)
+    warehouse = warehouse_with_points(tables)
+    derived.derive_tables(warehouse, "daily_rollup", "rain_events")
+    monthly.replace_month(warehouse, tables.read("archive_files"), tables.read("weather_stations"), restated)
+    warehouse.points.delete_month(*deleted)
+    derived.follow_changes(warehouse)
+
+    days, events = rollups.daily_rollup(warehouse).read(), rain.rain_events(warehouse).read()
+    day = [*SERIES_KEY, "first_ts", "last_ts", "n_points", "sum_value", "max_value"]
+    event = [F.lit(TEN_MINUTE_RAIN), "field", "event_start", "event_end", "n_points", "total_mm", "peak_mm"]
+    return days.select(F.lit("day").alias("row_kind"), *day).union(events.select(F.lit("rain_event"), *event))
+
+
+def held_files_release(spark: SparkSession, data_dir: Inputs, as_of: date = MONTHLY_RUN) -> DataFrame:
+    """Hold the monthly files of unknown stations, refresh the catalog, and return the points that this releases."""
+    tables = tables_of(spark, data_dir)
+    warehouse = _taken_over(tables)
+    holding.hold_unknown_files(warehouse, tables.read("archive_files"), warehouse.catalog.read().stations)
+    catalog.refresh_catalog(warehouse, tables.read("metadata_files"), as_of)
+    holding.release_held_files(warehouse)
+    points = warehouse.points.read().join(warehouse.catalog.read().stations.select("station_id", "wsi"), "station_id")
+    return points.select(*POINT_KEY, "value", "file_id", "wsi", F.col("replaced_value").isNotNull().alias("replaced"))

@@ -1,9 +1,9 @@
 """Folders on whichever file system Spark writes to."""
 
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.operators.rows import no_rows
 
@@ -32,22 +32,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files under a folder, hidden and empty ones included."""
-    file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getFileCount()
-
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
-def scanned_paths(scan: DataFrame) -> DataFrame:
-    """The `path` of each file behind a scan, also of those with zero bytes, for which the scan has no row.
 
-    The list is Spark's own, and stays in the JVM.
-    """
-    spark = scan.sparkSession
-    urls = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
-    listed = spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    path = F.url_decode(F.replace(F.regexp_replace("value", "^file:/+", "file:/"), F.lit("+"), F.lit("%2B")))
-    return DataFrame(listed.toDF(), spark).select(path.alias("path"))
+def read_bytes(spark: SparkSession, path: str, start: int, count: int) -> bytes:
+    """A few bytes from anywhere in a file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        file.seek(start)
+        return bytes(file.readNBytes(count))
 
 
 def move_if_vacant(spark: SparkSession, source: str, target: str) -> None:

@@ -3,7 +3,6 @@
 import re
 import time
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from skyledger.parallel import together
 from skyledger.schemas import POINT_KEY
 from skyledger.sinks.day_table import period_of_day
 from skyledger.sinks.folders import matching_paths, read_if_present
-from skyledger.sinks.point_store import PointStore
+from skyledger.sinks.point_store import PointStore, Written
 
 _FINISHED_ENTRY = re.compile(r".*/(\d+-(?:upsert|month-\d{6}))/_SUCCESS")
 
@@ -34,12 +33,12 @@ class PointJournal:
     store: PointStore
     path: str
 
-    def upsert(self, points: DataFrame) -> list[date]:
-        """Record points to be written over the stored ones, and return their days."""
+    def upsert(self, points: DataFrame) -> Written:
+        """Record points to be written over the stored ones. What they replace is not known until the fold."""
         return self._record("upsert", points)
 
-    def replace_month(self, period: str, points: DataFrame) -> list[date]:
-        """Record points as the only ones of a month, and return their days."""
+    def replace_month(self, period: str, points: DataFrame) -> Written:
+        """Record points as the only ones of a month."""
         return self._record(f"month-{period}", points)
 
     def read(self) -> DataFrame:
@@ -50,21 +49,22 @@ class PointJournal:
         """Write the finished entries into the store, as new editions of their months, and return those months.
 
         Readers and the journal's writers may go on meanwhile. The entries are then listed as folded,
-        and count no more.
+        and count no more. A month is rewritten whole for even one new hour, so fold seldom.
         """
         table, entries = self.store.table, self._open_entries()
         if not entries:
             return []
         points, periods = self._applied(entries)
         months = {period: points.where(F.col("period") == period) for period in periods}
-        together(table.spark, *(partial(table.publish_month, *month) for month in months.items()))
+        together(table.spark, *(partial(self.store.publish_month, *month) for month in months.items()))
         receipt = table.spark.range(1, numPartitions=1).select(F.explode(F.lit(entries)).alias("entry"))
         receipt.write.parquet(f"{self.path}/folded", mode="append")
         return periods
 
-    def _record(self, action: str, points: DataFrame) -> list[date]:
+    def _record(self, action: str, points: DataFrame) -> Written:
         as_stored(points).write.parquet(f"{self.path}/{time.time_ns()}-{action}")
-        return self.store.table.days_of(points)
+        census = self.store.table.census(points)
+        return Written(census.days, census.sizes.total())
 
     def _open_entries(self) -> list[str]:
         spark = self.store.table.spark

@@ -1,24 +1,43 @@
 """The time-series store: one value per measurement, field and time."""
 
+from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from skyledger.functions import clock
-from skyledger.operators.points import STORED_POINTS, arrival_order, as_stored, settle
+from skyledger.operators.points import OUTCOMES, STORED_POINTS, arrival_order, as_stored, settle
 from skyledger.schemas import DAILY_RAIN, POINT_KEY
+from skyledger.sinks.changes import ChangeFeed
 from skyledger.sinks.day_table import WHOLE_DAY, DayTable
 
 
+@dataclass(frozen=True)
+class Written:
+    """The `days` that a write touched, the points `offered` to it, and how many keys had each of the `OUTCOMES`.
+
+    The counts are observed while the rows are written, and take no pass of their own.
+    """
+
+    days: list[date]
+    offered: int
+    outcomes: dict[str, int] = field(default_factory=dict)
+
+
 class PointStore:
     """A point table with upserts and month replacement. Every write may safely be repeated.
 
     Points are kept by the hour and daily rainfall by the day, so an hourly load rewrites one hour.
     A write reads its points twice, so cache them if they are costly to compute.
+
+    Every write goes into the feed of `changes`. One that clears a month names all its days, with points or
+    without, so that a rerun records the same although the points are gone by then.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, changes: ChangeFeed):
         self.table = DayTable(spark, path, STORED_POINTS, "ts", POINT_KEY, hourly=f"measurement != '{DAILY_RAIN}'")
+        self.changes = changes
 
     def read(self) -> DataFrame:
         """All points with their lineage, `period` and `day`."""
@@ -30,22 +49,39 @@ class PointStore:
 
     def initialize(self, points: DataFrame) -> None:
         """Start the store from existing points, whose keys must be unique."""
-        self.table.overwrite(as_stored(points))
+        new, old = (self.table.days_of(points), self.table.stored_days()) if self.changes.is_open else ([], [])
+        with self.changes.recording("initialize", new, old):
+            self.table.overwrite(as_stored(points))
 
-    def upsert(self, points: DataFrame) -> list[date]:
-        """Write points over the stored ones, and return the days touched."""
-        return sorted({partition.day for partition in self.table.merge(as_stored(points), arrival_order(), settle)})
+    def upsert(self, points: DataFrame, *, overrule: bool = False) -> Written:
+        """Write points over the stored ones; with `overrule`, even over those from a later file."""
+        return self._merge("upsert", points, None, overrule)
 
-    def replace_month(self, period: str, points: DataFrame) -> list[date]:
-        """Make `points` the only ones of a month, upsert those timed outside it, and return the days touched.
+    def replace_month(self, period: str, points: DataFrame) -> Written:
+        """Make `points` the only ones of a month, in which all count as inserted, and upsert those timed outside it.
 
         The month is not deleted first: it stays whole until its replacement is written.
         """
-        written = set(self.table.merge(as_stored(points), arrival_order(), settle, afresh=period))
-        withdrawn = set(self.table.stored_partitions(period)) - written
-        self.table.clear(withdrawn)
-        return sorted({partition.day for partition in written | withdrawn})
+        return self._merge("replace_month", points, period, overrule=False)
+
+    def publish_month(self, period: str, points: DataFrame) -> None:
+        """Make stored points, which must lie in it, a new edition of a month, without disturbing its readers."""
+        with self.changes.recording("publish_month", clock.days_of_period(period)):
+            self.table.publish_month(period, points)
 
     def delete_month(self, year: int, month: int) -> None:
         """Delete every point of a UTC calendar month, whatever its measurement or field."""
-        self.table.clear_month(clock.period_name(year, month))
+        period = clock.period_name(year, month)
+        with self.changes.recording("delete_month", [], clock.days_of_period(period)):
+            self.table.clear_month(period)
+
+    def _merge(self, action: str, points: DataFrame, afresh: str | None, overrule: bool) -> Written:
+        points, outcomes = as_stored(points), Observation()
+        census = self.table.census(points)
+        with self.changes.recording(action, census.days, clock.days_of_period(afresh) if afresh else ()):
+            choose = partial(settle, overrule=overrule, outcomes=outcomes)
+            written = self.table.merge(points, arrival_order(), choose, afresh, census)
+            withdrawn = set(self.table.stored_partitions(afresh)).difference(written) if afresh else set()
+            self.table.clear(withdrawn)
+        days = sorted({partition.day for partition in (*written, *withdrawn)})
+        return Written(days, census.sizes.total(), outcomes.get if written else dict.fromkeys(OUTCOMES, 0))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.scratch import shared_folder
 from skyledger.sinks.catalog_store import CatalogStore
+from skyledger.sinks.changes import ChangeFeed
 from skyledger.sinks.folders import read_if_present
 from skyledger.sinks.journal import PointJournal
 from skyledger.sinks.point_store import PointStore
@@ -15,7 +16,7 @@ QUARANTINE = "origin STRING, file_id BIGINT, pos BIGINT, file_name STRING, reaso
 
 @dataclass(frozen=True)
 class Warehouse:
-    """`points/`, `catalog/`, `quarantine/`, `checkpoints/` and derived tables under one root."""
+    """`points/`, `changes/`, `catalog/`, `quarantine/`, `checkpoints/` and derived tables under one root."""
 
     spark: SparkSession
     root: str
@@ -37,9 +38,14 @@ class Warehouse:
     @property
     def points(self) -> PointStore | PointJournal:
         """The point store."""
-        store = PointStore(self.spark, self.path("points"))
+        store = PointStore(self.spark, self.path("points"), self.changes)
         return PointJournal(store, self.path(f"journals/{self.journal}")) if self.journal else store
 
+    @property
+    def changes(self) -> ChangeFeed:
+        """The change feed of the point store."""
+        return ChangeFeed(self.spark, self.path("changes"))
+
     @property
     def catalog(self) -> CatalogStore:
         """The station catalog."""

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from skyledger.operators.rows import conform
+from skyledger.plans.landing import pack_landing, packed_table
 from skyledger.sinks.folders import exists
 from skyledger.sinks.warehouse import Warehouse
-from skyledger.sources.landing import read_landing
 from skyledger.sources.tables import DOWNLOAD_TABLES, TABLE_SCHEMAS, Tables
 
 _CATALOG_TABLES = {"weather_stations": "stations", "measurements": "measurements", "station_measurements": "links"}
@@ -17,7 +17,8 @@ _CATALOG_TABLES = {"weather_stations": "stations", "measurements": "measurements
 class InstalledTables(Tables):
     """The input tables, but with the warehouse's own store and catalog once it has them.
 
-    With `landing`, downloads are read from that folder's subfolders `feed_files` and so on.
+    With `landing`, downloads come from that folder's subfolders `feed_files` and so on, whose new fetches are
+    packed into the warehouse first.
     """
 
     warehouse: Warehouse
@@ -34,5 +35,6 @@ class InstalledTables(Tables):
         if name in _CATALOG_TABLES and self.keeps("catalog"):
             return conform(getattr(self.warehouse.catalog.read(), _CATALOG_TABLES[name]), TABLE_SCHEMAS[name])
         if name in DOWNLOAD_TABLES and self.landing:
-            return read_landing(self.spark, f"{self.landing}/{name}")
+            pack_landing(self.warehouse, f"{self.landing}/{name}", name)
+            return packed_table(self.warehouse, name)
         return super().read(name)

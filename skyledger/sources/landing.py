@@ -1,28 +1,38 @@
 """Downloads that lie in a folder, read into the same shape as a table of downloads.
 
 The feed reuses one file name all day, so each fetch lands in a folder of its own, named for its UTC
-start: `landing/20250115T073003Z/10m-…-20250115.json`. A name that Spark would not list, or that a
+start: `landing/20250115T073003Z/10m-…-20250115.json`. A name that would count as hidden, or that a
 file system cannot hold, lands percent-encoded behind `%%`.
+
+Spark's own readers gather every path in one process, and pass over empty files. Here tasks list the
+folders and read the files, through Arrow's file systems, so the list of files is a DataFrame throughout.
 """
 
 import re
-from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import datetime
+from itertools import accumulate, groupby
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.names import base_name
-from skyledger.operators.rows import conform, look_up, no_rows, number_rows
+from skyledger.operators.rows import TASKS_PER_CORE, conform, look_up, no_rows, number_rows
 from skyledger.schemas import FILES
-from skyledger.sinks.folders import matching_paths, scanned_paths
+from skyledger.sinks.folders import qualified
 
 IDS_PER_SECOND = 2**30
+# A task reads this many files at a time, and hands them on in batches of about this size.
+READS_AT_ONCE, BATCH_BYTES = 8, 16 << 20
 
-_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_ENTRIES_PER_BATCH = 10_000
 _FETCH_NAME = r"\d{8}T\d{6}(?:\.\d{6})?Z"
 _ENCODED = "%%"
-_UNSAFE_NAME = rf"^(?:[._]|{_ENCODED}|\z)|[/:\\\x00-\x1f]|\._COPYING_\z"
+_HIDDEN_NAME = r"^[._]|\._COPYING_\z"
+_UNSAFE_NAME = rf"{_HIDDEN_NAME}|^(?:{_ENCODED}|\z)|[/:\\\x00-\x1f]"
 
 
 def landed_path() -> Column:
@@ -34,25 +44,88 @@ def landed_path() -> Column:
     return F.concat_ws("/", fetch, F.when(name.rlike(_UNSAFE_NAME), encoded).otherwise(name))
 
 
-def fetch_folders(spark: SparkSession, folder: str) -> dict[datetime, str]:
-    """The subfolder of each fetch, by its start."""
-    named = ((path.rpartition("/")[2], path) for path in matching_paths(spark, f"{folder}/*"))
-    return {datetime.fromisoformat(name): path for name, path in named if re.fullmatch(_FETCH_NAME, name)}
-
-
-def scan_fetches(spark: SparkSession, folders: Collection[str]) -> DataFrame:
-    """A scan of the files in one or more fetch folders."""
-    return spark.read.load(list(folders), "binaryFile", _BINARY_FILES)
-
-
-def list_landed(scan: DataFrame) -> DataFrame:
-    """`path`, `fetched_at` and `file_name` of every file of such a scan, empty ones included."""
-    stamp = F.regexp_extract("path", rf"/({_FETCH_NAME})/[^/]*\z", 1)
-    name = base_name("path")
-    decoded = F.when(name.startswith(_ENCODED), F.try_url_decode(F.substr(name, F.lit(len(_ENCODED) + 1))))
-    return scanned_paths(scan).withColumns(
-        {"fetched_at": F.to_timestamp(stamp, "yyyyMMdd'T'HHmmss[.SSSSSS]X"), "file_name": F.coalesce(decoded, name)}
-    )
+def _fetch_start(folder: str) -> Column:
+    stamp = F.regexp_extract(folder, rf"/({_FETCH_NAME})\z", 1)
+    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]X")).alias("fetched_at")
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """A folder with one subfolder per fetch: local or mounted, or on HDFS, S3, Google Cloud Storage or Azure."""
+
+    spark: SparkSession
+    folder: str
+
+    def fetches(self) -> DataFrame:
+        """Each fetch's `folder` and `fetched_at`, and the folder's `modified_ns`, where the file system keeps that.
+
+        No fetch is looked into.
+        """
+        root = self.spark.range(1, numPartitions=1).select(F.lit(self._located()[1]).alias("folder"))
+        folders = self._entries(root).where("is_folder")
+        dated = folders.select(F.col("path").alias("folder"), _fetch_start("path"), "modified_ns")
+        return dated.dropna(subset="fetched_at")
+
+    def files(self, fetches: DataFrame) -> DataFrame:
+        """`folder`, `fetched_at`, `path`, `file_name` and `n_bytes` of all that lies in some `fetches`.
+
+        A hidden file, such as one that is still being written, or a subfolder is not `is_download`.
+        """
+        tasks = TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        name = base_name("path")
+        decoded = F.when(name.startswith(_ENCODED), F.try_url_decode(F.substr(name, F.lit(len(_ENCODED) + 1))))
+        return self._entries(fetches.select("folder").repartition(tasks, "folder")).select(
+            "folder",
+            _fetch_start("folder"),
+            "path",
+            F.coalesce(decoded, name).alias("file_name"),
+            "n_bytes",
+            (~F.col("is_folder") & ~name.rlike(_HIDDEN_NAME)).alias("is_download"),
+        )
+
+    def with_bodies(self, numbered: DataFrame) -> DataFrame:
+        """Numbered `files` as downloads. Each is read by the task that holds its row."""
+        file_system, _ = self._located()
+
+        def read(path: str) -> bytes:
+            with file_system.open_input_stream(path, compression=None) as file:
+                return file.read()
+
+        def add_bodies(batches):
+            with ThreadPoolExecutor(READS_AT_ONCE) as pool:
+                for batch in batches:
+                    lots = [total // BATCH_BYTES for total in accumulate(batch["n_bytes"].to_pylist())]
+                    for _, rows in groupby(range(len(batch)), lots.__getitem__):
+                        files = batch.take(list(rows))
+                        bodies = pa.array(list(pool.map(read, files["path"].to_pylist())), pa.binary())
+                        yield files.drop_columns(["path", "n_bytes"]).append_column("body", bodies)
+
+        listed = numbered.select("file_id", "fetched_at", "file_name", "path", "n_bytes")
+        return conform(listed.mapInArrow(add_bodies, FILES.replace("body STRING", "body BINARY")), FILES)
+
+    def _located(self) -> tuple[pyarrow.fs.FileSystem, str]:
+        address = qualified(self.spark, self.folder)
+        if address.startswith("file:"):
+            return pyarrow.fs.LocalFileSystem(), address.removeprefix("file:")
+        return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+
+    def _entries(self, folders: DataFrame) -> DataFrame:
+        file_system, _ = self._located()
+
+        def list_each(batches):
+            for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+                found = file_system.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
+                columns = {
+                    "folder": pa.repeat(folder, len(found)),
+                    "path": pa.array((entry.path for entry in found), pa.string()),
+                    "is_folder": pa.array((not entry.is_file for entry in found), pa.bool_()),
+                    "n_bytes": pa.array((entry.size for entry in found), pa.int64()),
+                    "modified_ns": pa.array((entry.mtime_ns for entry in found), pa.int64()),
+                }
+                yield from pa.table(columns).to_batches(_ENTRIES_PER_BATCH)
+
+        schema = "folder STRING, path STRING, is_folder BOOLEAN, n_bytes BIGINT, modified_ns BIGINT"
+        return folders.mapInArrow(list_each, schema)
 
 
 def number_files(listed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -67,17 +140,9 @@ def number_files(listed: DataFrame, earlier: DataFrame | None = None) -> DataFra
     )
 
 
-def with_bodies(numbered: DataFrame, scan: DataFrame) -> DataFrame:
-    """Numbered files of a scan as downloads."""
-    filled = scan.select("path", F.col("content").cast("string").alias("body")).join(numbered, "path")
-    empty = numbered.join(scan.select("path"), "path", "left_anti").withColumn("body", F.lit(""))
-    return conform(filled.unionByName(empty), FILES)
-
-
 def read_landing(spark: SparkSession, folder: str, fetched_at: datetime | None = None) -> DataFrame:
     """Each landed file as a download. With `fetched_at`, only that fetch is opened."""
-    folders = [path for start, path in fetch_folders(spark, folder).items() if fetched_at in (None, start)]
-    if not folders:
-        return no_rows(spark, FILES)
-    scan = scan_fetches(spark, folders)
-    return with_bodies(number_files(list_landed(scan)), scan)
+    landing = LandingFolder(spark, folder)
+    fetches = landing.fetches().where(F.col("fetched_at") == fetched_at if fetched_at else F.lit(True))
+    numbered = number_files(landing.files(fetches).where("is_download"))
+    return landing.with_bodies(numbered.repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, "file_id"))

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.operators.catalog import Catalog
+from skyledger.sinks.downloads import DownloadTable
+
+BATCH_SETTING = "spark.skyledger.stream.batchBytes"
+# Downloads compress about twentyfold, so this is a few minutes of work for a core.
+BATCH_BYTES_PER_CORE = 32 << 20
 
 DOWNLOAD_TABLES = ("archive_files", "feed_files", "metadata_files")
 TABLE_SCHEMAS = {
@@ -26,14 +31,24 @@ class Tables:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        """A table, with its declared schema."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the Parquet files in it, now and later."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """A table, with its declared schema, and in its buckets if it was packed into any."""
+        path = f"{self.folder}/{name}.parquet"
+        if name in DOWNLOAD_TABLES and (packed := DownloadTable(self.spark, path)).stored_buckets():
+            return packed.read()
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path, recursiveFileLookup=name in DOWNLOAD_TABLES)
+
+    def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
+        """A table as a stream of the Parquet files in it, now and later, in batches of a bounded size.
+
+        A batch admits whole files, at least one, up to `batch_bytes`. That defaults to the session's
+        `spark.skyledger.stream.batchBytes`, or else to 32 MB for each core. So a backlog of any length is worked
+        off in steps that fit the cluster, and a stop loses the work of one step at most.
+        """
+        default = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(
+            maxBytesPerTrigger=batch_bytes or self.spark.conf.get(BATCH_SETTING, str(default)),
+            recursiveFileLookup=name in DOWNLOAD_TABLES,
+        )
         # The file source refuses the path of a single file, but takes a glob that matches one.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
