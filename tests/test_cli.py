@@ -4,6 +4,7 @@ import pytest
 
 from skyledger.cli import NOT_READY, main
 from skyledger.errors import CatalogIntegrityError
+from skyledger.plans.ledger import run_ledger
 from skyledger.plans.rollups import daily_rollup
 from skyledger.sinks.database import URL_SETTING, CatalogDatabase
 from skyledger.streaming.conditions import latest_readings
@@ -112,6 +113,15 @@ def test_rain_events_follow_corrections_in_the_store(warehouse, run, tmp_path):
         (tmp_path / "rain.txt").write_text(lines)
         assert run("import-lines", str(tmp_path / "rain.txt")) == run("keep-live", "rain-events") == 0
         assert rows_of(rain_events(warehouse).read(), "total_mm") == totals
+    assert run("delete-month", "1970", "1", "--no-follow") == 0 and not rain_events(warehouse).read().isEmpty()
+    assert run("follow-changes") == 0 and rain_events(warehouse).read().isEmpty()
+
+
+def test_a_stream_in_small_batches_keeps_a_ledger_and_the_rollups(warehouse, run):
+    assert run("build-catalog") == run("roll-up") == run("ingest", "--ledger", "--batch-bytes", "1") == 0
+    assert rows_of(run_ledger(warehouse).read(), "n_files", "n_inserted") == [(1, 1), (1, 1)]
+    assert rows_of(daily_rollup(warehouse).read(), "max_value") == [(2.0,), (3.0,)]
+    assert warehouse.changes.read().select("change_id").distinct().count() == 2
 
 
 @pytest.mark.parametrize("command", ["ingest", "ingest-hour"])

@@ -1,13 +1,20 @@
 """Downloads that lie in a folder as plain files. The damaged ones are made up for the tests."""
 
+import os
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.errors import IncompletePackingError
-from skyledger.plans.landing import inventory, pack_landing, packed_table
-from skyledger.sources.landing import landed_path, number_files, read_landing
+from skyledger.operators import readings
+from skyledger.plans import landing, monthly
+from skyledger.plans.landing import finished_fetches, inventory, pack_landing, packed_folder, packed_table
+from skyledger.schemas import ARCHIVE
+from skyledger.sources.landing import LandingFolder, landed_path, number_files, read_landing
+from skyledger.sources.tables import Tables
 from skyledger.streaming import ingest
-from tests.builders import at, envelope, files_under, reading, rows_of, station, table
+from tests.builders import at, envelope, files_under, reading, rows_of, setting, station, stopping, table
 
 NAME = "10m-Říčka 1%20+[a]-20250115.json"
 BODY = envelope([reading(f"2025-01-15 0{hour}:00", hour + 1.0) for hour in range(3)])
@@ -36,7 +43,7 @@ def test_a_landing_folder_reads_like_a_table_of_downloads(spark, land):
     ] == [(at(fetched), *rest) for fetched, *rest in files]
     one_fetch = read_landing(spark, folder, at("2025-01-15 01:30"))
     assert rows_of(one_fetch, "body") == [(BODY,)]
-    assert sum("/landing/" in path for path in one_fetch.inputFiles()) == 1
+    assert not any("/landing/" in path for path in one_fetch.inputFiles())
 
 
 def test_a_hundred_thousand_files_of_one_fetch_have_distinct_ids(spark):
@@ -75,3 +82,51 @@ def test_a_stream_takes_each_fetch_of_a_name_and_quarantines_an_empty_file(spark
         ).awaitTermination()
     assert rows_of(warehouse.points.read(), "value") == [(1.0,), (2.0,)]
     assert rows_of(warehouse.quarantined().where("load LIKE 'hourly%'"), "reason") == [("no_body",)]
+
+
+def test_a_finished_fetch_is_not_looked_into_again_unless_asked(warehouse, land, tmp_path):
+    with stopping(landing, "_record_finished"):
+        pack_landing(warehouse, land(("2025-01-15 01:30", "a", BODY)))
+    assert pack_landing(warehouse, land()) == 0
+
+    # With the folder's time put back, only listing the fetch again could reveal this file.
+    before = (first := tmp_path / "landing/20250115T013000Z").stat()
+    folder = land(("2025-01-15 01:30", "slipped in", "x"), ("2025-01-15 02:30", "a", BODY))
+    os.utime(first, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert pack_landing(warehouse, folder) == 1
+    assert rows_of(finished_fetches(warehouse, "feed_files"), "n_files", "n_bytes") == [(1, len(BODY))] * 2
+    assert pack_landing(warehouse, folder, recheck=True) == 1
+    assert rows_of(packed_table(warehouse, "feed_files"), "file_name") == [("a",), ("a",), ("slipped in",)]
+
+
+def test_where_folders_have_no_time_a_fetch_stays_open_until_a_later_one_begins(warehouse, land, monkeypatch):
+    listed, no_time = LandingFolder.fetches, F.lit(None).cast("long")
+    monkeypatch.setattr(LandingFolder, "fetches", lambda self: listed(self).withColumn("modified_ns", no_time))
+    assert pack_landing(warehouse, land(("2025-01-15 01:30", "a", BODY), ("2025-01-15 01:40", "a", BODY))) == 2
+    assert pack_landing(warehouse, land(("2025-01-15 01:30", "b", BODY), ("2025-01-15 02:25", "a", BODY))) == 2
+    assert rows_of(finished_fetches(warehouse, "feed_files"), "fetched_at", "n_files") == [(at("2025-01-15 01:30"), 2)]
+
+
+def shuffled_columns(rows) -> set[str]:
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange\nInput .*", plan))))
+
+
+def test_packed_monthly_files_meet_their_stations_without_a_broadcast_or_a_shuffled_body(spark, warehouse, land):
+    hot = [(f"2025-01-15 01:{minute:02}", "10m-a-202501.json", BODY) for minute in range(30)]
+    pack_landing(warehouse, land(*hot), "archive_files")
+    pack_landing(warehouse, land(*(("2025-01-16", f"10m-{wsi}-202501.json", BODY) for wsi in "BZ")), "archive_files")
+    archive = Tables(spark, packed_folder(warehouse)).read("archive_files")
+    plain = spark.read.parquet(f"{packed_folder(warehouse)}/archive_files.parquet")
+    stations = table(spark, "weather_stations", [station(1, "A"), station(2, "B"), station(3, "b ")])
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined, moved = (
+            readings.enrich_with_station(readings.select_files(files, ARCHIVE, "10m"), stations)
+            for files in (archive, plain)
+        )
+        assert "body" in shuffled_columns(moved) and "body" not in shuffled_columns(readings.parse_rows(joined))
+        assert rows_of(joined, "file_id", "field", "body") == rows_of(moved, "file_id", "field", "body")
+        tasks = {task for field, task in rows_of(joined.select("field", F.spark_partition_id())) if field == "GA"}
+        assert len(tasks) > 4
+        assert monthly.backfill(warehouse, archive, stations).admitted == 31 * 3

@@ -79,7 +79,7 @@ def files_under(warehouse, folder):
 def test_an_upsert_replaces_equal_keys_and_rewrites_only_its_days(spark, filled):
     untouched = files_under(filled, "points/period=202412")
     changes = [(*JANUARY[:3], 5.0), ("T", "GB", JANUARY[2], 6.0)]
-    assert filled.points.upsert(table(spark, "stored_points", changes)) == [date(2025, 1, 1)]
+    assert filled.points.upsert(table(spark, "stored_points", changes)).days == [date(2025, 1, 1)]
     assert stored(filled) == sorted([NOVEMBER, *DECEMBER, *changes])
     assert files_under(filled, "points/period=202412") == untouched
 
@@ -281,8 +281,8 @@ def test_the_daily_rollup_follows_a_restated_month_without_touching_other_days(s
     rollups.write_daily_rollup(filled)
     untouched = files_under(filled, "daily_rollup/period=202411")
     for _ in range(2):
-        days = filled.points.replace_month("202412", table(spark, "stored_points", [(*DECEMBER[0][:3], -2.0)]))
-        rollups.update_daily_rollup(filled, days)
+        written = filled.points.replace_month("202412", table(spark, "stored_points", [(*DECEMBER[0][:3], -2.0)]))
+        rollups.update_daily_rollup(filled, written.days)
         assert rows_of(rollups.daily_rollup(filled).read(), "utc_day", "max_value") == [
             (date(2024, 11, 30), 1.0),
             (date(2024, 12, 1), -2.0),
@@ -291,11 +291,26 @@ def test_the_daily_rollup_follows_a_restated_month_without_touching_other_days(s
     assert files_under(filled, "daily_rollup/period=202411") == untouched
 
 
+def test_a_load_reports_what_it_rejected_admitted_and_replaced(spark, warehouse):
+    def load(*files):
+        report = monthly.backfill(warehouse, table(spark, "archive_files", list(files)), stations(spark))
+        return report.rejected_files, report.rejected_rows, report.admitted, list(report.outcomes.values())
+
+    def file(file_id, *values, wsi="A"):
+        rows = [reading(f"2024-12-01 0{hour}:00", value) for hour, value in enumerate(values)]
+        return download(file_id, f"10m-{wsi}-202412.json", [*rows, ["short"]])
+
+    assert load() == (0, 0, 0, [0, 0, 0, 0])
+    assert load(file(5, 1.0, 2.0), file(9, None, None, 3.0), file(1, 1.0, wsi="unknown")) == (0, 3, 3, [3, 0, 0, 0])
+    failed = (8, at("2025-01-15"), "10m-A-202412.json", None)
+    assert load(file(6, 7.0, 7.0), file(7, 1.0, 2.5, 3.5, 4.0, 5.0), failed) == (1, 2, 7, [2, 1, 1, 1])
+
+
 def test_readings_from_an_unset_clock_are_stored_and_summarised(spark, warehouse):
     rows = [["ignored", "T", time, 1.5, None, 0.0] for time in ("0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z")]
     archive = table(spark, "archive_files", [download(1, "10m-A-202412.json", rows)])
     for _ in range(2):
-        rollups.update_daily_rollup(warehouse, monthly.backfill(warehouse, archive, stations(spark)))
+        rollups.update_daily_rollup(warehouse, monthly.backfill(warehouse, archive, stations(spark)).days)
     summary = rollups.daily_rollup(warehouse).read()
     assert rows_of(summary, "period", "utc_day", "n_points") == [("000101", date.min, 1), ("999912", date.max, 1)]
 
