@@ -22,6 +22,7 @@ _PLACEHOLDERS = """
     changeme your_api_key_here YOUR_TOKEN xxxxxxxxxxxxxxxx placeholder example-secret dummy_password
     REPLACE_ME [REDACTED] <password> $API_KEY {{secret}} %TOKEN% ******** insert-key-here required undefined
 """.split()
+_SIGNS = ["=", " = ", "  =  ", ": ", '="', ' = "', '": "', ">", " is "]
 _SYLLABLES = "an ber ca den es fi ga her in jo ka ly mon ne or pa que re son ter the tion um ver wa ing".split()
 _LIVE_PATHS = ["", "web", "crawl/part7", ".env", "config/production.yml", "src/app/settings.py", "deploy/run.sh"]
 _TEST_PATHS = ["tests/test_login.py", "spec/user_spec.rb", "docs/setup.md", "examples/client.js", "fixtures/users.json"]
@@ -68,12 +69,15 @@ def _scenes(draw: _Draws) -> list[tuple[int, str, str, str]]:
     prose = draw.either("''", draw.phrase("' '", 4) + " || ' '")
 
     def assigned(names: list[str]) -> str:
-        return f"concat({prose}, {draw.word(names)}, {draw.word(['=', ' = ', ': ', '="', ' = "', '": "'])})"
+        return f"concat({prose}, {draw.word(names)}, {draw.word(_SIGNS)})"
 
     uuid = f"concat_ws('-', {', '.join(draw.hex(size, size) for size in (8, 4, 4, 4, 12))})"
     digest = draw.either(draw.hex(16, 24), draw.hex(24, 64), f"upper({draw.hex(16, 64)})", uuid)
     opaque = draw.either(digest, digest, draw.base62(12, 64), draw.base64(20, 64))
     chosen = f"concat(initcap({draw.invented_word(4, 9)}), {draw.word(['', '!', '#', '_'])}, {draw.digits(2, 4)})"
+    symbols = [draw.word(list("@&!#$%*^")) for _ in range(2)]
+    generated = f"concat({draw.base62(1, 9)}, {symbols[0]}, {draw.base62(4, 9)}, {symbols[1]}, {draw.digits(1, 4)})"
+    strong = draw.either(generated, f"{draw.base62(5, 9)} || {symbols[0]} || {draw.base62(5, 9)}", draw.base62(10, 16))
     prefixed = f"{draw.word(['ghp_', 'gho_', 'glpat-', 'xoxb-', 'sk_live_', 'sk-', 'AIza'])} || {draw.base62(36, 48)}"
     key_type = draw.word(["PRIVATE KEY-----", "RSA PRIVATE KEY-----", "EC PRIVATE KEY-----"])
     key_body = f"repeat({draw.base64(24, 64)} || '\\n', {draw.number(1, 4)})"
@@ -97,12 +101,16 @@ def _scenes(draw: _Draws) -> list[tuple[int, str, str, str]]:
     short_word = draw.invented_word(6, 14)
     setting = draw.either(short_word, f"initcap({short_word})", f"initcap({short_word}) || '-2.0'", draw.digits(6, 12))
     spoken = draw.word(["Authorization: Bearer ", "postgres://app:", "https://ci:", "the password is "])
+    embedded = draw.word(["https://docs.", "see https://www.files.", "http://cdn.", "data:image/png;base64,"])
+    column = f"concat({short_word}, {draw.word(['_id', '_no', 'Id', '_name'])}, {draw.digits(0, 1)})"
     live, anywhere = draw.word(_LIVE_PATHS), draw.word(_LIVE_PATHS + _TEST_PATHS)
     return [
         (1, assigned(_SECRET_NAMES), opaque, anywhere),
         (1, assigned(_SECRET_NAMES), draw.either(chosen, digest), live),
         (1, f"{prose} || {spoken}", draw.either(opaque, chosen), live),
         (1, draw.either(assigned(_SECRET_NAMES), assigned(_OTHER_NAMES + _HARMLESS_NAMES)), issued, anywhere),
+        (1, assigned(_SECRET_NAMES), strong, live),
+        (1, assigned([f"your {name}" for name in _SECRET_NAMES]), draw.either(strong, opaque), live),
         (1, prose, issued, anywhere),
         (1, prose, draw.base62(32, 64), live),
         (0, assigned(_SECRET_NAMES), draw.either(draw.word(_PLACEHOLDERS), identifier), anywhere),
@@ -115,6 +123,9 @@ def _scenes(draw: _Draws) -> list[tuple[int, str, str, str]]:
         (0, draw.either(prose, assigned(_OTHER_NAMES)), opaque, draw.word(_LOCK_PATHS)),
         (0, prose, draw.either(digest, identifier), anywhere),
         (0, prose, plain, anywhere),
+        (0, f"{prose} || {embedded}", draw.either(opaque, f"'org/' || {identifier} || '/' || {opaque}"), anywhere),
+        (0, assigned(["primary key", "FOREIGN KEY", "sort_key", "key"]), column, anywhere),
+        (0, assigned(_SECRET_NAMES), draw.either(short_word, draw.phrase("' '", 3)), anywhere),
     ]
 
 

@@ -7,15 +7,6 @@ from skyledger.llm.columns import let, totals_before
 
 CONTEXT_CHARACTERS = 48
 
-_KEY_TYPE = r"[A-Z ]{0,20}PRIVATE KEY-----"
-# A block that was cut off ends with its last long line of base 64.
-_PRIVATE_KEY = rf"-----BEGIN {_KEY_TYPE}(?:[^-]*+(?:-[^-]++){{0,8}}-----END {_KEY_TYPE}|(?:\s++[\w+/=]{{16,}}+)++)"
-_QUOTED_VALUE = r"""(?<=["'])(?<=[=:][ \t]{0,3}["'])[^\s"']{6,}+"""
-_PLAIN_VALUE = r"""(?<=[=:]|[=:][ \t])[\w$%{+][^\s"',;&@<>()]{4,}[\w=}]"""
-_LONG_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++(?:\.[\w-]{8,}+){0,2}(?:={1,2}+(?!\w))?"
-# Deliberately wide: any assigned value, and any long token that is not a plain word.
-CANDIDATE = "|".join([_PRIVATE_KEY, _QUOTED_VALUE, _PLAIN_VALUE, _LONG_TOKEN])
-
 # How credentials of well-known formats begin.
 FORMATS = {
     "private_key": r"-----BEGIN",
@@ -26,7 +17,7 @@ FORMATS = {
 # Words that name a secret, words that name other opaque values, and words that mark an illustration.
 SECRET_WORDS = "password passwd passphrase pass pwd secret token key credential credentials auth bearer".split()
 HARMLESS_WORDS = """
-    checksum commit digest etag fingerprint hash id integrity md5 public revision sha uuid version
+    checksum commit digest etag fingerprint foreign hash id integrity md5 primary public revision sha sort uuid version
 """.split()
 SAMPLE_WORDS = "changeme dummy example fake insert placeholder redacted replace sample todo xxxx your".split()
 # Common words of program text and configuration files.
@@ -44,11 +35,36 @@ def _any_of(words: list[str]) -> str:
     return "(?:" + "|".join(sorted(words, key=len, reverse=True)) + ")"
 
 
+# Every repeat below is possessive or short, so a scan takes time in proportion to the text.
+_KEY_TYPE = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# A block that was cut off ends with its last long line of base 64.
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_TYPE}(?:[^-]*+(?:-[^-]++){{0,8}}-----END {_KEY_TYPE}|(?:\s++[\w+/=]{{16,}}+)++)"
+_SECRET_NAME = f"(?i:{_any_of(SECRET_WORDS)})"
+_ASSIGNS = r"""["']?(?:[ \t]{0,32}+(?:=>|:=|[=:])|>| is:?(?= ))[ \t]{0,32}+"""
+_QUOTED_VALUE = r""""[^"\n]{6,}+(?=")|'[^'\n]{6,}+(?=')"""
+# A bare value runs to the next space or the next assignment, less any punctuation at its end.
+_PUNCTUATION = r".,;:?()\]#&@|"
+_BARE_PART = rf"""(?![&;,][\w ]{{1,32}}=[^=])[{_PUNCTUATION}]*+[^\s"'<>{_PUNCTUATION}]++"""
+_BARE_VALUE = rf"""["']?(?=[^\s"'<>]{{6}})(?:{_BARE_PART})++"""
+_ASSIGNED = rf"(?={_ASSIGNS})(?<={_SECRET_NAME}){_ASSIGNS}(?:{_QUOTED_VALUE}|(?![\"']?-----BEGIN){_BARE_VALUE})"
+_IN_ADDRESS = r"(?<=:)(?=[^\s/]{1,128}@)(?<=://[^\s/:]{0,64}:)[^\s/]{1,128}(?=@)"
+_LONG_TOKEN = (
+    r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++(?:\.[\w-]{8,}+){0,2}"
+    rf"(?:(?<!{_SECRET_NAME})={{1,2}}+(?!\w))?"
+)
+# Deliberately wide: whatever is assigned to a name like a secret's, and any long token that is not a plain word.
+CANDIDATE = "|".join([_PRIVATE_KEY, _ASSIGNED, _IN_ADDRESS, _LONG_TOKEN])
+
+
 def find_candidates(text: Column) -> Column:
     """A struct of a text's candidate `values` and the `gaps` around them, of which there is one more."""
+    # An assigned value is matched together with the signs before it, which belong to the gap.
+    signs = rf"""^{_ASSIGNS}["']?"""
 
-    def with_gaps(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
+    def with_gaps(matches: Column) -> Column:
+        between = F.when(F.size(matches) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
+        gaps = F.zip_with(between, matches, lambda gap, match: F.concat_ws("", gap, F.regexp_extract(match, signs, 0)))
+        values = F.transform(matches, lambda match: F.regexp_replace(match, signs, ""))
         return F.struct(values.alias("values"), gaps.alias("gaps"))
 
     return let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), with_gaps)
@@ -103,7 +119,8 @@ def features_of(value: Column, before: Column, after: Column, path: Column) -> C
         path.rlike(r"(?i)(?<![a-z])(?:tests?|specs?|fixtures?|mocks?|examples?|docs?)(?![a-z])"),
         path.rlike(r"(?i)(?:[.-]lock(?:\.json)?|\.sum|\.svg|\.map)$"),
         # Neighbouring words.
-        before.rlike(rf"""(?i)(?:{_any_of(SECRET_WORDS)}["']?\s*(?:[=:]|is\s)|bearer\s|://[^\s/:]+:)\s*["']?\z"""),
+        before.rlike(rf"""(?:{_SECRET_NAME}{_ASSIGNS}|(?i:bearer)\s|://[^\s/:]*:)\s*["']?\z"""),
+        before.rlike(r"(?://[^\s?:]*|;base64,)\z"),
         before.rlike(rf"(?i)(?<![a-z]){_any_of(HARMLESS_WORDS)}\d*(?:[ _-]?key)?\W{{1,6}}\z"),
         F.concat_ws(" ", before, after).rlike(rf"(?i)(?<![a-z.@]){_any_of(SAMPLE_WORDS)}(?![a-z])"),
     ]

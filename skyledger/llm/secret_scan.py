@@ -7,8 +7,9 @@ false positives. The forest is turned into a SQL expression, so a scan is one pa
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ class SecretForest:
 
     trees: tuple[str, ...]
 
+    @classmethod
+    def of_model(cls, model: RandomForestClassificationModel) -> Self:
+        """The trees of a fitted model, from its listing. Raises unless every node is accounted for."""
+        listed = re.findall(r"If \(feature (\d+) <= ([^)]+)\)|Predict: (\d)", model.toDebugString)
+        nodes = iter(listed)
+        trees = tuple(_tree_sql(nodes) for _ in range(model.getNumTrees))
+        if len(listed) != model.totalNumNodes or next(nodes, None):
+            raise ValueError("the listing of the forest was not understood")
+        return cls(trees)
+
     def scores(self, features: str) -> Column:
         """For each feature array in the array column `features`, the share of trees that see a secret."""
         return F.expr(f"transform({features}, f -> ({' + '.join(self.trees)}) / {len(self.trees)})")
@@ -60,9 +71,7 @@ def train_secret_forest(
     if sample.isEmpty():
         raise ValueError("there are no labelled findings to learn from")
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=1)
-    listing = learner.fit(sample.withColumn("features", array_to_vector("features"))).toDebugString
-    nodes = iter(re.findall(r"If \(feature (\d+) <= ([^)]+)\)|Predict: (\d)", listing))
-    return SecretForest(tuple(_tree_sql(nodes) for _ in range(trees)))
+    return SecretForest.of_model(learner.fit(sample.withColumn("features", array_to_vector("features"))))
 
 
 def scan_secrets(
@@ -74,7 +83,7 @@ def scan_secrets(
     the `start` (code points from 0, in the original), `length`, `kind` and `score` of each candidate
     that scores at least `threshold`. Earlier columns of those two names are replaced. A null text
     stays null and has no secrets; a null path counts as empty. Repeated rows are scanned alike, and no
-    rows give no rows.
+    rows give no rows. The time taken is in proportion to the length of a text.
     """
     path = F.col(path_column) if path_column else F.lit(None)
     values, gaps, scores = F.col("candidates.values"), F.col("candidates.gaps"), F.col("scores")
