@@ -5,6 +5,7 @@ The neighbour lists of all layers lie end to end in one array; a node fills its
 own number. Many queries walk the graph together.
 """
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,6 +15,8 @@ import numpy as np
 DEGREE = 16
 BUILD_BEAM = 64
 _NODES_AT_ONCE = 512
+# Each step of a walk opens this share of its beam, so a wide beam takes no more steps than a narrow one.
+_OPENED_SHARE = 1 / 16
 
 
 def _layer_shapes(nodes: int) -> list[tuple[int, int]]:
@@ -90,8 +93,20 @@ class Graph:
             found = self._walk(parts[level].reshape(shapes[level]), queries, found, 1 if level else beam)
         return found
 
+    def sufficient_beam(self, queries: np.ndarray, count: int, beam: int, recall: float) -> int:
+        """`beam`, doubled until a search finds that share of the queries' true `count` best, or takes in every node."""
+        count = min(count, len(self.vectors))
+        products = np.pad(queries @ self.vectors.T, ((0, 0), (0, 1)), constant_values=-np.inf)
+        bar = -np.partition(-products, count - 1, axis=1)[:, count - 1 : count]
+        while beam < len(self.vectors):
+            found = np.take_along_axis(products, self.search(queries, beam), 1)
+            if np.minimum((found >= bar).sum(axis=1), count).mean() >= recall * count:
+                break
+            beam *= 2
+        return beam
+
     def _walk(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
-        """Best-first search of one layer: open the best unopened node in the beam until none is left."""
+        """Best-first search of one layer: open the best unopened nodes in the beam until none is left."""
         nodes = np.full((len(queries), beam), -1, np.int32)
         scores = np.full(nodes.shape, -np.inf, np.float32)
         unopened = np.zeros(nodes.shape, bool)
@@ -99,13 +114,16 @@ class Graph:
         walking, offered = np.arange(len(queries)), entries
         while len(walking):
             fresh = ~seen[walking[:, None], offered]
+            fresh[:, 1:] &= offered[:, 1:] != offered[:, :-1]
             seen[walking[:, None], offered] = True
-            products = np.where(fresh, (self.vectors[offered] @ queries[walking, :, None])[:, :, 0], -np.inf)
+            products = np.full(offered.shape, -np.inf, np.float32)
+            for row, query in enumerate(queries[walking]):
+                products[row, fresh[row]] = self.vectors.take(offered[row, fresh[row]], axis=0) @ query
             kept = np.argsort(-np.hstack([scores[walking], products]), axis=1, kind="stable")[:, :beam]
             for state, arrivals in ((nodes, np.where(fresh, offered, -1)), (scores, products), (unopened, fresh)):
                 state[walking] = np.take_along_axis(np.hstack([state[walking], arrivals]), kept, 1)
             walking = walking[unopened[walking].any(axis=1)]
-            best = unopened[walking].argmax(axis=1)
-            unopened[walking, best] = False
-            offered = layer[nodes[walking, best]]
+            best = np.argsort(~unopened[walking], axis=1, kind="stable")[:, : math.ceil(beam * _OPENED_SHARE)]
+            unopened[walking[:, None], best] = False
+            offered = np.sort(np.hstack(layer[nodes[walking[:, None], best].T]), axis=1)
         return nodes

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product: one HNSW graph per shard, with the shards' results merged.
 
 The index is a table with one row per shard, which can be saved and searched again. Each block of
-queries meets each shard in a task of its own, so no task and no broadcast grows with the data.
+queries meets each shard in a task of its own, so no task and no broadcast grows with the data. That task
+first measures its recall against brute force on a few of its queries, and widens its beam until it suffices.
 """
 
 import math
@@ -17,10 +18,10 @@ from skyledger.llm.hnsw import Graph
 from skyledger.llm.tables import write_down
 
 SHARD_VECTORS = 16_384
-SMALLEST_SHARD = 1_024
 BLOCK_QUERIES = 4_096
 SEARCH_BEAM = 160
-_QUERIES_AT_ONCE = 512
+RECALL, TRIAL_QUERIES = 0.96, 48
+_QUERIES_AT_ONCE = 256
 _INDEX = "shard LONG, dimensions INT, vectors BINARY, neighbours BINARY, vec_ids ARRAY<LONG>, id_counts ARRAY<LONG>"
 
 
@@ -70,24 +71,37 @@ def build_index(embeddings: DataFrame, shard_vectors: int = SHARD_VECTORS) -> Da
     non-finite component. Vectors of different lengths get separate graphs. Other columns are ignored.
     Shards are dealt by id, so copies of one vector spread over all of them.
     """
-    context, count = embeddings.sparkSession.sparkContext, embeddings.count()
-    shards = max(1, math.ceil(count / shard_vectors), min(context.defaultParallelism, count // SMALLEST_SHARD))
-    ship_package(context)
+    shards = max(1, math.ceil(embeddings.count() / shard_vectors))
+    ship_package(embeddings.sparkSession.sparkContext)
     dealt = _usable(embeddings).withColumn("shard", _dealt(shards))
     return write_down(dealt.groupBy("shard", "dimensions").applyInArrow(_build_shard, _INDEX), "vector-index")
 
 
-def _search_shard(shard: dict[str, pa.Scalar], k: int, beam: int, skip_own_id: bool) -> Batches:
+def _scan(vectors: np.ndarray, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query with every node that is among its `count` best, or within rounding of them, by brute force."""
+    products = (queries / np.abs(queries).max(axis=1, keepdims=True)) @ (vectors / np.abs(vectors).max()).T
+    bar = np.sort(products, axis=1)[:, -count:][:, :1]
+    return np.nonzero(products >= bar - 1e-9 * np.abs(bar))
+
+
+def _search_shard(shard: dict[str, pa.Scalar], k: int, beam: int, skip_own_id: bool, exact: bool) -> Batches:
     """The `k` best of one shard for each query of one block."""
     vectors = np.frombuffer(shard["vectors"].as_buffer(), "<f8").reshape(-1, shard["dimensions"].as_py())
     graph = Graph(_single_precision(vectors), np.frombuffer(shard["neighbours"].as_buffer(), "<i4"))
     ids, id_counts = shard["vec_ids"].values.to_numpy(), shard["id_counts"].values.to_numpy()
-    for first in range(0, len(shard["queries"]), _QUERIES_AT_ONCE):
-        block = shard["queries"].values.slice(first, _QUERIES_AT_ONCE)
-        query_ids = block.field("vec_id").to_numpy()
-        queries = block.field("embedding").flatten().to_numpy().astype(np.float64).reshape(len(block), -1)
-        found = graph.search(_single_precision(queries, axis=1), max(beam, k + 1))
-        asking, nodes = np.nonzero(found >= 0)[0], found[found >= 0]
+    block, rescored = shard["queries"].values, max(beam, k + 1)
+    asked = block.field("embedding").flatten().to_numpy().astype(np.float64).reshape(len(block), -1)
+    if not exact:
+        trial = _single_precision(asked[:: math.ceil(len(asked) / TRIAL_QUERIES)], axis=1)
+        beam = graph.sufficient_beam(trial, k + 1, rescored, RECALL)
+    for first in range(0, len(block), _QUERIES_AT_ONCE):
+        query_ids = block.field("vec_id").slice(first, _QUERIES_AT_ONCE).to_numpy()
+        queries = asked[first : first + _QUERIES_AT_ONCE]
+        if exact:
+            asking, nodes = _scan(vectors, queries, k + 1)
+        else:
+            found = graph.search(_single_precision(queries, axis=1), beam)[:, :rescored]
+            asking, nodes = np.nonzero(found >= 0)[0], found[found >= 0]
         # Summed in order, so that equal vectors get the very same score in every shard.
         scores = sum(ours[asking] * theirs[nodes] for ours, theirs in zip(queries.T, vectors.T, strict=True))
 
@@ -102,22 +116,23 @@ def _search_shard(shard: dict[str, pa.Scalar], k: int, beam: int, skip_own_id: b
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, beam: int = SEARCH_BEAM, skip_own_id: bool = True
+    index: DataFrame, queries: DataFrame, k: int, beam: int = SEARCH_BEAM, skip_own_id: bool = True, exact: bool = False
 ) -> DataFrame:
     """The `k` nearest found for each row of `queries`: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     The score is the inner product of the original vectors in double precision, and ties go to the
     smaller id. A query meets the vectors of its own length, and with `skip_own_id` not those of its own
     id. Queries that `build_index` would leave out get no rows. Where an id is repeated, on either side,
-    a pair of ids counts once, with its best score. An empty index finds nothing. A wider `beam` finds
-    more and takes longer.
+    a pair of ids counts once, with its best score. An empty index finds nothing. `beam` is where the
+    widening starts; wide vectors without structure may need ten times that. With `exact`, each shard is
+    scanned instead, which gives the true neighbours to compare with.
     """
     blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
     last_shard = index.agg(F.max("shard")).first()[0] or 0
     blocked = (
         _usable(queries)
         .groupBy(_dealt(blocks).alias("block"), "dimensions")
-        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
+        .agg(F.sort_array(F.collect_list(F.struct("vec_id", "embedding"))).alias("queries"))
         .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last_shard))))
     )
     shards = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
@@ -125,7 +140,7 @@ def search_index(
     def search(batches: Batches) -> Batches:
         for batch in batches:
             for row in batch.to_struct_array():
-                yield from _search_shard(dict(row), k, beam, skip_own_id)
+                yield from _search_shard(dict(row), k, beam, skip_own_id, exact)
 
     tiles = shards.join(blocked.hint("merge"), ["shard", "block", "dimensions"])
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

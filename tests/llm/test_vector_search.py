@@ -1,13 +1,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger.llm import queries, vector_search
 from skyledger.llm.hnsw import Graph
 from skyledger.llm.vector_search import SEARCH_BEAM, SHARD_VECTORS, build_index, search_index
-from tests.llm.samples import frame, with_clashes
+from tests.llm.samples import bag, frame, with_clashes
 
 EMBEDDINGS = "vec_id LONG, embedding ARRAY<DOUBLE>"
 
@@ -28,6 +29,23 @@ def test_a_full_shard_finds_nine_in_ten_neighbours(shape):
     assert (found[:, :, None] == nearest[:, None, :]).any(axis=2).mean() >= 0.9
 
 
+def test_full_shards_of_wide_vectors_reach_the_recall_and_an_exact_search_finds_all(spark, tmp_path):
+    chance, tables = np.random.default_rng(12), {}
+    for dimensions in (384, 768):
+        tables[dimensions] = vectors = chance.normal(size=(SHARD_VECTORS, dimensions)).astype(np.float32)
+        lists = pa.ListArray.from_arrays(np.arange(SHARD_VECTORS + 1) * dimensions, vectors.ravel())
+        ids = dimensions * SHARD_VECTORS + np.arange(SHARD_VECTORS)
+        pq.write_table(pa.table({"vec_id": ids, "embedding": lists}), tmp_path / f"{dimensions}.parquet")
+    embeddings = spark.read.parquet(str(tmp_path))
+    index, asked = build_index(embeddings, 2 * SHARD_VECTORS), embeddings.where("vec_id % 128 = 0")
+    found, exact = (bag(search_index(index, asked, 20, exact=mode)["query_id", "vec_id"]) for mode in (False, True))
+    for dimensions, vectors in tables.items():
+        first = dimensions * SHARD_VECTORS
+        nearest = np.argsort(-vectors[::128].astype(float) @ vectors.T)[:, 1:21].tolist()
+        wanted = {(first + 128 * at, first + other) for at, others in enumerate(nearest) for other in others}
+        assert wanted <= exact.keys() and len(wanted & found.keys()) >= 0.9 * len(wanted)
+
+
 def test_odd_rows_ties_and_few_candidates(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (3, [2.0, -1.0]), (4, [-1e30, 0.0])]
     left_out = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
