@@ -87,7 +87,7 @@ def encode_documents(documents: DataFrame, model_path: str, verify: bool = False
     The ids are those of the SentencePiece library, except that a literal U+2581 is spelled in bytes
     and so survives, where the library makes it a space. A null or empty text has no ids. Every row
     counts, also with a null or repeated id; other columns are ignored, and no rows give no rows. `verify`
-    adds `round_trip`: whether the ids decode to the text.
+    adds `round_trip`: whether the ids decode to the text. An unbroken run takes a few seconds a megabyte.
     """
 
     def encode(batches: Batches) -> Batches:

@@ -2,7 +2,8 @@
 
 Words are sorted by length and all advance one character per step, so those of equal length finish
 together. At each step, the hashes of the substrings that end there probe the sorted keys of the
-pieces, and a maximum over the hits stores each word's best last piece as its backpointer.
+pieces, and a maximum over the hits stores each word's best last piece as its backpointer. A very long
+word has no company, so all its substrings probe at once, and only the maximum is taken step by step.
 
 With a unigram model, the best path has the highest sum of scores. A BPE model's scores are merge
 ranks, and their sum would pick other pieces than the model does. Its segmentation is the only path on
@@ -19,6 +20,8 @@ from skyledger.llm.hashing import STEP, SortedKeys, mix
 UNKNOWN = -1
 _UNKNOWN_PENALTY = 10.0
 _VERDICT_BITS = 21
+LONGEST_IN_BATCH = 512
+PROBES_AT_ONCE = 1 << 16
 
 
 class MergeRule:
@@ -117,8 +120,12 @@ class Segmenter:
         """
         order = np.argsort(-lengths, kind="stable")
         firsts, lengths = bounds_of(lengths)[order], lengths[order]
-        last_piece = self._forward(mix(characters + np.uint64(1)), firsts, lengths)
-        on_path, at = np.zeros(len(characters), bool), firsts + lengths - 1
+        hashed, alone = mix(characters + np.uint64(1)), np.count_nonzero(lengths > LONGEST_IN_BATCH)
+        last_piece, on_path = self._forward(hashed, firsts[alone:], lengths[alone:]), np.zeros(len(characters), bool)
+        for word in map(slice, firsts[:alone], (firsts + lengths)[:alone]):
+            last_piece[word] = self._forward_alone(hashed[word])
+            on_path[word] = _followed_back(self._lengths[last_piece[word]].tolist())
+        firsts, at = firsts[alone:], (firsts + lengths - 1)[alone:]
         while len(at):
             firsts, at = firsts[at >= firsts], at[at >= firsts]
             on_path[at] = True
@@ -153,6 +160,62 @@ class Segmenter:
             best[stuck] = self._unknown_score + (best[stuck - 1] if step else 0)
         return last_piece
 
+    def _forward_alone(self, characters: np.ndarray) -> list[int]:
+        """Like `_forward`, for one word."""
+        best, last_piece, longest = [0.0], [UNKNOWN], self._lengths.max()
+        scores = self._scores.tolist()
+        for first in range(0, len(characters), PROBES_AT_ONCE):
+            margin = min(first, 2 * longest)
+            ending = self._pieces_ending(characters[first - margin : first + PROBES_AT_ONCE])
+            # The longest piece that ends at a character decides which shorter ones do.
+            longest_piece = ending[np.arange(len(ending)), -1 - (ending[:, ::-1] != UNKNOWN).argmax(axis=1)]
+            _, examples, kinds = np.unique(longest_piece, return_index=True, return_inverse=True)
+            barred = self._barred_steps(ending, examples[kinds]) if self._rule else set()
+            offers = [
+                [(-width, piece, scores[piece]) for width, piece in enumerate(pieces, 1) if piece != UNKNOWN]
+                for pieces in ending[examples].tolist()
+            ]
+            for kind in kinds[margin:].tolist():
+                top, choice = -np.inf, UNKNOWN
+                for back, piece, score in offers[kind]:
+                    if best[back] + score >= top and (last_piece[back], piece) not in barred:
+                        top, choice = best[back] + score, piece
+                best.append(best[-1] + self._unknown_score if choice == UNKNOWN else top)
+                last_piece.append(choice)
+            del best[:-longest]
+        return last_piece[1:]
+
+    def _pieces_ending(self, characters: np.ndarray) -> np.ndarray:
+        """For each character and each width from 1, the piece that ends there, or `UNKNOWN`."""
+        ending = np.full((len(characters), self._lengths.max()), UNKNOWN)
+        at, hashes = np.arange(len(characters)), np.zeros(len(characters), np.uint64)
+        for back in range(ending.shape[1]):
+            at, hashes = at[at >= back], hashes[at >= back]
+            hashes = hashes * STEP + characters[at - back]
+            hits, places = self._keys.find(hashes)
+            at, hashes = at[hits], hashes[hits]
+            ending[at, back] = self._pieces[places]
+        return ending
+
+    def _barred_steps(self, ending: np.ndarray, alike: np.ndarray) -> set[tuple[int, int]]:
+        """The neighbours among those pieces that BPE would merge. `alike` names one equal row for each row."""
+        at, back = np.nonzero(np.tril(ending != UNKNOWN, -1))
+        count = len(self._scores)
+        rows, pieces = np.divmod(np.unique(alike[at - back - 1] * count + ending[at, back]), count)
+        step, width = np.nonzero(ending[rows] != UNKNOWN)
+        left, right = ending[rows[step], width], pieces[step]
+        merged = ~self._rule.stay_apart(left, right)
+        return set(zip(left[merged].tolist(), right[merged].tolist(), strict=True))
+
+
+def _followed_back(widths: list[int]) -> list[bool]:
+    """Mark the characters at which pieces end, from the last one along the backpointers."""
+    on_path, at = [False] * len(widths), len(widths) - 1
+    while at >= 0:
+        on_path[at] = True
+        at -= widths[at]
+    return on_path
+
 
 def code_points(text: str) -> np.ndarray:
     """The characters of a text as numbers."""

@@ -1,4 +1,5 @@
 import random
+import time
 from functools import cache
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from skyledger.llm import queries
+from skyledger.llm import queries, viterbi
 from skyledger.llm.sentence_pieces import SPACE_MARK, decode_documents, encode_documents, load_model
 from skyledger.llm.tokenizing import tokenizer_file
 from skyledger.llm.viterbi import UNKNOWN, Segmenter, code_points
@@ -29,6 +30,28 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(texts):
         assert SPACE_MARK in text or found == LIBRARY.encode(text)
 
 
+@pytest.mark.parametrize("alphabet", ["=", " ", "acgt"])
+def test_a_megabyte_without_a_break_gets_the_librarys_ids_in_seconds(alphabet):
+    text, model, start = "".join(random.Random(5).choices(alphabet, k=1 << 20)), load_model(MODEL), time.perf_counter()
+    ids = model.encode(pa.array([text]))
+    assert time.perf_counter() - start < 30
+    assert ids[0].as_py() == LIBRARY.encode(text)
+
+
+@pytest.mark.parametrize("by_merges", [False, True])
+def test_a_word_is_cut_alike_alone_and_in_a_batch(monkeypatch, by_merges):
+    chance = random.Random(6)
+    pieces = sorted({*"abc", *("".join(chance.choices("abc", k=chance.randint(2, 5))) for _ in range(60))})
+    scores = -np.array(chance.sample(range(len(pieces)), len(pieces)), float)
+    segmenter = Segmenter({piece: index for index, piece in enumerate(pieces)}, scores, by_merges)
+    lengths = np.array([1, 400, 3, 9, 77])
+    characters = code_points("".join(chance.choices("abc?", [9, 9, 9, 1], k=lengths.sum())))
+    together = segmenter.segment(characters, lengths)
+    monkeypatch.setattr(viterbi, "LONGEST_IN_BATCH", 2)
+    monkeypatch.setattr(viterbi, "PROBES_AT_ONCE", 7)
+    assert np.array_equal(segmenter.segment(characters, lengths), together)
+
+
 def test_a_unigram_path_has_the_best_score_of_all_paths():
     chance = random.Random(4)
     pieces = sorted({*"abc", *("".join(chance.choices("abc", k=chance.randint(2, 5))) for _ in range(40))})
