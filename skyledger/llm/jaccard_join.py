@@ -2,6 +2,7 @@
 
 1. Rows that share fewer shingles than their size demands of a link are discarded. Most are.
 2. Linked rows must meet in the `prefix` of both: the rarest columns, without which too little is left.
+   A row gives up a column if its size rules out a link with every row there, as among pages of one template.
 3. Rows follow a `lead`, the most typical row that they meet there. A lead's followers form a
    family, cut into blocks of bounded size, so that nearly all of the product lies on the diagonal.
 4. A tile is a pair of blocks, and gets only the rows whose prefix meets the other block. One task adds
@@ -27,11 +28,17 @@ BLOCK_ENTRIES = 250_000
 
 
 def _matrix_rows(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows that share enough to have a link, with their `cells` from rarest to commonest and their `prefix`."""
+    """The rows that share enough to have a link, with their `cells` from rarest to commonest and their `prefix`.
+
+    For each column of the prefix, `reach` is the largest size of a row that could link by first meeting it there.
+    """
 
     def suffices(weight: Column) -> Column:
         return 100 * weight >= percent * F.col("size")
 
+    def reach(before: Column) -> Column:
+        return F.call_function("div", (100 + percent) * (F.col("shared") - before), F.lit(percent)) - F.col("size")
+
     cells = F.sort_array(F.collect_list(F.struct("holders", "column", "weight")))
     in_prefix = F.filter(totals_before(F.col("cells.weight")), lambda before: suffices(F.col("shared") - before))
     return (
@@ -49,6 +56,7 @@ def _matrix_rows(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             F.col("cells.column").alias("columns"),
             F.col("cells.weight").alias("weights"),
             F.slice("cells.column", 1, F.size(in_prefix)).alias("prefix"),
+            F.transform(in_prefix, reach).alias("reach"),
             (total(F.transform("cells", lambda cell: cell.holders * cell.weight)) / F.col("size")).alias("typicality"),
         )
     )
@@ -56,7 +64,10 @@ def _matrix_rows(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 def _follow_leads(matrix: DataFrame) -> DataFrame:
     """Each row that meets another in its prefix: its `lead`, the columns where it `meets` one, and its `width`."""
-    seats = matrix.select("node", "typicality", F.size("columns").alias("width"), F.explode("prefix").alias("column"))
+    in_prefix = F.inline(F.arrays_zip("prefix", "reach")).alias("column", "reach")
+    seats = matrix.select("node", "size", "typicality", F.size("columns").alias("width"), in_prefix)
+    bounds = seats.groupBy("column").agg(F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
+    seats = look_up(seats, bounds, ["column"]).where("smallest <= reach AND size <= furthest")
     best = F.max(F.struct("typicality", "node"))
     meeting_points = seats.groupBy("column").agg(best.alias("best"), F.count("*").alias("rows")).where("rows > 1")
     return (
@@ -105,7 +116,7 @@ def _tile_links(tile: pa.Table, percent: int) -> pa.Table:
 
 def _multiply(seats: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
     """The links within each `tile` of `seats`, which say what `node` is `on_left` of it or on its right."""
-    rows = seats.join(matrix.drop("prefix", "typicality"), "node")
+    rows = seats.join(matrix.drop("prefix", "reach", "typicality"), "node")
     schema = "node LONG, root LONG, links LONG, on_left BOOLEAN"
     return rows.groupBy("tile").applyInArrow(lambda tile: _tile_links(tile, percent), schema)
 

@@ -19,7 +19,7 @@ from skyledger.llm.batches import Batches, bounds_of, list_array, map_batches, p
 from skyledger.llm.columns import ids_and_texts
 from skyledger.llm.hashing import STEP, SortedKeys, hash_strings, mix, split_words
 
-POSTINGS_PER_BUCKET = 2_000_000
+POSTINGS_PER_BUCKET, MOST_TASKS = 2_000_000, 1 << 17
 # How many of the commonest shingles, and of the most copied sets, are broadcast to even out the buckets.
 HOT_LIST_SIZE = 1 << 18
 # A shingle is a candidate for that list if this many sets of one slice have it.
@@ -150,7 +150,8 @@ def matrix_entries(texts: DataFrame, census: DataFrame, sets: DataFrame, words:
         return _merge_columns(_unsigned(bucket["hashes"]), _unsigned(bucket["nodes"]), *hot_lists.value[0])
 
     postings = map_batches(texts, post, "bucket LONG, hashes ARRAY<LONG>, nodes ARRAY<LONG>")
-    return postings.groupBy("bucket").applyInArrow(to_entries, "node LONG, column LONG, holders LONG, weight LONG")
+    dealt = postings.repartition(min(buckets, MOST_TASKS), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(to_entries, "node LONG, column LONG, holders LONG, weight LONG")
 
 
 def _merge_columns(

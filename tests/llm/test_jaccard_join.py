@@ -69,6 +69,17 @@ def test_a_huge_family_is_not_multiplied_with_itself(spark, monkeypatch):
     assert sum(seated) < 2 * len(rows)
 
 
+def test_pages_of_one_template_that_cannot_link_are_not_multiplied(spark, monkeypatch):
+    template, seated, multiply = [f"t{index}" for index in range(174)], [], jaccard_join._multiply
+    rows = [(index, " ".join([*template, *(f"own{index}-{at}" for at in range(30))])) for index in range(2000)]
+    monkeypatch.setattr(
+        jaccard_join, "_multiply", lambda seats, *rest: seated.append(seats.count()) or multiply(seats, *rest)
+    )
+    found = similar_documents(frame(spark, [*rows, (2000, f"{rows[7][1]} more")]))
+    assert bag(found.where("doc_id != component_id")) == {(2000, 201, 7): 1}
+    assert sum(seated) == 2
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = " ".join(f"t{index}" for index in range(50))
     rows = [(5, text), (3, text + " more"), (None, text), (7, "twice"), (7, "twice"), (7, "other"), (8, None), (9, " ")]
