@@ -7,6 +7,8 @@ that pass these filters have their words fetched again and their Jaccard similar
 
 Both joins are semi-joins, since a line goes as soon as one earlier match exists. No pairs are listed,
 and a large family of similar lines costs little more than its size. Words are compared by their hashes.
+Where a token is crowded, as in tables and logs, short lines must share a second one, and what is still
+crowded is dealt into lanes of bounded size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,10 @@ RARITY_SLOTS = 1 << 18
 # Counting several slots under one key keeps the aggregate's hash table in the processor's cache.
 _SLOTS_PER_KEY = 8
 _LEVEL_SHIFT = 56
+# The lines that may meet in one task. A sample finds the tokens with more; it decides how lines meet, not which match.
+LANE_ENTRIES, CROWD_SAMPLE = 4096, 1 / 32
+# Up to this size a line has few enough pairs of prefix tokens.
+SHORT_LINE_WORDS = 24
 # Together these name a set of words: its 64-bit hash, its sketch and its size.
 _SET = ["set", "low_bits", "high_bits", "size"]
 
@@ -76,10 +82,14 @@ def _parity_bits(tokens: Column, half: int) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(flips[token.bitwiseAND(127)]))
 
 
+def _shortened(token: Column) -> Column:
+    return token.bitwiseAND(0x7FFFFFFF).cast("int")
+
+
 def _outline_lines(keyed: DataFrame, percent: int) -> DataFrame:
-    """For each line, all that the filters need: its `size`, its `prefix`, its sketch, and a name for its set."""
+    """For each line, all that the filters need: its `size`, `prefix` and `next` token, sketch, and a set name."""
     tokens, size, commonness = F.col("tokens"), F.col("size"), _commonness(keyed)
-    prefix = F.slice(tokens, 1, F.floor(size * (100 - percent) / 100).cast("int") + 1)
+    prefix_size = F.floor(size * (100 - percent) / 100).cast("int") + 1
     # Only an array that cannot hold null is sorted without boxing.
     ranked = F.transform("hashes", lambda word_hash: F.coalesce(_ranked(word_hash, commonness), F.lit(0)))
     return (
@@ -92,7 +102,8 @@ def _outline_lines(keyed: DataFrame, percent: int) -> DataFrame:
             _parity_bits(tokens, 0).alias("low_bits"),
             _parity_bits(tokens, 1).alias("high_bits"),
             size,
-            F.transform(prefix, lambda token: token.bitwiseAND(0x7FFFFFFF).cast("int")).alias("prefix"),
+            F.transform(F.slice(tokens, 1, prefix_size), _shortened).alias("prefix"),
+            F.when(size <= SHORT_LINE_WORDS, _shortened(F.get(tokens, prefix_size))).alias("next"),
         )
     )
 
@@ -115,16 +126,69 @@ def _sketches_agree(percent: int) -> Column:
     return (100 + percent) * (low.cast("double") + high) <= (100 - percent) * (a_size + b_size)
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """The prefix tokens at which a set meets another one and passes all filters."""
+def _probe(ours: DataFrame, theirs: DataFrame, match: Column, how: str = "left_semi") -> DataFrame:
+    """The entries `a` that `match` an entry `b` of the same token."""
+    return ours.alias("a").join(theirs.alias("b").hint("merge"), (F.col("a.token") == F.col("b.token")) & match, how)
+
+
+def _crowded(entries: DataFrame, sample: float = 1) -> DataFrame:
+    """The tokens that need several `lanes`, going by that share of all entries."""
+    lanes = F.ceil(F.count("*") / (sample * LANE_ENTRIES)).alias("lanes")
+    return write_down(entries.groupBy("token").agg(lanes).where("lanes > 1"), "crowded")
+
+
+def _with_partner(entries: DataFrame, match: Column, columns: list[str]) -> DataFrame:
+    """Some `columns` of the entries that match one of the same token, however many have that token.
+
+    An entry tries its own lane first, and visits the others only if it finds nothing there. In a family of
+    similar lines hardly any does, so the family is spread out without being copied to every lane.
+    """
+    if (crowded := _crowded(entries)).isEmpty():
+        return _probe(entries, entries, match).select(columns)
+    calm, in_lane = entries.join(crowded, "token", "left_anti"), (F.col("a.lane") == F.col("b.lane")) & match
+    dealt = entries.join(crowded, "token").withColumn("lane", F.pmod("set", "lanes"))
+    other_lanes = F.array_remove(F.sequence(F.lit(0), F.col("lanes") - 1), F.col("lane"))
+    visiting = _probe(dealt, dealt, in_lane, "left_anti").withColumn("lane", F.explode(other_lanes))
+    in_lanes = _probe(dealt, dealt, in_lane).union(_probe(visiting, dealt, in_lane))
+    return _probe(calm, calm, match).select(columns).union(in_lanes.select(columns).distinct())
+
+
+def _prefix_entries(sets: DataFrame, *further: Column) -> DataFrame:
     # Nothing here is null, and saying so spares the join's inner loop its null checks.
     never_null = (F.coalesce(name, F.lit(0)).alias(name) for name in _SET)
-    entries = sets.select(*never_null, F.posexplode("prefix").alias("position", "token"))
+    return sets.select(*never_null, *further, F.posexplode("prefix").alias("position", "token"))
+
+
+def _paired_entries(sets: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """The entries of `crowded` tokens. In a short line, such a token is paired with each that follows it.
+
+    The second token that similar lines share lies at most one place beyond their prefixes. The token alone
+    is still needed to meet a longer line, or where one shared word may be enough.
+    """
+    size, position, token = F.col("size"), F.col("position"), F.col("token")
+    extended = F.when(size <= SHORT_LINE_WORDS, F.array_compact(F.array_append("prefix", F.col("next"))))
+    entries = _prefix_entries(sets, extended.otherwise(F.array()).alias("extended")).join(crowded, "token", "left_semi")
+
+    def pair(second: Column, skipped: Column) -> Column:
+        return F.struct((position + skipped).alias("position"), F.hash(token, second).alias("token"))
+
+    pairs = F.transform(F.slice("extended", position + 2, SHORT_LINE_WORDS), pair)
+    needs_single = (100 * size > percent * SHORT_LINE_WORDS) | (percent * size <= 100)
+    keys = F.when(needs_single, F.concat(pairs, F.array(F.struct(position, token)))).otherwise(pairs)
+    return entries.select(*_SET, F.inline(keys))
+
+
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """The prefix tokens at which a set meets another one and passes all filters."""
     a_size, b_size = _sizes()
     lengths_fit = 100 * F.least(a_size, b_size) >= percent * F.greatest(a_size, b_size)
     positions_fit = _reaches(F.least(a_size - F.col("a.position"), b_size - F.col("b.position")), percent)
-    meet = (F.col("a.token") == F.col("b.token")) & _sketches_agree(percent) & (F.col("a.set") != F.col("b.set"))
-    return entries.alias("a").join(entries.alias("b").hint("merge"), meet & lengths_fit & positions_fit, "left_semi")
+    match = _sketches_agree(percent) & (F.col("a.set") != F.col("b.set")) & lengths_fit & positions_fit
+    entries, columns = _prefix_entries(sets), [*_SET, "token"]
+    if (crowded := _crowded(_prefix_entries(sets.sample(CROWD_SAMPLE, seed=0)), CROWD_SAMPLE)).isEmpty():
+        return _probe(entries, entries, match).select(columns)
+    calm, paired = entries.join(crowded, "token", "left_anti"), _paired_entries(sets, crowded, percent)
+    return _probe(calm, calm, match).select(columns).union(_with_partner(paired, match, columns))
 
 
 def _meeting_points(candidates: DataFrame) -> DataFrame:
@@ -150,9 +214,9 @@ def _later_matches(keyed: DataFrame, suspects: DataFrame, percent: int) -> DataF
         "suspects",
     )
     entries = lines.withColumn("token", F.explode("tokens")).drop("tokens")
-    earlier = (F.col("a.token") == F.col("b.token")) & _sketches_agree(percent) & (F.col("b.place") < F.col("a.place"))
+    earlier = _sketches_agree(percent) & (F.col("b.place") < F.col("a.place"))
     verified = _reaches(F.size(F.array_intersect("a.words", "b.words")), percent)
-    return entries.alias("a").join(entries.alias("b").hint("merge"), earlier & verified, "left_semi").select("place")
+    return _with_partner(entries, earlier & verified, ["place"])
 
 
 def _document_key() -> Column:
@@ -165,7 +229,8 @@ def _repeated_places(keyed: DataFrame, percent: int) -> DataFrame:
     """The `place` of every line that matches an earlier one; some more than once."""
     lines = write_down(_outline_lines(keyed, percent), "lines").where(F.col("size") > 0)
     # Equal sets are settled by an aggregate, so only the first of them enters the join.
-    first = [F.min("place").alias("place"), F.count("*").alias("copies"), F.first("prefix").alias("prefix")]
+    first = [F.min("place").alias("place"), F.count("*").alias("copies")]
+    first += [F.first(name).alias(name) for name in ("prefix", "next")]
     sets = write_down(lines.groupBy(*_SET).agg(*first), "line-sets")
     copied = sets.where(F.col("copies") > 1).select(*_SET, F.col("place").alias("first"))
     copies = lines.join(copied, _SET).where(F.col("place") != F.col("first")).select("place")

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from skyledger.llm import queries
+from skyledger.llm import line_dedup, queries
 from skyledger.llm.line_dedup import remove_repeated_lines
 from tests.llm.samples import ODD_TEXTS, bag, edited, frame, with_clashes, words
 
@@ -40,6 +40,19 @@ def test_the_filters_lose_no_match(spark, percent):
     assert bag(remove_repeated_lines(frame(spark, rows), percent)) == bag(list(by_counting_overlaps(rows, percent)))
 
 
+@pytest.mark.parametrize("percent", [80, 50])
+def test_crowded_tokens_lose_no_match_to_pairs_and_lanes(spark, monkeypatch, percent):
+    monkeypatch.setattr(line_dedup, "LANE_ENTRIES", 6)
+    monkeypatch.setattr(line_dedup, "CROWD_SAMPLE", 0.5)
+    chance, vocabulary, lines = random.Random(percent), [f"w{number}" for number in range(90)], []
+    for size in [1, 2, 3, 5, 12, 19, 20, 22, 24, 25, 27, 31] * 12:
+        original = chance.sample(vocabulary, size)
+        lines += [original, chance.sample(original, -(-size * percent // 100)), edited(chance, original, 3, 90)]
+    lines += [edited(chance, lines[12], 1, 90) for _ in range(60)]
+    rows = list(enumerate(map(" ".join, chance.sample(lines, len(lines)))))
+    assert bag(remove_repeated_lines(frame(spark, rows), percent)) == bag(list(by_counting_overlaps(rows, percent)))
+
+
 def test_handwritten_cases_with_repeated_rows_and_clashing_columns(spark):
     long = " ".join(f"t{index}" for index in range(30_000))
     rows = [
