@@ -5,8 +5,6 @@ Further columns pass through those stages unchanged, whatever their names, and s
 column. Texts are processed whole however long they are, and an empty table gives an empty result.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +74,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again.
 
-    Only those results are left there: the working tables of a stage are deleted before the next begins.
+    A stage's working tables and its predecessor's result are deleted once its own is written, so only the last stays.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_stage(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return write_stage(spark, lambda: stage(spark, result_of(earlier), sf_dir), name)
+
+    return result_of(STAGES)
