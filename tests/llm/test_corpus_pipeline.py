@@ -52,7 +52,13 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, folder):
         assert ids.tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
 
 
-def test_an_empty_corpus_passes_through_and_leaves_one_table_per_stage(spark, folder, tables_left):
-    frame(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    assert corpus_pipeline.run(spark, folder).count() == 0
-    assert tables_left() == sorted(name for name, _ in corpus_pipeline.STAGES)
+@pytest.mark.parametrize("count", [0, 100])
+def test_a_whole_run_packs_what_stays_and_leaves_only_its_result(spark, folder, tables_left, count):
+    chance = random.Random(15)
+    # The insult is made up for the test.
+    texts = [f"{prose(chance, 30)}{' zorkblarg' * (index < 20)}" for index in range(count)]
+    texts += [text.replace(" ", "\n", 15) for text in texts[-1:]]
+    rows = [(index, text, "en", "web", len(text)) for index, text in enumerate(texts)]
+    frame(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
+    assert sorted(piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()) == list(range(20, count))
+    assert tables_left() == ["packing"]
