@@ -18,8 +18,8 @@ from skyledger.llm.hashing import STEP, SortedKeys, hash_strings, mix
 # The bytes that part two words, and those that end a piece, which no phrase crosses.
 SPACES, PIECE_ENDS = b" \t", b".,;:!?\n\v\f\r"
 BLOCKS = "bucket LONG, lang STRING, edges BINARY, weights BINARY"
-EDGES_AT_ONCE = 1 << 20
-HELD_BYTES = 32 << 20
+EDGES_AT_ONCE = 1 << 19
+HELD_BYTES = 16 << 20
 
 _IS_LETTER = ~np.isin(np.arange(256), list(SPACES + PIECE_ENDS))
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))

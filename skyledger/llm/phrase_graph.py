@@ -22,9 +22,9 @@ from skyledger.llm.tables import write_down
 from skyledger.operators.rows import union_all
 
 UNKNOWN_LANG = "und"
-# The edges of this much text are merged at a time.
-BUCKET_BYTES = 4 << 20
-BUCKETS_PER_TASK, MOST_TASKS = 4, 1 << 17
+# The edges of this much text are merged at a time, before the shuffle and after it.
+BUCKET_BYTES = 2 << 20
+BUCKETS_PER_TASK, MOST_TASKS = 8, 1 << 17
 # A sample finds the prefixes that would overfill a bucket. It decides where edges go, never what is counted.
 ROUTING_SAMPLE, MOST_HOT_PREFIXES = 1 / 128, 1 << 18
 # A longer unary path is kept as several rows.
@@ -73,7 +73,7 @@ def _hot_prefixes(texts: DataFrame, order: int, bucket_edges: float, sample: flo
     """The sorted hashes of the prefixes with the most edges, if those are too many for one bucket."""
 
     def tally(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, BUCKET_BYTES):
             for edges in Edges.of_texts(rows, order):
                 prefixes, counts = np.unique(edges.prefix_hashes()[:-1], return_counts=True)
                 yield pa.record_batch({"prefix": prefixes.view(np.int64), "edges": counts})
@@ -85,19 +85,19 @@ def _hot_prefixes(texts: DataFrame, order: int, bucket_edges: float, sample: flo
     return np.sort(hottest["prefix"].to_numpy().view(np.uint64))
 
 
-def _weighted_edges(texts: DataFrame, order: int, min_count: int, bucket_bytes: int, sample: float) -> DataFrame:
+def _weighted_edges(texts: DataFrame, order: int, min_count: int, sample: float) -> DataFrame:
     """Sum the edges, in each task and then in each bucket, and cut the rare ones back to their frequent prefix.
 
     Edges go to the bucket of their first word. Those of a hot word are dealt out by their first two, and so on.
     """
     context = texts.sparkSession.sparkContext
     (size,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    buckets = max(math.ceil(size / bucket_bytes), BUCKETS_PER_TASK * context.defaultParallelism)
+    buckets = max(math.ceil(size / BUCKET_BYTES), BUCKETS_PER_TASK * context.defaultParallelism)
     hot = context.broadcast(_hot_prefixes(texts, order, size / buckets / _BYTES_PER_WORD, sample))
 
     def deal(batches: Batches) -> Batches:
         hot_prefixes = SortedKeys(hot.value)
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, BUCKET_BYTES):
             for edges in Edges.of_texts(rows, order):
                 route, _ = edges.routes(hot_prefixes)
                 yield edges.blocks((route % buckets).astype(np.min_scalar_type(buckets)))
@@ -107,6 +107,7 @@ def _weighted_edges(texts: DataFrame, order: int, min_count: int, bucket_bytes:
         # A bucket sees only part of the flow of a hot prefix, so it may not take that for rare.
         _, hot_words = edges.routes(SortedKeys(hot.value))
         yield edges.cut_back(min_count, hot_words).rows()
+        pa.default_memory_pool().release_unused()
 
     tasks = min(math.ceil(buckets / BUCKETS_PER_TASK), MOST_TASKS)
     dealt = map_batches(texts, deal, BLOCKS).repartition(tasks, "bucket")
@@ -157,12 +158,7 @@ def _compacted(edges: DataFrame, ends: DataFrame, order: int) -> DataFrame:
 
 
 def build_phrase_graph(
-    documents: DataFrame,
-    order: int,
-    min_count: int,
-    *,
-    bucket_bytes: int = BUCKET_BYTES,
-    routing_sample: float = ROUTING_SAMPLE,
+    documents: DataFrame, order: int, min_count: int, *, routing_sample: float = ROUTING_SAMPLE
 ) -> PhraseGraph:
     """The graph of the phrases of up to `order` words that occur `min_count` times in the `text` of one `lang`.
 
@@ -174,6 +170,6 @@ def build_phrase_graph(
         raise ValueError("an edge needs at least two words")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANG)).alias("lang")
     texts = documents.select(lang, text_or_empty())
-    weighted = write_down(_weighted_edges(texts, order, min_count, bucket_bytes, routing_sample), "edges")
+    weighted = write_down(_weighted_edges(texts, order, min_count, routing_sample), "edges")
     edges, ends = weighted.where(F.size("words") == order), weighted.where(F.size("words") < order)
     return PhraseGraph(write_down(_compacted(edges, ends, order), "paths"), ends, order, min_count)
