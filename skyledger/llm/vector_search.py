@@ -1,28 +1,46 @@
 """Approximate nearest neighbours by inner product: one HNSW graph per shard, with the shards' results merged.
 
-The index is a table with one row per shard, which can be saved and searched again. Each block of
-queries meets each shard in a task of its own, so no task and no broadcast grows with the data. That task
-first measures its recall against brute force on a few of its queries, and widens its beam until it suffices.
+The index is a table with one row per shard, which can be saved and searched again. Vectors that point the same
+way share a `cell`, and a crowded cell is dealt into several shards, its `part`s. A query is sent to its best cells
+only, in a block that meets each shard there in a task of its own, so no task and no broadcast grows with the data.
+
+Two measurements against brute force keep up the recall. A few trial queries show how many cells must be visited:
+one or two where the vectors form clusters, and nearly all where they have no structure. And each task widens the
+beam of its graph search until that suffices for a few of its queries.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from skyledger.llm.batches import Batches, bounds_of, list_array, map_batches, places_within, ship_package
 from skyledger.llm.hnsw import Graph
 from skyledger.llm.tables import write_down
+from skyledger.llm.vector_cells import Cells
+from skyledger.operators.rows import look_up
 
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 SEARCH_BEAM = 160
 RECALL, TRIAL_QUERIES = 0.96, 48
+ROUTE_RECALL, ROUTE_TRIAL_QUERIES = 0.98, 128
+# Cells are fitted on a sample of at most this many numbers, with this many vectors for each cell.
+SAMPLE_VALUES = 1 << 22
+_FEWEST_PER_CELL, _MOST_PER_CELL = 16, 512
+# Cells are planned a little smaller than a shard, so that few have to be split.
+_CELL_FILL = 0.8
 _QUERIES_AT_ONCE = 256
-_INDEX = "shard LONG, dimensions INT, vectors BINARY, neighbours BINARY, vec_ids ARRAY<LONG>, id_counts ARRAY<LONG>"
+_CELL = ["dimensions", "cell"]
+_SHARD = [*_CELL, "part"]
+_INDEX = """dimensions INT, cell INT, part LONG, centre BINARY,
+    vectors BINARY, neighbours BINARY, vec_ids ARRAY<LONG>, id_counts ARRAY<LONG>"""
+_HITS = "query_id LONG, vec_id LONG, score DOUBLE"
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -36,8 +54,20 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _dealt(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count))
+def _dealt(count: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), count)
+
+
+def _rank() -> Column:
+    return F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+
+
+def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    return pc.list_flatten(embeddings).to_numpy().astype("<f8").reshape(-1, dimensions)
+
+
+def _each_row(batches: Batches) -> Iterator[dict[str, pa.Scalar]]:
+    return (dict(row) for batch in batches for row in batch.to_struct_array())
 
 
 def _single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
@@ -45,17 +75,58 @@ def _single_precision(vectors: np.ndarray, axis: int | None = None) -> np.ndarra
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
-def _build_shard(rows: pa.Table) -> pa.Table:
+def _drawn(rows: DataFrame, dimensions: int, count: int) -> np.ndarray:
+    """At most `count` of the vectors of one length, drawn by hash. No task hands on many more than its share."""
+    rows, draw = rows.where(F.col("dimensions") == dimensions), F.xxhash64("vec_id", "embedding")
+    likely = rows.where(F.pmod(draw, F.lit(rows.count() + 1)) < 2 * count)
+    return _matrix(likely.orderBy(draw).limit(count).toArrow()["embedding"], dimensions)
+
+
+def _fit_cells(rows: DataFrame, shard_vectors: int, sample_values: int) -> Cells | None:
+    """Cells for the commonest length of vector; none if one shard holds all of those."""
+    dimensions, total = rows.groupBy("dimensions").count().orderBy(F.desc("count"), "dimensions").first() or (1, 0)
+    affordable = sample_values // dimensions
+    count = min(math.ceil(total / (_CELL_FILL * shard_vectors)), affordable // _FEWEST_PER_CELL)
+    if total <= shard_vectors or count < 2:
+        return None
+    sample = _drawn(rows, dimensions, min(count * _MOST_PER_CELL, affordable))
+    return Cells.fit(sample, count) if len(sample) else None
+
+
+def _in_cells(rows: DataFrame, cells: Cells | None, count: int, label: str) -> DataFrame:
+    """Each row once for each of its `count` best cells. All vectors of a length without cells are in `cell` 0.
+
+    The choice is written down, so that no task that is run again can round a close call the other way.
+    """
+    unplaced = rows.withColumn("cell", F.lit(0))
+    if cells is None:
+        return unplaced
+    # The centres take at most a sixteenth of the bounded sample.
+    shared = rows.sparkSession.sparkContext.broadcast(cells)
+
+    def place(batches: Batches) -> Batches:
+        for batch in batches:
+            best = shared.value.nearest(_matrix(batch["embedding"], shared.value.dimensions), count)
+            yield batch.append_column("cell", list_array(best.ravel(), np.arange(len(batch) + 1) * count))
+
+    fits = F.col("dimensions") == cells.dimensions
+    placed = map_batches(rows.where(fits), place, StructType(list(rows.schema)).add("cell", ArrayType(IntegerType())))
+    return write_down(placed, label).withColumn("cell", F.explode("cell")).union(unplaced.where(~fits))
+
+
+def _build_shard(rows: pa.Table, cells: Cells | None) -> pa.Table:
     """Equal vectors share a node, whose ids lie together in `vec_ids`, ascending."""
-    vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype("<f8").reshape(rows.num_rows, -1)
+    dimensions, cell = (rows[name][0].as_py() for name in _CELL)
+    centre = cells.centres[cell].astype("<f4").tobytes() if cells and cells.dimensions == dimensions else None
+    vectors = _matrix(rows["embedding"], dimensions)
     distinct, nodes = np.unique(vectors, axis=0, return_inverse=True)
     shuffle = np.random.default_rng(0).permutation(len(distinct))
     distinct, nodes = distinct[shuffle], np.argsort(shuffle)[nodes.ravel()]
     nodes, ids = np.unique(np.column_stack([nodes, rows["vec_id"].to_numpy()]), axis=0).T
     return pa.table(
         {
-            "shard": rows["shard"][:1],
-            "dimensions": rows["dimensions"][:1],
+            **{name: rows[name][:1] for name in _SHARD},
+            "centre": pa.array([centre], pa.binary()),
             "vectors": [distinct.tobytes()],
             "neighbours": [Graph.build(_single_precision(distinct)).neighbours.astype("<i4").tobytes()],
             "vec_ids": list_array(np.ascontiguousarray(ids), [0, len(ids)]),
@@ -64,17 +135,25 @@ def _build_shard(rows: pa.Table) -> pa.Table:
     )
 
 
-def build_index(embeddings: DataFrame, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
+def build_index(
+    embeddings: DataFrame, shard_vectors: int = SHARD_VECTORS, sample_values: int = SAMPLE_VALUES
+) -> DataFrame:
     """Index every row of `vec_id` and `embedding`, in shards of about `shard_vectors` at most.
 
     A row takes no part if its id or vector is null, or if the vector is empty, zero, or has a null or
     non-finite component. Vectors of different lengths get separate graphs. Other columns are ignored.
-    Shards are dealt by id, so copies of one vector spread over all of them.
+
+    The cells are fitted on vectors with at most `sample_values` components in all. That bounds their number,
+    by default at 4,096 for 64 dimensions; in a larger table each cell has more parts. Parts are dealt by id,
+    so copies of one vector spread over all those of their cell.
     """
-    shards = max(1, math.ceil(embeddings.count() / shard_vectors))
-    ship_package(embeddings.sparkSession.sparkContext)
-    dealt = _usable(embeddings).withColumn("shard", _dealt(shards))
-    return write_down(dealt.groupBy("shard", "dimensions").applyInArrow(_build_shard, _INDEX), "vector-index")
+    rows, context = _usable(embeddings), embeddings.sparkSession.sparkContext
+    ship_package(context)
+    cells = context.broadcast(_fit_cells(rows, shard_vectors, sample_values))
+    placed = _in_cells(rows, cells.value, 1, "placed-vectors")
+    sizes = placed.groupBy(_CELL).agg(F.ceil(F.count("*") / shard_vectors).alias("parts"))
+    shards = look_up(placed, sizes, _CELL).withColumn("part", _dealt("parts")).groupBy(_SHARD)
+    return write_down(shards.applyInArrow(lambda shard: _build_shard(shard, cells.value), _INDEX), "vector-index")
 
 
 def _scan(vectors: np.ndarray, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,19 +163,19 @@ def _scan(vectors: np.ndarray, queries: np.ndarray, count: int) -> tuple[np.ndar
     return np.nonzero(products >= bar - 1e-9 * np.abs(bar))
 
 
-def _search_shard(shard: dict[str, pa.Scalar], k: int, beam: int, skip_own_id: bool, exact: bool) -> Batches:
-    """The `k` best of one shard for each query of one block."""
+def _search_shard(
+    shard: dict[str, pa.Scalar], asked_ids: np.ndarray, asked: np.ndarray, k: int, beam: int | None, skip_own_id: bool
+) -> Batches:
+    """The `k` best of one shard for each query of one block. Without a `beam`, the shard is scanned."""
     vectors = np.frombuffer(shard["vectors"].as_buffer(), "<f8").reshape(-1, shard["dimensions"].as_py())
     graph = Graph(_single_precision(vectors), np.frombuffer(shard["neighbours"].as_buffer(), "<i4"))
     ids, id_counts = shard["vec_ids"].values.to_numpy(), shard["id_counts"].values.to_numpy()
-    block, rescored = shard["queries"].values, max(beam, k + 1)
-    asked = block.field("embedding").flatten().to_numpy().astype(np.float64).reshape(len(block), -1)
+    exact, rescored = beam is None, max(beam or 0, k + 1)
     if not exact:
         trial = _single_precision(asked[:: math.ceil(len(asked) / TRIAL_QUERIES)], axis=1)
         beam = graph.sufficient_beam(trial, k + 1, rescored, RECALL)
-    for first in range(0, len(block), _QUERIES_AT_ONCE):
-        query_ids = block.field("vec_id").slice(first, _QUERIES_AT_ONCE).to_numpy()
-        queries = asked[first : first + _QUERIES_AT_ONCE]
+    for first in range(0, len(asked), _QUERIES_AT_ONCE):
+        query_ids, queries = asked_ids[first : first + _QUERIES_AT_ONCE], asked[first : first + _QUERIES_AT_ONCE]
         if exact:
             asking, nodes = _scan(vectors, queries, k + 1)
         else:
@@ -115,6 +194,53 @@ def _search_shard(shard: dict[str, pa.Scalar], k: int, beam: int, skip_own_id: b
         yield pa.record_batch({"query_id": query_ids[asking[order]], "vec_id": hits[order], "score": scores[order]})
 
 
+def _stored_cells(index: DataFrame) -> Cells | None:
+    """The cells of an index that hold any vector."""
+    if not (stored := sorted(index.select("cell", "centre").dropna().distinct().collect())):
+        return None
+    numbers, centres = zip(*stored, strict=True)
+    return Cells(np.array(numbers, np.int32), np.stack([np.frombuffer(centre, "<f4") for centre in centres]))
+
+
+def _sufficient_visits(index: DataFrame, queries: DataFrame, cells: Cells, k: int) -> int:
+    """How many cells a query has to visit, going by where one scan of the index finds the `k` best of a few."""
+    trial = _drawn(queries, cells.dimensions, ROUTE_TRIAL_QUERIES)
+    if not len(trial):
+        return len(cells.numbers)
+
+    def scan(batches: Batches) -> Batches:
+        for shard in _each_row(batches):
+            for hits in _search_shard(shard, np.arange(len(trial)), trial, k, beam=None, skip_own_id=False):
+                yield hits.append_column("cell", pa.repeat(shard["cell"], len(hits)))
+
+    hits = map_batches(index.where(F.col("dimensions") == cells.dimensions), scan, f"{_HITS}, cell INT")
+    nearest = hits.select("query_id", "cell", _rank()).where(F.col("rank") <= k).toArrow()
+    return cells.sufficient_visits(trial, nearest["query_id"].to_numpy(), nearest["cell"].to_numpy(), ROUTE_RECALL)
+
+
+def route_queries(index: DataFrame, queries: DataFrame, k: int, everywhere: bool = False) -> DataFrame:
+    """Each usable query once for each `cell` in which to look for its `k` nearest, or with `everywhere` for all."""
+    rows, cells = _usable(queries), _stored_cells(index)
+    count = len(cells.numbers) if cells else 1
+    if count > 1 and not everywhere:
+        count = _sufficient_visits(index, rows, cells, k + 1)
+    return _in_cells(rows, cells, count, "routed-queries")
+
+
+def _tiles(index: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each shard with each block of the `queries` that visit its cell."""
+    loads = visits.groupBy(_CELL).agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks"))
+    blocked = (
+        look_up(visits, loads, _CELL)
+        .groupBy(*_CELL, _dealt("blocks").alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("vec_id", "embedding"))).alias("queries"))
+        .join(index.select(_SHARD), _CELL)
+    )
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    shards = look_up(index, loads, _CELL).withColumn("block", every_block)
+    return shards.join(blocked.hint("merge"), [*_SHARD, "block"])
+
+
 def search_index(
     index: DataFrame, queries: DataFrame, k: int, beam: int = SEARCH_BEAM, skip_own_id: bool = True, exact: bool = False
 ) -> DataFrame:
@@ -124,31 +250,21 @@ def search_index(
     smaller id. A query meets the vectors of its own length, and with `skip_own_id` not those of its own
     id. Queries that `build_index` would leave out get no rows. Where an id is repeated, on either side,
     a pair of ids counts once, with its best score. An empty index finds nothing. `beam` is where the
-    widening starts; wide vectors without structure may need ten times that. With `exact`, each shard is
+    widening starts; wide vectors without structure may need ten times that. With `exact`, every shard is
     scanned instead, which gives the true neighbours to compare with.
     """
-    blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    blocked = (
-        _usable(queries)
-        .groupBy(_dealt(blocks).alias("block"), "dimensions")
-        .agg(F.sort_array(F.collect_list(F.struct("vec_id", "embedding"))).alias("queries"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last_shard))))
-    )
-    shards = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
 
     def search(batches: Batches) -> Batches:
-        for batch in batches:
-            for row in batch.to_struct_array():
-                yield from _search_shard(dict(row), k, beam, skip_own_id, exact)
+        for tile in _each_row(batches):
+            block = tile["queries"].values
+            ids, asked = block.field("vec_id").to_numpy(), _matrix(block.field("embedding"), tile["dimensions"].as_py())
+            yield from _search_shard(tile, ids, asked, k, None if exact else beam, skip_own_id)
 
-    tiles = shards.join(blocked.hint("merge"), ["shard", "block", "dimensions"])
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        map_batches(tiles, search, "query_id LONG, vec_id LONG, score DOUBLE")
+        map_batches(_tiles(index, route_queries(index, queries, k, everywhere=exact)), search, _HITS)
         .repartition("query_id")
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+        .select("query_id", _rank(), "vec_id", "score")
         .where(F.col("rank") <= k)
     )

@@ -7,7 +7,7 @@ import pytest
 
 from skyledger.llm import queries, vector_search
 from skyledger.llm.hnsw import Graph
-from skyledger.llm.vector_search import SEARCH_BEAM, SHARD_VECTORS, build_index, search_index
+from skyledger.llm.vector_search import SEARCH_BEAM, SHARD_VECTORS, build_index, route_queries, search_index
 from tests.llm.samples import bag, frame, with_clashes
 
 EMBEDDINGS = "vec_id LONG, embedding ARRAY<DOUBLE>"
@@ -46,11 +46,47 @@ def test_full_shards_of_wide_vectors_reach_the_recall_and_an_exact_search_finds_
         assert wanted <= exact.keys() and len(wanted & found.keys()) >= 0.9 * len(wanted)
 
 
+def unit_vectors(count, clusters=0):
+    chance = np.random.default_rng(count)
+    vectors = chance.normal(size=(count, 32))
+    if clusters:
+        vectors = 0.2 * vectors + vectors[chance.integers(0, clusters, count)]
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def true_pairs(vectors, k):
+    products = vectors[::20] @ vectors.T
+    products[np.arange(len(products)), np.arange(0, len(vectors), 20)] = -np.inf
+    return {(20 * at, other) for at, others in enumerate(np.argsort(-products)[:, :k].tolist()) for other in others}
+
+
+@pytest.mark.parametrize("count", [6000, 12_000])
+def test_in_a_clustered_table_of_any_size_a_query_visits_few_cells(spark, count):
+    vectors = unit_vectors(count, clusters=count // 100)
+    embeddings = frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
+    index, asked = build_index(embeddings, shard_vectors=500), embeddings.where("vec_id % 20 = 0")
+    assert bag(index.selectExpr("explode(vec_ids)")) == {(at,): 1 for at in range(count)}
+    assert index.count() >= count / 500
+    assert route_queries(index, asked, 10).join(index, "cell").count() <= 3 * count / 20
+    wanted = true_pairs(vectors, 10)
+    assert len(wanted & bag(search_index(index, asked, 10)["query_id", "vec_id"]).keys()) >= 0.95 * len(wanted)
+
+
+def test_without_clusters_enough_cells_are_visited_and_other_lengths_stay_apart(spark):
+    vectors = unit_vectors(4000) * np.random.default_rng(1).lognormal(0, 0.5, (4000, 1))
+    embeddings = frame(spark, [*enumerate(vectors.tolist()), (5000, [1.0]), (5001, [2.0]), (5020, None)], EMBEDDINGS)
+    index, asked = build_index(embeddings, shard_vectors=400, sample_values=4096), embeddings.where("vec_id % 20 = 0")
+    assert index.where("dimensions = 32").select("cell").distinct().count() == 8
+    found, exact = (bag(search_index(index, asked, 10, exact=mode)["query_id", "vec_id"]) for mode in (False, True))
+    assert exact.keys() == true_pairs(vectors, 10) | {(5000, 5001)}
+    assert (5000, 5001) in found and len(exact & found) >= 0.95 * len(exact)
+
+
 def test_odd_rows_ties_and_few_candidates(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (3, [2.0, -1.0]), (4, [-1e30, 0.0])]
     left_out = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows += [*enumerate(left_out, 10), (None, [9.0, 9.0]), (20, [1.0, 2.0, 3.0]), (21, [1.0, 1.0, 1.0]), (22, [4.0])]
-    embeddings = with_clashes(frame(spark, rows, EMBEDDINGS), "shard", "score", "dimensions")
+    embeddings = with_clashes(frame(spark, rows, EMBEDDINGS), "cell", "part", "score", "dimensions")
     found = search_index(build_index(embeddings), embeddings.where("vec_id = 0 OR vec_id >= 10"), k=20)
     assert sorted(map(tuple, found.collect())) == [
         *[(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (0, 4, 4, -1e30)],
