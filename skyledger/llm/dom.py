@@ -74,6 +74,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _WHOLE_PAGE = frozenset(("html", "head", "body"))
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDS["tr"] = ("td", "th", "tr")
+_HEADINGS = (KINDS["headline"], KINDS["heading"])
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -86,8 +87,10 @@ _MARKUP = re.compile(
     )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*+=\s*+("[^"]*+|'[^']*+|\S*+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?![\w-])|display:\s*+none|visibility:\s*+hidden|aria-hidden=["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
+# Classes that name an article's topic, or a style for some screens, and say nothing of what an element is for.
+_IDLE_CLASS = re.compile(r"(?<!\S)(?:(?:tag|category|overflow)-|hidden-(?:xs|sm|md|lg|print)|[\w-]++:)\S*+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LONG_ROLE_WORD = re.compile("|".join(sorted((word for word in _ROLE_OF_WORD if len(word) > 4), key=len, reverse=True)))
 # Python refuses to read numbers of thousands of digits. Eight are already beyond the last code point.
@@ -160,6 +163,21 @@ class _Builder:
         self._end_run()
         self.line, self.run_tags = self.line + 1, 0
 
+    def _stated_roles(self, kind: int, attributes: str) -> tuple[int, int]:
+        """`_named_roles` for an element that opens here. Words in an address, a title or a caption name nothing.
+
+        Nor does the id of a heading, which repeats its words, or the class of a highlighted word of source code.
+        """
+        values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+        block_kind = _KIND_OF_TAG.get(self.stack[self.stack[-1][2]][0]) if kind == _INLINE else kind
+        names = [_IDLE_CLASS.sub("", values.get("class", "")), values.get("role"), values.get("itemprop")]
+        names.insert(1, None if block_kind in _HEADINGS else values.get("id"))
+        is_code = kind == _INLINE and (self.open_at["pre"] or self.open_at["code"])
+        roles, template = _named_roles("" if is_code else " ".join(filter(None, names)))
+        if "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", "")):
+            roles |= ROLES["hidden"]
+        return roles, template
+
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in _WHOLE_PAGE or attributes.endswith((' /', '"/')) or attributes == "/":
             if tag in ("br", "hr") or tag in _KIND_OF_TAG:
@@ -167,8 +185,8 @@ class _Builder:
             self.rows[self.stack[-1][1]][self.FIELDS if tag == "input" else self.TAGS] += 1
             return
         kind = _KIND_OF_TAG.get(tag, _BOX if "-" in tag else _INLINE)
-        roles, template = _named_roles(" ".join(_NAMES.findall(attributes))) if attributes else (0, 0)
-        roles |= _ROLE_OF_TAG.get(tag, 0) | (ROLES["hidden"] if attributes and _HIDDEN.search(attributes) else 0)
+        roles, template = self._stated_roles(kind, attributes) if attributes else (0, 0)
+        roles |= _ROLE_OF_TAG.get(tag, 0)
         if kind != _INLINE:
             for ended in ("p", *_ENDS.get(tag, ())):
                 if self.stack[block := self.stack[-1][2]][0] == ended:

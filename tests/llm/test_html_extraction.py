@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from skyledger.llm import queries
 from skyledger.llm.boosting import LEVELS, BoostedTrees
-from skyledger.llm.dom import Dom
+from skyledger.llm.dom import ROLES, Dom
 from skyledger.llm.dom_features import node_features
 from skyledger.llm.html_extraction import choose_nodes, train_main_text_model
 from skyledger.llm.page_examples import EXAMPLE_PAGES, example_page, example_pages
@@ -49,6 +49,22 @@ def test_broken_markup_is_read_as_browsers_do(page, text):
     assert all_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("attributes", "roles"),
+    [
+        ("hidden", ["hidden"]),
+        ("STYLE = 'color: red; DISPLAY : none'", ["hidden"]),
+        ('aria-hidden=true class="ad"id=menu', ["menu", "advert", "hidden"]),
+        ("class=sidebar class=story", ["sidebar"]),
+        ("""title="the hidden class='ad' " data-id=menu cite=/?id=comments aria-hidden=false""", []),
+        ("class='md:hidden hidden-xs overflow-x-hidden tag-cookie'", []),
+    ],
+)
+def test_only_attributes_that_name_or_hide_an_element_give_it_roles(attributes, roles):
+    found = Dom.parse([f"<div {attributes}>text</div>"]).roles[1]
+    assert [name for name, bit in ROLES.items() if found & bit] == roles
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([*SCRAPS.split(), "x", "x", " "]), max_size=14).map("".join), st.randoms())
 def test_decoding_finds_the_best_choice_without_contradictions(page, chance):

@@ -20,6 +20,24 @@ PAGES = {
         </main><aside><h2>About us</h2><p>{OPINION}</p></aside><footer><p>&copy; The Courier</p></footer>""",
         PLAIN,
     ),
+    "telling words in addresses and titles": (
+        f"""<nav><ul>{LINKS}</ul></nav><article><h1>{TITLE}</h1>{STORY}<p>See the
+        <a href="/maps?id=popular">flood map</a> and the <abbr title="a hidden stream, display: none">old
+        brook</abbr> before you set out.</p><p data-note="not hidden at all">{FIRST}</p></article>""",
+        [*PLAIN, "See the flood map and the old brook before you set out.", FIRST],
+    ),
+    "topics and styles as classes": (
+        f"""<nav><ul>{LINKS}</ul></nav><article class="post category-reviews tag-social-media"><h1>{TITLE}</h1>
+        <div class="overflow-hidden">{STORY}</div><p class="print:hidden">{FIRST}</p></article>
+        <section id="comments">{f'<div class="comment"><p>{OPINION}</p></div>' * 9}</section>""",
+        [*PLAIN, FIRST],
+    ),
+    "anchored headings and highlighted code": (
+        f"""<nav><ul>{LINKS}</ul></nav><article><h1>{TITLE}</h1>{STORY}<h2 id="legal-questions">Legal questions</h2>
+        <p>{FIRST}</p><h2><span id="Related_floods">Related floods</span></h2><p>{SECOND}</p>
+        <pre><code>level = 2 <span class="token comment"># metres above the mean</span></code></pre></article>""",
+        [*PLAIN, "Legal questions", FIRST, "Related floods", SECOND, "level = 2 # metres above the mean"],
+    ),
     "named boxes": (
         f"""<div id="page" class="layout has-sidebar"><div id="topNav"><ul>{LINKS}</ul></div>
         <div class="entry"><h2>{TITLE}</h2><div class="entry-content"><p>{FIRST}</p>
