@@ -1,5 +1,9 @@
+import math
 import random
+import re
+import string
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -7,9 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import queries
+from skyledger.llm import queries, toxicity
 from skyledger.llm.ftrl import FtrlProximal
-from skyledger.llm.toxicity import THRESHOLD, train_toxicity_model, training_sample
+from skyledger.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model, training_sample
 from tests.llm.samples import ODD_TEXTS, bag, frame, with_clashes, words
 
 LABELS = "doc_id LONG, toxic INT"
@@ -39,6 +43,56 @@ def test_one_step_follows_the_update_rule():
     assert (weights.tolist(), intercept) == ([0.5, 0.0, 0.0], 0.0)
 
 
+def test_many_steps_equal_the_published_algorithm_in_plain_python():
+    alpha, beta, l1, l2, chance = 0.3, 1.0, 2.0, 1.0, random.Random(5)
+    learner, z, n = FtrlProximal(30, 0.0, alpha, beta, l1, l2), defaultdict(float), defaultdict(float)
+
+    def weight(at):
+        if abs(z[at]) <= l1:
+            return 0.0
+        return -(z[at] - math.copysign(l1, z[at])) / ((beta + math.sqrt(n[at])) / alpha + l2)
+
+    for _ in range(300):
+        example = {at: chance.uniform(0.5, 2) for at in chance.sample(range(30), 5)}
+        label = int(min(example) < 3)
+        learner.learn(np.array(list(example)), np.array(list(example.values())), label)
+        example["intercept"] = 1.0
+        error = 1 / (1 + math.exp(-sum(weight(at) * value for at, value in example.items()))) - label
+        for at, value in example.items():
+            gradient = error * value
+            z[at] += gradient - weight(at) * (math.sqrt(n[at] + gradient**2) - math.sqrt(n[at])) / alpha
+            n[at] += gradient**2
+    weights, intercept = learner.model()
+    assert [*weights, intercept] == pytest.approx([weight(at) for at in [*range(30), "intercept"]])
+    assert 3 <= np.count_nonzero(weights) < 30
+
+
+def plain_features(text):
+    """The words, stems and pairs of a text, kind by kind and in reading order."""
+    found = re.findall(rf"[^\s{re.escape(string.punctuation)}]+", text, re.ASCII)
+    found = [word.strip("«»“”").lower() for word in found]
+    stems = [("stem", letters, word[:letters]) for letters in (4, 5) for word in found]
+    pairs = [("pair", gap, *pair) for gap in (1, 2, 3) for pair in zip(found, found[gap:], strict=False)]
+    return [*found, *stems, *pairs]
+
+
+def test_features_and_scores_equal_those_of_plain_python(spark):
+    chance, vocabulary = random.Random(6), "Zork zork, zorking «blarg» BLARGS a a-b Été été! x\ty “rain”".split(" ")
+    texts = [" ".join(chance.choices(vocabulary, k=chance.randrange(12))) for _ in range(80)]
+    hashed = set()
+    for text in texts:
+        hashes = np.concatenate([some for some, _ in toxicity._features(pa.array([text]))])
+        hashed |= set(zip(hashes.tolist(), plain_features(text), strict=True))
+    assert len(hashed) == len(dict(hashed)) == len({feature for _, feature in hashed})
+
+    hashes, features = zip(*sorted(chance.sample(sorted(hashed), len(hashed) // 2)), strict=True)
+    weights = {feature: chance.uniform(-1, 1) for feature in features}
+    fixed = ToxicityModel(np.array(hashes, np.uint64), np.array(list(weights.values())), -0.5)
+    margins = [sum(weights.get(feature, 0) for feature in set(plain_features(text))) - 0.5 for text in texts]
+    scored = sorted(fixed.score(frame(spark, list(enumerate(texts)))).collect())
+    assert [row.score for row in scored] == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins])
+
+
 def test_a_skip_gram_is_learned_with_few_weights(spark, model):
     scored = model.score(frame(spark, labelled_corpus()[0][400:])).collect()
     assert [row.doc_id for row in scored if row.score >= THRESHOLD] == list(range(400, 600, 5))
