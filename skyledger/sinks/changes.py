@@ -38,6 +38,21 @@ class ChangeFeed:
         """All changes so far."""
         return read_if_present(self.spark, self.path, CHANGES)
 
+    def history(self) -> DataFrame:
+        """One row per change, with the span and the numbers of its days.
+
+        One without `applied_at` is still under way, or its writer died and its job has to be run again.
+        """
+        is_announced, effect = F.col("phase") == "announced", F.col("effect")
+        return self.read().groupBy("change_id", "action").agg(
+            F.min(F.when(is_announced, F.col("recorded_at"))).alias("announced_at"),
+            F.min(F.when(~is_announced, F.col("recorded_at"))).alias("applied_at"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count_if(is_announced & (effect == "written")).alias("days_written"),
+            F.count_if(is_announced & (effect == "cleared")).alias("days_cleared"),
+        )
+
     def stream(self) -> DataFrame:
         """All changes, now and later."""
         return self.spark.readStream.schema(CHANGES).parquet(self.path)
