@@ -15,6 +15,7 @@ from skyledger.functions import clock
 from skyledger.operators.listings import pending_files
 from skyledger.operators.rows import union_all
 from skyledger.plans import catalog, documents, holding, hourly, installation, landing, lines, monthly, renumbering
+from skyledger.plans.bucketing import bucket_archive
 from skyledger.queries import all_queries
 from skyledger.schemas import KIND_FOLDERS
 from skyledger.scratch import default_shared_root, reclaiming
@@ -54,6 +55,7 @@ _OPTIONS = {
     "--accept-late": {"action": "store_true", "help": "load every reading, not only the previous hour's"},
     "--ledger": {"action": "store_true", "help": "enter what each run read, rejected and wrote in ledger/runs"},
     "--batch-bytes": {"type": int, "help": "admit at most this many bytes of Parquet to one batch of a backlog"},
+    "--daily": {"action": "store_true", "help": "write daily_lines instead, which then follows every change"},
     "--recheck": {"action": "store_true", "help": "look into finished fetches too"},
     "--no-follow": {"action": "store_true", "help": "leave the derived tables to a follow-changes run"},
 }
@@ -267,6 +269,12 @@ def _pack_landing(run: Run) -> None:
     landing.pack_landing(run.warehouse, run.args.folder, run.args.table, recheck=run.args.recheck)
 
 
+@_command("bucket-archive")
+def _bucket_archive(run: Run) -> None:
+    """Keep a copy of the input table archive_files in buckets, so that no later load shuffles a file's text."""
+    bucket_archive(run.warehouse, Tables(run.spark, run.args.inputs).read("archive_files"))
+
+
 @_changing_command("delete-month", year={"type": int}, month={"type": int})
 def _delete_month(run: Run) -> None:
     """Delete every point of one calendar month."""
@@ -281,12 +289,18 @@ def _roll_up(run: Run) -> None:
 
 @_command("follow-changes", "--every")
 def _follow_changes(run: Run) -> None:
-    """Bring the rollups and rain events that the warehouse keeps up to date with the store's change feed."""
+    """Bring the rollups, rain events and daily lines that the warehouse keeps up to date with the store's change feed."""
     kept = derived.kept_tables(run.warehouse)
     for stream in [derived.start_following(run.warehouse, name, run.args.every) for name in kept]:
         run.wait_for(stream)
 
 
+@_command("list-changes")
+def _list_changes(run: Run) -> None:
+    """Write results/changes: each recorded change to the store, and whether its writer finished it."""
+    run.warehouse.save("results/changes", run.warehouse.changes.history())
+
+
 @_command("keep-live", "--every", "--batch-bytes", table={"choices": [*_LIVE_TABLES_OF_THE_FEED, "rain-events"]})
 def _keep_live(run: Run) -> None:
     """Keep one of the live tables up to date."""
@@ -298,10 +312,13 @@ def _keep_live(run: Run) -> None:
         run.wait_for(rain.start_rain_events(run.warehouse, run.stream("stored_points"), run.args.every))
 
 
-@_command("export-lines")
+@_command("export-lines", "--daily")
 def _export_lines(run: Run) -> None:
     """Write the store as line-protocol text to the warehouse's folder lines."""
-    export_lines(run.warehouse.points.read(), run.warehouse.path("lines"))
+    if run.args.daily:
+        derived.derive_tables(run.warehouse, "daily_lines")
+    else:
+        export_lines(run.warehouse.points.read(), run.warehouse.path("lines"))
 
 
 @_changing_command("import-lines", "--strict", "--control-escapes", path={"help": "file or folder of line protocol"})

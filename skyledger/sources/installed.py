@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from skyledger.operators.rows import conform
+from skyledger.plans.bucketing import bucket_archive, keeps_bucketed_archive
 from skyledger.plans.landing import pack_landing, packed_table
 from skyledger.sinks.folders import exists
 from skyledger.sinks.warehouse import Warehouse
@@ -18,7 +19,8 @@ class InstalledTables(Tables):
     """The input tables, but with the warehouse's own store and catalog once it has them.
 
     With `landing`, downloads come from that folder's subfolders `feed_files` and so on, whose new fetches are
-    packed into the warehouse first.
+    packed into the warehouse first. Otherwise monthly files come from the warehouse's copy in buckets, if it keeps
+    one, which is brought up to date first.
     """
 
     warehouse: Warehouse
@@ -37,4 +39,6 @@ class InstalledTables(Tables):
         if name in DOWNLOAD_TABLES and self.landing:
             pack_landing(self.warehouse, f"{self.landing}/{name}", name)
             return packed_table(self.warehouse, name)
+        if name == "archive_files" and keeps_bucketed_archive(self.warehouse):
+            return bucket_archive(self.warehouse, super().read(name))
         return super().read(name)

@@ -1,6 +1,7 @@
 """Small input tables, written by hand. All stations, readings and addresses are made up."""
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -104,6 +105,12 @@ def files_under(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that pass through any exchange of a plan."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange\nInput .*", plan))))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """A session setting, for the length of a block."""

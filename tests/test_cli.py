@@ -18,6 +18,7 @@ from tests.builders import (
     page,
     reading,
     rows_of,
+    setting,
     snapshot,
     station,
     write_tables,
@@ -146,3 +147,22 @@ def test_a_stale_listing_blocks_the_hourly_refresh_but_not_the_load(
     for step in ("take-over", command):
         assert main([step, "--warehouse", warehouse.root, "--inputs", inputs], spark) == 0
     assert rows_of(warehouse.points.read(), "field") == [(field,) for field in fields]
+
+
+def test_an_hourly_load_refreshes_the_published_catalog_when_due(spark, warehouse, tmp_path):
+    name = "10m-B-20250115.json"
+    inputs = write_tables(
+        tmp_path,
+        weather_stations=[station(1, "A")],
+        metadata_files=snapshot("202412", [listed("B")], [capability("B", "T")]),
+        feed_files=[download(1, name, [reading("2025-01-15 01:00")], "2025-01-15 02:30")],
+        folder_listings=[
+            page("now/", "2025-01-15 02:30", name),
+            page("metadata/12/", "2025-01-15 02:00", "meta1-202412.json"),
+        ],
+    )
+    with setting(spark, URL_SETTING, CatalogDatabase.from_settings(spark, or_in_memory=True).url):
+        for step in (["take-over"], ["publish-catalog"], ["ingest-hour", "--published-stations"]):
+            assert main([*step, "--warehouse", warehouse.root, "--inputs", inputs], spark) == 0
+    assert rows_of(warehouse.points.read(), "field", "station_id") == [("GB", 2)]
+    assert rows_of(warehouse.catalog.read().stations, "wsi") == [("A",)]

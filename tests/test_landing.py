@@ -1,7 +1,6 @@
 """Downloads that lie in a folder as plain files. The damaged ones are made up for the tests."""
 
 import os
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +13,18 @@ from skyledger.schemas import ARCHIVE
 from skyledger.sources.landing import LandingFolder, landed_path, number_files, read_landing
 from skyledger.sources.tables import Tables
 from skyledger.streaming import ingest
-from tests.builders import at, envelope, files_under, reading, rows_of, setting, station, stopping, table
+from tests.builders import (
+    at,
+    envelope,
+    files_under,
+    reading,
+    rows_of,
+    setting,
+    shuffled_columns,
+    station,
+    stopping,
+    table,
+)
 
 NAME = "10m-Říčka 1%20+[a]-20250115.json"
 BODY = envelope([reading(f"2025-01-15 0{hour}:00", hour + 1.0) for hour in range(3)])
@@ -107,11 +117,6 @@ def test_where_folders_have_no_time_a_fetch_stays_open_until_a_later_one_begins(
     assert rows_of(finished_fetches(warehouse, "feed_files"), "fetched_at", "n_files") == [(at("2025-01-15 01:30"), 2)]
 
 
-def shuffled_columns(rows) -> set[str]:
-    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange\nInput .*", plan))))
-
-
 def test_packed_monthly_files_meet_their_stations_without_a_broadcast_or_a_shuffled_body(spark, warehouse, land):
     hot = [(f"2025-01-15 01:{minute:02}", "10m-a-202501.json", BODY) for minute in range(30)]
     pack_landing(warehouse, land(*hot), "archive_files")
