@@ -23,8 +23,10 @@ SIMILARITY_PERCENT = 80
 # Words are counted in this many hashed slots, whose levels every task receives. Any fixed
 # order of words gives the same result; the closer it is to true rarity, the fewer the candidates.
 RARITY_SLOTS = 1 << 18
-# Counting several slots under one key keeps the aggregate's hash table in the processor's cache.
-_SLOTS_PER_KEY = 8
+# Counting several slots under one key, and numbering the keys without gaps, keeps the aggregate's hash table
+# small and free of collisions.
+_KEY_SHIFT = 3
+_SLOTS_PER_KEY = 1 << _KEY_SHIFT
 _LEVEL_SHIFT = 56
 # The lines that may meet in one task. A sample finds the tokens with more; it decides how lines meet, not which match.
 LANE_ENTRIES, CROWD_SAMPLE = 4096, 1 / 32
@@ -34,10 +36,10 @@ SHORT_LINE_WORDS = 24
 _SET = ["set", "low_bits", "high_bits", "size"]
 
 
-def _spaced(text: Column, *separators: str) -> Column:
-    for separator in ("\t", "\r", *separators):
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return text
+def _words(line: Column) -> Column:
+    """A line's words, with an empty one between any two separators. Searching is far cheaper than replacing."""
+    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.split(F.when(line.contains("\t") | line.contains("\r"), spaced).otherwise(line), " ")
 
 
 def _slot(word_hash: Column) -> Column:
@@ -46,26 +48,28 @@ def _slot(word_hash: Column) -> Column:
 
 def _commonness(documents: DataFrame) -> Column:
     """A constant array with a level below 128 for each slot, which grows with the logarithm of its words' count."""
-    words = documents.select(F.explode(F.split(_spaced(F.col("text"), "\n"), " ")).alias("word"))
+    lines = documents.select(F.explode(F.split("text", "\n")).alias("line"))
+    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
     slot = _slot(F.col("hash"))
     own_bit = F.call_function("shiftleft", F.lit(1), slot.bitwiseAND(_SLOTS_PER_KEY - 1).cast("int"))
     # Adding a bit as a double takes neither a branch nor an overflow check.
     counters = [F.sum(F.shiftright("own_bit", at).bitwiseAND(1).cast("double")) for at in range(_SLOTS_PER_KEY)]
     counts = (
         words.select(F.xxhash64("word").alias("hash"))
-        .select(slot.bitwiseAND(-_SLOTS_PER_KEY).alias("first"), own_bit.alias("own_bit"))
-        .groupBy("first")
+        .select(F.shiftright(slot, _KEY_SHIFT).alias("key"), own_bit.alias("own_bit"))
+        .groupBy("key")
         .agg(*counters)
     )
     levels = [0] * RARITY_SLOTS
-    for first, *counted in counts.collect():
+    for key, *counted in counts.collect():
+        first = key << _KEY_SHIFT
         levels[first : first + _SLOTS_PER_KEY] = [int(count * count).bit_length() for count in counted]
     return number_table(levels, "ARRAY<BIGINT>")
 
 
 def _word_hashes(line: Column) -> Column:
     """The hashes of a line's distinct words."""
-    hashes = F.transform(F.split(_spaced(line), " "), lambda word: F.xxhash64(word))
+    hashes = F.transform(_words(line), lambda word: F.xxhash64(word))
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
