@@ -16,7 +16,7 @@ from zlib import crc32
 
 import numpy as np
 
-# The kinds of node, and the HTML elements of each. Custom elements are boxes, and all others are inline.
+# The kinds of node, and the HTML elements of each. Custom elements outside a sentence are boxes; others are inline.
 KIND_TAGS = {
     "page": "",
     "text": "",
@@ -47,17 +47,17 @@ ROLE_TAGS = {
     "form": "form fieldset search button label select",
     "hidden": "template svg canvas object video audio datalist",
 }
-# What an element is for, by a word in its class, id, role or itemprop.
+# What an element is for, by a word in its class, id, role, itemprop or label.
 ROLE_WORDS = {
-    "content": "article blog body content entry main post prose story text",
+    "content": "article blog body commentary content entry main post prose story text",
     "menu": "breadcrumb crumbs links menu nav navbar navigation pager pagination skip subnav toc toolbar topnav",
     "header": "banner brand head header logo masthead topbar",
     "footer": "colophon contentinfo copyright foot footer imprint legal",
     "sidebar": "aside complementary popular rail recommend related side sidebar teaser trending widget",
     "notice": "alert consent cookie dialog disclaimer gdpr modal notice notification overlay paywall popup",
-    "advert": "ad adbox ads adsense adslot adunit advert commercial promo sponsor",
+    "advert": "ad adbox ads adsbygoogle adsense adslot adunit advert commercial promo sponsor",
     "form": "form login newsletter register search signin signup subscribe",
-    "comment": "comment discussion feedback reactions replies reply respond responses reviews",
+    "comment": "comment discussion disqus feedback reactions replies reply respond responses reviews",
     "share": "author byline meta share sharing social tags",
     "hidden": "hidden offscreen",
 }
@@ -89,8 +89,13 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
-# Classes that name an article's topic, or a style for some screens, and say nothing of what an element is for.
-_IDLE_CLASS = re.compile(r"(?<!\S)(?:(?:tag|category|overflow)-|hidden-(?:xs|sm|md|lg|print)|[\w-]++:)\S*+")
+# Classes that name an article's topic, its neighbours or a style for some screens, and not what an element is for.
+_IDLE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:tag|category|overflow|has|no|with|without)[-_]|hidden-(?:xs|sm|md|lg|print)|[\w-]++:)\S*+"
+)
+# Where class names are generated, these attributes still name a box. A longer label is a caption, not a name.
+_BOX_LABELS = ("aria-label", "data-component", "data-module", "data-role", "data-testid")
+_LABEL_WORDS = 2
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LONG_ROLE_WORD = re.compile("|".join(sorted((word for word in _ROLE_OF_WORD if len(word) > 4), key=len, reverse=True)))
 # Python refuses to read numbers of thousands of digits. Eight are already beyond the last code point.
@@ -172,19 +177,26 @@ class _Builder:
         block_kind = _KIND_OF_TAG.get(self.stack[self.stack[-1][2]][0]) if kind == _INLINE else kind
         names = [_IDLE_CLASS.sub("", values.get("class", "")), values.get("role"), values.get("itemprop")]
         names.insert(1, None if block_kind in _HEADINGS else values.get("id"))
+        if kind in (_BOX, KINDS["section"]):
+            names += [label for name in _BOX_LABELS if (label := values.get(name, "")).count(" ") < _LABEL_WORDS]
+            names += ["ad" for name in values if f"{name}-".startswith("data-ad-")]
         is_code = kind == _INLINE and (self.open_at["pre"] or self.open_at["code"])
         roles, template = _named_roles("" if is_code else " ".join(filter(None, names)))
         if "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", "")):
             roles |= ROLES["hidden"]
         return roles, template
 
+    def _in_sentence(self) -> bool:
+        block_kind = _KIND_OF_TAG.get(self.stack[self.stack[-1][2]][0])
+        return block_kind in (KINDS["paragraph"], *_HEADINGS) or bool(self.run and not self.run[-1].isspace())
+
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in _WHOLE_PAGE or attributes.endswith((' /', '"/')) or attributes == "/":
             if tag in ("br", "hr") or tag in _KIND_OF_TAG:
                 self._end_line()
             self.rows[self.stack[-1][1]][self.FIELDS if tag == "input" else self.TAGS] += 1
             return
-        kind = _KIND_OF_TAG.get(tag, _BOX if "-" in tag else _INLINE)
+        kind = _KIND_OF_TAG.get(tag, _BOX if "-" in tag and not self._in_sentence() else _INLINE)
         roles, template = self._stated_roles(kind, attributes) if attributes else (0, 0)
         roles |= _ROLE_OF_TAG.get(tag, 0)
         if kind != _INLINE:

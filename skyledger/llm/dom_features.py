@@ -136,6 +136,12 @@ class _Measures:
             yield from (holds_anchor, nodes < anchor, fork == anchor, dom.is_kind("box", "section")[branch])
             yield from (_amount(dom.depth[anchor] - dom.depth[fork]), _amount(dom.depth - dom.depth[fork]))
             yield _amount(self.within(self.is_furniture)[fork])
+            # An article may go on in a box that is made like the one beside it which holds the anchor.
+            toward_anchor = nodes.copy()
+            toward_anchor[dom.parent[holds_anchor & (dom.parent >= 0)]] = nodes[holds_anchor & (dom.parent >= 0)]
+            beside = toward_anchor[fork]
+            is_twin = (dom.kind[branch] == dom.kind[beside]) & (dom.template[branch] == dom.template[beside])
+            yield from (is_twin & self.is_content[branch], dom.is_kind("article")[beside], dom.is_kind("article")[fork])
             yield _share(self.blocks[fork], self.blocks[self.root])
             prose_before = bounds_of(self.own_prose)
             yield _amount(np.abs(prose_before[branch] - prose_before[dom.end[anchor]]))

@@ -98,7 +98,8 @@ class _Page(random.Random):
 
     def header(self) -> str:
         name = self.choice(["<div>{}</div>", "{}", "<h1>{}</h1>"]).format(self.choice([self.link(), self.words(1, 2)]))
-        return self.box("header", name + self.some(0.7, self.menu, self.form, lambda: self.blurb(1)))
+        sentences = self.choice([1, 6]) if self.semantic == 1 else 1
+        return self.box("header", name + self.some(0.7, self.menu, self.form, lambda: self.blurb(sentences)))
 
     def footer(self) -> str:
         small_print = self.choice(["<p>&copy; {}</p>", "&copy; {}"]).format(self.prose(2))
@@ -153,6 +154,10 @@ class _Page(random.Random):
         self.kept.append(text)
         return text
 
+    def subheading(self) -> str:
+        tag, name = self.choice(["h2", "h2", "h3"]), self.choice(["", "", "", "section-header", "sub-head", "title"])
+        return f'<{tag} class="{name}">{self.keep(self.words(1, 6))}</{tag}>'
+
     def running_text(self) -> str:
         words = self.keep(self.prose(self.choice([1, 3, 6, 6, 15]))).split()
         for _ in range(self.choice([0, 0, 0, 1, 2, 5])):
@@ -175,8 +180,9 @@ class _Page(random.Random):
             return f"<pre><code>{statement} <span{self.names('comment')}>{remark}</span></code></pre>"
 
         parts = [
-            lambda: each("h2", 1, 1, 6),
-            lambda: each("h3", 1, 1, 6),
+            self.subheading,
+            self.subheading,
+            lambda: f"<ol>{self.several(2, 4, lambda: '<li>' + each('p', 1, 2, 25) + '</li>')}</ol>",
             lambda: f"<ul>{each('li', 2, 5, self.choice([3, 20]))}</ul>",
             lambda: f"<table>{self.several(1, 3, lambda: '<tr>' + each('td', 2, 3, 3) + '</tr>')}</table>",
             lambda: f"<blockquote>{each('p', 1, 2, 30)}</blockquote>",
@@ -197,6 +203,22 @@ class _Page(random.Random):
 
         return self.running_text() + self.several(0, most_parts, part)
 
+    def continued(self, opening: str) -> str:
+        """An article that goes on, past adverts and side boxes, in further boxes like its first."""
+        named = f"<div{self.names('content', sure=True)}>{{}}</div>"
+        part = "<article>{}</article>" if self.often(0.5 * self.semantic) else named
+
+        def further() -> str:
+            between = self.choice([self.advert(sure=True), self.box("sidebar", self.blurb(), sure=True)])
+            return between + part.format(self.passage(4))
+
+        return part.format(opening) + self.several(1, 2, further)
+
+    def remarks(self) -> str:
+        """Readers' paragraphs in a nameless box. Only their place, after a marked article, gives them away."""
+        said = self.several(1, 7, lambda: f"<p>{self.prose(6)}</p>")
+        return self.box("", f"<h3>{self.words(1, 2)}</h3>{said}")
+
     def article(self) -> str:
         tag = self.choice(["h1"] * 7 + ["h2", ""])
         head = f"<{tag}>{self.keep(self.words(1, 12))}</{tag}>" if tag else ""
@@ -208,12 +230,20 @@ class _Page(random.Random):
         if self.often(0.2):
             names, advert = self.names(self.choice(["", "content"])), partial(self.advert, sure=True)
             section = self.choice(["<section>{}</section>", f"<div{names}>{{}}</div>"])
-            body = self.several(2, 4, lambda: section.format(self.passage(3)) + self.maybe(0.2, advert))
+            titled, most_parts = self.choice([0, 1]), self.choice([0, 3, 3] if 0 in lengths else [3])
+
+            def chapter() -> str:
+                inner = self.maybe(titled, self.subheading) + self.passage(most_parts)
+                return section.format(inner) + self.maybe(0.2, advert)
+
+            body = self.several(2, 4 if most_parts else 9, chapter)
         else:
             body = self.passage(self.choice(lengths))
         body = self.box("content", body) if self.often(0.35) else body
         tail = self.some(0.25, self.related, partial(self.comments, sure=True), partial(self.teasers, sure=True))
         tail += self.maybe(0.1, lambda: self.box("footer", self.blurb(1) + self.links(), sure=True))
+        if 0 in lengths and self.often(0.1):
+            return self.continued(head + body) + tail
         if self.often(0.1):
             return head + self.box("content", body + tail, tag="article")
         if self.often(0.06):
@@ -225,6 +255,7 @@ class _Page(random.Random):
             return self.passage(self.choice([0, 0, 4])) if self.often(0.6) else self.article()
         has_article = self.often(0.97)
         middle = self.some(0.3, self.menu, self.advert) + (self.article() if has_article else self.links(5))
+        middle += self.maybe(0.2 * middle.endswith("</article>"), self.remarks)
         middle += self.some(0.6, self.comments, self.teasers, self.related, self.advert) if has_article else ""
         if self.often(0.5):
             middle = self.box("content", middle, tag="main")

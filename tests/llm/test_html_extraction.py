@@ -38,6 +38,7 @@ def all_text(page: str) -> str:
     ("page", "text"),
     [
         ("<p>one<p>two<ul><li>three<li>four</ul>five", "one\ntwo\nthree\nfour\nfive"),
+        ("<p><time-ago>Now</time-ago> or <x-y>never</x-y></p><x-y>one</x-y> <x-y>two</x-y>", "Now or never\none\ntwo"),
         ("<b><p>half</b> bold</p>", "half bold"),
         ("<span class=ad>one</span> <span class=ad>two</span>", "one two"),
         ("<img alt='a > b'>one<SCRIPT>x = '<p>'</SCRIPT ><script src=x />two<!-->three<!-- cut", "onetwothree"),
@@ -57,6 +58,9 @@ def test_broken_markup_is_read_as_browsers_do(page, text):
         ('aria-hidden=true class="ad"id=menu', ["menu", "advert", "hidden"]),
         ("class=sidebar class=story", ["sidebar"]),
         ("""title="the hidden class='ad' " data-id=menu cite=/?id=comments aria-hidden=false""", []),
+        ("class='has-sidebar no_ads notice'", ["notice"]),
+        ("data-ad-slot=3 data-testid=CommentList aria-label='Site navigation'", ["menu", "advert", "comment"]),
+        ("data-address=3 aria-label='What the popular vote means'", []),
         ("class='md:hidden hidden-xs overflow-x-hidden tag-cookie'", []),
     ],
 )

@@ -38,6 +38,29 @@ PAGES = {
         <pre><code>level = 2 <span class="token comment"># metres above the mean</span></code></pre></article>""",
         [*PLAIN, "Legal questions", FIRST, "Related floods", SECOND, "level = 2 # metres above the mean"],
     ),
+    "classes that name the neighbours": (
+        f"""<nav><ul>{LINKS}</ul></nav><article class="commentary has-comments no-ads"><h1>{TITLE}</h1>
+        <div class="content with-sidebar">{STORY}</div></article><div id="comments">{f'<p>{OPINION}</p>' * 9}</div>""",
+        PLAIN,
+    ),
+    "labelled boxes and embedded services": (
+        f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><div aria-label="Advertisement">{COOKIES}</div><p>{SECOND}</p>
+        <div data-ad-slot="3">{COOKIES}</div><ins class="adsbygoogle">{COOKIES}</ins><p>{THIRD}</p>
+        <div class="x1" data-testid="comments"><p>{OPINION}</p></div><div id="disqus_thread"><p>{OPINION}</p></div>
+        </article>""",
+        PLAIN,
+    ),
+    "an article in two boxes": (
+        f"""<nav><ul>{LINKS}</ul></nav><div class="story"><h1>{TITLE}</h1>{STORY}</div><aside><p>{OPINION}</p></aside>
+        <div class="story"><p>{THIRD}</p><p>{FIRST}</p></div><footer>The Courier</footer>""",
+        [*PLAIN, THIRD, FIRST],
+    ),
+    "short chapters and nameless remarks": (
+        f"""<nav><ul>{LINKS}</ul></nav><article><h1>{TITLE}</h1>
+        {f'<section><h2 class="section-header">Update</h2><p>{SECOND}</p></section>' * 5}</article>
+        <section><h3>Your views</h3><p>{FIRST}</p><p>{THIRD}</p></section><footer>The Courier</footer>""",
+        [TITLE, *["Update", SECOND] * 5],
+    ),
     "named boxes": (
         f"""<div id="page" class="layout has-sidebar"><div id="topNav"><ul>{LINKS}</ul></div>
         <div class="entry"><h2>{TITLE}</h2><div class="entry-content"><p>{FIRST}</p>
