@@ -8,14 +8,16 @@ Spark's own readers gather every path in one process, and pass over empty files.
 folders and read the files, through Arrow's file systems, so the list of files is a DataFrame throughout.
 """
 
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, islice
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +73,9 @@ class LandingFolder:
 
         A hidden file, such as one that is still being written, or a subfolder is not `is_download`.
         """
-        tasks = TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
         name = base_name("path")
         decoded = F.when(name.startswith(_ENCODED), F.try_url_decode(F.substr(name, F.lit(len(_ENCODED) + 1))))
-        return self._entries(fetches.select("folder").repartition(tasks, "folder")).select(
+        return self._entries(self._dealt(fetches.select("folder"), "folder")).select(
             "folder",
             _fetch_start("folder"),
             "path",
@@ -103,31 +104,61 @@ class LandingFolder:
         listed = numbered.select("file_id", "fetched_at", "file_name", "path", "n_bytes")
         return conform(listed.mapInArrow(add_bodies, FILES.replace("body STRING", "body BINARY")), FILES)
 
-    def _located(self) -> tuple[pyarrow.fs.FileSystem, str]:
+    def _located(self) -> tuple[FileSystem, str]:
         address = qualified(self.spark, self.folder)
         if address.startswith("file:"):
-            return pyarrow.fs.LocalFileSystem(), address.removeprefix("file:")
-        return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+            return LocalFileSystem(), address.removeprefix("file:")
+        return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+
+    def _dealt(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.repartition(TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism, key)
 
     def _entries(self, folders: DataFrame) -> DataFrame:
+        """What lies in some folders. A store's listing tells sizes and times, but a mounted folder gives only names.
+
+        Asking for the rest takes a call per file, so those names are dealt to all tasks as they are read, and no
+        task holds or examines a whole folder, however full.
+        """
         file_system, _ = self._located()
 
+        def described(folder: pa.Array, found: list[FileInfo]) -> list[pa.RecordBatch]:
+            columns = {
+                "folder": folder,
+                "path": pa.array((entry.path for entry in found), pa.string()),
+                "is_folder": pa.array((not entry.is_file for entry in found), pa.bool_()),
+                "n_bytes": pa.array((entry.size for entry in found), pa.int64()),
+                "modified_ns": pa.array((entry.mtime_ns for entry in found), pa.int64()),
+            }
+            remains = pa.array((entry.type != FileType.NotFound for entry in found), pa.bool_())
+            return pa.table(columns).filter(remains).to_batches(_ENTRIES_PER_BATCH)
+
         def list_each(batches):
             for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-                found = file_system.get_file_info(pyarrow.fs.FileSelector(folder, allow_not_found=True))
-                columns = {
-                    "folder": pa.repeat(folder, len(found)),
-                    "path": pa.array((entry.path for entry in found), pa.string()),
-                    "is_folder": pa.array((not entry.is_file for entry in found), pa.bool_()),
-                    "n_bytes": pa.array((entry.size for entry in found), pa.int64()),
-                    "modified_ns": pa.array((entry.mtime_ns for entry in found), pa.int64()),
-                }
-                yield from pa.table(columns).to_batches(_ENTRIES_PER_BATCH)
+                found = file_system.get_file_info(FileSelector(folder, allow_not_found=True))
+                yield from described(pa.repeat(folder, len(found)), found)
+
+        def examine_each(batches):
+            for batch in batches:
+                yield from described(batch["folder"], file_system.get_file_info(batch["path"].to_pylist()))
 
         schema = "folder STRING, path STRING, is_folder BOOLEAN, n_bytes BIGINT, modified_ns BIGINT"
+        if isinstance(file_system, LocalFileSystem):
+            return self._dealt(_mounted_paths(folders), "path").mapInArrow(examine_each, schema)
         return folders.mapInArrow(list_each, schema)
 
 
+def _mounted_paths(folders: DataFrame) -> DataFrame:
+    """The `path` of all that lies in each local or mounted `folder`, read in batches of bounded size."""
+
+    def name_each(batches):
+        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+            with suppress(FileNotFoundError), os.scandir(folder) as entries:
+                while paths := [entry.path for entry in islice(entries, _ENTRIES_PER_BATCH)]:
+                    yield pa.record_batch({"folder": pa.repeat(folder, len(paths)), "path": paths})
+
+    return folders.mapInArrow(name_each, "folder STRING, path STRING")
+
+
 def number_files(listed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Add distinct `file_id`s that rise with the fetch: its second, and a count that goes on from `earlier` files."""
     second = F.unix_seconds("fetched_at").alias("second")

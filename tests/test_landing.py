@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.fs
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,28 @@ def test_a_hundred_thousand_files_of_one_fetch_have_distinct_ids(spark):
     assert number_files(listed).select("file_id").distinct().count() == 100_000
 
 
+def test_a_crowded_fetch_is_examined_by_many_tasks_and_listed_as_a_store_would(spark, tmp_path, monkeypatch):
+    (fetch := tmp_path / "landing/20250115T013000Z").mkdir(parents=True)
+    (fetch / "nested").mkdir()
+    (fetch.parent / "20250115T023000Z").mkdir()
+    sizes = {f"{number}.json": number % 3 for number in range(12_000)}
+    for name, size in sizes.items():
+        (fetch / name).write_text("x" * size)
+    wanted = sorted([*((name, size, True) for name, size in sizes.items()), ("nested", None, False)])
+    folder, columns = LandingFolder(spark, str(fetch.parent)), ("file_name", "n_bytes", "is_download")
+    files = folder.files(folder.fetches())
+    assert rows_of(files, *columns) == wanted
+    assert max(count for _, count in rows_of(files.groupBy(F.spark_partition_id()).count())) < 0.6 * len(sizes)
+
+    store = pyarrow.fs.SubTreeFileSystem(str(tmp_path), pyarrow.fs.LocalFileSystem())
+    monkeypatch.setattr(LandingFolder, "_located", lambda _: (store, "landing"))
+    assert rows_of(folder.files(folder.fetches()), *columns) == wanted
+
+
+def test_a_landing_folder_that_does_not_exist_yet_has_nothing_to_pack(warehouse, tmp_path):
+    assert pack_landing(warehouse, str(tmp_path / "absent")) == 0
+
+
 def test_packing_again_adds_only_what_has_landed_since(warehouse, land, tmp_path):
     pack_landing(warehouse, land(("2025-01-15 01:30", "b", BODY), ("2025-01-15 01:30", "c", "")))
     packed_first = files_under(warehouse.path("downloads"))
