@@ -15,6 +15,7 @@ from skyledger.functions import clock
 from skyledger.operators.listings import pending_files
 from skyledger.operators.rows import union_all
 from skyledger.plans import catalog, documents, holding, hourly, installation, landing, lines, monthly, renumbering
+from skyledger.plans.audit import request_repair, stale_days
 from skyledger.plans.bucketing import bucket_archive
 from skyledger.queries import all_queries
 from skyledger.schemas import KIND_FOLDERS
@@ -29,6 +30,8 @@ from skyledger.streaming import conditions, derived, dew_point, ingest, rain, si
 
 # The exit status of a job whose input is not published yet: try again later (EX_TEMPFAIL).
 NOT_READY = 75
+# The exit status of an audit that finds a derived table to differ from the store (EX_DATAERR).
+STALE = 65
 _POLL_SECONDS = 10
 
 _LIVE_TABLES_OF_THE_FEED = {
@@ -55,10 +58,13 @@ _OPTIONS = {
     "--accept-late": {"action": "store_true", "help": "load every reading, not only the previous hour's"},
     "--ledger": {"action": "store_true", "help": "enter what each run read, rejected and wrote in ledger/runs"},
     "--batch-bytes": {"type": int, "help": "admit at most this many bytes of Parquet to one batch of a backlog"},
+    "--split-files": {"action": "store_true", "help": "stream a copy in small files, where one input file is too much"},
+    "--repair": {"action": "store_true", "help": "have the days that differ derived again"},
     "--daily": {"action": "store_true", "help": "write daily_lines instead, which then follows every change"},
     "--recheck": {"action": "store_true", "help": "look into finished fetches too"},
     "--no-follow": {"action": "store_true", "help": "leave the derived tables to a follow-changes run"},
 }
+_STREAM_OPTIONS = ("--every", "--batch-bytes", "--split-files")
 
 
 @dataclass(frozen=True)
@@ -102,10 +108,13 @@ class Run:
 
     def stream(self, table: str) -> DataFrame:
         """An input table as a stream. A landing folder is packed first, and then at the stream's interval."""
-        if not (self.args.landing and table in DOWNLOAD_TABLES):
-            return self.tables.stream(table, self.args.batch_bytes)
-        folder = f"{self.args.landing}/{table}"
-        return ingest.stream_landing(self.warehouse, folder, table, self.args.every, self.args.batch_bytes)
+        args = self.args
+        if args.landing and table in DOWNLOAD_TABLES:
+            return ingest.stream_landing(self.warehouse, f"{args.landing}/{table}", table, args.every, args.batch_bytes)
+        if args.split_files and table in DOWNLOAD_TABLES:
+            inputs = Tables(self.spark, args.inputs)
+            return ingest.stream_split(self.warehouse, inputs, table, args.every, args.batch_bytes)
+        return self.tables.stream(table, args.batch_bytes)
 
     def backlog(self, table: str) -> DataFrame:
         """The table behind such a stream, as it stands."""
@@ -159,7 +168,7 @@ def _take_over(run: Run) -> None:
     installation.take_over(run.warehouse, run.read("stored_points"), Tables(run.spark, run.args.inputs).catalog())
 
 
-@_command("ingest", "--every", "--batch-bytes", "--accept-late", "--ledger", "--journal", "--no-follow")
+@_command("ingest", *_STREAM_OPTIONS, "--accept-late", "--ledger", "--journal", "--no-follow")
 def _ingest(run: Run) -> None:
     """Stream the hourly feed into the store, refreshing the catalog once a month if its snapshot is out."""
     stream = ingest.start_hourly_ingest(
@@ -193,7 +202,7 @@ def _ingest_hour(run: Run) -> int | None:
     return None
 
 
-@_command("ingest-archive", "--every", "--batch-bytes", "--published-stations", "--no-follow")
+@_command("ingest-archive", *_STREAM_OPTIONS, "--published-stations", "--no-follow")
 def _ingest_archive(run: Run) -> None:
     """Stream checked monthly files into the store as they land."""
     archive, follow = run.stream("archive_files"), not run.args.no_follow
@@ -295,13 +304,24 @@ def _follow_changes(run: Run) -> None:
         run.wait_for(stream)
 
 
+@_command("audit-derived", "--repair", "--no-follow")
+def _audit_derived(run: Run) -> int | None:
+    """Write results/stale_days: the days on which a derived table differs from the store."""
+    stale = run.warehouse.save("results/stale_days", stale_days(run.warehouse))
+    if not run.args.repair:
+        return None if stale.isEmpty() else STALE
+    if request_repair(run.warehouse, stale) and not run.args.no_follow:
+        derived.follow_changes(run.warehouse)
+    return None
+
+
 @_command("list-changes")
 def _list_changes(run: Run) -> None:
     """Write results/changes: each recorded change to the store, and whether its writer finished it."""
     run.warehouse.save("results/changes", run.warehouse.changes.history())
 
 
-@_command("keep-live", "--every", "--batch-bytes", table={"choices": [*_LIVE_TABLES_OF_THE_FEED, "rain-events"]})
+@_command("keep-live", *_STREAM_OPTIONS, table={"choices": [*_LIVE_TABLES_OF_THE_FEED, "rain-events"]})
 def _keep_live(run: Run) -> None:
     """Keep one of the live tables up to date."""
     if start := _LIVE_TABLES_OF_THE_FEED.get(run.args.table):

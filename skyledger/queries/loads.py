@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.plans import catalog, documents, holding, hourly, installation, monthly, renumbering, rollups
+from skyledger.plans import audit, catalog, documents, holding, hourly, installation, monthly, renumbering, rollups
 from skyledger.schemas import FEED, POINT_KEY, SERIES_KEY, TEN_MINUTE_RAIN
 from skyledger.sinks.line_protocol import export_lines, reads_back
 from skyledger.sinks.warehouse import Warehouse
@@ -164,15 +164,27 @@ def daily_rollup_maintenance(spark: SparkSession, data_dir: Inputs) -> DataFrame
     return rollups.daily_rollup(warehouse).read().drop("sum_value", "first_ts", "last_ts", "period", "day")
 
 
-def withdrawal_propagation(
-    spark: SparkSession, data_dir: Inputs, restated: str = "202412", deleted: tuple[int, int] = (2024, 11)
-) -> DataFrame:
-    """Restate one month and delete another, let the daily summary and the rain events follow, and return both."""
-    tables = tables_of(spark, data_dir)
+def _ahead_of_its_tables(tables: Tables, restated: str, deleted: tuple[int, int]) -> Warehouse:
+    """A warehouse with one month restated and another deleted, which its derived tables have yet to follow."""
     warehouse = warehouse_with_points(tables)
     derived.derive_tables(warehouse, "daily_rollup", "rain_events")
     monthly.replace_month(warehouse, tables.read("archive_files"), tables.read("weather_stations"), restated)
     warehouse.points.delete_month(*deleted)
+    return warehouse
+
+
+def derived_table_audit(
+    spark: SparkSession, data_dir: Inputs, restated: str = "202412", deleted: tuple[int, int] = (2024, 11)
+) -> DataFrame:
+    """Restate one month and delete another, and list the days that the derived tables get wrong until they follow."""
+    return audit.stale_days(_ahead_of_its_tables(tables_of(spark, data_dir), restated, deleted))
+
+
+def withdrawal_propagation(
+    spark: SparkSession, data_dir: Inputs, restated: str = "202412", deleted: tuple[int, int] = (2024, 11)
+) -> DataFrame:
+    """Restate one month and delete another, let the daily summary and the rain events follow, and return both."""
+    warehouse = _ahead_of_its_tables(tables_of(spark, data_dir), restated, deleted)
     derived.follow_changes(warehouse)
 
     days, events = rollups.daily_rollup(warehouse).read(), rain.rain_events(warehouse).read()

@@ -65,6 +65,11 @@ class ChangeFeed:
         yield
         self._append(effects, change_id=change_id, action=action, phase="applied")
 
+    def touch(self, action: str, days: Collection[date]) -> None:
+        """Have the followers take some days from the store again, although no job has changed them."""
+        with self.recording(action, days):
+            pass
+
     @property
     def is_open(self) -> bool:
         """Whether changes are recorded."""

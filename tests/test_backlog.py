@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.cli import main
+from skyledger.plans.backlog import split_backlog, split_folder
 from skyledger.plans.ledger import load_runs, run_ledger
 from skyledger.sinks.day_table import DayTable
 from skyledger.sources.tables import BATCH_SETTING, Tables
@@ -104,6 +106,28 @@ def test_a_batch_that_overtakes_the_refreshing_run_knows_its_new_stations(spark,
     assert rows_of(warehouse.points.read(), "value") == [(2.0,), (3.0,)]
 
 
+def test_one_large_file_is_split_once_and_a_crowded_fetch_with_it(spark, warehouse):
+    crowded = [download(file_id, NAME, [reading("2025-01-15 00:00")], "2025-01-15 01:30") for file_id in range(40)]
+    failed, size = (40, at("2025-01-16 01:30"), NAME, None), len(crowded[0][3])
+    arrivals = [[], crowded + crowded[:3], [*crowded, failed], [failed]]
+    counts = [split_backlog(warehouse, table(spark, "feed_files", rows), "feed_files", 11 * size) for rows in arrivals]
+    assert counts == [0, 40, 1, 0]
+    assert rows_of(Tables(spark, split_folder(warehouse)).read("feed_files")) == [*crowded, failed]
+    assert len(files_under(f"{split_folder(warehouse)}/feed_files.parquet")) == 5
+
+
+def test_a_backlog_in_one_file_runs_as_several_batches_and_gives_the_same_store(spark, warehouse, tmp_path):
+    def fetch(file_id, time, hour, value):
+        return download(file_id, NAME, [reading(f"2025-01-15 0{hour}:00", value)], f"2025-01-15 {time}")
+
+    feed = [fetch(1, "04:30", 3, 1.0), fetch(2, "05:30", 4, 2.0), fetch(3, "05:40", 4, 3.0), fetch(4, "06:30", 5, 4.0)]
+    inputs = write_tables(tmp_path, feed_files=feed, weather_stations=[station(1, "A")])
+    for step in (["take-over"], ["ingest", "--split-files", "--batch-bytes", str(2 * len(feed[0][3]))]):
+        assert main([*step, "--warehouse", warehouse.root, "--inputs", inputs], spark) == 0
+    assert len(list(Path(warehouse.path("checkpoints/hourly-ingest/commits")).glob("[0-9]*"))) == 2
+    assert rows_of(warehouse.points.read(), "value", "file_id") == [(1.0, 1), (3.0, 3), (4.0, 4)]
+
+
 def test_a_ledger_is_refused_where_its_counts_would_mean_nothing(spark, warehouse, tmp_path):
     feed = Tables(spark, str(tmp_path)).stream("feed_files")
     for target, accept_late in ((warehouse, True), (warehouse.journaled("night"), False)):
