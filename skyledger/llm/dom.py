@@ -112,10 +112,20 @@ def _named_roles(names: str) -> tuple[int, int]:
     return roles, crc32("".join(words[:1]).encode()) >> 8
 
 
+def _letters(text: str) -> str:
+    return "".join(_NAME_WORD.findall(text)).lower()
+
+
+def _may_be_topic(anchor: str) -> bool:
+    """Whether an id could be made from a chapter's title, like `legal-status`, rather than of role words alone."""
+    roles = [_named_roles(word)[0] for word in _NAME_WORD.findall(anchor)]
+    return not all(roles) and ROLES["comment"] not in roles
+
+
 class _Builder:
     """Adds the nodes of one page after another to `rows`, each row a list in the order of `Dom`'s arrays."""
 
-    END, DEPTH, TAGS, FIELDS = 1, 2, 8, 9
+    PARENT, END, DEPTH, KIND, ROLES, TAGS, FIELDS = 0, 1, 2, 3, 4, 8, 9
 
     def __init__(self):
         self.rows, self.texts, self.line = [], [], 0
@@ -123,10 +133,12 @@ class _Builder:
         # Each open element's tag, its nearest node, and the place in this stack of its nearest block.
         self.stack: list[tuple[str, int, int]] = []
         self.open_at: dict[str, list[int]] = defaultdict(list)
+        # The letters of the id that alone names the section just opened, until its first text is read.
+        self.anchor = ""
 
     def add_page(self, html: str) -> None:
         root = self._add_node(-1, _PAGE)
-        self.stack, self.open_at = [("", root, 0)], defaultdict(list)
+        self.stack, self.open_at, self.anchor = [("", root, 0)], defaultdict(list), ""
         parts = iter(_MARKUP.split(html))
         self._add_text(next(parts))
         for _, slash, tag, attributes, text in zip(*[parts] * 5, strict=True):
@@ -159,11 +171,22 @@ class _Builder:
             text = "".join(self.run)
             if text.strip():
                 self._add_node(self.stack[-1][1], _TEXT, text=text)
+                if self.anchor:
+                    self._compare_anchor(text)
                 self.run, self.run_links, self.run_tags = [], 0, 0
             else:
                 # The space may part two inline nodes of one line.
                 self.run = [text[:1]]
 
+    def _compare_anchor(self, first_text: str) -> None:
+        """An id that only repeats the heading of its section gives that no role."""
+        heading = self.rows[self.stack[-1][1]]
+        section = self.rows[heading[self.PARENT]]
+        is_title = heading[self.KIND] in _HEADINGS and section[self.KIND] == KINDS["section"]
+        if is_title and _letters(first_text) == self.anchor:
+            section[self.ROLES] = 0
+        self.anchor = ""
+
     def _end_line(self) -> None:
         self._end_run()
         self.line, self.run_tags = self.line + 1, 0
@@ -184,6 +207,8 @@ class _Builder:
         roles, template = _named_roles("" if is_code else " ".join(filter(None, names)))
         if "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", "")):
             roles |= ROLES["hidden"]
+        elif roles and kind == KINDS["section"] and values.keys() == {"id"} and _may_be_topic(values["id"]):
+            self.anchor = _letters(values["id"])
         return roles, template
 
     def _in_sentence(self) -> bool:

@@ -33,6 +33,7 @@ class _Page(random.Random):
         self.kept: list[str] = []
         self.semantic, self.telling = self.choice([0, 0, 0.6, 1, 1]), self.choice([0, 0, 0.6, 1, 1])
         self.nesting, self.busy = self.choice([0, 0, 0.2, 0.5]), self.choice([0.3, 0.6, 0.9])
+        self.site_name = self.choice(["<div>{}</div>", "{}", "<h1>{}</h1>"])
         self.paragraph = self.choice(["<p>{}</p>"] * 7 + ["<p>{}", '<div class="c7">{}</div>', "{}<br><br>"])
 
     def often(self, share: float) -> bool:
@@ -97,9 +98,9 @@ class _Page(random.Random):
         return self.box("form", f"{intro}<form>{fields}</form>", sure)
 
     def header(self) -> str:
-        name = self.choice(["<div>{}</div>", "{}", "<h1>{}</h1>"]).format(self.choice([self.link(), self.words(1, 2)]))
-        sentences = self.choice([1, 6]) if self.semantic == 1 else 1
-        return self.box("header", name + self.some(0.7, self.menu, self.form, lambda: self.blurb(sentences)))
+        name = self.site_name.format(self.choice([self.link(), self.words(1, 2)]))
+        motto = self.maybe(0.5, partial(self.blurb, self.choice([1, 6]) if self.semantic == 1 else 1))
+        return self.box("header", name + motto + self.some(0.7, self.menu, self.form))
 
     def footer(self) -> str:
         small_print = self.choice(["<p>&copy; {}</p>", "&copy; {}"]).format(self.prose(2))
@@ -168,6 +169,11 @@ class _Page(random.Random):
             words.append(f"<span{self.names(self.choice(['advert', 'hidden']), sure=True)}>{self.words(1, 9)}</span>")
         return self.paragraph.format(" ".join(words))
 
+    def glossary(self) -> str:
+        entry = self.choice(["<dt>{}</dt><dd>{}</dd>", "<dt>{}</dt><dd><p>{}</p></dd>"])
+        entries = self.several(2, 7, lambda: entry.format(self.keep(self.words(1, 3)), self.keep(self.prose(3))))
+        return f"<dl>{entries}</dl>"
+
     def insert(self) -> str:
         """A part of an article other than running text."""
 
@@ -182,6 +188,7 @@ class _Page(random.Random):
         parts = [
             self.subheading,
             self.subheading,
+            self.glossary,
             lambda: f"<ol>{self.several(2, 4, lambda: '<li>' + each('p', 1, 2, 25) + '</li>')}</ol>",
             lambda: f"<ul>{each('li', 2, 5, self.choice([3, 20]))}</ul>",
             lambda: f"<table>{self.several(1, 3, lambda: '<tr>' + each('td', 2, 3, 3) + '</tr>')}</table>",
@@ -198,11 +205,23 @@ class _Page(random.Random):
         def part() -> str:
             if self.often(0.12 * self.busy):
                 marked = [furniture(sure=True) for furniture in (self.advert, self.notice, self.form)]
+                marked.append(f'<div class="banner">{self.blurb(5)}</div>')
                 return self.choice([*marked, self.box("sidebar", self.blurb(), True), self.hidden(), self.related()])
             return self.insert() if self.often(0.4 * self.busy) else self.running_text()
 
         return self.running_text() + self.several(0, most_parts, part)
 
+    def chapters(self, level: int = 2) -> str:
+        """The many titled sections of a manual, some of which have sections of their own."""
+
+        def chapter() -> str:
+            title = f"<h{level}>{self.keep(self.words(1, 5))}</h{level}>"
+            text = self.choice([self.running_text, self.glossary, partial(self.passage, 3)])()
+            inner = self.maybe(0.3 * (level == 2), partial(self.chapters, 3))
+            return f'<section id="{self.choice(_LONG_WORDS)}">{title}{text}{inner}</section>'
+
+        return self.several(2, 8, chapter)
+
     def continued(self, opening: str) -> str:
         """An article that goes on, past adverts and side boxes, in further boxes like its first."""
         named = f"<div{self.names('content', sure=True)}>{{}}</div>"
@@ -220,7 +239,7 @@ class _Page(random.Random):
         return self.box("", f"<h3>{self.words(1, 2)}</h3>{said}")
 
     def article(self) -> str:
-        tag = self.choice(["h1"] * 7 + ["h2", ""])
+        tag = self.choice(["h1"] * 7 + ["h2"] * (7 if "h1" in self.site_name else 1) + [""])
         head = f"<{tag}>{self.keep(self.words(1, 12))}</{tag}>" if tag else ""
         head += self.maybe(0.3 * self.busy, lambda: self.box("share", f"{self.words(1, 3)} {self.link()}", sure=True))
         if head and self.often(0.25):
@@ -237,6 +256,10 @@ class _Page(random.Random):
                 return section.format(inner) + self.maybe(0.2, advert)
 
             body = self.several(2, 4 if most_parts else 9, chapter)
+        elif head and self.often(0.08):
+            body = self.passage(2) + self.chapters()
+            if self.often(0.5):
+                head, body = "", f"<section>{head}{body}</section>"
         else:
             body = self.passage(self.choice(lengths))
         body = self.box("content", body) if self.often(0.35) else body
@@ -247,7 +270,8 @@ class _Page(random.Random):
         if self.often(0.1):
             return head + self.box("content", body + tail, tag="article")
         if self.often(0.06):
-            return f'<article class="post tag-{self.choice(["social", "ads", "comments"])}">{head}{body}{tail}</article>'
+            topic = self.choice(["social", "ads", "comments"])
+            return f'<article class="post tag-{topic}">{head}{body}{tail}</article>'
         return head + body + tail if self.often(0.1) else self.box("content", head + body + tail, tag="article")
 
     def html(self) -> str:

@@ -11,7 +11,22 @@ LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "L
 OPINION = "I have lived here for forty years, and they say the same every spring. When will they build the dam? " * 3
 COOKIES = "We use cookies to improve this site, to measure its audience and to show you offers that may interest you."
 
+CHAPTERS = ["Legal status", "Related work", "River navigation", "Search and rescue", "Popular myths", "Outlook"]
+GLOSSARY = f"<dl>{f'<dt>Gauge</dt><dd><p>{THIRD}</p></dd>' * 6}</dl>"
+
+
+def chapter(title: str) -> str:
+    anchor = title.lower().replace(" ", "-")
+    return f'<section id="{anchor}"><h2>{title}</h2><p>{FIRST}</p>{GLOSSARY}</section>'
+
+
 PAGES = {
+    "a manual whose ids repeat its titles": (
+        f"""<div role="navigation"><ul>{LINKS}</ul></div><div role="main"><section><h1>{TITLE}</h1>{STORY}
+        {''.join(map(chapter, CHAPTERS))}</section><section id="reader-comments"><h2>Reader comments</h2>
+        <p>{OPINION}</p></section><section id="newsletter"><h2>Newsletter</h2><p>{COOKIES}</p></section></div>""",
+        [*PLAIN, *(block for title in CHAPTERS for block in [title, FIRST, *["Gauge", THIRD] * 6])],
+    ),
     "semantic": (
         f"""<header><h1><a href="/">The Courier</a></h1><nav><ul>{LINKS}</ul></nav></header>
         <div class="cookie-banner"><p>{COOKIES}</p><button>Accept</button></div>
