@@ -298,7 +298,7 @@ def _roll_up(run: Run) -> None:
 
 @_command("follow-changes", "--every")
 def _follow_changes(run: Run) -> None:
-    """Bring the rollups, rain events and daily lines that the warehouse keeps up to date with the store's change feed."""
+    """Bring the rollups, rain events and daily lines that the warehouse keeps up to date with the change feed."""
     kept = derived.kept_tables(run.warehouse)
     for stream in [derived.start_following(run.warehouse, name, run.args.every) for name in kept]:
         run.wait_for(stream)
