@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from skyledger.plans.ledger import load_runs, run_ledger
 from skyledger.sinks.day_table import DayTable
 from skyledger.sources.tables import BATCH_SETTING, Tables
 from skyledger.streaming import ingest
+from skyledger.streaming.runner import start_stream
 from tests.awkward import AwkwardTables
 from tests.builders import (
     append_rows,
@@ -128,6 +130,22 @@ def test_a_backlog_in_one_file_runs_as_several_batches_and_gives_the_same_store(
     assert rows_of(warehouse.points.read(), "value", "file_id") == [(1.0, 1), (3.0, 3), (4.0, 4)]
 
 
+def test_a_running_stream_goes_on_splitting_what_arrives(spark, warehouse, tmp_path):
+    tables, seen, every = backlog(spark, tmp_path, []), [], "1 second"
+    try:
+        feed = ingest.stream_split(warehouse, tables, every=every)
+        start_stream(warehouse, "ids", feed, lambda files, _: seen.extend(rows_of(files, "file_id")), every)
+        for count in (1, 2):
+            append_rows(tmp_path, "feed_files", [download(file_id, NAME, []) for file_id in range(count)])
+            deadline = time.monotonic() + 60
+            while len(seen) < count and time.monotonic() < deadline:
+                time.sleep(0.2)
+    finally:
+        for stream in spark.streams.active:
+            stream.stop()
+    assert seen == [(0,), (1,)]
+
+
 def test_a_ledger_is_refused_where_its_counts_would_mean_nothing(spark, warehouse, tmp_path):
     feed = Tables(spark, str(tmp_path)).stream("feed_files")
     for target, accept_late in ((warehouse, True), (warehouse.journaled("night"), False)):
