@@ -27,8 +27,18 @@ BLOCK_ROWS = 256
 BLOCK_ENTRIES = 250_000
 
 
+def _sharing_enough(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that have enough `shared` shingles for a link.
+
+    Entries for phrases that are shared by chance grow faster than the corpus. A plain sum rules their rows out,
+    so they are never sorted or gathered into lists.
+    """
+    shared = entries.groupBy("node").agg(F.sum("weight").alias("shared"))
+    return sets.drop("first").join(shared, "node").where(100 * F.col("shared") >= percent * F.col("size"))
+
+
 def _matrix_rows(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows that share enough to have a link, with their `cells` from rarest to commonest and their `prefix`.
+    """The rows of the `sets` that share enough, with their `cells` from rarest to commonest and their `prefix`.
 
     For each column of the prefix, `reach` is the largest size of a row that could link by first meeting it there.
     """
@@ -42,13 +52,13 @@ def _matrix_rows(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     cells = F.sort_array(F.collect_list(F.struct("holders", "column", "weight")))
     in_prefix = F.filter(totals_before(F.col("cells.weight")), lambda before: suffices(F.col("shared") - before))
     return (
-        entries.repartition("node")
+        entries.join(sets, "node", "left_semi")
+        .repartition("node")
         .groupBy("node", "column", "holders")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("node")
-        .agg(cells.alias("cells"), F.sum("weight").alias("shared"))
-        .join(sets, "node")
-        .where(suffices(F.col("shared")))
+        .agg(cells.alias("cells"))
+        .join(sets.hint("shuffle_hash"), "node")
         .select(
             "node",
             "size",
@@ -174,7 +184,9 @@ def _groups(documents: DataFrame, words: int, percent: int, block_rows: int, cou
     texts = shingles.keyed_texts(documents)
     census = write_down(shingles.take_census(texts, words), "census")
     sets = write_down(shingles.distinct_sets(census), "sets")
-    matrix = write_down(_matrix_rows(shingles.matrix_entries(texts, census, sets, words), sets, percent), "matrix")
+    entries = write_down(shingles.matrix_entries(texts, census, sets, words), "entries")
+    sharing = write_down(_sharing_enough(entries, sets, percent), "sharing")
+    matrix = write_down(_matrix_rows(entries, sharing, percent), "matrix")
     links = write_down(_links(matrix, percent, block_rows, count_links), "links")
 
     placed = sets.join(connected_components(links.select("node", "root")), "node", "left")

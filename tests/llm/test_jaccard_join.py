@@ -104,3 +104,17 @@ def test_thin_and_dense_columns_add_up_to_the_plain_product():
 def test_the_sample_corpus_matches_the_definition(spark, sample_tables):
     expected = sql_rows(queries.definition("near_copy_groups"), sample_tables)
     assert bag(queries.near_copy_groups(spark, sample_tables)) == bag(expected)
+
+
+def test_rows_that_share_only_a_phrase_are_ruled_out_before_their_cells_are_listed(spark, monkeypatch):
+    listed, matrix_rows = [], jaccard_join._matrix_rows
+
+    def watched(entries, sets, percent):
+        listed.append(sets.count())
+        return matrix_rows(entries, sets, percent)
+
+    monkeypatch.setattr(jaccard_join, "_matrix_rows", watched)
+    texts = ["as a matter of fact " + " ".join(f"w{row}x{place}" for place in range(20)) for row in range(30)]
+    found = jaccard_join.similar_documents(frame(spark, list(enumerate([*texts, f"{texts[0]} indeed"]))))
+    assert {row.doc_id: row.component_id for row in found.collect()} == {row: row % 30 for row in range(31)}
+    assert listed == [2]
