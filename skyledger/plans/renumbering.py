@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import catalog_key
-from skyledger.operators.rows import first_per, look_up, not_among
+from skyledger.operators.rows import among, first_per, look_up, not_among
 from skyledger.operators.snapshots import StationLists, attributes_of
 from skyledger.parallel import together
 from skyledger.schemas import FILE_ORDER, POINT_KEY, POINTS
@@ -30,6 +30,18 @@ def displaced_points(warehouse: Warehouse) -> DataFrame:
     return read_if_present(warehouse.spark, warehouse.path("quarantined_points"), MOVED_POINTS)
 
 
+def points_with_old_field(warehouse: Warehouse) -> DataFrame:
+    """Every point of the store with its `old_field`, which is its own field unless it was moved.
+
+    Only fields that gained points are joined point by point. Points take a byte or two each on disk, so Spark
+    would take millions of them for small enough to broadcast.
+    """
+    points, moved = warehouse.points.read(), moved_points(warehouse).select(*POINT_KEY, "old_field")
+    mixed = among(points, moved, ["field"]).join(moved.hint("merge"), list(POINT_KEY), "left")
+    labelled = mixed.unionByName(not_among(points, moved, ["field"]), allowMissingColumns=True)
+    return labelled.withColumn("old_field", F.coalesce("old_field", "field"))
+
+
 def _renumbered_stations(stations: DataFrame, snapshots: StationLists) -> DataFrame:
     """The stations whose gh_id changes, and whether each `owns` its old field, by having the lowest id for it."""
     latest = snapshots.station_rows.where(F.col("period") == snapshots.periods[-1]).select(
@@ -53,7 +65,7 @@ def _move_month(warehouse: Warehouse, snapshot: str, moves: DataFrame, month: Da
     landed = materialize(landed, "landed")
     has_moved = F.col("old_field") != F.col("field")
     winners = materialize(first_per(landed, POINT_KEY, [has_moved.alias("has_moved"), "old_field"]), "winners")
-    losers = landed.join(winners, [*POINT_KEY, "old_field"], "left_anti")
+    losers = landed.join(winners.hint("merge"), [*POINT_KEY, "old_field"], "left_anti")
     for table, points in (("moved_points", winners.where(has_moved)), ("quarantined_points", losers)):
         warehouse.save(f"{table}/snapshot={snapshot}/period={period}", points.select(*POINT_KEY, "value", "old_field"))
     others = month.join(involved, "field", "left_anti")

@@ -118,9 +118,7 @@ def field_renumbering(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     tables = tables_of(spark, data_dir)
     warehouse = _taken_over(tables)
     renumbering.renumber_fields(warehouse, tables.read("metadata_files"))
-    moved = renumbering.moved_points(warehouse).select(*POINT_KEY, "old_field")
-    points = warehouse.points.read().join(moved, list(POINT_KEY), "left")
-    return points.select(*POINT_KEY, "value", F.coalesce("old_field", "field").alias("old_field"))
+    return renumbering.points_with_old_field(warehouse).select(*POINT_KEY, "value", "old_field")
 
 
 def delete_month(spark: SparkSession, data_dir: Inputs, year: int = 2024, month: int = 12) -> DataFrame:

@@ -105,10 +105,15 @@ def files_under(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def columns_entering(rows: DataFrame, step: str) -> set[str]:
+    """The names of the columns that pass through any step of a plan whose name ends in `step`."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(rf"{step}\nInput .*", plan))))
+
+
 def shuffled_columns(rows: DataFrame) -> set[str]:
     """The names of the columns that pass through any exchange of a plan."""
-    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange\nInput .*", plan))))
+    return columns_entering(rows, "Exchange")
 
 
 @contextmanager
