@@ -17,6 +17,7 @@ from skyledger.scratch import materialize
 WET_DAY_MM = 1.0
 NEAREST_WEIGHTED_KM = 0.1
 DAYS_PER_SPAN = 64
+GAUGES_PER_BLOCK = 64
 
 
 def _measured(points: DataFrame, element: str) -> DataFrame:
@@ -133,7 +134,8 @@ def gauge_correlations(
     """Pearson's correlation of the daily rainfall of each two nearby gauges, over the days that both have.
 
     It is null if either gauge's rainfall never varies. Rainfall travels in arrays of `DAYS_PER_SPAN` days,
-    so a pair costs one shuffled row per span rather than per day.
+    and only once to each block of neighbouring gauges. The arrays are many times larger in memory than on
+    disk, so they are never broadcast.
     """
     day = F.unix_date("utc_day")
     days = F.collect_list(F.struct(F.pmod(day, F.lit(DAYS_PER_SPAN)), "rain_mm"))
@@ -141,13 +143,19 @@ def gauge_correlations(
     spans = with_costly_column(spans, "by_day", F.map_from_entries("days"))
     in_order = F.transform(F.sequence(F.lit(0), F.lit(DAYS_PER_SPAN - 1)), lambda at: F.col("by_day")[at])
     spans = materialize(spans.select("field", "span", in_order.alias("rain")), "rain-spans")
-    pairs = spatial.pairs_within(spatial.locate(spans.select("field").distinct(), stations), metres)
+    gauges = materialize(spatial.locate(spans.select("field").distinct(), stations), "gauges")
+    pairs = spatial.pairs_within(gauges, metres)
+    blocks = spatial.blocks_of(gauges, 2 * metres, GAUGES_PER_BLOCK).toDF("field_b", "block").hint("shuffle_hash")
+    distances = F.map_from_entries(F.collect_list(F.struct("field_b", "distance_m"))).alias("distances")
+    visits = pairs.join(blocks, "field_b").repartition("field_a").groupBy("field_a", "block").agg(distances)
+    hosts = spans.toDF("field_b", "span", "b").join(blocks, "field_b")
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
-        pairs.repartition("field_a")
-        .join(spans.toDF("field_a", "span", "a"), "field_a")
-        .join(spans.toDF("field_b", "span", "b"), ["field_b", "span"])
+        visits.join(spans.toDF("field_a", "span", "a").hint("shuffle_hash"), "field_a")
+        .join(hosts.hint("shuffle_hash"), ["block", "span"])
+        .withColumn("distance_m", F.try_element_at("distances", "field_b"))
+        .where(F.col("distance_m").isNotNull())
         .select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))
         .dropna()
         .groupBy(*pairs.columns)

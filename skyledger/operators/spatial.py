@@ -131,7 +131,8 @@ def nearest_neighbours(stations: DataFrame, count: int, key: str = "station_id")
 def pairs_within(fields: DataFrame, metres: int) -> DataFrame:
     """Each two located fields at most `metres` apart, once: `field_a`, the later `field_b`, and `distance_m`.
 
-    Cubes of half that reach keep the candidates to a few times the pairs found.
+    Cubes of half that reach keep the candidates to a few times the pairs found. A field searches over a hundred
+    of them, which Spark's size estimate misses, so neither side may be broadcast.
     """
     reach = metres * _METRE_KM + _METRE_KM
     here, there = F.col("position"), F.col("there")
@@ -140,13 +141,20 @@ def pairs_within(fields: DataFrame, metres: int) -> DataFrame:
     )
     return (
         _with_cubes(fields.select(F.col("field").alias("field_a"), here), here, here, reach, reach / 2)
-        .join(others, "cube")
+        .join(others.hint("shuffle_hash"), "cube")
         .withColumn("distance_m", F.floor(geo.great_circle_km(here, there) * 1000 + 0.5))
         .where((F.col("field_a") < F.col("field_b")) & (F.col("distance_m") <= metres))
         .select("field_a", "field_b", "distance_m")
     )
 
 
+def blocks_of(fields: DataFrame, metres: int, size: int) -> DataFrame:
+    """Put each located `field` in a `block` of at most `size`, all within one cube whose side is about `metres`."""
+    place = F.row_number().over(Window.partitionBy("cube").orderBy("field")) - 1
+    cubed = fields.select("field", geo.cube_of(F.col("position"), (metres + 1) * _METRE_KM).alias("cube"))
+    return cubed.select("field", F.struct("cube", F.floor(place / size).alias("part")).alias("block"))
+
+
 def grid_nodes_near(sites: DataFrame, radius_km: float, nodes_per_degree: int) -> DataFrame:
     """One row per site and map grid node within `radius_km`: `grid_x`, `grid_y` and `distance_km`."""
     position = geo.position("x", "y")
