@@ -100,7 +100,8 @@ def with_station_as_of(points: DataFrame, snapshots: StationLists) -> DataFrame:
     """Label each point with the station that last held its field, as of the point's month.
 
     Holders are carried forward to every later snapshot, which makes the as-of join an equi-join with
-    at most one match per point.
+    at most one match per point. A task keeps only its holders in memory and streams the points past them,
+    however many one field has.
     """
     labels = ["wsi", "full_name", "x", "y", "elevation"]
     listed = snapshots.stations.where(F.col("gh_id").isNotNull())
@@ -121,6 +122,6 @@ def with_station_as_of(points: DataFrame, snapshots: StationLists) -> DataFrame:
     return (
         points.withColumn("month", F.year(day) * 100 + F.month(day))
         .withColumn("number", latest_number.cast("long"))
-        .join(carried, ["field", "number"], "left")
+        .transform(look_up, carried.hint("shuffle_hash"), ["field", "number"], "left")
         .select(*POINT_KEY, "value", "snapshot_period", *labels)
     )
