@@ -1,5 +1,6 @@
 """General row operators that hold up under large and skewed input."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -15,6 +16,10 @@ HARMLESS_COPIES = 10_000
 KEY_BUCKETS = 1024
 # More than one, so that a core with a large file is not left to finish alone.
 TASKS_PER_CORE = 2
+# Stored downloads of this size unpack to about a million readings.
+TASK_BYTES = 4 << 20
+# What Spark reports for a source whose size it does not know.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -38,16 +43,24 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _stored_bytes(scanned: DataFrame) -> int:
+    """The size of the sources behind some rows, as far as it is known."""
+    sources = scanned._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def spread(scanned: DataFrame, *keys: str) -> DataFrame:
-    """Deal scanned rows out to all cores if their scan would leave some idle.
+    """Deal scanned rows out if their scan would leave cores idle, or give a task more than `TASK_BYTES`.
 
-    This data compresses so well that one input split can hold minutes of work. A scan that already
-    fills the cluster is not shuffled.
+    This data compresses so well that one input split can hold minutes of work and gigabytes of rows.
+    A scan that already fills the cluster with small tasks is not shuffled.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if not scanned.isStreaming and scanned.rdd.getNumPartitions() >= cores:
+    needed = 0 if scanned.isStreaming else math.ceil(_stored_bytes(scanned) / TASK_BYTES)
+    if not scanned.isStreaming and scanned.rdd.getNumPartitions() >= max(cores, needed):
         return scanned
-    return scanned.repartition(TASKS_PER_CORE * cores, *keys)
+    return scanned.repartition(max(TASKS_PER_CORE * cores, needed), *keys)
 
 
 def in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
