@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.errors import InterruptedWriteError
 from skyledger.functions import clock
+from skyledger.functions.numbers import number_table
 from skyledger.operators.rows import TASKS_PER_CORE, conform, key_bucket, no_rows, stored_and_new, thin_out
 from skyledger.parallel import together
 from skyledger.scratch import cached, materialize
@@ -62,9 +63,9 @@ def period_of_day(day: date) -> str:
     return clock.period_name(day.year, day.month)
 
 
-def _is_among(partitions: Collection[Partition]) -> Column:
-    numbers = ", ".join(str(partition.number) for partition in partitions)
-    return F.expr(f"{_PARTITION_NUMBER} IN ({numbers})" if numbers else "false")
+def _by_partition(numbers: list[int]) -> Column:
+    """For each row, the one of `numbers` at its partition's number, modulo their count."""
+    return number_table(numbers, "ARRAY<BIGINT>")[F.pmod(F.expr(_PARTITION_NUMBER), F.lit(len(numbers)))]
 
 
 @dataclass(frozen=True)
@@ -274,20 +275,26 @@ class DayTable:
         return Counter({Partition.numbered(number): size for number, size in counts})
 
     def _dealt_out(self, rows: DataFrame, sizes: Counter[Partition]) -> DataFrame:
-        """Shuffle rows by partition, cutting each large partition into a power of two of shards.
+        """Shuffle rows by partition, cutting each large partition into shards.
 
         A series on the ten-minute grid stays in one file; one that logs far more often is spread out.
+        Shards go to the tasks in turn, largest first, as hashing them would pile several large ones on one task.
         """
         slots = TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
         task_rows = min(max(sizes.total() / slots, FEWEST_TASK_ROWS), MOST_TASK_ROWS)
-        shards = {partition: 1 << math.ceil(math.log2(max(size / task_rows, 1))) for partition, size in sizes.items()}
-        count = F.lit(1)
-        for several in set(shards.values()) - {1}:
-            count = F.when(_is_among([part for part in shards if shards[part] == several]), several).otherwise(count)
+        # The few partitions that share a place in these lists are cut and dealt as one.
+        loads = [0] * (4 * len(sizes))
+        for partition, size in sizes.items():
+            loads[partition.number % len(loads)] += size
+        counts, firsts, shards = [math.ceil(load / task_rows) for load in loads], [0] * len(loads), 0
+        for place in sorted(range(len(loads)), key=lambda at: -loads[at] / max(counts[at], 1)):
+            firsts[place], shards = shards, shards + counts[place]
         series = [name for name in self.sort_by if name != self.time_column]
-        shard = F.pmod(F.xxhash64(*series, clock.into_slot(self.time_column, clock.READING_STEP)), count)
-        tasks = min(sum(shards.values()), max(slots, math.ceil(2 * sizes.total() / MOST_TASK_ROWS)))
-        dealt = self._with_partition(rows).withColumn("shard", shard).repartition(tasks, "day", "hour", "shard")
+        count = F.greatest(_by_partition(counts), F.lit(1))
+        own = F.pmod(F.xxhash64(*series, clock.into_slot(self.time_column, clock.READING_STEP)), count)
+        shard = (_by_partition(firsts) + own).cast("int")
+        tasks = min(shards, max(slots, math.ceil(2 * sizes.total() / MOST_TASK_ROWS)))
+        dealt = self._with_partition(rows).withColumn("shard", shard).repartitionById(tasks, F.col("shard"))
         return dealt.withColumn("period", clock.period_of(F.col("day")))
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
