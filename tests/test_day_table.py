@@ -1,9 +1,14 @@
-"""How a merge shares its rows among tasks."""
+"""How a write shares its rows among tasks."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from skyledger.operators.rows import last_per
+from skyledger.sinks import day_table
 from skyledger.sinks.day_table import DayTable
+from tests.builders import files_under
 
 
 def test_equal_hours_get_a_task_each_in_one_shuffle(spark, tmp_path, capsys):
@@ -21,3 +26,14 @@ def test_equal_hours_get_a_task_each_in_one_shuffle(spark, tmp_path, capsys):
     assert loads == [50] * hours
     assert capsys.readouterr().out.count("Exchange") == 1
     assert readings.read().count() == 50 * hours
+
+
+def test_a_new_store_shares_one_large_hour_among_bounded_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(day_table, "MOST_TASK_ROWS", 1000)
+    points = spark.range(12_000).selectExpr("'T' measurement", "id field", "timestamp_seconds(0) ts", "1.5 value")
+    warehouse.points.initialize(points)
+    files, loads = files_under(warehouse.path("points")), Counter()
+    for file in files:
+        loads[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert loads.total() == 12_000 and max(loads.values()) < 1200
+    assert all("replaced_value" in pq.read_schema(file).names for file in files)
