@@ -11,6 +11,10 @@ Where a token is crowded, as in tables and logs, short lines must share a second
 crowded is dealt into lanes of bounded size.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +38,8 @@ LANE_ENTRIES, CROWD_SAMPLE = 4096, 1 / 32
 SHORT_LINE_WORDS = 24
 # Together these name a set of words: its 64-bit hash, its sketch and its size.
 _SET = ["set", "low_bits", "high_bits", "size"]
+# Hashes seldom repeat, so Parquet would build a dictionary of them only to throw it away.
+_OF_HASHES = {"parquet.enable.dictionary": "false"}
 
 
 def _words(line: Column) -> Column:
@@ -46,16 +52,14 @@ def _slot(word_hash: Column) -> Column:
     return word_hash.bitwiseAND(RARITY_SLOTS - 1)
 
 
-def _commonness(documents: DataFrame) -> Column:
+def _commonness(lines: DataFrame) -> Column:
     """A constant array with a level below 128 for each slot, which grows with the logarithm of its words' count."""
-    lines = documents.select(F.explode(F.split("text", "\n")).alias("line"))
-    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
     slot = _slot(F.col("hash"))
     own_bit = F.call_function("shiftleft", F.lit(1), slot.bitwiseAND(_SLOTS_PER_KEY - 1).cast("int"))
     # Adding a bit as a double takes neither a branch nor an overflow check.
     counters = [F.sum(F.shiftright("own_bit", at).bitwiseAND(1).cast("double")) for at in range(_SLOTS_PER_KEY)]
     counts = (
-        words.select(F.xxhash64("word").alias("hash"))
+        lines.select(F.explode("hashes").alias("hash"))
         .select(F.shiftright(slot, _KEY_SHIFT).alias("key"), own_bit.alias("own_bit"))
         .groupBy("key")
         .agg(*counters)
@@ -90,16 +94,25 @@ def _shortened(token: Column) -> Column:
     return token.bitwiseAND(0x7FFFFFFF).cast("int")
 
 
-def _outline_lines(keyed: DataFrame, percent: int) -> DataFrame:
+@contextmanager
+def _hashed_lines(keyed: DataFrame) -> Iterator[DataFrame]:
+    """Each line's `hashes`, kept on disk for a block, as reading them back costs far less than splitting again."""
+    lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    hashed = lines.select("document", "number", _word_hashes(F.col("line")).alias("hashes"))
+    try:
+        yield hashed.persist(StorageLevel.DISK_ONLY)
+    finally:
+        hashed.unpersist(blocking=True)
+
+
+def _outline_lines(lines: DataFrame, percent: int) -> DataFrame:
     """For each line, all that the filters need: its `size`, `prefix` and `next` token, sketch, and a set name."""
-    tokens, size, commonness = F.col("tokens"), F.col("size"), _commonness(keyed)
+    tokens, size, commonness = F.col("tokens"), F.col("size"), _commonness(lines)
     prefix_size = F.floor(size * (100 - percent) / 100).cast("int") + 1
     # Only an array that cannot hold null is sorted without boxing.
     ranked = F.transform("hashes", lambda word_hash: F.coalesce(_ranked(word_hash, commonness), F.lit(0)))
     return (
-        keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .select("document", "number", _word_hashes(F.col("line")).alias("hashes"))
-        .select("document", "number", F.sort_array(ranked).alias("tokens"), F.size("hashes").alias("size"))
+        lines.select("document", "number", F.sort_array(ranked).alias("tokens"), F.size("hashes").alias("size"))
         .select(
             F.struct("document", "number").alias("place"),
             F.xxhash64(tokens).alias("set"),
@@ -211,7 +224,7 @@ def _later_matches(keyed: DataFrame, suspects: DataFrame, percent: int) -> DataF
         return suspect.withField("line", F.col("lines")[suspect.place.number])
 
     lines = write_down(
-        keyed.join(wanted, "document")
+        keyed.join(wanted.hint("shuffle_hash"), "document")
         .select("suspects", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         .select(F.inline(F.transform("suspects", with_line)))
         .select(*suspects.columns, _word_hashes(F.col("line")).alias("words")),
@@ -231,16 +244,17 @@ def _document_key() -> Column:
 
 def _repeated_places(keyed: DataFrame, percent: int) -> DataFrame:
     """The `place` of every line that matches an earlier one; some more than once."""
-    lines = write_down(_outline_lines(keyed, percent), "lines").where(F.col("size") > 0)
+    with _hashed_lines(keyed) as hashed:
+        lines = write_down(_outline_lines(hashed, percent), "lines", **_OF_HASHES).where(F.col("size") > 0)
     # Equal sets are settled by an aggregate, so only the first of them enters the join.
     first = [F.min("place").alias("place"), F.count("*").alias("copies")]
     first += [F.first(name).alias(name) for name in ("prefix", "next")]
-    sets = write_down(lines.groupBy(*_SET).agg(*first), "line-sets")
+    sets = write_down(lines.groupBy(*_SET).agg(*first), "line-sets", **_OF_HASHES)
     copied = sets.where(F.col("copies") > 1).select(*_SET, F.col("place").alias("first"))
-    copies = lines.join(copied, _SET).where(F.col("place") != F.col("first")).select("place")
+    copies = lines.join(copied.hint("shuffle_hash"), _SET).where(F.col("place") != F.col("first")).select("place")
 
-    candidates = write_down(_candidates(sets, percent), "candidates")
-    suspects = sets.select(*_SET, "place").join(_meeting_points(candidates), _SET)
+    candidates = write_down(_candidates(sets, percent), "candidates", **_OF_HASHES)
+    suspects = sets.select(*_SET, "place").join(_meeting_points(candidates).hint("shuffle_hash"), _SET)
     return copies.union(_later_matches(keyed, suspects, percent))
 
 
@@ -270,7 +284,7 @@ def remove_repeated_lines(documents: DataFrame, percent: int = SIMILARITY_PERCEN
     text = F.when(F.col("numbers").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), without_removed))
     removed = F.zeroifnull(F.array_size("numbers"))
     return (
-        keyed.join(removals, "document", "left")
+        keyed.join(removals.hint("shuffle_hash"), "document", "left")
         .withColumns({"text": text, "lines_removed": removed})
         .select("row.*", "text", "lines_removed")
     )

@@ -30,13 +30,13 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def write_down(rows: DataFrame, label: str) -> DataFrame:
+def write_down(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute `rows` into a table in the shared folder, and let Spark release the shuffles behind it.
 
     Nothing reads those again, and some are as large as the corpus.
     """
     with _releasing_shuffles(rows.sparkSession):
-        return materialize(rows, label)
+        return materialize(rows, label, **options)
 
 
 def write_stage(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:

@@ -59,13 +59,13 @@ def default_shared_root(spark: SparkSession, folder: str) -> Iterator[None]:
         spark.conf.unset(_DEFAULT_ROOT)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once, into a table in the shared folder.
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute `rows` once, into a table in the shared folder, with any `options` for the Parquet writer.
 
     This cuts the lineage, and gives the optimizer the true size on which to choose later joins.
     """
     path = shared_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

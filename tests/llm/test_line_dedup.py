@@ -79,6 +79,21 @@ def test_handwritten_cases_with_repeated_rows_and_clashing_columns(spark):
     )
 
 
+def test_counting_and_outlining_share_one_pass_over_the_texts(spark):
+    reads, rows = spark.sparkContext.accumulator(0), [(1, "a b c d"), (2, "a b c d e\nd c b a")]
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    documents, held = frame(spark, rows), set(spark.sparkContext._jsc.getPersistentRDDs())
+    found = remove_repeated_lines(documents.mapInArrow(counted, documents.schema))
+    assert reads.value == 2 * len(rows), "one pass to hash the words, and one to verify the suspects"
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+    assert bag(found) == bag([(1, "a b c d", 0), (2, "", 2)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(frame(spark, [])).count() == 0
 
