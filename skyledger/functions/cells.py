@@ -5,6 +5,8 @@ space, `null` is null, and anything else is its JSON spelling. So `5.0`, `5` and
 which the loads depend on. Tokens parse faster than VARIANT cells do.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +23,10 @@ def mark_strings(json: Column) -> Column:
     """
     respelled = json
     for character in ("\\", '"'):
-        respelled = F.replace(respelled, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
+        # `replace` is slow to search a long text for two characters, so test first and let a pattern search.
+        escape = f"\\{character}"
+        by_code_point = F.regexp_replace(respelled, re.escape(escape), rf"\\u{ord(character):04x}")
+        respelled = F.when(json.contains(escape), by_code_point).otherwise(respelled)
     return F.replace(F.when(json.contains("\\"), respelled).otherwise(json), F.lit('"'), F.lit(f'"{STRING_MARK}'))
 
 

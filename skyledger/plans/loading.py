@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from skyledger.errors import RejectedInputError
 from skyledger.operators.points import LINEAGE, to_points
 from skyledger.operators.readings import WHOLE_FILE, enrich_with_station, is_reading, parse_rows, rejects
+from skyledger.schemas import ARCHIVE, FEED, KIND_FOLDERS
 from skyledger.scratch import cached
 from skyledger.sinks.warehouse import Warehouse
 
+# Every origin and kind that a named file can have.
+_SOURCES = [(origin, kind) for origin in (ARCHIVE, FEED) for kind in (*KIND_FOLDERS, None)]
+
 logger = logging.getLogger(__name__)
 
 
@@ -51,6 +55,18 @@ def _quarantine(warehouse: Warehouse, load: str, rows: DataFrame) -> tuple[int,
     return seen.get["files"], seen.get["rows"]
 
 
+def _source_number() -> Column:
+    """The place of a named file's `origin` and `kind` among the `_SOURCES`."""
+    matches = ((F.col("origin") == origin) & F.col("kind").eqNullSafe(kind) for origin, kind in _SOURCES)
+    return F.coalesce(*(F.when(match, place) for place, match in enumerate(matches))).cast("tinyint")
+
+
+def _with_source_names(rows: DataFrame) -> DataFrame:
+    """Turn the number `source` into `origin` and `kind` again."""
+    origin, kind = (F.lit(list(names))[F.col("source")] for names in zip(*_SOURCES, strict=True))
+    return rows.withColumns({"origin": origin, "kind": kind}).drop("source")
+
+
 def load_files(
     warehouse: Warehouse,
     load: str,
@@ -69,12 +85,14 @@ def load_files(
     writes a point. With `replace_period` the points replace that month instead of joining it.
     """
     rejected = F.col("reason").isNotNull()
-    parsed = parse_rows(files).where(rejected | (is_reading() & admit))
+    # The cache hashes and compares every text that it stores, so origin and kind go through it as one small number.
+    parsed = parse_rows(files.withColumn("source", _source_number())).where(rejected | (is_reading() & admit))
     if stations:
         parsed = enrich_with_station(parsed, stations)
-    lineage = [name for name in LINEAGE if name in parsed.columns]
+    lineage = [name for name in LINEAGE if name in parsed.drop("origin", "kind").columns]
     rejected_name = F.when(rejected, F.col("file_name")).alias("file_name")
-    with cached(parsed.select("element", "field", "ts", "value", *lineage, rejected_name, "reason")) as rows:
+    with cached(parsed.select("element", "field", "ts", "value", "source", *lineage, rejected_name, "reason")) as kept:
+        rows = _with_source_names(kept)
         quarantined = _quarantine(warehouse, load, rows)
         if strict and any(quarantined):
             raise RejectedInputError(f"{load} quarantined {sum(quarantined)} files or rows")
