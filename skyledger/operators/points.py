@@ -50,44 +50,53 @@ def arrival_order() -> list[Column]:
 
 
 def settle(
-    points: DataFrame, key: Sequence[str] = POINT_KEY, *, overrule: bool = False, outcomes: Observation | None = None
+    points: DataFrame,
+    key: Sequence[str] = POINT_KEY,
+    *,
+    overrule: bool = False,
+    outcomes: Observation | None = None,
+    by_series: bool = False,
 ) -> DataFrame:
     """Choose one point per key among stored and incoming ones, which `is_stored` tells apart.
 
     The latest incoming point replaces the stored one, unless that came from a later reading of the
     same origin. So replays, batch boundaries and the order of arrival make no difference. With
     `overrule` it always does. `outcomes` observes how many keys have each of the `OUTCOMES`.
+    `by_series` takes keys that differ in `ts` alone as one group, which is faster if a task already holds them all.
     """
     rank, content = ("daily", "file_id", "pos"), ("value", "origin", "kind", "station_id")
-    version, is_stored = (*rank, *content, "replaced_value"), F.col("is_stored")
-    # Plain columns under a window cost a fraction of what an aggregate of structs does.
-    rivals = Window.partitionBy(*key).orderBy(*map(F.desc, ("is_stored", *version)))
-    all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = {f"old_{name}": F.nth_value(name, 1).over(all_rivals) for name in ("is_stored", *version)}
-    has_no_arrival, is_latest = F.lead(is_stored).over(rivals).isNull(), F.lag(is_stored, 1, True).over(rivals)
-
-    def part(side: str, *names: str) -> Column:
-        return F.struct(*(F.col(side + name).alias(name) for name in names))
-
-    same_origin = F.col("old_is_stored") & (F.col("old_origin") == F.col("origin"))
+    version, is_stored, old = (*rank, *content, "replaced_value"), F.col("is_stored"), F.col("old")
+    # A key's stored points rise and its arrivals fall, so the best of each meet and a row need only see its neighbours.
+    group = [name for name in key if not (by_series and name == "ts")]
+    rivals = Window.partitionBy(*group).orderBy("ts", is_stored.desc(), "stored", *map(F.desc, version))
+    neighbours = {f"previous_{name}": F.lag(name).over(rivals) for name in ("ts", "is_stored", "stored")}
+    neighbours |= {f"next_{name}": F.lead(name).over(rivals) for name in ("ts", "is_stored")}
+
+    def is_rival(side: str) -> Column:
+        return F.col(f"{side}_is_stored").isNotNull() & F.col(f"{side}_ts").eqNullSafe(F.col("ts"))
+
+    is_latest = ~is_rival("previous") | F.col("previous_is_stored")
+    old_rank = F.struct(*(old[name].alias(name) for name in rank))
+    is_older = (old["origin"] == F.col("origin")) & (old_rank > F.struct(*rank))
     outcome = (
         F.when(is_stored, None)
-        .when(~F.col("old_is_stored"), OUTCOMES.index("inserted"))
-        .when(F.lit(not overrule) & same_origin & (part("old_", *rank) > part("", *rank)), OUTCOMES.index("outdated"))
-        .when(F.col("old_value") == F.col("value"), OUTCOMES.index("unchanged"))
+        .when(old.isNull(), OUTCOMES.index("inserted"))
+        .when(F.lit(not overrule) & is_older, OUTCOMES.index("outdated"))
+        .when(old["value"] == F.col("value"), OUTCOMES.index("unchanged"))
         .otherwise(OUTCOMES.index("replaced"))
     )
-    replayed = reduce(and_, (F.col(f"old_{name}").eqNullSafe(F.col(name)) for name in (*rank, *content)))
-    old_stays = F.col("old_is_stored") & (is_stored | (F.col("outcome") == OUTCOMES.index("outdated")) | replayed)
-    new = {name: F.col(name) for name in ("value", *LINEAGE)}
-    new["replaced_value"] = F.when(F.col("old_is_stored"), F.col("old_value"))
+    replayed = reduce(and_, (old[name].eqNullSafe(F.col(name)) for name in (*rank, *content)))
+    old_stays = old.isNotNull() & (is_stored | (F.col("outcome") == OUTCOMES.index("outdated")) | replayed)
+    new = {name: F.col(name) for name in ("value", *LINEAGE)} | {"replaced_value": old["value"]}
     settled = (
         points.select("*", _precedence()[0])
-        .withColumns({**first, "decides": F.when(is_stored, has_no_arrival).otherwise(is_latest)})
-        .where("decides")
+        .withColumn("stored", F.when(is_stored, F.struct(*version)))
+        .withColumns(neighbours)
+        .where(F.when(is_stored, ~is_rival("next")).otherwise(is_latest))
+        .withColumn("old", F.when(is_stored, F.col("stored")).when(is_rival("previous"), F.col("previous_stored")))
         .withColumn("outcome", outcome)
         .withColumn("old_stays", old_stays)
-        .withColumns({name: F.when(F.col("old_stays"), F.col(f"old_{name}")).otherwise(new[name]) for name in new})
+        .withColumns({name: F.when(F.col("old_stays"), old[name]).otherwise(new[name]) for name in new})
         .select(*key, *new, "outcome")
     )
     counts = (F.count_if(F.col("outcome") == code).alias(name) for code, name in enumerate(OUTCOMES))

@@ -80,7 +80,7 @@ class PointStore:
         points, outcomes = as_stored(points), Observation()
         census = self.table.census(points)
         with self.changes.recording(action, census.days, clock.days_of_period(afresh) if afresh else ()):
-            choose = partial(settle, overrule=overrule, outcomes=outcomes)
+            choose = partial(settle, overrule=overrule, outcomes=outcomes, by_series=True)
             written = self.table.merge(points, arrival_order(), choose, afresh, census)
             withdrawn = set(self.table.stored_partitions(afresh)).difference(written) if afresh else set()
             self.table.clear(withdrawn)

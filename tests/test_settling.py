@@ -1,6 +1,11 @@
 """Which of a key's stored and incoming points stays, and what choosing it costs."""
 
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from skyledger.operators.points import as_stored, settle
 from skyledger.operators.rows import stored_and_new
@@ -39,3 +44,27 @@ def test_rivals_are_settled_in_one_sorted_pass(spark, capsys):
     ]
     assert outcomes.get == {"inserted": 1, "replaced": 1, "unchanged": 1, "outdated": 1}
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("by_series", [False, True])
+def test_only_points_of_the_same_time_are_rivals(spark, by_series):
+    pick = random.Random(1).choice
+    keys = [(field, second) for field in "abcdefgh" for second in (None, *range(9))]
+    rows = [(*pick(keys), pick([True, False]), pick([1, 2, 3]), pick([1.0, 2.0])) for _ in range(200)]
+    expected, counts = set(), Counter()
+    for key in {row[:2] for row in rows}:
+        old, new = (max((row[3:] for row in rows if row[:3] == (*key, side)), default=None) for side in (True, False))
+        is_outdated = old and new and old[0] > new[0]
+        old_stays = not new or is_outdated or old == new
+        expected.add((*key, *old, None) if old_stays else (*key, *new, old and old[1]))
+        if new and old:
+            counts["outdated" if is_outdated else "unchanged" if old[1] == new[1] else "replaced"] += 1
+        counts["inserted"] += not old
+
+    points = spark.createDataFrame(rows, "field STRING, second INT, is_stored BOOLEAN, file_id BIGINT, value DOUBLE")
+    points = points.withColumns({"ts": F.timestamp_seconds("second"), "origin": F.lit("archive")})
+    sides, outcomes = (as_stored(points.where(side)) for side in ("is_stored", "NOT is_stored")), Observation()
+    settled = settle(stored_and_new(*sides), outcomes=outcomes, by_series=by_series)
+    found = settled.select("field", F.unix_seconds("ts"), "file_id", "value", "replaced_value").collect()
+    assert Counter(map(tuple, found)) == Counter(expected)
+    assert outcomes.get == counts
