@@ -76,9 +76,14 @@ def day_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def period_digits(day: Column) -> Column:
+    """The month of a date, as the number `yyyyMM`."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def period_of(day: Column) -> Column:
     """The month of a date, as `yyyyMM`."""
-    digits = (F.year(day) * 100 + F.month(day)).cast("string")
+    digits = period_digits(day).cast("string")
     # Padding is slow, and only years without four digits need it.
     return F.when(F.octet_length(digits) == 6, digits).otherwise(F.lpad(digits, 6, "0"))
 

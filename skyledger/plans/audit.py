@@ -69,7 +69,9 @@ def _differing_days(entries: DataFrame) -> DataFrame:
     # Sums that overflow on both sides alike leave no number to compare.
     gap = F.abs(F.nanvl(F.sum(sign * F.col("amount")), F.lit(0.0)))
     noise = ABSOLUTE_NOISE + RELATIVE_NOISE * F.sum(F.abs("amount"))
-    differs = (F.sum(sign * F.col("checksum").cast("decimal(19, 0)")) != 0) | (gap > noise)
+    # Halves add up within 64 bits. Whole checksums would need decimals, which are far slower.
+    high, low = F.shiftright("checksum", 32), F.col("checksum").bitwiseAND(2**32 - 1)
+    differs = (F.sum(sign * high) != 0) | (F.sum(sign * low) != 0) | (gap > noise)
     counts = F.count_if("is_stored").alias("n_kept"), F.count_if(~F.col("is_stored")).alias("n_fresh")
     return (
         entries.groupBy("day", F.pmod("checksum", F.lit(CHECKSUMS_PER_DAY)))

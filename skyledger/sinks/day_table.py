@@ -170,7 +170,7 @@ class DayTable:
         stored = self.read_partitions([partition for partition in sizes if period_of_day(partition.day) != afresh])
         rows = stored_and_new(stored, thin_out(arrivals, self.sort_by, order, bucket_sizes))
         dealt = self._dealt_out(rows, sizes + self._sizes(stored))
-        self._replace(one_per_key(dealt, ["period", "day", "hour", *self.sort_by, "shard"]))
+        self._replace(one_per_key(dealt, ["period", "day", "hour", "shard", *self.sort_by]))
         return sorted(sizes)
 
     def recompute(self, partitions: Collection[Partition], rows: DataFrame) -> None:
@@ -213,7 +213,10 @@ class DayTable:
 
     @property
     def _full_schema(self) -> str:
-        return f"{self.schema}, period STRING, edition INT, day DATE, hour INT"
+        return self._schema_with("STRING")
+
+    def _schema_with(self, period_type: str) -> str:
+        return f"{self.schema}, period {period_type}, edition INT, day DATE, hour INT"
 
     @property
     def _levels(self) -> list[str]:
@@ -301,7 +304,9 @@ class DayTable:
         shard = (_by_partition(firsts) + own).cast("int")
         tasks = min(shards, max(slots, math.ceil(2 * sizes.total() / MOST_TASK_ROWS)))
         dealt = self._with_partition(rows).withColumn("shard", shard).repartitionById(tasks, F.col("shard"))
-        return dealt.withColumn("period", clock.period_of(F.col("day")))
+        # A number is cheaper to sort and copy than text, and names the same folder unless its year needs padding.
+        period = clock.period_digits if min(sizes).day.year >= 1000 else clock.period_of
+        return dealt.withColumn("period", period(F.col("day")))
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Gather a day of daily values into one task, and spread a busy day over many."""
@@ -312,18 +317,21 @@ class DayTable:
     def _replace(self, rows: DataFrame) -> None:
         self._restore_interrupted_write()
         in_second_folder = [period for period, number in self.month_editions().items() if number % 2]
-        self._write(
-            rows.withColumn("edition", F.col("period").isin(in_second_folder)), self.path, self._levels, "dynamic"
-        )
+        edition = F.col("period").cast("string").isin(in_second_folder)
+        self._write(rows.withColumn("edition", edition), self.path, self._levels, "dynamic")
 
     def _write(self, rows: DataFrame, folder: str, levels: Sequence[str], overwrite_mode: str) -> None:
-        whole = conform(rows, self._full_schema).drop(*{"period", "edition", "day", "hour"}.difference(levels))
+        schema = self._schema_with(dict(rows.dtypes)["period"])
+        whole = conform(rows, f"{schema}, shard INT").drop(*{"period", "edition", "day", "hour"}.difference(levels))
         # A null takes as much room in the sort as a number does.
         lacking = {name: F.lit(None).cast(kind) for name, kind in whole.dtypes if name not in rows.columns}
+        # A task has one shard of a partition, so this changes no file's order, but lets a merge's sort serve here too.
+        shard = [] if "shard" in lacking else ["shard"]
         (
             whole.drop(*lacking)
-            .sortWithinPartitions(*levels, *self.sort_by)
+            .sortWithinPartitions(*levels, *shard, *self.sort_by)
             .select(*(lacking[name].alias(name) if name in lacking else name for name in whole.columns))
+            .drop("shard")
             .write.option("partitionOverwriteMode", overwrite_mode)
             .parquet(folder, mode="overwrite", partitionBy=list(levels))
         )

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.rows import last_per
@@ -37,3 +38,19 @@ def test_a_new_store_shares_one_large_hour_among_bounded_tasks(spark, warehouse,
         loads[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
     assert loads.total() == 12_000 and max(loads.values()) < 1200
     assert all("replaced_value" in pq.read_schema(file).names for file in files)
+
+
+@pytest.mark.parametrize(("year", "period_type"), [("2024", "int"), ("1000", "int"), ("0999", "string")])
+def test_months_are_sorted_as_numbers_unless_their_folders_need_padding(spark, tmp_path, year, period_type):
+    readings, types = DayTable(spark, str(tmp_path / "readings"), "id BIGINT, ts TIMESTAMP", "ts", ("id", "ts")), {}
+
+    def one_per_key(dealt, key):
+        types.update(dealt.dtypes)
+        return last_per(dealt, key, ["is_stored"])
+
+    rows = spark.range(3).withColumn("ts", F.lit(f"{year}-03-15T10:00:00Z").cast("timestamp"))
+    readings.overwrite(rows.where("id < 2"), count_first=True)
+    readings.merge(rows.where("id > 0"), ["id"], one_per_key)
+    assert types["period"] == period_type
+    assert [folder.name for folder in (tmp_path / "readings").glob("period=*")] == [f"period={year}03"]
+    assert sorted(readings.read().select("id", "period").collect()) == [(n, f"{year}03") for n in range(3)]
